@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.functions.sql import text_array
+
 # English month names. A file name may also use their first three letters, or SEPT.
 MONTH_NAMES = (
     "January",
@@ -45,7 +47,7 @@ def month_from_name(file_name: Column | str) -> Column:
 
 def month_name(month_number: str) -> Column:
     """The full English name of a month from 1 to 12, else ``Unknown``."""
-    return F.expr(f"coalesce(get(array{MONTH_NAMES}, {month_number} - 1), 'Unknown')")
+    return F.expr(f"coalesce(get({text_array(MONTH_NAMES)}, {month_number} - 1), 'Unknown')")
 
 
 def month_start(year: str, month_number: str) -> Column:

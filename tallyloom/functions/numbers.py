@@ -6,6 +6,8 @@ These functions take the name of a column, or any SQL expression over columns.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.functions.sql import let
+
 _PLAIN = r"r'^ *+[0-9]++(\.[0-9]*+)? *+\z'"
 _GENERAL = (
     r"r'^\p{IsWhite_Space}*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)"
@@ -27,7 +29,7 @@ def parse_number(cell: str, keep_signs: bool = False) -> Column:
     # sheet's worth of columns would otherwise grow too large for the JVM to compile.
     return F.expr(
         f"""CASE WHEN {text} RLIKE {_PLAIN} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-                 ELSE transform(array({text}), numeral -> {_whole_part("numeral")})[0] END"""
+                 ELSE {let("numeral", text, _whole_part("numeral"))} END"""
     )
 
 

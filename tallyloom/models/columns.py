@@ -24,6 +24,8 @@ _FEATURES = {
 }
 # A column is unlike a standard one beyond this sum of squared standard scores.
 _MAX_DISTANCE = 30.0
+# Fewer amounts or texts than this may well be stray entries, and say nothing about a column.
+_ENOUGH_CELLS = 3
 _COLUMN = ("source_path", "col_index")
 
 
@@ -43,10 +45,10 @@ def column_profiles(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFra
             F.expr("count_if(number IS NULL) AS texts"),
             F.expr("count(size) AS paid"),
             F.expr("avg(if(number IS NULL, log10(length(cell)), NULL)) AS text_length"),
-            F.expr("avg(size) AS magnitude"),
-            F.expr("stddev_samp(size) AS spread"),
+            F.expr("percentile(round(size, 2), array(0.25, 0.5, 0.75)) AS quartiles"),
             F.expr("regr_r2(size, row_index) AS trend"),
         )
+        .withColumn("quartiles", F.expr(f"if(paid >= {_ENOUGH_CELLS}, quartiles, NULL)"))
     )
     columns = layouts.selectExpr(
         "source_path",
@@ -63,11 +65,11 @@ def column_profiles(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFra
         "taken",
         f"texts / max(cells) {in_sheet} AS text_share",
         f"paid / max(cells) {in_sheet} AS paid_share",
-        "if(texts > paid, text_length, NULL) AS text_length",
-        "magnitude",
-        "spread",
-        f"magnitude - max(magnitude) {in_sheet} AS relative_size",
-        "trend",
+        f"if(texts >= greatest({_ENOUGH_CELLS}, cells / 2), text_length, NULL) AS text_length",
+        "quartiles[1] AS magnitude",
+        "quartiles[2] - quartiles[0] AS spread",
+        f"quartiles[1] - max(quartiles[1]) {in_sheet} AS relative_size",
+        "if(quartiles IS NULL, NULL, trend) AS trend",
     )
 
 

@@ -7,20 +7,19 @@ Models" (2015). It needs a few passes where alternate scaling can need thousands
 all states to one month-by-month matrix, whose size the calendar bounds.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cells import gross_per_cell
+from tallyloom.workers import ship_with_tasks
 from tallyloom.workspace import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _SCHEMA = "state string, disbursement_date date, estimate double, observed_months bigint"
 

@@ -8,32 +8,33 @@ one plan serves any number of differently shaped files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.sql import let, text_array
 from tallyloom.functions.text import strip_ws
 from tallyloom.spec import ReportSpec
 
 # Per expected header, the position of the column that it picks, or -1.
 _PICKS = """
-transform(expected_headers, expected -> coalesce(
-    get(filter(candidates, c -> c.header = expected), 0).col_index,
-    get(filter(candidates, c -> contains(lower(c.header), lower(expected))
-                             OR contains(lower(expected), lower(c.header))), 0).col_index,
+transform({headers}, expected -> coalesce(
+    get(filter(offered, c -> c.header = expected), 0).col_index,
+    get(filter(offered, c -> contains(lower(c.header), lower(expected))
+                          OR contains(lower(expected), lower(c.header))), 0).col_index,
     -1))"""
 
 # Per standard name, the leftmost column that ends up with it, or null.
 _OWNERS = """
-transform(standard_names, (standard, i) -> get(filter(candidates, c ->
-    CASE WHEN array_contains(slice(picks, i + 2, size(picks)), c.col_index) THEN false
-         WHEN picks[i] = c.col_index THEN true
-         ELSE c.header = standard AND NOT array_contains(picks, c.col_index) END), 0))"""
+transform({names}, (standard, i) -> get(filter(offered, c ->
+    if(c.col_index = picks[i],
+       NOT array_contains(slice(picks, i + 2, size(picks)), c.col_index),
+       c.header = standard AND NOT array_contains(picks, c.col_index))), 0))"""
 
 _MAPPING = """
-transform(owners, (c, i) -> named_struct(
-    'name', standard_names[i],
+transform({owners}, (c, i) -> named_struct(
+    'name', {names}[i],
     'col_index', c.col_index,
     'header', c.header,
     'match_kind', CASE WHEN c IS NULL THEN NULL
                        WHEN c.col_index != picks[i] THEN 'passthrough'
-                       WHEN c.header = expected_headers[i] THEN 'exact'
+                       WHEN c.header = {headers}[i] THEN 'exact'
                        ELSE 'fuzzy' END))"""
 
 
@@ -62,16 +63,8 @@ def resolve_headers(layouts: DataFrame, spec: ReportSpec) -> DataFrame:
     that is a standard name already (``passthrough``). Of two columns with one name the left one
     stays. An entry without a column has a null ``col_index``.
     """
-    vocabulary = {
-        "expected_headers": F.lit([column.header for column in spec.columns]),
-        "standard_names": F.lit(spec.names),
-    }
-    return (
-        layouts.transform(normalize_headers)
-        .transform(drop_empty_columns)
-        .withColumns(vocabulary)
-        .withColumn("picks", F.expr(_PICKS))
-        .withColumn("owners", F.expr(_OWNERS))
-        .withColumn("mapping", F.expr(_MAPPING))
-        .drop("picks", "owners", *vocabulary)
-    )
+    headers = text_array(column.header for column in spec.columns)
+    names = text_array(spec.names)
+    entries = _MAPPING.format(owners=_OWNERS.format(names=names), names=names, headers=headers)
+    mapping = let("offered", "candidates", let("picks", _PICKS.format(headers=headers), entries))
+    return drop_empty_columns(normalize_headers(layouts)).withColumn("mapping", F.expr(mapping))

@@ -1,0 +1,115 @@
+"""Rebuilding printed tables from positioned text.
+
+The input is *runs*, as a PDF's text layer or OCR gives them: ``source_path``, ``page``, ``x``,
+``y``, ``font_size`` and ``text``. Text is only ever sorted within a page, so a long document is
+spread over many tasks.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.sql import let, text_literal
+from tallyloom.operators.conform import sheet_lines
+from tallyloom.spec import ReportSpec
+from tallyloom.workspace import materialize
+
+# A character is about this many font sizes wide, which is close enough to find a run's middle.
+_CHARACTER_WIDTH = 0.5
+_PAGE = "source_path, page"
+
+
+def printed_lines(runs: DataFrame) -> DataFrame:
+    """Gather the runs at about the same height into a ``line`` of ``runs``, from left to right."""
+    downward = f"OVER (PARTITION BY {_PAGE} ORDER BY y DESC)"
+    middle = f"x + {_CHARACTER_WIDTH} * font_size * length(text) / 2"
+    return (
+        runs.withColumn("starts_line", F.expr(f"lag(y) {downward} - y > font_size / 2"))
+        .withColumn("line", F.expr(f"count_if(starts_line) {downward}"))
+        .groupBy("source_path", "page", "line")
+        .agg(F.expr(f"sort_array(collect_list(struct({middle} AS middle, text))) AS runs"))
+    )
+
+
+def printed_tables(runs: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Rows of ``cells``, numbered from the ``header_line`` at which their table starts.
+
+    A line that holds the state column's header among others starts a table, which runs on over
+    pages until the next such line. Each run belongs to the column whose header is nearest.
+    """
+    key = text_literal(spec.key_header.lower())
+    names_key = f"contains(lower(run.text), {key}) OR run.text = '{spec.names[0]}'"
+    is_header = f"size(runs) > 2 AND exists(runs, run -> {names_key})"
+    nearest = let(
+        "gaps",
+        "transform(heading.middles, middle -> abs(middle - run.middle))",
+        "array_position(gaps, array_min(gaps)) - 1",
+    )
+    cells = let(
+        "placed",
+        f"transform(runs, run -> struct({nearest} AS col_index, run.text AS text))",
+        """transform(heading.middles, (middle, at) ->
+               nullif(array_join(filter(placed, run -> run.col_index = at).text, ' '), ''))""",
+    )
+    return (
+        printed_lines(runs)
+        .withColumn("middles", F.expr(f"if({is_header}, runs.middle, NULL)"))
+        .transform(_carry_headings)
+        .where("heading IS NOT NULL")
+        .selectExpr(
+            "source_path",
+            "heading.line AS header_line",
+            "int(line - heading.line) AS row_index",
+            f"{cells} AS cells",
+        )
+    )
+
+
+def table_lines(runs: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Each ``line`` of the tables that have most of the spec's columns, lined up under those.
+
+    Every table goes through the same header matching as a file with a single sheet would.
+    """
+    as_sheets = materialize(printed_tables(runs, spec), "printed-tables").selectExpr(
+        "struct(source_path AS document, header_line) AS source_path",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
+        "0 AS sheet_index",
+        f"{text_literal(spec.sheet)} AS sheet_name",
+        "row_index",
+        "cells",
+    )
+    return (
+        sheet_lines(as_sheets, spec)
+        .where(f"2 * size(array_compact(positions)) > {len(spec.columns)}")
+        .selectExpr(
+            "source_path.document AS source_path",
+            "source_path.header_line + row_index AS line",
+            *spec.names,
+        )
+    )
+
+
+def _carry_headings(lines: DataFrame) -> DataFrame:
+    """Number lines through their document, and give each the last ``heading`` at or above it."""
+    above = f"OVER (PARTITION BY {_PAGE} ORDER BY line)"
+    earlier_pages = (
+        "OVER (PARTITION BY source_path ORDER BY page"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    heading = "if(middles IS NULL, NULL, struct(lines_before + line AS line, middles))"
+    pages = (
+        lines.groupBy("source_path", "page")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("max(if(middles IS NULL, NULL, struct(line, middles))) AS header"),
+        )
+        .selectExpr("*", "header.*", f"coalesce(sum(lines) {earlier_pages}, 0) AS lines_before")
+        .selectExpr(
+            "source_path", "page", "lines_before", f"last({heading}, true) {earlier_pages} carried"
+        )
+    )
+    return lines.join(pages, ["source_path", "page"]).selectExpr(
+        "source_path",
+        "runs",
+        f"coalesce(last({heading}, true) {above}, carried) AS heading",
+        "lines_before + line AS line",
+    )

@@ -1,0 +1,47 @@
+"""Extending the income table to the months that were published only as PDF documents."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.dates import MonthSpan
+from tallyloom.operators.conform import clean_lines
+from tallyloom.operators.manifest import attach_lineage, attach_period
+from tallyloom.operators.pages import table_lines
+from tallyloom.operators.terms import assign_period, years_covered
+from tallyloom.quality.coverage import REPORTED_MONTHS
+from tallyloom.sinks.parquet import save_table
+from tallyloom.sources.pdf import read_text_runs
+from tallyloom.spec import INCOME, ReportSpec
+from tallyloom.workspace import materialize
+
+
+def extract_pdf_reports(
+    files: DataFrame,
+    members: DataFrame,
+    terms: DataFrame,
+    folder: str,
+    covered: MonthSpan = REPORTED_MONTHS,
+    spec: ReportSpec = INCOME,
+) -> DataFrame:
+    """Turn the PDF reports for months outside ``covered`` into income rows, cleaned like any other.
+
+    Overwrites two tables in ``folder`` and returns the first: ``rows``, each led by the file and
+    the line that it was read from, and ``audit``, with every document's row count or error.
+    """
+    documents = attach_period(files, strip_extension=True).where(
+        F.expr("endswith(lower(source_path), '.pdf')") & ~covered.contains("disbursement_date")
+    )
+    runs = materialize(read_text_runs(documents), "text-runs")
+    read = runs.groupBy("source_path").agg(F.expr("max(error) AS error"))
+    accepted = (
+        clean_lines(table_lines(runs.where("error IS NULL"), spec), members, spec)
+        .where("listed")
+        .transform(attach_lineage)
+        .transform(attach_period, strip_extension=True)
+        .transform(assign_period, terms, years_covered(attach_period(read)))
+        .select("source_path", "line", *spec.table_columns)
+    )
+    rows = save_table(accepted, f"{folder}/rows")
+    counts = rows.groupBy("source_path").agg(F.expr("count(*) AS row_count"))
+    save_table(read.join(counts, "source_path", "left").fillna(0), f"{folder}/audit")
+    return rows

@@ -1,37 +1,14 @@
 """Decoding workbooks into a table of sheet rows, on which every sheet check can then run."""
 
-import logging
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tallyloom.sinks.parquet import save_table
 from tallyloom.sources.workbooks import scan_workbooks
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Scan:
-    """The stored sheet ``rows``, and the ``unreadable`` files with their errors."""
-
-    rows: DataFrame
-    unreadable: DataFrame
+from tallyloom.workspace import materialize
 
 
-def store_sheet_rows(files: DataFrame, path: str) -> Scan:
-    """Decode files once, overwriting a table that has one partition for rows and one for errors."""
-    failures = Observation()
-    scanned = (
-        scan_workbooks(files)
-        .observe(failures, F.expr("count(error) AS files"))
-        .withColumn("kind", F.expr("if(error IS NULL, 'rows', 'unreadable')"))
-    )
-    scanned.write.partitionBy("kind").mode("overwrite").parquet(path)
-    if count := failures.get["files"]:
-        logger.warning("%d unreadable files are listed in %s/kind=unreadable", count, path)
-    stored = files.sparkSession.read.schema(scanned.schema).parquet(path)
-    return Scan(
-        rows=stored.where("kind = 'rows'").drop("kind", "error"),
-        unreadable=stored.where("kind = 'unreadable'").select("source_path", "error"),
-    )
+def extract_sheet_rows(workbooks: DataFrame, errors_path: str) -> DataFrame:
+    """Decode workbooks once and return their rows; the unreadable ones are listed in a table."""
+    scanned = materialize(scan_workbooks(workbooks), "sheet-rows")
+    save_table(scanned.where("error IS NOT NULL").select("source_path", "error"), errors_path)
+    return scanned.where("error IS NULL").drop("error")

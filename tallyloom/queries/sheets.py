@@ -26,7 +26,7 @@ def select_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.select_sheet(read_table(spark, data_dir, "sheet_rows"), INCOME)
 
 
-def _chosen_rows_sql(spec: ReportSpec) -> str:
+def chosen_rows_sql(spec: ReportSpec) -> str:
     return f"""
     SELECT * FROM sheet_rows WHERE lower({trimmed("sheet_name")}) = '{spec.sheet.lower()}'
     QUALIFY sheet_index = min(sheet_index) OVER (PARTITION BY source_path)"""
@@ -35,7 +35,7 @@ def _chosen_rows_sql(spec: ReportSpec) -> str:
 SELECT_SHEET_SQL = f"""
 WITH chosen AS (
     SELECT source_path, sheet_index, sheet_name, count(*) AS row_count
-    FROM ({_chosen_rows_sql(INCOME)}) GROUP BY ALL
+    FROM ({chosen_rows_sql(INCOME)}) GROUP BY ALL
 ), offered AS (
     SELECT source_path, list(sheet_name ORDER BY sheet_index) AS sheet_names
     FROM (SELECT DISTINCT source_path, sheet_index, sheet_name FROM sheet_rows) GROUP BY ALL
@@ -50,12 +50,12 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_checks.header_mapping(read_table(spark, data_dir, "sheet_rows"))
 
 
-def _candidates_sql(spec: ReportSpec) -> str:
+def candidates_sql(spec: ReportSpec) -> str:
     return f"""
     SELECT source_path, modified_at, col_index,
            {trimmed("max(cell) FILTER (row_index = 0)")} AS header
     FROM (SELECT *, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INT AS col_index
-          FROM ({_chosen_rows_sql(spec)}))
+          FROM ({chosen_rows_sql(spec)}))
     GROUP BY source_path, modified_at, col_index
     HAVING header IS NOT NULL AND count(cell) FILTER (row_index > 0) > 0"""
 
@@ -64,7 +64,7 @@ def _mapping_sql(spec: ReportSpec) -> str:
     targets = ", ".join(f"({at}, '{c.header}', '{c.name}')" for at, c in enumerate(spec.columns))
     return f"""
     WITH targets(turn, wanted, name) AS (VALUES {targets}),
-    candidates AS ({_candidates_sql(spec)}),
+    candidates AS ({candidates_sql(spec)}),
     picks AS (
         SELECT source_path, col_index, turn, name, if(header = wanted, 'exact', 'fuzzy') AS kind
         FROM candidates JOIN targets
@@ -91,7 +91,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 HEADER_DRIFT_SQL = f"""
 SELECT header, coalesce(name, 'unmapped') AS name, count(DISTINCT source_path) AS files,
        min(modified_at) AS first_seen, max(modified_at) AS last_seen
-FROM ({_candidates_sql(INCOME)})
+FROM ({candidates_sql(INCOME)})
 LEFT JOIN ({RESOLVE_HEADERS_SQL}) USING (source_path, col_index, header)
 GROUP BY ALL
 """
@@ -107,7 +107,7 @@ def _canonical_sql(spec: ReportSpec) -> str:
     cells = ", ".join(f"max(cells[col_index + 1]) FILTER (name = '{n}') AS {n}" for n in spec.names)
     return f"""
     SELECT source_path, row_index, {cells}
-    FROM ({_chosen_rows_sql(spec)}) LEFT JOIN ({_mapping_sql(spec)}) USING (source_path)
+    FROM ({chosen_rows_sql(spec)}) LEFT JOIN ({_mapping_sql(spec)}) USING (source_path)
     WHERE row_index > 0 AND list_count(cells) > 0
     GROUP BY source_path, row_index"""
 

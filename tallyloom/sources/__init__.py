@@ -1,9 +1,5 @@
-"""Readers for report folders, report archives, workbooks and the stored tables."""
+"""Readers for report folders and archives, workbooks, PDF documents and the stored tables."""
 
-import sys
+from tallyloom.workers import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# The few helpers that run in Python workers travel with their tasks, so executors need no copy of
-# this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.schemas import TABLE_SCHEMAS
+from tallyloom.sources.tables import limited_stream_reader
 from tallyloom.storage import Location
 
 _ENTRIES = pa.schema(
@@ -67,6 +68,25 @@ class FolderTree:
             .withColumns({"content": F.expr("binary(NULL)"), "base": F.lit(uri)})
         )
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Files as they are added to the tree, in the shape of an archive's rows.
+
+        This does use ``binaryFile``, so it suits a landing folder of moderate size, and passes over
+        empty files and names that begin with an underscore or a dot.
+        """
+        prefix = Location(spark, self.base).qualified_path
+        return (
+            limited_stream_reader(spark)
+            .format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .load(self.base, recursiveFileLookup=True)
+            .selectExpr(
+                f"substring(path, {len(prefix) + 2}) AS source_path",
+                "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS modified_at",
+                "content",
+            )
+        )
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -123,7 +143,7 @@ def archived_files(archive: DataFrame) -> DataFrame:
 def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
     """Restore an archive as a folder tree. A task that is run again rewrites the same bytes."""
     uri = Location(archive.sparkSession, base).uri
-    filesystem, root = open_filesystem(uri)
+    filesystem, root = _open_filesystem(uri)
     filesystem.create_dir(root)
     written = (
         archived_files(archive)
@@ -134,7 +154,23 @@ def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
     return FolderTree(base)
 
 
-def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+def fetch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes | None]]:
+    """Each file with its bytes. A storage error fails the task, so that Spark tries it again."""
+    trees = {}
+    for batch in batches:
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            base = file.pop("base")
+            if base is None:
+                yield file, content.as_py()
+                continue
+            if base not in trees:
+                trees[base] = _open_filesystem(base)
+            filesystem, root = trees[base]
+            with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
+                yield file, stream.read()
+
+
+def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for an address, and the path within it."""
     filesystem, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return filesystem, path.rstrip("/")
@@ -144,7 +180,7 @@ def _open_folders(
     uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries, or by all the files below it. Files pass through."""
-    filesystem, root = open_filesystem(uri)
+    filesystem, root = _open_filesystem(uri)
 
     def entries(folder: str) -> Iterator[dict]:
         selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
@@ -172,7 +208,7 @@ def _open_folders(
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = open_filesystem(uri)
+    filesystem, root = _open_filesystem(uri)
     for batch in batches:
         for source_path, content in zip(batch["source_path"].to_pylist(), batch["content"]):
             if {"", ".", ".."} & set(source_path.split("/")):

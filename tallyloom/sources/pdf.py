@@ -1,0 +1,171 @@
+"""Where the text of PDF documents lies on their pages. Spark rebuilds the tables from that.
+
+This covers documents with a text layer, whose objects are not packed into object streams and whose
+contents are plain or Flate-compressed. Any other document is reported with an error; its *runs* can
+be supplied instead by an OCR or PDF tool, as rows of the same schema.
+"""
+
+import re
+import zlib
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyloom.sources.files import fetch_contents
+
+_RUNS = pa.schema(
+    {
+        "source_path": pa.string(),
+        "page": pa.int32(),
+        "x": pa.float64(),
+        "y": pa.float64(),
+        "font_size": pa.float64(),
+        "text": pa.string(),
+        "error": pa.string(),
+    }
+)
+_RUNS_PER_BATCH = 20_000
+
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_LINK = rb"(\d+)\s+\d+\s+R"
+_STRING = rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>"
+_TOKEN = re.compile(_STRING + rb"|/[^\s/<>()\[\]]*|[-+.\d]+|([A-Za-z'\"*]+)", re.DOTALL)
+_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"\n": b"", b"\r": b"", b"\r\n": b""}
+
+
+def read_text_runs(files: DataFrame) -> DataFrame:
+    """One row per piece of text, with the point where it starts; ``y`` grows upward.
+
+    A document that cannot be read, or has no text, gives a single row with an ``error``.
+    """
+    documents = files.select("source_path", "content", "base")
+    return documents.mapInArrow(_decode_files, from_arrow_schema(_RUNS))
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (file | run for file, content in fetch_contents(batches) for run in _decode(content))
+    for chunk in batched(runs, _RUNS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(chunk), _RUNS)
+
+
+def _decode(content: bytes) -> list[dict]:
+    try:
+        return list(_Document(content).runs()) or [{"error": "the document has no text layer"}]
+    except MemoryError:
+        raise
+    except Exception as error:
+        return [{"error": f"{type(error).__name__}: {error}"}]
+
+
+class _Document:
+    def __init__(self, content: bytes) -> None:
+        self._objects = {number: (head, data) for number, head, data in _OBJECT.findall(content)}
+        roots = re.findall(rb"/Pages\s+" + _LINK, content)
+        if not roots or b"%%EOF" not in content:
+            raise ValueError("not a complete PDF document with a plain page tree")
+        self._root = roots[-1]
+
+    def runs(self) -> Iterator[dict]:
+        for page, (head, fonts) in enumerate(self._pages(self._root, {})):
+            program = b"\n".join(map(self._stream, _links(head, b"Contents")))
+            for (x, y, font_size), text in _shown_text(program, fonts).items():
+                yield {"page": page, "x": x, "y": y, "font_size": font_size, "text": text}
+
+    def _pages(self, number: bytes, fonts: dict) -> Iterator[tuple[bytes, dict]]:
+        """Each page below a node, with the character maps of its own or inherited fonts."""
+        head = self._objects[number][0]
+        resources = self._inlined(self._inlined(head, b"Resources"), b"Font")
+        if listed := re.search(rb"/Font\s*<<(.*?)>>", resources, re.DOTALL):
+            names = re.findall(rb"(/[^\s/]+)\s+" + _LINK, listed[1])
+            fonts = {name: self._characters(font) for name, font in names}
+        if b"/Kids" not in head:
+            yield head, fonts
+        for kid in _links(head, b"Kids"):
+            yield from self._pages(kid, fonts)
+
+    def _inlined(self, head: bytes, key: bytes) -> bytes:
+        return re.sub(rb"(/%b)\s+%b" % (key, _LINK), lambda m: m[1] + self._objects[m[2]][0], head)
+
+    def _stream(self, number: bytes) -> bytes:
+        head, data = self._objects[number]
+        return zlib.decompress(data) if b"/Filter" in head else data
+
+    def _characters(self, font: bytes) -> dict[bytes, str]:
+        """The text that each of a font's codes stands for, if the font says."""
+        source = b"".join(map(self._stream, _links(self._objects[font][0], b"ToUnicode")))
+        characters = {}
+        for kind, body in re.findall(r"beginbf(char|range)(.*?)end", source.decode(), re.DOTALL):
+            last = r"\s*<(\w+)>" if kind == "range" else "()"
+            for low, high, targets in re.findall(rf"<(\w+)>{last}\s*(<\w*>|\[[^\]]*\])", body):
+                texts = [bytes.fromhex(t).decode("utf-16-be") for t in re.findall(r"\w+", targets)]
+                for step in range(int(high or low, 16) - int(low, 16) + 1):
+                    if step == len(texts):
+                        texts.append(texts[-1][:-1] + chr(ord(texts[-1][-1]) + 1) if texts else "")
+                    characters[(int(low, 16) + step).to_bytes(len(low) // 2)] = texts[step]
+        return characters
+
+
+def _links(head: bytes, key: bytes) -> list[bytes]:
+    entry = re.search(rb"/%b\s*(\[[^\]]*\]|%b)" % (key, _LINK), head)
+    return re.findall(_LINK, entry[1]) if entry else []
+
+
+def _matrix(*values: bytes | float) -> np.ndarray:
+    a, b, c, d, e, f = map(float, values)
+    return np.array([[a, b, 0], [c, d, 0], [e, f, 1]])
+
+
+def _shown_text(program: bytes, fonts: dict) -> dict[tuple[float, float, float], str]:
+    """The text that a page's drawing instructions show at each x, y and font size."""
+    shown, operands, saved = {}, [], []
+    canvas = line = np.eye(3)
+    characters, size, leading = {}, 1.0, 0.0
+    for token in _TOKEN.finditer(program):
+        operator = token[1]
+        if operator is None:
+            operands.append(token[0])
+            continue
+        match operator:
+            case b"q":
+                saved.append((canvas, characters, size, leading))
+            case b"Q":
+                canvas, characters, size, leading = saved.pop()
+            case b"cm":
+                canvas = _matrix(*operands) @ canvas
+            case b"BT" | b"Tm":
+                line = _matrix(*operands) if operands else np.eye(3)
+            case b"Tf":
+                characters, size = fonts.get(operands[0], {}), float(operands[1])
+            case b"TL":
+                leading = float(operands[0])
+            case b"Td" | b"TD":
+                line = _matrix(1, 0, 0, 1, *operands) @ line
+                leading = -float(operands[1]) if operator == b"TD" else leading
+            case b"T*" | b"'" | b'"':
+                line = _matrix(1, 0, 0, 1, 0, -leading) @ line
+        if operator in (b"Tj", b"TJ", b"'", b'"'):
+            _, (_, scale, _), (x, y, _) = (line @ canvas).tolist()
+            place = (x, y, abs(size * scale))
+            texts = (_text(operand, characters) for operand in operands if operand[0] in b"(<")
+            shown[place] = shown.get(place, "") + "".join(texts)
+        operands = []
+    return shown
+
+
+def _text(string: bytes, characters: dict[bytes, str]) -> str:
+    if string.startswith(b"<"):
+        codes = bytes.fromhex(string[1:-1].decode())
+    else:
+        codes = _ESCAPE.sub(
+            lambda m: bytes([int(m[1], 8) % 256]) if m[1] else _ESCAPED.get(m[2], m[2]),
+            string[1:-1],
+        )
+    if not characters:
+        return codes.decode("cp1252", "replace")
+    width = len(next(iter(characters)))
+    return "".join(characters.get(bytes(code), "?") for code in batched(codes, width))

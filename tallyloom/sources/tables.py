@@ -1,11 +1,11 @@
 """The tables of a data folder, each stored as ``<name>.parquet`` and read with a fixed schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.schemas import TABLE_SCHEMAS
 
-# A backlog is worked off in micro-batches of about this many stored bytes per core.
-BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,10 +20,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def limited_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in micro-batches whose size suits the cluster."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the Parquet files that are added to it."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source refuses a path to a single file, but accepts a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return limited_stream_reader(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.text import WHITE_SPACE
-from tallyloom.sources.files import open_filesystem
+from tallyloom.sources.files import fetch_contents
 from tallyloom.sources.xlsx import SheetRow, Workbook
 
 _CELLS = pa.list_(pa.string())
@@ -66,7 +66,7 @@ def _decode_files(
     sheet_key: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pending, pending_rows = [], 0
-    for file, content in _fetch(batches):
+    for file, content in fetch_contents(batches):
         for block in _decode(content, sheet_key):
             pending.append(file | block)
             pending_rows += 1 + len(block.get("rows", ()))
@@ -77,22 +77,6 @@ def _decode_files(
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes | None]]:
-    """Each file with its bytes. A storage error fails the task, so that Spark tries it again."""
-    trees = {}
-    for batch in batches:
-        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-            base = file.pop("base")
-            if base is None:
-                yield file, content.as_py()
-                continue
-            if base not in trees:
-                trees[base] = open_filesystem(base)
-            filesystem, root = trees[base]
-            with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
-                yield file, stream.read()
-
-
 def _decode(content: bytes | None, sheet_key: str | None) -> list[dict]:
     if content is None:
         return [{}]

@@ -15,6 +15,11 @@ class Location:
         """The full, percent-encoded address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """The full address without encoding, as file sources report it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

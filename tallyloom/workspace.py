@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.sql import text_literal
 from tallyloom.storage import Location
 
 
@@ -40,8 +41,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_database(spark: SparkSession) -> str:
     """Make a new catalog database whose managed tables lie in a scratch folder."""
     name = f"tallyloom_{uuid.uuid4().hex}"
-    location = scratch_folder(spark, "database").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {text_literal(scratch_folder(spark, 'database'))}")
     return name
 
 

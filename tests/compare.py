@@ -45,10 +45,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> list:
+    """Assert equal column names and rows, and return those rows."""
     relation = connection.sql(sql)
+    expected = relation.fetchall()
     assert frame.columns == relation.columns
-    assert_same_rows(frame.collect(), relation.fetchall())
+    assert_same_rows(frame.collect(), expected)
+    return expected
 
 
 def _same(a: object, b: object) -> bool:

@@ -1,0 +1,36 @@
+"""Ranks and totals over groups that are split among tasks must equal the plain window versions."""
+
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyloom.operators.groups import add_ranks, join_group_totals
+from tests.builders import frame
+from tests.compare import rows_of
+
+
+@pytest.fixture(scope="module")
+def amounts(spark):
+    """A third of the amounts tie, and some differ only beyond the precision of a double."""
+    random = Random(1)
+    values = [0] * 400 + [random.randint(-50, 500) for _ in range(600)]
+    values += [2**62 + random.randrange(40) for _ in range(200)]
+    rows = [(at, random.choice("aab"), value) for at, value in enumerate(values)]
+    return frame(spark, rows, "id int, part string, amount bigint")
+
+
+@pytest.mark.parametrize("within", [[], ["part"]])
+def test_sliced_ranks_equal_window_ranks(amounts, within):
+    window = f"{'PARTITION BY part' if within else ''} ORDER BY amount DESC"
+    expected = amounts.selectExpr("id", f"rank() OVER ({window})")
+    ranked = add_ranks(amounts, {"place": "amount"}, "id", within)
+    assert rows_of(ranked, "id", "place") == rows_of(expected)
+
+
+def test_salted_totals_equal_window_totals(amounts):
+    expected = amounts.selectExpr("id", "count(*) OVER (PARTITION BY part, amount) AS size")
+    joined = join_group_totals(
+        amounts, ["part", "amount"], "id", F.expr("count(*) AS size"), having="size > 1"
+    )
+    assert rows_of(joined, "id", "size") == rows_of(expected.where("size > 1"))

@@ -1,0 +1,103 @@
+"""Reading tables out of hand-written PDF documents, which are made up for the tests."""
+
+import zlib
+
+import pytest
+
+from tallyloom.plans.documents import extract_pdf_reports
+from tallyloom.sources.files import archived_files
+from tallyloom.sources.pdf import read_text_runs
+from tests.builders import frame
+from tests.compare import rows_of
+
+TO_UNICODE = b"""
+1 beginbfchar <0001> <1ECC> endbfchar
+2 beginbfrange <0002> <0003> <0079> <0004> <0005> [<006F> <00660069>] endbfrange
+"""
+HEADER = ["Beneficiaries", "LGs", "Statutory", "Oil Derivation", "VAT", "Total Gross Amount"]
+
+
+def document(*pages: bytes) -> bytes:
+    """A PDF with some drawing instructions per page, which are stored in reverse order."""
+    numbers = [10 + 2 * at for at in range(len(pages))]
+    kids = b" ".join(b"%d 0 R" % number for number in numbers)
+    objects = {
+        1: b"<< /Type /Catalog /Pages 2 0 R >>",
+        2: b"<< /Type /Pages /Kids [%b] /Resources 3 0 R >>" % kids,
+        3: b"<< /Font << /Plain 4 0 R /Mapped 5 0 R >> >>",
+        4: b"<< /Type /Font /BaseFont /Helvetica >>",
+        5: b"<< /Type /Font /ToUnicode 6 0 R >>",
+        6: b"<< >>\nstream\r\n%b\nendstream" % TO_UNICODE,
+    }
+    for number, page in zip(numbers, pages):
+        objects[number] = b"<< /Type /Page /Contents [%d 0 R] >>" % (number + 1)
+        objects[number + 1] = b"<</Filter/FlateDecode>>stream\n%b\nendstream" % zlib.compress(page)
+    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in reversed(objects.items()))
+    return b"%PDF-1.4\n" + body + b"%%EOF"
+
+
+def page(*lines) -> bytes:
+    """Lines of cells in columns, each cell a little off its line."""
+    return b"\n".join(
+        b"BT /Plain 10 Tf %d %d Td (%b) Tj ET" % (120 * x, 500 - 20 * y + x % 2, cell.encode())
+        for y, line in enumerate(lines)
+        for x, cell in enumerate(line)
+        if cell
+    )
+
+
+def files_of(spark, contents):
+    return archived_files(frame(spark, [(p, None, c) for p, c in contents.items()], "report_files"))
+
+
+@pytest.mark.parametrize(
+    "program, expected",
+    [
+        (rb"BT /Plain 9 Tf 5 7 Td (a\) (b) \351) Tj ET", [(5, 7, 9, "a) (b) é")]),
+        (b"BT /Plain 9 Tf [(A) -20 <62>] TJ (ia) Tj ET", [(0, 0, 9, "Abia")]),
+        (b"BT /Mapped 9 Tf <00010002000400030005> Tj ET", [(0, 0, 9, "Ọyozfi")]),
+        (
+            b"q 2 0 0 2 10 0 cm BT /Plain 1 Tf 4 0 0 4 1 1 Tm (a) Tj ET Q BT /Plain 3 Tf (b) Tj ET",
+            [(0, 0, 3, "b"), (12, 2, 8, "a")],
+        ),
+        (
+            b"BT /Plain 9 Tf 0 -10 TD T* (a) Tj 5 TL (b) ' ET",
+            [(0, -20, 9, "a"), (0, -25, 9, "b")],
+        ),
+    ],
+    ids=["escapes", "kerning", "character map", "transforms", "leading"],
+)
+def test_text_and_where_it_starts(spark, program, expected):
+    runs = read_text_runs(files_of(spark, {"x.pdf": document(program)}))
+    assert set(rows_of(runs, "x", "y", "font_size", "text")) == set(expected)
+
+
+def test_income_tables_are_rebuilt_across_pages(spark, tmp_path, members, terms):
+    printed = document(
+        page(["Payments to beneficiaries"], HEADER, ["ABIA", "17", "1,000.50", None, "-", "1,000"]),
+        page(["Akwa Ibom", "31", "5", "6", "7", "18"], ["Total", None, None, None, None, "1,018"]),
+        page(HEADER[::-1], ["3", "2", "-", "1", "6", "FCT"], ["Beneficiaries", "Refunds", "Total"]),
+        page(["Abia", "4", "4"]),
+    )
+    contents = {
+        "2019/2019 December.PDF": printed,
+        "2021/already covered in May.pdf": printed,
+        "2019/no month.pdf": printed,
+        "2024/Aug scanned.pdf": document(b"q /Image Do Q"),
+        "2024/Sep cut short.pdf": printed[:-40],
+    }
+
+    rows = extract_pdf_reports(files_of(spark, contents), members, terms, str(tmp_path))
+
+    figures = ("lg_count", "statutory_allocation", "oil_derivation", "total_gross_amount")
+    assert rows_of(rows, "line", "state", *figures, "month_name", "president") == [
+        (2, "Abia", 17, 1000, 0, 1000, "December", "Early"),
+        (3, "Akwa Ibom", 31, 5, 6, 18, "December", "Early"),
+        (6, "FCT", 6, 1, 0, 3, "December", "Early"),
+    ]
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert rows_of(audit.selectExpr("source_path", "row_count", "error IS NOT NULL")) == [
+        ("2019/2019 December.PDF", 3, False),
+        ("2024/Aug scanned.pdf", 0, True),
+        ("2024/Sep cut short.pdf", 0, True),
+    ]
