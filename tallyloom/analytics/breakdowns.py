@@ -46,25 +46,19 @@ def zone_rollup(income: DataFrame, members: DataFrame) -> DataFrame:
         "zone-totals",
     )
     zones = levels.where("level = 'zone'").selectExpr("zone", "gross AS zone_gross")
+    parent_gross = "CASE level WHEN 'state' THEN zone_gross WHEN 'zone' THEN all_gross END"
     return (
         levels.join(zones, "zone", "left")
         .withColumn("all_gross", levels.where("level = 'all'").select("gross").scalar())
-        .selectExpr(
-            "level",
-            "zone",
-            "state",
-            "states",
-            "gross",
-            "derivation",
-            "try_divide(double(gross), decode(level, 'state', zone_gross, 'zone', all_gross)) share",
-        )
+        .withColumn("share", F.expr(f"try_divide(double(gross), {parent_gross})"))
+        .select("level", "zone", "state", "states", "gross", "derivation", "share")
     )
 
 
 def reform_impact(
     income: DataFrame, members: DataFrame, reform: date = date(2023, 6, 1), months: int = 12
 ) -> DataFrame:
-    """Each revenue type in equally long spans before and from a reform, by the states' oil status."""
+    """Each revenue type in equally long spans before and from a reform, by oil status."""
     start = f"DATE'{reform}'"
     spans = {"before": f"disbursement_date < {start}", "after": f"disbursement_date >= {start}"}
     amounts = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import exact_sum, exact_total
 from tallyloom.operators.cells import gross_per_cell
-from tallyloom.operators.groups import add_ranks
+from tallyloom.operators.ranking import add_ranks
 from tallyloom.schemas import CELL, GROSS
 from tallyloom.workspace import materialize
 

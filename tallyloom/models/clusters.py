@@ -62,7 +62,7 @@ def _nearest(centres: np.ndarray) -> Column:
 
 def _mean(value: str) -> Column:
     """A mean that is summed in fixed point, and so does not depend on the order of the rows."""
-    return F.expr(f"double(sum(CAST({value} AS DECIMAL(38, 20)))) / count(*)")
+    return F.expr(f"double(sum(CAST({value} AS DECIMAL(38, 12)))) / count(*)")
 
 
 def _summarize(mixes: DataFrame) -> tuple[np.ndarray, np.ndarray]:

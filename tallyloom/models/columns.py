@@ -94,10 +94,10 @@ def classify_columns(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """
     distance = " + ".join(f"nvl(pow({f} - c.{f}.mean, 2) / c.{f}.variance, 0)" for f in _FEATURES)
     width = " + ".join(f"if({f} IS NULL, 0, nvl(ln(c.{f}.variance), 0))" for f in _FEATURES)
+    eligible = f"NOT array_contains(taken, c.name) AND {distance} < {_MAX_DISTANCE}"
     options = f"""
-        sort_array(transform(
-            filter(classes, c -> NOT array_contains(taken, c.name) AND {distance} < {_MAX_DISTANCE}),
-            c -> struct(({distance} + {width}) / 2 AS cost, c.name)))"""
+        sort_array(transform(filter(classes, c -> {eligible}),
+                             c -> struct(({distance} + {width}) / 2 AS cost, c.name)))"""
     odds = "aggregate(options, 0D, (total, o) -> total + exp(options[0].cost - o.cost))"
     return (
         profiles.withColumn("classes", model.scalar())

@@ -47,7 +47,7 @@ def forecast_allocations(income: DataFrame, span: MonthSpan = HELD_OUT_MONTHS) -
             "state",
             "actuals",
             f"{_middle('levels')} AS level",
-            f"aggregate({recent}, 0D, (total, gross) -> total + gross) / size({recent}) AS baseline",
+            f"aggregate({recent}, 0D, (sum, gross) -> sum + gross) / size({recent}) AS baseline",
         )
         .select("*", F.posexplode(span.months()).alias("month", "disbursement_date"))
         .selectExpr(
@@ -61,7 +61,7 @@ def forecast_allocations(income: DataFrame, span: MonthSpan = HELD_OUT_MONTHS) -
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """One row: the median relative error of forecast and baseline over the months that were paid."""
+    """One row: the median relative error of forecast and baseline over the paid months."""
     return forecasts.where("actual > 0").selectExpr(
         "count(*) AS cells",
         *(

@@ -7,7 +7,7 @@ in column expressions, so any number of years and revenue types is fitted in the
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each listed attribute of a state, and the name of what is paid per unit of it.
@@ -32,10 +32,7 @@ def fit_sharing_formula(
         .agg(
             F.expr("count(*) AS states"),
             *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-            *(
-                F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}")
-                for a, b in combinations_with_replacement(variables, 2)
-            ),
+            *(_measure_covariance(a, b) for a, b in combinations_with_replacement(variables, 2)),
         )
     )
     variances = " * ".join(_covariance(name, name) for name in _SLOPES)
@@ -79,6 +76,12 @@ def _covariance(a: str, b: str) -> str:
     return "_with_".join(sorted((a, b)))
 
 
+def _measure_covariance(a: str, b: str) -> Column:
+    """Exactly 0 for a constant variable, where merging partial results leaves rounding noise."""
+    both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+    return F.expr(f"if({both_vary}, covar_pop({a}, {b}), 0) AS {_covariance(a, b)}")
+
+
 def _determinant(replacing: str | None = None) -> str:
     """SQL for the determinant of the attributes' covariances, or for Cramer's numerator of one."""
     columns = ["payment" if name == replacing else name for name in _SLOPES]

@@ -27,7 +27,7 @@ _SCHEMA = "state string, disbursement_date date, estimate double, observed_month
 def impute_missing_cells(
     income: DataFrame, tolerance: float = 1e-7, max_passes: int = 200
 ) -> DataFrame:
-    """Estimate each cell without a positive gross, if observed cells link its state to its month."""
+    """Estimate each cell without a positive gross whose state and month observed cells link."""
     series = materialize(
         gross_per_cell(income)
         .where("gross > 0")

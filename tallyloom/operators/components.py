@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.skew import skew_join
 from tallyloom.workspace import materialize
 
 
@@ -28,15 +29,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    # With a shuffle of its own on both sides, the join can be split at a root with many edges.
-    moved = edges.join(onward.hint("rebalance"), "root", "left")
+    moved = skew_join(edges, onward, ["root"], "left")
     return moved.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lesser neighbours, to the least of them."""
     return (
-        edges.join(_least_neighbours(edges), "node")
+        skew_join(edges, _least_neighbours(edges), ["node"])
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

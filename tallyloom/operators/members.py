@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.similarity import near_matches
+from tallyloom.operators.skew import skew_join
 
 UNASSIGNED_ZONE = "Unassigned"
 
@@ -42,7 +43,7 @@ def canonical_names(rows: DataFrame, known: DataFrame) -> DataFrame:
     """
     return (
         rows.withColumn("label", normalize_key("state"))
-        .join(known, "label", "left")
+        .transform(skew_join, known, ["label"], "left")
         .withColumns(
             {
                 "state": F.expr("coalesce(listed_state, initcap(label))"),

@@ -1,34 +1,13 @@
-"""Group-wide values beside each row, for groups too large to put in one window partition."""
+"""Exact ranks among more rows than one task could sort."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import parallelism
 
-def _split_count(spark: SparkSession) -> int:
-    """Into how many pieces a large group is cut: a few for every shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def join_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: Column, having: str = "true"
-) -> DataFrame:
-    """Add aggregates over each group of ``keys``, and keep the groups that meet ``having``.
-
-    Rows are salted by ``spread_by``, which should vary within a group. A group's totals are copied
-    once per salt that it really has, so a huge group is joined in many tasks while small groups
-    cost nothing extra.
-    """
-    salt = F.expr(f"pmod(xxhash64({spread_by}), {_split_count(rows.sparkSession)})")
-    salted = rows.withColumn("salt", salt)
-    per_salt = (
-        salted.groupBy(*keys)
-        .agg(*totals, F.expr("collect_set(salt) AS salt"))
-        .where(having)
-        .withColumn("salt", F.explode("salt"))
-    )
-    return salted.join(per_salt, [*keys, "salt"]).drop("salt")
+_MAX_PIECES = 4096
 
 
 def add_ranks(
@@ -36,14 +15,15 @@ def add_ranks(
 ) -> DataFrame:
     """For each ``{name: amount}``, add 1 plus the number of rows with a greater amount.
 
-    This equals ``rank()`` over ``within``, without sorting a whole group in one task. Amounts are
-    cut into slices at their quantiles; a row's rank is its rank in its slice plus the number of
-    rows in higher slices. An amount that equals a cut has a slice to itself. Everything there ties,
-    so it is salted by ``spread_by``, which takes care of amounts that a great many rows share.
+    Amounts are cut into slices at their quantiles. A row's rank is its rank in its slice plus the
+    number of rows in higher slices, so the quantiles' accuracy affects only the balance. An amount
+    that equals a cut has a slice to itself. Everything there ties, so it is salted by
+    ``spread_by``, which takes care of amounts that a great many rows share.
 
-    Amounts are non-null whole numbers. ``rows`` is read several times, so pass a stored table.
+    Amounts are non-null whole numbers. ``within`` names a few large groups, such as months, because
+    one count per group and slice is broadcast. ``rows`` is read several times: pass a stored table.
     """
-    pieces = _split_count(rows.sparkSession)
+    pieces = min(4 * parallelism(rows.sparkSession), _MAX_PIECES)
     fractions = ", ".join(f"{step / pieces}D" for step in range(1, pieces))
     quantiles = rows.selectExpr(
         *(f"percentile_approx({a}, array({fractions}), {4 * pieces})" for a in ranks.values())
@@ -53,6 +33,9 @@ def add_ranks(
         .orderBy(F.desc("slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    salt = f"if(slice % 2 = 1, pmod(xxhash64({spread_by}), {pieces}), 0)"
+    piece = ", ".join([*within, "slice", salt])
+
     ranked = rows
     for (name, amount), cuts in zip(ranks.items(), quantiles):
         slice_number = _slice_number(amount, sorted({int(cut) for cut in cuts or [0]}))
@@ -61,12 +44,10 @@ def add_ranks(
             .count()
             .select(*within, "slice", F.sum("count").over(higher_slices).alias("rows_above"))
         )
-        salt = f"if(slice % 2 = 1, pmod(xxhash64({spread_by}), {pieces}), 0)"
-        piece = ", ".join([*within, "slice", salt])
         ranked = (
             ranked.withColumn("slice", slice_number)
             .withColumn(name, F.expr(f"rank() OVER (PARTITION BY {piece} ORDER BY {amount} DESC)"))
-            .join(rows_above, [*within, "slice"], "left")
+            .join(F.broadcast(rows_above), [*within, "slice"], "left")
             .withColumn(name, F.expr(f"{name} + coalesce(rows_above, 0)"))
             .drop("slice", "rows_above")
         )

@@ -9,6 +9,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import parallelism
+
 # More blocks make keys more selective, but a label needs about 4.5 * _BLOCKS^2 keys for two edits.
 _BLOCKS = 8
 _WINDOW = 64
@@ -27,9 +29,11 @@ def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> Da
     names = members.selectExpr("state", "upper(state) AS name")
     longest = names.selectExpr(f"max(length(name)) + {max_distance}").scalar()
     within_reach = labels.where(F.length("label") <= longest)
+    # Spark sizes exploded rows like their input, and would broadcast far more than it thinks.
+    name_keys = _masked_keys(names, "name", max_distance, growths=(0,)).hint("shuffle_merge")
     return (
         _masked_keys(within_reach, "label", max_distance, growths=(-1, 0, 1))
-        .join(_masked_keys(names, "name", max_distance, growths=(0,)).hint("shuffle_merge"), "key")
+        .join(name_keys, "key")
         .selectExpr("label", "state", f"levenshtein(label, name, {max_distance}) AS distance")
         .where("distance >= 0")
         .distinct()
@@ -37,7 +41,7 @@ def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> Da
 
 
 def _masked_keys(rows: DataFrame, text: str, edits: int, growths: tuple[int, ...]) -> DataFrame:
-    """Add a ``key`` per choice of masked blocks, and of how much longer than in the name they are."""
+    """Add a ``key`` per choice of masked blocks, and of how much each of them has grown."""
     if edits == 1:
         masks = [(block, block, 0, growth) for block in range(_BLOCKS) for growth in growths]
     else:
@@ -56,7 +60,8 @@ def _masked_keys(rows: DataFrame, text: str, edits: int, growths: tuple[int, ...
     tail = f"right({text}, name_length - {start('second + 1')})"
     choices = ", ".join(map(str, masks))
     return (
-        rows.selectExpr("*", f"inline(array({choices})) AS (first, second, shift, growth)")
+        _spread(rows, text)
+        .selectExpr("*", f"inline(array({choices})) AS (first, second, shift, growth)")
         .selectExpr("*", f"length({text}) - growth AS name_length")
         .selectExpr(
             *rows.columns, f"xxhash64(name_length, first, second, {head}, {middle}, {tail}) AS key"
@@ -77,7 +82,8 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     """
     outside = "left(spelling, start), substring(spelling, start + length(window) + 1)"
     keys = (
-        spellings.selectExpr("id", "spelling", "explode(array(0, 1)) AS slot")
+        _spread(spellings, "id")
+        .selectExpr("id", "spelling", "explode(array(0, 1)) AS slot")
         .selectExpr("*", f"explode(sequence(0, length(spelling) - slot, {_WINDOW})) AS start")
         .selectExpr("*", f"substring(spelling, start + 1, {_WINDOW - 1} + slot) AS window")
         .selectExpr("*", f"if(window = spelling, '', sha2(concat({outside}), 256)) AS context")
@@ -95,3 +101,8 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
         .where("node != other")
         .distinct()
     )
+
+
+def _spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would pack by their present size."""
+    return rows.repartition(parallelism(rows.sparkSession), by)

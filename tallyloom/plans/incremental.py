@@ -49,17 +49,18 @@ class IncrementalLoad:
         """Append the rows of new files, or return ``None`` and change nothing if there are none.
 
         A file is known by its path alone. So a late file for an old month is loaded, as is a copy
-        under another path, while a file that failed is not tried again.
+        under another path, while a file that failed is not tried again. The first refresh always
+        counts, since it creates the tables.
         """
         spark = members.sparkSession
         check_source(spark, source, self.spec.years)
         last = self.ledger.last_batch(spark)
         handled = self.ledger.read_through(spark, last).select("source_path")
-        new_files = source.files(spark, self.spec.years).join(handled, "source_path", "left_anti")
+        new_files = source.files(spark, self.spec.years, skip=handled)
         lines = materialize(ingest(new_files, members, self.spec), "lines")
         audit = ingest_audit(lines)
         refresh = Refresh((last or 0) + 1, **run_totals(audit).first().asDict())
-        if not refresh.files_processed + refresh.files_failed:
+        if last and not refresh.files_processed + refresh.files_failed:
             return None
         self.rows.write_batch(loaded_rows(lines, terms, self.spec), refresh.number)
         self.ledger.write_batch(audit, refresh.number)

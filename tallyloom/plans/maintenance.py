@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.cells import editions, gross_per_cell, latest_editions
 from tallyloom.operators.conform import accepted_lines, union_reports
+from tallyloom.operators.skew import skew_join
 from tallyloom.operators.terms import assign_period
 from tallyloom.schemas import CELL
 from tallyloom.sinks.parquet import ParquetTable
@@ -26,12 +27,12 @@ def upsert_reports(
     """
     spark = sheet_rows.sparkSession
     lines = materialize(accepted_lines(sheet_rows, members, spec), "incoming")
-    winners = latest_editions(editions(lines))
-    standing = lines.join(winners, [*CELL, "source_path"], "left_semi")
+    winners = materialize(latest_editions(editions(lines)).select(*CELL, "source_path"), "winners")
+    standing = skew_join(lines, winners, winners.columns, "left_semi")
     incoming = assign_period(standing, terms, spec.years).select(*spec.table_columns)
 
     table.finish_rewrites(spark)
-    kept = _partitions_of(table, lines).join(lines.select(*CELL).distinct(), [*CELL], "left_anti")
+    kept = skew_join(table.read_partitions_of(lines), winners, CELL, "left_anti")
     table.rewrite(union_reports(kept, incoming))
 
 
@@ -57,13 +58,4 @@ def remove_repeated_rows(spark: SparkSession, table: ParquetTable) -> None:
     rows = table.read(spark)
     # Hashes are enough to find the months to rewrite: a collision only adds a needless one.
     copies = rows.groupBy(*table.partition_by, F.xxhash64(*rows.columns)).count()
-    table.rewrite(_partitions_of(table, copies.where("count > 1")).distinct())
-
-
-def _partitions_of(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """The stored rows that share a partition with some of ``rows``; no other folder is scanned."""
-    stored = table.read(rows.sparkSession)
-    if not table.partition_by:
-        return stored
-    touched = rows.select(*table.partition_by).distinct()
-    return stored.join(F.broadcast(touched), [*table.partition_by], "left_semi")
+    table.rewrite(table.read_partitions_of(copies.where("count > 1")).distinct())

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import MonthSpan
 from tallyloom.functions.numbers import exact_sum
-from tallyloom.operators.groups import join_group_totals
+from tallyloom.operators.skew import join_group_totals, skew_join
 from tallyloom.schemas import CELL, GROSS
+from tallyloom.workspace import materialize
 
 # The months for which reports were published as workbooks.
 REPORTED_MONTHS = MonthSpan(date(2020, 1, 1), date(2024, 7, 1))
@@ -53,11 +54,17 @@ def missing_cells(
 def short_months(
     income: DataFrame, members: DataFrame, span: MonthSpan = REPORTED_MONTHS
 ) -> DataFrame:
-    """The months in which an office has rows for fewer states than it reports on, with its files."""
+    """The months in which an office has rows for too few of its states, with the files it sent."""
     office_month = ["office", "disbursement_date"]
     offices = members.where("office IS NOT NULL").select("state", "office")
-    reported = income.where(span.contains("disbursement_date")).join(offices, "state")
-    found = reported.groupBy(*office_month).agg(F.expr("count(DISTINCT state) AS states_found"))
+    reported = income.where(span.contains("disbursement_date"))
+    found = (
+        reported.select(*CELL)
+        .distinct()
+        .join(offices, "state")
+        .groupBy(*office_month)
+        .agg(F.expr("count(*) AS states_found"))
+    )
     short = (
         offices.groupBy("office")
         .agg(F.expr("count(*) AS states_expected"))
@@ -66,7 +73,7 @@ def short_months(
         .fillna({"states_found": 0})
         .where("states_found < states_expected")
     )
-    files = reported.select(*office_month, "source_file").distinct()
+    files = skew_join(reported, offices, ["state"]).select(*office_month, "source_file").distinct()
     return (
         short.join(files, office_month, "left")
         .groupBy(*office_month, "states_expected", "states_found")
@@ -76,14 +83,16 @@ def short_months(
 
 def duplicate_cells(income: DataFrame) -> DataFrame:
     """For each cell with several rows, what every file contributed to it."""
-    per_file = income.groupBy(*CELL, "source_file").agg(
-        F.expr("count(*) AS file_rows"), exact_sum(GROSS, "file_gross")
+    repeated = income.groupBy(*CELL).count().where("count > 1")
+    per_file = (
+        skew_join(income, repeated, CELL, "left_semi")
+        .groupBy(*CELL, "source_file")
+        .agg(F.expr("count(*) AS file_rows"), exact_sum(GROSS, "file_gross"))
     )
     return join_group_totals(
-        per_file,
+        materialize(per_file, "repeated-cells"),
         CELL,
         "source_file",
         F.expr("sum(file_rows) AS cell_rows"),
-        F.expr("count(file_gross) AS cell_files"),
-        having="cell_rows > 1",
+        F.expr("count(*) AS cell_files"),
     )

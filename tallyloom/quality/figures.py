@@ -7,6 +7,7 @@ from tallyloom.functions.dates import month_index
 from tallyloom.functions.numbers import exact_sum, exact_total
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.cells import gross_per_cell
+from tallyloom.operators.skew import skew_join
 from tallyloom.schemas import AMOUNTS, CELL, COMPONENTS, GROSS
 from tallyloom.workspace import materialize
 
@@ -26,7 +27,9 @@ def reconcile_totals(income: DataFrame, tolerance: int = TOTAL_TOLERANCE) -> Dat
 
 def flag_rows(income: DataFrame, members: DataFrame) -> DataFrame:
     """Add the four ``FLAGS`` to every row, and the ``listed_lg_count`` that it was held against."""
-    listing = members.selectExpr("state", "lg_count AS listed_lg_count", "oil_status", "1 AS listed")
+    listing = members.selectExpr(
+        "state", "lg_count AS listed_lg_count", "oil_status", "true AS listed"
+    )
     return income.join(listing, "state", "left").selectExpr(
         *income.columns,
         "listed_lg_count",
@@ -71,7 +74,8 @@ def flag_unusual_payments(
     return (
         gross_per_cell(income)
         .withColumn("nearby", F.sort_array(F.concat(before, after)))
-        .selectExpr(*CELL, "gross", "size(nearby) AS neighbours", f"{doubled} AS doubled")
+        # No filter is pushed past a generator, so each array is sorted only once.
+        .selectExpr("*", f"stack(1, size(nearby), {doubled}) AS (neighbours, doubled)")
         .selectExpr(*CELL, "gross", "neighbours", "double(doubled) / 2 AS typical", direction)
         .where(f"neighbours >= {min_neighbours} AND typical > 0 AND direction IS NOT NULL")
     )
@@ -94,9 +98,9 @@ def check_discrepancy_tickets(tickets: DataFrame, income: DataFrame) -> DataFram
             "complete": F.expr(complete),
         }
     )
+    disputed = claims.where("complete").select(*row_key).distinct()
     figures = materialize(
-        income.withColumn("label", F.upper("state"))
-        .join(claims.where("complete").select(*row_key).distinct(), row_key, "left_semi")
+        skew_join(income.withColumn("label", F.upper("state")), disputed, row_key, "left_semi")
         .unpivot(row_key, list(AMOUNTS), "measure", "amount")
         .groupBy(*row_key, "measure", "amount")
         .count(),
@@ -107,7 +111,7 @@ def check_discrepancy_tickets(tickets: DataFrame, income: DataFrame) -> DataFram
     as_expected = figures.selectExpr(*key, "amount AS expected_amount", "true AS resolved")
     as_seen = figures.selectExpr(*key, "amount AS seen_amount", "true AS confirmed")
     return (
-        claims.join(row_counts.hint("rebalance"), key, "left")
+        skew_join(claims, row_counts, key, "left")
         .join(as_expected, [*key, "expected_amount"], "left")
         .join(as_seen, [*key, "seen_amount"], "left")
         .selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.groups import join_group_totals
+from tallyloom.operators.skew import join_group_totals
 from tallyloom.workspace import materialize
 
 

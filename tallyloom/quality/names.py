@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.groups import join_group_totals
 from tallyloom.operators.similarity import one_edit_links
+from tallyloom.operators.skew import join_group_totals
 from tallyloom.workspace import materialize
 
 
@@ -16,16 +16,12 @@ def name_variant_groups(typed_names: DataFrame, members: DataFrame) -> DataFrame
     ``typed_names`` has one column. Each distinct trimmed, upper-cased spelling of it or of the
     listed states gets a row. A group with exactly one listed state names that ``state``.
     """
-    names = members.selectExpr("state AS name", "state AS listed_state").unionByName(
-        typed_names.toDF("name"), allowMissingColumns=True
-    )
+    typed = typed_names.toDF("name").select(normalize_key("name").alias("spelling")).distinct()
+    listed = members.selectExpr("upper(state) AS spelling", "state AS listed_state")
     # Storing the spellings fixes their ids, and sorting gives a retried task the same ones.
     spellings = materialize(
-        names.select(normalize_key("name").alias("spelling"), "listed_state")
-        .distinct()
+        typed.join(listed, "spelling", "full")
         .where("spelling != ''")
-        .groupBy("spelling")
-        .agg(F.expr("min(listed_state) AS listed_state"))
         .sortWithinPartitions("spelling")
         .withColumn("id", F.monotonically_increasing_id()),
         "spellings",

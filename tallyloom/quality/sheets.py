@@ -12,6 +12,7 @@ from tallyloom.operators.manifest import attach_period, discover_files
 from tallyloom.operators.members import canonical_names, filter_members, spellings
 from tallyloom.operators.sheets import select_sheet, sheet_layouts
 from tallyloom.operators.similarity import near_matches
+from tallyloom.operators.skew import skew_join
 from tallyloom.schemas import AMOUNTS, GROSS
 from tallyloom.spec import INCOME, ReportSpec
 from tallyloom.workspace import materialize
@@ -64,9 +65,7 @@ def header_drift(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
     )
 
 
-def number_cells(
-    lines: DataFrame, keep: Sequence[str], spec: ReportSpec = INCOME
-) -> DataFrame:
+def number_cells(lines: DataFrame, keep: Sequence[str], spec: ReportSpec = INCOME) -> DataFrame:
     """One row per measure of each raw line, with the columns in ``keep``.
 
     Gives the measure's ``name``, its ``col_index`` and ``raw`` text, and that text read both ways:
@@ -169,7 +168,7 @@ def unmatched_members(rejected: DataFrame, members: DataFrame, max_distance: int
         .groupBy("label")
         .agg(F.expr("min(struct(distance, state)) AS best"))
     )
-    return unknown.join(nearest.hint("rebalance"), "label", "left").selectExpr(
+    return skew_join(unknown, nearest, ["label"], "left").selectExpr(
         "source_path", "label", "row_count", "best.state AS nearest_state", "best.distance"
     )
 

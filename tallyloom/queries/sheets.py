@@ -172,7 +172,7 @@ CONFORM_REPORTS_SQL = conformed_sql(INCOME)
 
 
 def reload_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``conform_reports`` with the fixes that recover skipped files, signs and misspelled states."""
+    """``conform_reports`` with the fixes that recover skipped files, signs and misspellings."""
     tables = read_tables(spark, data_dir, "sheet_rows", "beneficiaries", "administrations")
     return conform.conform_reports(*tables, ALL_REPAIRS)
 

@@ -25,3 +25,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Into how many tasks to spread work whose cost Spark cannot tell from its size in bytes."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -4,6 +4,8 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.spec import INCOME
 from tallyloom.storage import Location, is_complete
@@ -11,9 +13,10 @@ from tallyloom.storage import Location, is_complete
 
 def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder with its columns in the schema's order. One not yet written has no rows."""
-    reader = spark.read.schema(schema)
-    empty = reader.parquet()
-    return reader.parquet(path).select(*empty.columns) if Location(spark, path).exists() else empty
+    fields = StructType.fromDDL(schema)
+    if not Location(spark, path).exists():
+        return spark.createDataFrame([], fields).limit(0)
+    return spark.read.schema(fields).parquet(path).to(fields)
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,12 @@ class ParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return _read_folder(spark, self.path, self.schema)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with some of ``rows``; no other is scanned."""
+        partition = F.concat_ws("/", *self.partition_by)
+        touched = [name for (name,) in rows.select(partition).distinct().collect()]
+        return self.read(rows.sparkSession).where(partition.isin(touched))
+
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table. Columns are matched to its schema by name."""
         if mode == "append":
@@ -56,9 +65,9 @@ class ParquetTable:
         """
         spark = rows.sparkSession
         saved = f"{self.path}/_rewrites/{time.time_ns()}"
-        rows.write.parquet(saved)
-        self._apply(spark, saved)
-        Location(spark, saved).remove()
+        with Location(spark, saved).create_until_done():
+            rows.write.mode("append").parquet(saved)
+            self._apply(spark, saved)
 
     def finish_rewrites(self, spark: SparkSession) -> None:
         """Complete a rewrite that was stopped after it had saved its rows."""
@@ -72,7 +81,7 @@ class ParquetTable:
         Location(spark, f"{saved}/_APPLIED").touch()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(rows.sparkSession.read.schema(self.schema).parquet().schema)
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         folders = [name for name in self.partition_by if name in rows.columns]

@@ -12,6 +12,7 @@ URL_SETTING = "spark.tallyloom.warehouse.url"
 SCHEMA_SETTING = "spark.tallyloom.warehouse.schema"
 _EMBEDDED_URL = "jdbc:derby:memory:tallyloom;create=true"
 _ROWS_PER_REQUEST = 10_000
+_OVERWRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,19 @@ class WarehouseTable:
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table, and make sure that each row arrived exactly once.
 
-        Every task commits its own transaction. An executor lost just after its commit would have
-        its rows sent again, which the count afterwards exposes.
+        Every task is one transaction, so a lost executor's rows are rolled back and sent again. One
+        lost just after its commit would double them. The count afterwards exposes that: an
+        overwrite then starts over, and an append raises.
         """
         spark = rows.sparkSession
         options = self._options(self.connections)
-        rows.limit(0).write.format("jdbc").options(**options).mode(mode).save()
-        expected = self._count(spark) + rows.count()
-        rows.write.format("jdbc").options(**options).mode("append").save()
-        if (found := self._count(spark)) != expected:
-            raise RuntimeError(f"{self} holds {found} rows instead of {expected}")
+        for _ in range(_OVERWRITE_ATTEMPTS if mode == "overwrite" else 1):
+            rows.limit(0).write.format("jdbc").options(**options).mode(mode).save()
+            expected = self._count(spark) + rows.count()
+            rows.write.format("jdbc").options(**options).mode("append").save()
+            if (found := self._count(spark)) == expected:
+                return
+        raise RuntimeError(f"{self} holds {found} rows instead of {expected}")
 
     @property
     def _full_name(self) -> str:
@@ -61,7 +65,8 @@ class WarehouseTable:
 
     def _count(self, spark: SparkSession) -> int:
         counted = {"dbtable": f"(SELECT COUNT(*) AS row_count FROM {self._full_name}) counted"}
-        return int(spark.read.format("jdbc").options(**self._options(1) | counted).load().first()[0])
+        (count,) = spark.read.format("jdbc").options(**self._options(1) | counted).load().first()
+        return int(count)
 
     def _options(self, connections: int) -> dict:
         return {

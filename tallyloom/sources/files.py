@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.schemas import TABLE_SCHEMAS
+from tallyloom.session import parallelism
 from tallyloom.sources.tables import limited_stream_reader
 from tallyloom.storage import Location
+from tallyloom.workspace import materialize
 
 _ENTRIES = pa.schema(
     {
@@ -50,20 +52,27 @@ class FolderTree:
         """The years that have a folder, even an empty one."""
         return [year for year in years if Location(spark, f"{self.base}/{year}").is_folder()]
 
-    def files(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
+    def files(
+        self, spark: SparkSession, years: Sequence[int], skip: DataFrame | None = None
+    ) -> DataFrame:
+        """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
         uri = Location(spark, self.base).uri
-        tasks = spark.sparkContext.defaultParallelism
+        tasks = parallelism(spark)
         folders = sorted({str(year) for year in years})
         roots = spark.range(len(folders), numPartitions=len(folders)).select(
             F.get(F.lit(folders), F.expr("int(id)")).alias("source_path"),
             F.expr("true AS is_folder"),
         )
         # The year folders' subfolders are dealt out for listing, and then the files for reading.
-        return (
+        listing = (
             roots.mapInArrow(partial(_open_folders, uri, False), _ENTRIES_DDL)
             .repartition(tasks, "source_path")
             .mapInArrow(partial(_open_folders, uri, True), _ENTRIES_DDL)
-            .repartition(tasks, "source_path")
+        )
+        if skip is not None:
+            listing = listing.join(skip, "source_path", "left_anti")
+        return (
+            listing.repartition(tasks, "source_path")
             .drop("is_folder")
             .withColumns({"content": F.expr("binary(NULL)"), "base": F.lit(uri)})
         )
@@ -102,8 +111,18 @@ class Archive:
         found = self._read(spark).selectExpr(*(f"any({_in_folder(year)})" for year in years))
         return [year for year, present in zip(years, found.first()) if present]
 
-    def files(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
-        return archived_files(self._read(spark)).where(in_year_folders(years))
+    def files(
+        self, spark: SparkSession, years: Sequence[int], skip: DataFrame | None = None
+    ) -> DataFrame:
+        """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
+        archive = self._read(spark).where(in_year_folders(years))
+        if skip is None:
+            return archived_files(archive)
+        # Paths are compared first. The few that remain can usually be broadcast to the scan, which
+        # spares the contents of all the others a shuffle.
+        paths = archive.select("source_path").join(skip, "source_path", "left_anti")
+        remaining = archive.join(materialize(paths, "new-paths"), "source_path", "left_semi")
+        return _as_files(remaining).repartition(parallelism(spark), "source_path")
 
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)
@@ -128,16 +147,19 @@ def archived_files(archive: DataFrame) -> DataFrame:
     cores is spread out first. A larger one is never shuffled.
     """
     cores = archive.sparkSession.sparkContext.defaultParallelism
-    files = archive.selectExpr(
+    if archive.rdd.getNumPartitions() < cores:
+        archive = archive.repartition(cores, "source_path")
+    return _as_files(archive)
+
+
+def _as_files(archive: DataFrame) -> DataFrame:
+    return archive.selectExpr(
         "source_path",
         "modified_at",
         "bigint(length(content)) AS size_bytes",
         "content",
         "string(NULL) AS base",
     )
-    if archive.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "source_path")
-    return files
 
 
 def unpack_archive(archive: DataFrame, base: str) -> FolderTree:

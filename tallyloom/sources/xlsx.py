@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 SheetRow = tuple[int, list[str | None]]
@@ -15,7 +16,9 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_ADDRESS = re.compile("([A-Za-z]{1,3})[0-9]*")
+_MAX_COLUMNS = 16_384
+# Building a whole tree is about twice as fast as streaming, but takes many times the part's size.
+_LARGEST_WHOLE_PART = 4 << 20
 
 
 class Workbook:
@@ -30,6 +33,7 @@ class Workbook:
         if not self._book.tag.endswith("workbook"):
             raise ValueError("the document is not a workbook")
         self._ns = self._book.tag.removesuffix("workbook")
+        self._value_tag = f"{self._ns}v"
         self._parts = self._relationships(main_part)
         by_kind = dict(self._parts.values())
         self._strings = self._read_strings(by_kind.get("sharedStrings"))
@@ -46,9 +50,12 @@ class Workbook:
     def _parse(self, part: str) -> Element:
         return fromstring(self._zip.read(part))
 
-    def _stream(self, part: str, name: str) -> Iterator[Element]:
-        """The elements of one name in a large part, each released once it has been used."""
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        """The elements of one name in a part. In a large one, each is released after its use."""
         tag = self._ns + name
+        if self._zip.getinfo(part).file_size <= _LARGEST_WHOLE_PART:
+            yield from self._parse(part).iter(tag)
+            return
         with self._zip.open(part) as source:
             for _, element in iterparse(source):
                 if element.tag == tag:
@@ -67,7 +74,7 @@ class Workbook:
         }
 
     def _read_strings(self, part: str | None) -> list[str | None]:
-        return [self._text(item) for item in self._stream(part, "si")] if part else []
+        return [self._text(item) for item in self._elements(part, "si")] if part else []
 
     def _read_date_styles(self, part: str | None) -> set[str]:
         if not part:
@@ -85,7 +92,7 @@ class Workbook:
 
     def _read_rows(self, part: str) -> Iterator[SheetRow]:
         row_index = -1
-        for row in self._stream(part, "row"):
+        for row in self._elements(part, "row"):
             row_index = int(row.get("r", row_index + 2)) - 1
             if not 0 <= row_index < 2**31:
                 raise ValueError(f"no such row: {row.get('r')}")
@@ -103,7 +110,7 @@ class Workbook:
         if kind == "inlineStr":
             item = cell.find(f"{self._ns}is")
             return None if item is None else self._text(item)
-        stored = cell.findtext(f"{self._ns}v")
+        stored = cell.findtext(self._value_tag)
         if not stored or kind == "e":
             return None
         if kind == "n":
@@ -140,10 +147,9 @@ class Workbook:
 
 
 def _column_index(address: str) -> int:
-    match = _ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"no such cell: {address}")
     number = 0
-    for letter in match[1].upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(digits).upper():
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    if not 0 < number <= _MAX_COLUMNS:
+        raise ValueError(f"no such cell: {address}")
     return number - 1

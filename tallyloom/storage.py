@@ -1,5 +1,8 @@
 """Small file system questions, answered through the file systems that Spark is configured with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,16 +38,22 @@ class Location:
     def touch(self) -> None:
         self._fs.create(self._path).close()
 
-    def remove(self) -> None:
-        """Remove a working folder that the caller has just made."""
+    def create_until_exit(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        self._create_new_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def create_until_done(self) -> Iterator[None]:
+        """Make this folder, which must be new, and remove it if a block of work succeeds."""
+        self._create_new_folder()
+        yield
         self._fs.delete(self._path, True)
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.operators.cells import editions, latest_editions
 from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit, loaded_rows
 from tallyloom.operators.manifest import attach_period, discover_files
-from tallyloom.sinks.parquet import BatchedTable
+from tallyloom.sinks.parquet import BatchedTable, ParquetTable
 from tallyloom.sources.files import archived_files
 from tallyloom.spec import INCOME, ReportSpec
 from tallyloom.streaming.ledger import MonthlyFigures
@@ -94,8 +94,7 @@ class UploadActivity:
     late_after_days: int = 60
 
     def read(self, spark: SparkSession) -> DataFrame:
-        last = self._snapshots.last_batch(spark)
-        return self._snapshots.read_through(spark, last).where(F.col("batch") == last).drop("batch")
+        return self._table.read(spark)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         workbooks = attach_period(discover_files(files, self.spec.years), self.spec.strip_extension)
@@ -114,8 +113,12 @@ class UploadActivity:
                 F.expr("max(delay) AS max_delay_days"),
             )
         )
-        return start_stream(weeks, self._snapshots.write_batch, self.folder, interval, "complete")
+
+        def publish(all_weeks: DataFrame, _batch: int) -> None:
+            self._table.write(all_weeks)
+
+        return start_stream(weeks, publish, self.folder, interval, "complete")
 
     @property
-    def _snapshots(self) -> BatchedTable:
-        return BatchedTable(f"{self.folder}/snapshots", _ACTIVITY_SCHEMA)
+    def _table(self) -> ParquetTable:
+        return ParquetTable(f"{self.folder}/weeks", _ACTIVITY_SCHEMA, partition_by=())

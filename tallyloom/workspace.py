@@ -34,7 +34,7 @@ def _local_folder() -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage that lasts as long as the application."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
+    Location(spark, path).create_until_exit()
     return path
 
 

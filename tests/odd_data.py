@@ -39,14 +39,16 @@ NUMBERS = [
     *(str(LARGEST), str(LARGEST + 1), "0.99999999999999999999999", "\uff11\uff12", " ", None, None),
 ]
 HEADERS = [
-    *("Total", "VAT", "Ecology Fund", "No. of LGs", "Net Statutory Allocation", "Allocation", "S/N"),
-    *("state", "lg_count", "others_income", "BENEFICIARIES", " LGs\xa0", "Refunds", " ", None),
+    *("Total", "VAT", "Ecology Fund", "No. of LGs", "Net Statutory Allocation", "Allocation"),
+    *("state", "lg_count", "others_income", "BENEFICIARIES", " LGs\xa0", "Refunds"),
+    *("S/N", " ", None),
 ]
 FILE_NAMES = [
     *("2021 Mar Report.xlsx", "x_october_2022.xlsx", "2020-Sept-100%+.xlsx", "(May.) a:b.xlsx"),
-    *("_Apr x.xlsx", "Jan Dec .xlsx", "2020 April.xlsx", "summary.xlsx", "~$May x.xlsx", "May .XLSX"),
+    *("_Apr x.xlsx", "Jan Dec .xlsx", "2020 April.xlsx", "summary.xlsx"),
+    *("~$May x.xlsx", "May .XLSX"),
 ]
-FOLDERS = ["2020", "2021/June/2022", "2023", "2023/a b", "2024", "2014", "2021 old", "0999", "x/2020"]
+FOLDERS = ["2020", "2021/May/2022", "2023", "2023/a b", "2024", "2014", "2021 x", "0999", "x/2020"]
 
 
 def odd_tables() -> dict[str, list]:

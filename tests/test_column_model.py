@@ -13,7 +13,8 @@ from tests.compare import rows_of
 
 
 def test_held_out_columns_are_recognised_without_any_header(spark, sample_dir):
-    exact = column_profiles(read_table(spark, sample_dir, "sheet_rows")).where("match_kind = 'exact'")
+    profiles = column_profiles(read_table(spark, sample_dir, "sheet_rows"))
+    exact = profiles.where("match_kind = 'exact'")
     held_out = F.expr("pmod(hash(source_path), 3) = 0")
     unlabelled = exact.where(held_out).withColumn("taken", F.expr("array('')"))
     guesses = classify_columns(unlabelled, fit_column_model(exact.where(~held_out)))

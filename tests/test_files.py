@@ -52,8 +52,8 @@ def test_upload_times_are_in_utc(spark, tree):
 
 
 def test_inventory_tells_an_empty_folder_from_a_missing_one(spark, tree):
-    inventory = partition_inventory(tree.files(spark, YEARS), YEARS, tree.present_years(spark, YEARS))
-    assert rows_of(inventory) == [
+    present = tree.present_years(spark, YEARS)
+    assert rows_of(partition_inventory(tree.files(spark, YEARS), YEARS, present)) == [
         (2020, True, 3, 4, 2),
         (2021, True, 0, 2, 1),
         (2022, True, 0, 0, 0),

@@ -97,7 +97,9 @@ def test_a_file_without_a_month_is_not_opened(spark, tmp_path, members):
     ],
     ids=["missing base", "no year folder", "only bad files"],
 )
-def test_an_empty_load_keeps_the_table(spark, tmp_path, table, members, terms, files, reason, failed):
+def test_an_empty_load_keeps_the_table(
+    spark, tmp_path, table, members, terms, files, reason, failed
+):
     with pytest.raises(NothingToLoad, match=reason) as stop:
         run_load(tree_of(tmp_path, files), members, terms, [table])
     assert stop.value.files_failed == failed

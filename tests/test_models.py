@@ -24,7 +24,8 @@ def cells_of(data_dir):
 
 
 def income_of(spark, cells):
-    return frame(spark, [income_row(*cell, gross) for cell, gross in cells.items()], "monthly_income")
+    rows = [income_row(*cell, gross) for cell, gross in cells.items()]
+    return frame(spark, rows, "monthly_income")
 
 
 def estimates_of(imputed):
@@ -102,7 +103,8 @@ def test_held_out_months_do_not_influence_the_forecast(spark, sample_dir):
 
 
 def test_forecast_extends_steady_growth_past_a_unit_slip(spark):
-    cells = {(s, month(m)): int(1e9 * len(s) * 1.02**m) for s in ("a", "bb", "ccc") for m in range(55)}
+    levels = {"a": 1e9, "b": 2e9, "c": 3e9}
+    cells = {(s, month(m)): int(level * 1.02**m) for s, level in levels.items() for m in range(55)}
     cells["a", month(48)] *= 1000
     for row in forecast_allocations(income_of(spark, cells)).collect():
         assert row.forecast == pytest.approx(int(row.actual), rel=0.01)

@@ -28,7 +28,7 @@ def sheets_of(spark, sheets):
     return frame(spark, rows, "sheet_rows")
 
 
-def test_deductions_record_unusable_files_and_survive_an_empty_load(spark, tmp_path, members, terms):
+def test_deductions_record_bad_files_and_survive_an_empty_load(spark, tmp_path, members, terms):
     unusable = {
         "2020/Feb x.xlsx": ("Deductions", ["Beneficiaries"], ["Abia"]),
         "2020/Mar x.xlsx": ("Deduction", ["Beneficiaries"], ["Total"]),
@@ -60,7 +60,8 @@ def test_a_scan_records_unreadable_files_with_their_error(spark, tmp_path):
 
 def test_rejected_rows_keep_their_raw_cells(spark, members):
     rows = sheets_of(spark, {"x": ("Income", ["Beneficiaries", "Remarks"], [" Abiaa", "late"])})
-    assert rows_of(rejected_rows(rows, members), "label", "cells") == [("ABIAA", [" Abiaa", "late"])]
+    rejected = rejected_rows(rows, members)
+    assert rows_of(rejected, "label", "cells") == [("ABIAA", [" Abiaa", "late"])]
 
 
 def test_net_allocation_is_offered_as_a_view(spark, odd_dir):

@@ -5,7 +5,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.groups import add_ranks, join_group_totals
+from tallyloom.operators.ranking import add_ranks
+from tallyloom.operators.skew import join_group_totals, skew_join
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -34,3 +35,20 @@ def test_salted_totals_equal_window_totals(amounts):
         amounts, ["part", "amount"], "id", F.expr("count(*) AS size"), having="size > 1"
     )
     assert rows_of(joined, "id", "size") == rows_of(expected.where("size > 1"))
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 5 > 0, 1, id) AS key", "id")
+    lookup = spark.range(10).groupBy(F.expr("id % 5 AS key")).agg(F.expr("sum(id) AS weight"))
+    totals = skew_join(rows, lookup, ["key"]).groupBy("key").agg(F.expr("max(id * weight)"))
+    assert rows_of(totals) == [(0, 0), (1, 49_999 * 7)]
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out

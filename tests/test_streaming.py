@@ -5,9 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.queries import files, streams
-from tallyloom.sinks.parquet import BatchedTable
 from tallyloom.sources.files import FolderTree
 from tallyloom.sources.tables import read_table, read_tables, stream_table, table_path
 from tallyloom.spec import INCOME
@@ -20,10 +20,10 @@ from tests.compare import assert_matches_sql, connect, rows_of
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path, monkeypatch):
     """Deliver a table in two parts, the later first, and stop the job in its second batch."""
-    write_batch = BatchedTable.write_batch
+    write = DataFrameWriter.parquet
 
     def write_then_stop(*arguments):
-        write_batch(*arguments)
+        write(*arguments)
         raise InterruptedError
 
     def run(job, name, *lookups):
@@ -39,7 +39,7 @@ def feed(spark, odd_dir, tmp_path, monkeypatch):
         catch_up()
         pq.write_table(table[: len(table) // 3], inbox / "second.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(BatchedTable, "write_batch", write_then_stop)
+            patch.setattr(DataFrameWriter, "parquet", write_then_stop)
             catch_up()
         catch_up()
         catch_up()
@@ -56,7 +56,8 @@ def folder(tmp_path):
 def test_each_workbook_is_loaded_and_audited_once(spark, odd_dir, folder, feed):
     job = feed(ContinuousLoad(folder), "report_files", "beneficiaries", "administrations")
     assert rows_of(job.read(spark)) == rows_of(streams.stream_load_reports(spark, odd_dir))
-    assert rows_of(job.audit.read(spark).drop("batch")) == rows_of(files.ingest_audit(spark, odd_dir))
+    audit = job.audit.read(spark).drop("batch")
+    assert rows_of(audit) == rows_of(files.ingest_audit(spark, odd_dir))
 
 
 def test_the_latest_edition_stands_whenever_it_arrives(spark, odd_dir, folder, feed):

@@ -76,6 +76,11 @@ def test_rows_and_cells_keep_their_positions_with_or_without_addresses():
     assert rows == [(1, [None, "1", "2"]), (8, [None] * 26 + ["3"]), (9, ["4"])]
 
 
+def test_a_sheet_too_large_to_hold_as_a_tree_is_streamed_whole():
+    rows = [[str(at), "a long note " * 100] for at in range(5000)]
+    assert list(Workbook(workbook({"big": rows})).sheets()) == [("big", list(enumerate(rows)))]
+
+
 def test_sheets_come_in_tab_order():
     sheets = Workbook(workbook({"z ": [["1"]], "empty": [], "a & b": [["3"]]})).sheets()
     assert list(sheets) == [("z ", [(0, ["1"])]), ("empty", []), ("a & b", [(0, ["3"])])]
