@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom import presets
 from tallyloom.operators.ingest import AUDIT_SCHEMA
 from tallyloom.operators.manifest import discover_files, partition_inventory
+from tallyloom.plans.documents import extract_pdf_reports
 from tallyloom.plans.incremental import IncrementalLoad
 from tallyloom.plans.load import NothingToLoad, check_source, reload_year, run_load
 from tallyloom.plans.maintenance import remove_repeated_rows, upsert_reports
@@ -20,9 +21,10 @@ from tallyloom.sinks.catalog import ManagedTable
 from tallyloom.sinks.parquet import ParquetTable, save_table
 from tallyloom.sinks.publish import MODES
 from tallyloom.sinks.warehouse import WarehouseTable
-from tallyloom.sources.files import Archive, FolderTree, ReportSource
-from tallyloom.sources.tables import read_table, table_path
+from tallyloom.sources.files import Archive, FolderTree, ReportSource, pack_files
+from tallyloom.sources.tables import read_table, register_views, table_path
 from tallyloom.spec import DEDUCTIONS, INCOME, ReportSpec
+from tallyloom.streaming.reports import ContinuousLoad
 
 logger = logging.getLogger("tallyloom")
 
@@ -83,6 +85,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     logger.info("%s", job.refresh(_source(args), *_lookups(spark, args)) or "No new workbooks")
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Load workbooks as a stream while they arrive in a folder."""
+    arrivals = FolderTree(args.base).stream(spark)
+    job = ContinuousLoad(args.folder, _spec(args))
+    job.start(arrivals, *_lookups(spark, args), args.interval).awaitTermination()
+
+
+def _extract_pdf(spark: SparkSession, args: Namespace) -> None:
+    """Extract income rows from the PDF reports of months that have no workbooks."""
+    files = _source(args).files(spark, args.years)
+    extract_pdf_reports(files, *_lookups(spark, args), args.folder, spec=_spec(args))
+
+
 def _reload_year(spark: SparkSession, args: Namespace) -> None:
     """Replace one year of a Parquet table by a fresh load of that year's folder."""
     spec = _spec(args)
@@ -92,10 +107,11 @@ def _reload_year(spark: SparkSession, args: Namespace) -> None:
 
 
 def _scan(spark: SparkSession, args: Namespace) -> None:
-    """Decode workbooks into a data folder's sheet_rows table, for the sheet checks and merges."""
-    source = _source(args)
-    check_source(spark, source, args.years)
-    workbooks = discover_files(source.files(spark, args.years), args.years)
+    """Fill a data folder's report_files and sheet_rows from a tree, for the checks and merges."""
+    tree = FolderTree(args.base)
+    check_source(spark, tree, args.years)
+    archive = pack_files(tree.files(spark, args.years), table_path(args.data_dir, "report_files"))
+    workbooks = discover_files(archive.files(spark, args.years), args.years)
     rows = extract_sheet_rows(workbooks, table_path(args.data_dir, "unreadable_files"))
     save_table(rows, table_path(args.data_dir, "sheet_rows"))
 
@@ -112,9 +128,24 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     remove_repeated_rows(spark, ParquetTable(args.table, _SPECS[args.sheet].table_schema))
 
 
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Start a data folder with Nigeria's states and terms of office."""
+    presets.nigerian_states(spark).write.parquet(table_path(args.data_dir, "beneficiaries"))
+    presets.nigerian_terms(spark).write.parquet(table_path(args.data_dir, "administrations"))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    _present(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the tables of a data folder."""
+    register_views(spark, args.data_dir)
+    _present(spark.sql(args.statement), args)
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -141,53 +172,87 @@ def _audit_sink(args: Namespace) -> ParquetTable | None:
 
 
 def _parser() -> ArgumentParser:
-    source, years, sheet, rules, audit = (ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("base", help="the folder that holds the year folders")
-    source.add_argument("--archive", action="store_true", help="base is a Parquet table of files")
-    years.add_argument("--years", type=int, nargs="+", default=INCOME.years, metavar="YEAR")
-    sheet.add_argument("--sheet", choices=_SPECS, default="income")
-    rules.add_argument("--states", metavar="PATH", help="Parquet state list (default: Nigeria's)")
-    rules.add_argument("--terms", metavar="PATH", help="Parquet terms of office (likewise)")
-    for name, effect in _REPAIRS.items():
-        rules.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
-    audit.add_argument("--audit", metavar="PATH", help="where to record each file's outcome")
-
     parser = ArgumentParser(prog="tallyloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(name: str, run: Callable, *options: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run, years=INCOME.years)
+        for add_options in options:
+            add_options(added)
         return added
 
-    command("inventory", _inventory, source, years)
+    command("init", _init).add_argument("data_dir")
+    command("inventory", _inventory, _source_options, _year_option)
 
-    load = command("load", _load, source, years, sheet, rules, audit)
+    load = command("load", _load, _source_options, _year_option, _rule_options, _audit_option)
     load.add_argument("--warehouse", nargs=2, metavar=("JDBC_URL", "TABLE"), help="tried first")
     load.add_argument("--table", metavar="PATH", help="a Parquet folder, tried second")
     load.add_argument("--managed-table", metavar="NAME", help="a catalog table, tried last")
     load.add_argument("--managed-format", default="parquet", metavar="FORMAT")
     load.add_argument("--mode", choices=MODES, default="overwrite")
 
-    refresh = command("refresh", _refresh, source, years, sheet, rules)
+    refresh = command("refresh", _refresh, _source_options, _year_option, _rule_options)
     refresh.add_argument("folder", help="holds the rows and the ledger of handled files")
 
-    one_year = command("reload-year", _reload_year, source, sheet, rules, audit)
+    watch = command("watch", _watch, _base_option, _year_option, _rule_options)
+    watch.add_argument("folder", help="holds the rows, the audit and the stream's progress")
+    watch.add_argument("--interval", help="such as '1 minute' (default: stop once caught up)")
+
+    pdf = command("extract-pdf", _extract_pdf, _source_options, _year_option, _rule_options)
+    pdf.add_argument("folder", help="holds the rows and the audit")
+
+    one_year = command("reload-year", _reload_year, _source_options, _rule_options, _audit_option)
     one_year.add_argument("year", type=int)
     one_year.add_argument("table")
-    one_year.set_defaults(years=INCOME.years)
 
-    command("scan", _scan, source, years).add_argument("data_dir")
+    command("scan", _scan, _base_option, _year_option).add_argument("data_dir")
 
-    merge = command("merge", _merge, years, sheet, rules)
+    merge = command("merge", _merge, _year_option, _rule_options)
     merge.add_argument("data_dir")
     merge.add_argument("table")
 
-    command("deduplicate", _deduplicate, sheet).add_argument("table")
+    command("deduplicate", _deduplicate, _sheet_option).add_argument("table")
 
-    query = command("query", _query)
+    query = command("query", _query, _output_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+
+    sql = command("sql", _sql, _output_options)
+    sql.add_argument("statement")
+    sql.add_argument("data_dir")
     return parser
+
+
+def _base_option(parser: ArgumentParser) -> None:
+    parser.add_argument("base", help="the folder that holds the year folders")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    _base_option(parser)
+    parser.add_argument("--archive", action="store_true", help="base is a Parquet table of files")
+
+
+def _year_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--years", type=int, nargs="+", metavar="YEAR", help="default: %(default)s")
+
+
+def _sheet_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--sheet", choices=_SPECS, default="income")
+
+
+def _rule_options(parser: ArgumentParser) -> None:
+    _sheet_option(parser)
+    parser.add_argument("--states", metavar="PATH", help="Parquet state list (default: Nigeria's)")
+    parser.add_argument("--terms", metavar="PATH", help="Parquet terms of office (likewise)")
+    for name, effect in _REPAIRS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
+
+
+def _audit_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--audit", metavar="PATH", help="where to record each file's outcome")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")

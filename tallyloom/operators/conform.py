@@ -80,9 +80,9 @@ def report_lines(rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
         .transform(locate_columns)
         .transform(attach_lineage)
         .transform(attach_period, spec.strip_extension)
-        .where("month_number > 0")
     )
-    return project_canonical(join_layouts(drop_empty_rows(rows), layouts, spec), spec)
+    dated = join_layouts(drop_empty_rows(rows), layouts, spec, wanted="month_number > 0")
+    return project_canonical(dated, spec)
 
 
 def clean_lines(lines: DataFrame, members: DataFrame, spec: ReportSpec) -> DataFrame:

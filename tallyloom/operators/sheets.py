@@ -75,14 +75,20 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     return resolve_headers(layouts, spec)
 
 
-def join_layouts(rows: DataFrame, layouts: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The rows below each chosen sheet's header, with the columns of that sheet's layout."""
+def join_layouts(
+    rows: DataFrame, layouts: DataFrame, spec: ReportSpec, wanted: str = "true"
+) -> DataFrame:
+    """The rows below the header of each sheet whose layout is ``wanted``, with that layout.
+
+    Layouts are too many to broadcast but few per task. Hashing them spares the rows a sort.
+    """
     body = rows.where(_is_wanted_sheet(spec)).where("row_index > 0")
-    per_block = layouts.withColumn("block", F.explode_outer("blocks")).drop("blocks")
+    # As a filter, a condition on the path would be pushed into both scans and run for every row.
+    per_block = layouts.selectExpr("*", f"explode(if({wanted}, blocks, NULL)) AS block")
     return (
         body.selectExpr("source_path", "sheet_index", f"{_BLOCK} AS block", "row_index", "cells")
-        .join(per_block, ["source_path", "sheet_index", "block"])
-        .drop("block")
+        .join(per_block.hint("shuffle_hash"), ["source_path", "sheet_index", "block"])
+        .drop("block", "blocks")
     )
 
 

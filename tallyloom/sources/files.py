@@ -141,7 +141,7 @@ def _in_folder(year: int) -> str:
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """Present rows of an archive as files.
+    """Present a scan of an archive as files.
 
     Decoding costs far more per byte than scanning, so an archive with fewer splits than there are
     cores is spread out first. A larger one is never shuffled.
@@ -162,6 +162,15 @@ def _as_files(archive: DataFrame) -> DataFrame:
     )
 
 
+def pack_files(files: DataFrame, path: str) -> Archive:
+    """Overwrite an archive with some files."""
+    packed = files.select("source_path", "modified_at", "content", "base").mapInArrow(
+        _with_contents, TABLE_SCHEMAS["report_files"]
+    )
+    packed.write.mode("overwrite").parquet(path)
+    return Archive(path)
+
+
 def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
     """Restore an archive as a folder tree. A task that is run again rewrites the same bytes."""
     uri = Location(archive.sparkSession, base).uri
@@ -229,6 +238,11 @@ def _open_folders(
         yield pa.RecordBatch.from_pylist(list(chunk), _ENTRIES)
 
 
+def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, content in fetch_contents(batches):
+        yield pa.RecordBatch.from_pylist([file | {"content": content}])
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open_filesystem(uri)
     for batch in batches:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.schemas import TABLE_SCHEMAS
+from tallyloom.storage import Location
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -20,6 +21,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Let SQL refer by name to each of the tables that a data folder has."""
+    for name in TABLE_SCHEMAS:
+        if Location(spark, table_path(data_dir, name)).exists():
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def limited_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog in micro-batches whose size suits the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

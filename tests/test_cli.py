@@ -3,10 +3,10 @@
 import pytest
 
 from tallyloom.cli import main
-from tallyloom.plans.incremental import IncrementalLoad
 from tallyloom.sinks.parquet import ParquetTable
 from tests.builders import report, write_tree
 from tests.compare import rows_of
+from tests.test_pdf import HEADER, document, page
 
 
 def test_load_repair_merge_and_query(spark, tmp_path, capsys):
@@ -30,14 +30,24 @@ def test_load_repair_merge_and_query(spark, tmp_path, capsys):
     run("query", "yearly_summary", data)
     assert "1,507" in capsys.readouterr().out
 
+    run("init", data)
+    run("query", "ingest_audit", data)
+    assert "no_valid_rows" in capsys.readouterr().out
+    run("sql", "SELECT max(zone) FROM monthly_income JOIN beneficiaries USING (state)", data)
+    assert "South West" in capsys.readouterr().out
+
     repairs = ("--repair-names", "--keep-signs")
     assert run("reload-year", base, "2023", table, *repairs) == [("Nasarawa", -7)]
 
 
-def test_refresh(spark, tmp_path):
-    base = write_tree(tmp_path / "in", {"2023/2023 May x.xlsx": report(("Kano", 1))})
-    assert main(["refresh", base, str(tmp_path / "out")], spark) == 0
-    loaded = IncrementalLoad.at(str(tmp_path / "out")).read(spark)
+@pytest.mark.parametrize("command", ["refresh", "watch", "extract-pdf"])
+def test_jobs_that_keep_their_rows_in_a_folder(spark, tmp_path, command):
+    files = {
+        "2024/2024 Aug x.xlsx": report(("Kano", 1)),
+        "2024/2024 Aug x.pdf": document(page(HEADER, ["Kano", *"11111"])),
+    }
+    assert main([command, write_tree(tmp_path / "in", files), str(tmp_path / "out")], spark) == 0
+    loaded = spark.read.parquet(str(tmp_path / "out" / "rows"))
     assert rows_of(loaded, "state", "president") == [("Kano", "Tinubu")]
 
 
