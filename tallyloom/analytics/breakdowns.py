@@ -74,7 +74,7 @@ def reform_impact(
         .join(members.select("state", "oil_status"), "state", "left")
         .fillna({"oil_status": "Unlisted"})
         .groupBy("oil_status")
-        .agg(*(exact_sum(name, name) for name in amounts))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
     )
     pairs = ", ".join(f"'{name}', {name}_before, {name}_after" for name in COMPONENTS)
     stacked = f"stack({len(COMPONENTS)}, {pairs}) AS (revenue_type, amount_before, amount_after)"

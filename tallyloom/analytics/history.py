@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import count_months
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.members import spellings
@@ -25,7 +26,7 @@ def standing_entries(history: DataFrame, members: DataFrame, years: range) -> Da
 def _yearly_totals(income: DataFrame) -> DataFrame:
     return income.groupBy("state", "year").agg(
         exact_sum(GROSS, "monthly_gross"),
-        F.expr("bigint(bit_count(bit_or(shiftleft(1, month_number)))) AS months"),
+        F.expr(f"{count_months('month_number')} AS months"),
     )
 
 

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import exact_sum, exact_total
+from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.cells import gross_per_cell
 from tallyloom.operators.ranking import add_ranks
-from tallyloom.schemas import CELL, GROSS
+from tallyloom.schemas import CELL, GROSS, NEUTRAL_INCOME
 from tallyloom.workspace import materialize
 
-# The income that does not depend on having oil.
-NEUTRAL_INCOME = exact_total("statutory_allocation", "gross_vat_allocation")
-
 
 def derivation_ranking(income: DataFrame) -> DataFrame:
     """Rank the states that receive oil derivation, with their share of it and reliance on it."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import count_months
 from tallyloom.functions.numbers import exact_sum, format_amount
 from tallyloom.schemas import GROSS
 
@@ -46,7 +47,7 @@ def yearly_summary(income: DataFrame) -> DataFrame:
     return (
         income.groupBy("year")
         .agg(
-            F.expr("count(DISTINCT month_number) AS months_loaded"),
+            F.expr(f"{count_months('month_number')} AS months_loaded"),
             F.expr("count(*) AS total_rows"),
             exact_sum(GROSS, "total_allocated"),
         )

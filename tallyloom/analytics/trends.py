@@ -1,11 +1,14 @@
-"""Allocations over time: running totals, growth, fiscal years and administrations."""
+"""Allocations over time: running totals, growth, fiscal years and administrations.
+
+Windows run only after aggregation: over one state's months, or over one row per year or president.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import fiscal_parts, month_index
+from tallyloom.functions.dates import count_months, fiscal_parts, month_index
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.cells import gross_per_cell
 from tallyloom.schemas import CELL, GROSS
@@ -31,13 +34,16 @@ def cumulative_receipts(income: DataFrame, since: date = date(2020, 1, 1)) -> Da
 def time_intelligence(income: DataFrame) -> DataFrame:
     """Per cell: the month before, the same month a year before, year to date and trailing year."""
     this_year = _months_back("UNBOUNDED", within="state, year(disbursement_date)")
+    # Two running totals are cheaper than one sliding frame, which Spark sums anew for every row.
+    so_far = f"sum(gross) {_months_back('UNBOUNDED')}"
+    until_a_year_ago = f"sum(gross) {_months_back('UNBOUNDED', 12)}"
     return (
         _monthly_series(income)
         .selectExpr(
             "*",
             f"sum(gross) {_months_back(1, 1)} AS previous_month",
             f"sum(gross) {_months_back(12, 12)} AS previous_year",
-            f"sum(gross) {_months_back(11)} AS trailing_year",
+            f"{so_far} - coalesce({until_a_year_ago}, 0) AS trailing_year",
             f"count(*) {_months_back(11)} AS trailing_months",
         )
         .selectExpr(
@@ -59,7 +65,7 @@ def yearly_growth(income: DataFrame) -> DataFrame:
     growth = f"try_divide(average_per_month, max(average_per_month) {year_before}) - 1"
     return (
         income.groupBy("year")
-        .agg(F.expr("count(DISTINCT month_number) AS months"), exact_sum(GROSS, "total"))
+        .agg(F.expr(f"{count_months('month_number')} AS months"), exact_sum(GROSS, "total"))
         .withColumn("average_per_month", F.expr("double(total) / months"))
         .withColumn("growth", F.expr(growth))
     )
@@ -83,7 +89,7 @@ def compare_periods(income: DataFrame) -> DataFrame:
 
 def fiscal_year_totals(income: DataFrame) -> DataFrame:
     """Each state's fiscal years with the quarters side by side; a quarter without rows is null."""
-    months = "bigint(bit_count(bit_or(shiftleft(1, fiscal_month))))"
+    months = count_months("fiscal_month")
     return (
         income.withColumns(fiscal_parts("disbursement_date"))
         .groupBy("state", "fiscal_year")

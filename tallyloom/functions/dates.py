@@ -62,6 +62,11 @@ def month_index(day: str) -> Column:
     return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
+def count_months(month_number: str) -> str:
+    """SQL that counts distinct months of a year, by a bit mask instead of a second shuffle."""
+    return f"bigint(bit_count(bit_or(shiftleft(1, {month_number}))))"
+
+
 def fiscal_parts(day: str) -> dict[str, Column]:
     """Fiscal year, quarter and month. A fiscal year is named for the year in which it starts."""
     shifted = F.add_months(day, 1 - FISCAL_START_MONTH)

@@ -3,6 +3,8 @@
 These functions take the name of a column, or any SQL expression over columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,9 +51,17 @@ def clean_number(cell: str, keep_signs: bool = False) -> Column:
     return F.coalesce(parse_number(cell, keep_signs), F.lit(0))
 
 
-def exact_sum(amount: str, name: str) -> Column:
-    """Sum an amount over rows as ``name``. The total may exceed 64 bits."""
-    return F.expr(f"sum(CAST({amount} AS DECIMAL(38, 0))) AS {name}")
+def exact_sum(amounts: str | Sequence[str], name: str) -> Column:
+    """Sum one or several bigint amounts over rows, as a ``decimal(38,0)`` called ``name``.
+
+    Adding such decimals allocates for every row. So each 16-bit piece of the amounts is summed as a
+    plain bigint, which has room for 10^14 of them, and the pieces are put together once per group.
+    """
+    pieces = []
+    for amount in [amounts] if isinstance(amounts, str) else amounts:
+        pieces += [f"sum((bigint({amount}) >> {at}) & 65535) * {1 << at}BD" for at in (0, 16, 32)]
+        pieces.append(f"sum(bigint({amount}) >> 48) * {1 << 48}BD")
+    return F.expr(f"CAST({' + '.join(pieces)} AS DECIMAL(38, 0)) AS {name}")
 
 
 def exact_total(*amounts: str) -> str:

@@ -107,7 +107,7 @@ def _carry_headings(lines: DataFrame) -> DataFrame:
             "source_path", "page", "lines_before", f"last({heading}, true) {earlier_pages} carried"
         )
     )
-    return lines.join(pages, ["source_path", "page"]).selectExpr(
+    return lines.join(pages.hint("shuffle_hash"), ["source_path", "page"]).selectExpr(
         "source_path",
         "runs",
         f"coalesce(last({heading}, true) {above}, carried) AS heading",

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.analytics.prices import convert_currency, deflate
-from tallyloom.analytics.rankings import NEUTRAL_INCOME
 from tallyloom.functions.dates import fiscal_parts, month_name
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.terms import assign_period, dates_of, years_covered
-from tallyloom.schemas import CELL, GROSS
+from tallyloom.schemas import CELL, GROSS, NEUTRAL_INCOME
 from tallyloom.sinks.parquet import save_table
 
 

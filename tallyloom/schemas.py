@@ -14,6 +14,9 @@ COMPONENTS = (
 GROSS = "total_gross_amount"
 AMOUNTS = (*COMPONENTS, GROSS)
 
+# The income that does not depend on having oil.
+NEUTRAL_INCOME = ("statutory_allocation", "gross_vat_allocation")
+
 # The intended grain of the income table. Nothing enforces it, so a cell may hold several rows.
 CELL = ("state", "disbursement_date")
 

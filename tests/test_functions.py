@@ -123,6 +123,15 @@ def test_sums_and_their_text_go_beyond_64_bits(spark):
     assert tuple(rows.select("total", format_amount("total")).first()) == (total, f"{total:,}")
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(amounts=st.lists(st.none() | st.integers(-(2**63), 2**63 - 1)))
+def test_sums_are_exact_for_any_signs_and_null_without_amounts(spark, amounts):
+    rows = frame(spark, [(amount, amount) for amount in amounts], "a bigint, b bigint")
+    known = [amount for amount in amounts if amount is not None]
+    expected = (sum(known), 2 * sum(known)) if known else (None, None)
+    assert rows.agg(exact_sum("a", "one"), exact_sum(["a", "b"], "both")).first() == expected
+
+
 def test_any_text_survives_as_a_literal(spark):
     text = "Contractors' \\n Debt {x} 100%\n"
     assert spark.range(1).selectExpr(text_literal(text)).first()[0] == text
