@@ -30,7 +30,12 @@ _COLUMN = ("source_path", "col_index")
 
 
 def column_profiles(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
-    """One row per candidate column: what the rules made of its header, and its features."""
+    """One row per candidate column: what the rules made of its header, and its features.
+
+    The features are the shares of its sheet's rows that hold text and that hold a positive amount,
+    the texts' length, the amounts' median and interquartile range on a log scale, that median
+    against the sheet's largest, and how closely the amounts follow the row number.
+    """
     layouts = materialize(sheet_layouts(sheet_rows, spec), "layouts")
     chosen = layouts.select("source_path", "sheet_index", "blocks")
     contents = (
@@ -74,15 +79,19 @@ def column_profiles(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFra
 
 
 def fit_column_model(profiles: DataFrame) -> DataFrame:
-    """A single row whose ``classes`` describe each standard name that has been matched exactly."""
+    """A single row whose ``classes`` describe each standard name that has been matched exactly.
+
+    A revenue type that is paid only in some years looks quite different in the others, so a name
+    has one class for its columns with amounts and one for those without.
+    """
     statistics = (
         f"struct(avg({name}) AS mean, var_pop({name}) + {spread**2}D AS variance) AS {name}"
         for name, spread in _FEATURES.items()
     )
     return (
         profiles.where("match_kind = 'exact'")
-        .groupBy(F.expr("mapped_name AS name"))
-        .agg(*map(F.expr, statistics))
+        .groupBy(F.expr("mapped_name AS name"), F.expr("magnitude IS NOT NULL AS has_amounts"))
+        .agg(F.expr("count(*) AS examples"), *map(F.expr, statistics))
         .selectExpr("collect_list(struct(*)) AS classes")
     )
 
@@ -94,10 +103,12 @@ def classify_columns(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """
     distance = " + ".join(f"nvl(pow({f} - c.{f}.mean, 2) / c.{f}.variance, 0)" for f in _FEATURES)
     width = " + ".join(f"if({f} IS NULL, 0, nvl(ln(c.{f}.variance), 0))" for f in _FEATURES)
-    eligible = f"NOT array_contains(taken, c.name) AND {distance} < {_MAX_DISTANCE}"
     options = f"""
-        sort_array(transform(filter(classes, c -> {eligible}),
-                             c -> struct(({distance} + {width}) / 2 AS cost, c.name)))"""
+        sort_array(transform(
+            filter(classes, c -> c.has_amounts = (magnitude IS NOT NULL)
+                                 AND NOT array_contains(taken, c.name)
+                                 AND {distance} < {_MAX_DISTANCE}),
+            c -> struct(({distance} + {width}) / 2 - ln(c.examples) AS cost, c.name)))"""
     odds = "aggregate(options, 0D, (total, o) -> total + exp(options[0].cost - o.cost))"
     return (
         profiles.withColumn("classes", model.scalar())

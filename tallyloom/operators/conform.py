@@ -66,10 +66,13 @@ def sort_fact(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*leading, *(name for name in rows.columns if name not in leading))
 
 
-def sheet_lines(rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
-    """Every non-empty row below a header of the spec's sheet, lined up but not yet cleaned."""
+def sheet_lines(rows: DataFrame, spec: ReportSpec = INCOME, wanted: str = "true") -> DataFrame:
+    """Every non-empty row below a header of the spec's sheet, lined up but not yet cleaned.
+
+    ``wanted`` selects sheets by a condition on their ``positions`` or ``key_header``.
+    """
     layouts = locate_columns(sheet_layouts(rows, spec))
-    return project_canonical(join_layouts(drop_empty_rows(rows), layouts, spec), spec)
+    return project_canonical(join_layouts(drop_empty_rows(rows), layouts, spec, wanted), spec)
 
 
 def report_lines(rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:

@@ -77,14 +77,11 @@ def table_lines(runs: DataFrame, spec: ReportSpec) -> DataFrame:
         "row_index",
         "cells",
     )
-    return (
-        sheet_lines(as_sheets, spec)
-        .where(f"2 * size(array_compact(positions)) > {len(spec.columns)}")
-        .selectExpr(
-            "source_path.document AS source_path",
-            "source_path.header_line + row_index AS line",
-            *spec.names,
-        )
+    most_columns = f"2 * size(array_compact(positions)) > {len(spec.columns)}"
+    return sheet_lines(as_sheets, spec, wanted=most_columns).selectExpr(
+        "source_path.document AS source_path",
+        "source_path.header_line + row_index AS line",
+        *spec.names,
     )
 
 

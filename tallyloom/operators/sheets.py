@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip_ws
 from tallyloom.operators.headers import resolve_headers
+from tallyloom.session import parallelism
 from tallyloom.spec import ReportSpec
 
 ROWS_PER_BLOCK = 10_000
@@ -56,8 +57,10 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
             F.expr("array_distinct(flatten(collect_set(filled))) AS filled"),
         )
     )
+    # Matching headers costs far more than these few bytes suggest, so the task count is fixed.
     layouts = (
-        blocks.groupBy("source_path", "modified_at")
+        blocks.repartition(parallelism(rows.sparkSession), "source_path")
+        .groupBy("source_path", "modified_at")
         .agg(
             F.expr("min(sheet_index) AS sheet_index"),
             F.expr("collect_list(struct(sheet_index, block, header, filled)) AS parts"),

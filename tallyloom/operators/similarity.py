@@ -9,7 +9,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.session import parallelism
+from tallyloom.session import spread
 
 # More blocks make keys more selective, but a label needs about 4.5 * _BLOCKS^2 keys for two edits.
 _BLOCKS = 8
@@ -60,7 +60,7 @@ def _masked_keys(rows: DataFrame, text: str, edits: int, growths: tuple[int, ...
     tail = f"right({text}, name_length - {start('second + 1')})"
     choices = ", ".join(map(str, masks))
     return (
-        _spread(rows, text)
+        spread(rows, text)
         .selectExpr("*", f"inline(array({choices})) AS (first, second, shift, growth)")
         .selectExpr("*", f"length({text}) - growth AS name_length")
         .selectExpr(
@@ -82,7 +82,7 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     """
     outside = "left(spelling, start), substring(spelling, start + length(window) + 1)"
     keys = (
-        _spread(spellings, "id")
+        spread(spellings, "id")
         .selectExpr("id", "spelling", "explode(array(0, 1)) AS slot")
         .selectExpr("*", f"explode(sequence(0, length(spelling) - slot, {_WINDOW})) AS start")
         .selectExpr("*", f"substring(spelling, start + 1, {_WINDOW - 1} + slot) AS window")
@@ -101,8 +101,3 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
         .where("node != other")
         .distinct()
     )
-
-
-def _spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal out rows that are about to multiply, which Spark would pack by their present size."""
-    return rows.repartition(parallelism(rows.sparkSession), by)

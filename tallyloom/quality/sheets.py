@@ -140,7 +140,7 @@ def rejected_rows(
     sheet_rows: DataFrame, members: DataFrame, spec: ReportSpec = INCOME
 ) -> DataFrame:
     """The lines that name no listed state, each with the likely ``reason`` and its raw cells."""
-    lines = sheet_lines(sheet_rows, spec).where("key_header IS NOT NULL")
+    lines = sheet_lines(sheet_rows, spec, wanted="key_header IS NOT NULL")
     reason = f"""
         CASE WHEN coalesce(label, '') = '' THEN 'blank_name'
              WHEN endswith(label, 'TOTAL') THEN 'total'

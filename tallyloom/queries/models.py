@@ -23,6 +23,12 @@ def forecast_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's median relative error on the held-out months, beside that of the baseline."""
+    income = read_table(spark, data_dir, "monthly_income")
+    return forecast.forecast_errors(forecast.forecast_allocations(income))
+
+
 def revenue_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """States in four peer groups with similar revenue mixes."""
     return clusters.revenue_mix_clusters(read_table(spark, data_dir, "monthly_income"))

@@ -1,8 +1,9 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""A Spark session with the settings that the jobs run best with, and how widely to use it."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,3 +32,8 @@ def parallelism(spark: SparkSession) -> int:
     """Into how many tasks to spread work whose cost Spark cannot tell from its size in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out rows that are small now but costly next, which Spark would pack into few tasks."""
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(by))

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tallyloom.spec import INCOME
 from tallyloom.storage import Location, is_complete
 
+# Recovery relies on the _SUCCESS file, which a cluster may have switched off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder with its columns in the schema's order. One not yet written has no rows."""
@@ -42,17 +45,22 @@ class ParquetTable:
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table. Columns are matched to its schema by name."""
         if mode == "append":
+            self._check_layout(rows.sparkSession)
             self.finish_rewrites(rows.sparkSession)
         self._writer(self._conform(rows), "static").mode(mode).parquet(self.path)
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
         """Replace all of one year, even months that ``rows`` lacks, and leave the other years."""
+        if self.partition_by[:1] != ("year",):
+            raise ValueError(f"the {self} has no folder per year")
+        self._check_layout(rows.sparkSession)
         self.finish_rewrites(rows.sparkSession)
         in_year = self._conform(rows).where(f"year = {year:d}").drop("year")
         self._writer(in_year, "static").mode("overwrite").parquet(f"{self.path}/year={year:d}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. AQE splits the large ones."""
+        self._check_layout(rows.sparkSession)
         clustered = self._conform(rows).hint("rebalance", *self.partition_by)
         self._writer(clustered, "dynamic").mode("overwrite").parquet(self.path)
 
@@ -64,9 +72,10 @@ class ParquetTable:
         ``finish_rewrites`` completes the swap. Call that before reading the table for ``rows``.
         """
         spark = rows.sparkSession
+        self._check_layout(spark)
         saved = f"{self.path}/_rewrites/{time.time_ns()}"
         with Location(spark, saved).create_until_done():
-            rows.write.mode("append").parquet(saved)
+            rows.write.options(**_MARK_SUCCESS).mode("append").parquet(saved)
             self._apply(spark, saved)
 
     def finish_rewrites(self, spark: SparkSession) -> None:
@@ -80,6 +89,14 @@ class ParquetTable:
         self.replace_partitions(spark.read.schema(self.schema).parquet(saved))
         Location(spark, f"{saved}/_APPLIED").touch()
 
+    def _check_layout(self, spark: SparkSession) -> None:
+        """Refuse to add partition folders beside other data, which Spark would then not read."""
+        if not self.partition_by:
+            return
+        expected = (f"{self.partition_by[0]}=", "_", ".")
+        if not all(name.startswith(expected) for name in Location(spark, self.path).children()):
+            raise ValueError(f"the {self} is not partitioned by {', '.join(self.partition_by)}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
@@ -101,7 +118,7 @@ class BatchedTable:
     number_column: str = "batch"
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(number))
+        rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(self._folder(number))
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """The number of the last batch that was written in full."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.schemas import TABLE_SCHEMAS
-from tallyloom.session import parallelism
+from tallyloom.session import spread
 from tallyloom.sources.tables import limited_stream_reader
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
@@ -41,9 +41,15 @@ class FolderTree:
     Executors list the tree and the listing stays distributed. Spark's ``binaryFile`` source would
     hold it on one machine, omit the empty and the underscore-named files that an audit must report,
     and fetch a file's bytes before a join can tell that it was loaded already.
+
+    Attributes:
+        base: The folder that holds the year folders.
+        spread_levels: How many levels of subfolders below a year are dealt out among tasks to be
+            listed. Raise it for a deep tree. Reading is always dealt out file by file.
     """
 
     base: str
+    spread_levels: int = 1
 
     def exists(self, spark: SparkSession) -> bool:
         return Location(spark, self.base).is_folder()
@@ -57,22 +63,19 @@ class FolderTree:
     ) -> DataFrame:
         """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
         uri = Location(spark, self.base).uri
-        tasks = parallelism(spark)
         folders = sorted({str(year) for year in years})
-        roots = spark.range(len(folders), numPartitions=len(folders)).select(
+        listing = spark.range(len(folders), numPartitions=len(folders)).select(
             F.get(F.lit(folders), F.expr("int(id)")).alias("source_path"),
             F.expr("true AS is_folder"),
         )
-        # The year folders' subfolders are dealt out for listing, and then the files for reading.
-        listing = (
-            roots.mapInArrow(partial(_open_folders, uri, False), _ENTRIES_DDL)
-            .repartition(tasks, "source_path")
-            .mapInArrow(partial(_open_folders, uri, True), _ENTRIES_DDL)
-        )
+        for _ in range(self.spread_levels):
+            entries = listing.mapInArrow(partial(_open_folders, uri, False), _ENTRIES_DDL)
+            listing = spread(entries, "source_path")
+        listing = listing.mapInArrow(partial(_open_folders, uri, True), _ENTRIES_DDL)
         if skip is not None:
             listing = listing.join(skip, "source_path", "left_anti")
         return (
-            listing.repartition(tasks, "source_path")
+            spread(listing, "source_path")
             .drop("is_folder")
             .withColumns({"content": F.expr("binary(NULL)"), "base": F.lit(uri)})
         )
@@ -122,7 +125,7 @@ class Archive:
         # spares the contents of all the others a shuffle.
         paths = archive.select("source_path").join(skip, "source_path", "left_anti")
         remaining = archive.join(materialize(paths, "new-paths"), "source_path", "left_semi")
-        return _as_files(remaining).repartition(parallelism(spark), "source_path")
+        return spread(_as_files(remaining), "source_path")
 
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)

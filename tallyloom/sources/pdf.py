@@ -30,6 +30,7 @@ _RUNS = pa.schema(
 )
 _RUNS_PER_BATCH = 20_000
 
+# PDF syntax (ISO 32000): numbered objects, links to them, strings, and the tokens of a page.
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
 _LINK = rb"(\d+)\s+\d+\s+R"
 _STRING = rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>"
@@ -63,6 +64,8 @@ def _decode(content: bytes) -> list[dict]:
 
 
 class _Document:
+    """A document's objects, each a dictionary and perhaps a stream, by number."""
+
     def __init__(self, content: bytes) -> None:
         self._objects = {number: (head, data) for number, head, data in _OBJECT.findall(content)}
         roots = re.findall(rb"/Pages\s+" + _LINK, content)

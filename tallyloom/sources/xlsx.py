@@ -17,6 +17,8 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _MAX_COLUMNS = 16_384
+# Several times a report with as many rows as a sheet can have. Anything larger is a zip bomb.
+_MAX_UNPACKED_BYTES = 4 << 30
 # Building a whole tree is about twice as fast as streaming, but takes many times the part's size.
 _LARGEST_WHOLE_PART = 4 << 20
 
@@ -26,7 +28,9 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._zip = zipfile.ZipFile(io.BytesIO(content))
-        if "[Content_Types].xml" in self._zip.NameToInfo:
+        if sum(part.file_size for part in self._zip.infolist()) > _MAX_UNPACKED_BYTES:
+            raise ValueError(f"the file unpacks to more than {_MAX_UNPACKED_BYTES:,} bytes")
+        if "[Content_Types].xml" in self._zip.namelist():
             self._parse("[Content_Types].xml")
         main_part = dict(self._relationships("").values())["officeDocument"]
         self._book = self._parse(main_part)

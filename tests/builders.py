@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import MONTH_NAMES
 from tallyloom.schemas import COMPONENTS, TABLE_SCHEMAS
+from tallyloom.sources.files import archived_files
 
 TERMS = [("Early", None, date(2023, 5, 1)), ("Late", date(2023, 5, 1), None)]
 MAIN_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -32,6 +33,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str)
     return spark.createDataFrame(arrow_table(rows, schema), TABLE_SCHEMAS.get(schema, schema))
 
 
+def files_of(spark: SparkSession, contents: Mapping[str, bytes]) -> DataFrame:
+    rows = [(path, None, content) for path, content in contents.items()]
+    return archived_files(frame(spark, rows, "report_files"))
+
+
 def write_data_folder(folder: Path, tables: Mapping[str, Iterable]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, name), folder / f"{name}.parquet")

@@ -6,7 +6,7 @@ from tallyloom.cli import main
 from tallyloom.sinks.parquet import ParquetTable
 from tests.builders import report, write_tree
 from tests.compare import rows_of
-from tests.test_pdf import HEADER, document, page
+from tests.printing import HEADER, document, page
 
 
 def test_load_repair_merge_and_query(spark, tmp_path, capsys):

@@ -37,8 +37,9 @@ def tree(tmp_path):
     return FolderTree(write_tree(base, WORKBOOKS | OTHER_FILES))
 
 
-def test_every_workbook_is_listed_with_its_path_unchanged(spark, tree):
-    found = discover_files(tree.files(spark, YEARS), YEARS)
+@pytest.mark.parametrize("spread_levels", [1, 3])
+def test_every_workbook_is_listed_with_its_path_unchanged(spark, tree, spread_levels):
+    found = discover_files(FolderTree(tree.base, spread_levels).files(spark, YEARS), YEARS)
     assert dict(rows_of(found, "source_path", "size_bytes")) == {
         path: len(content) for path, content in WORKBOOKS.items()
     }

@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tallyloom import INCOME, presets
+from tallyloom import DEDUCTIONS, INCOME, presets
 from tallyloom.analytics.summaries import yearly_summary
 from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit
 from tallyloom.plans.load import LoadSummary, NothingToLoad, reload_year, run_load
@@ -132,3 +132,11 @@ def test_reloading_a_year_replaces_all_of_it_and_no_other(spark, tmp_path, table
     assert done.summary.files_processed == 1
     assert rows_of(table.read(spark), *FIGURES) == [PUBLISHED[0], ("FCT", month(13), 5)]
     assert sorted((tmp_path / "income" / "year=2020").rglob("*.parquet")) == other_year
+
+
+def test_the_same_job_loads_the_deduction_sheet(spark, tmp_path, members, terms):
+    sheets = {"Income": [], "DEDUCTION": [["Beneficiaries", "External Debt Service"], ["fct", "9"]]}
+    tree = tree_of(tmp_path, {"2020/Jan x.xlsx": workbook(sheets)})
+    target = ParquetTable(str(tmp_path / "deductions"), DEDUCTIONS.table_schema)
+    run_load(tree, members, terms, [target], spec=DEDUCTIONS)
+    assert rows_of(target.read(spark), "state", "external_debt", "refunds") == [("FCT", 9, 0)]

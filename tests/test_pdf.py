@@ -1,53 +1,12 @@
 """Reading tables out of hand-written PDF documents, which are made up for the tests."""
 
-import zlib
-
 import pytest
 
 from tallyloom.plans.documents import extract_pdf_reports
-from tallyloom.sources.files import archived_files
 from tallyloom.sources.pdf import read_text_runs
-from tests.builders import frame
+from tests.builders import files_of
 from tests.compare import rows_of
-
-TO_UNICODE = b"""
-1 beginbfchar <0001> <1ECC> endbfchar
-2 beginbfrange <0002> <0003> <0079> <0004> <0005> [<006F> <00660069>] endbfrange
-"""
-HEADER = ["Beneficiaries", "LGs", "Statutory", "Oil Derivation", "VAT", "Total Gross Amount"]
-
-
-def document(*pages: bytes) -> bytes:
-    """A PDF with some drawing instructions per page, which are stored in reverse order."""
-    numbers = [10 + 2 * at for at in range(len(pages))]
-    kids = b" ".join(b"%d 0 R" % number for number in numbers)
-    objects = {
-        1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%b] /Resources 3 0 R >>" % kids,
-        3: b"<< /Font << /Plain 4 0 R /Mapped 5 0 R >> >>",
-        4: b"<< /Type /Font /BaseFont /Helvetica >>",
-        5: b"<< /Type /Font /ToUnicode 6 0 R >>",
-        6: b"<< >>\nstream\r\n%b\nendstream" % TO_UNICODE,
-    }
-    for number, page in zip(numbers, pages):
-        objects[number] = b"<< /Type /Page /Contents [%d 0 R] >>" % (number + 1)
-        objects[number + 1] = b"<</Filter/FlateDecode>>stream\n%b\nendstream" % zlib.compress(page)
-    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in reversed(objects.items()))
-    return b"%PDF-1.4\n" + body + b"%%EOF"
-
-
-def page(*lines) -> bytes:
-    """Lines of cells in columns, each cell a little off its line."""
-    return b"\n".join(
-        b"BT /Plain 10 Tf %d %d Td (%b) Tj ET" % (120 * x, 500 - 20 * y + x % 2, cell.encode())
-        for y, line in enumerate(lines)
-        for x, cell in enumerate(line)
-        if cell
-    )
-
-
-def files_of(spark, contents):
-    return archived_files(frame(spark, [(p, None, c) for p, c in contents.items()], "report_files"))
+from tests.printing import HEADER, document, page
 
 
 @pytest.mark.parametrize(

@@ -13,9 +13,8 @@ from tallyloom.plans.scan import extract_sheet_rows
 from tallyloom.quality.sheets import rejected_rows
 from tallyloom.queries import loads
 from tallyloom.sinks.parquet import ParquetTable
-from tallyloom.sources.files import archived_files
 from tallyloom.sources.tables import read_tables
-from tests.builders import frame, report
+from tests.builders import files_of, frame, report
 from tests.compare import rows_of
 
 
@@ -51,8 +50,8 @@ def test_deductions_record_bad_files_and_survive_an_empty_load(spark, tmp_path,
 
 
 def test_a_scan_records_unreadable_files_with_their_error(spark, tmp_path):
-    archive = frame(spark, [("good", None, report()), ("empty", None, b"")], "report_files")
-    rows = extract_sheet_rows(archived_files(archive), str(tmp_path / "errors"))
+    files = files_of(spark, {"good": report(), "empty": b""})
+    rows = extract_sheet_rows(files, str(tmp_path / "errors"))
     assert rows_of(rows, "source_path") == [("good",)]
     ((path, error),) = spark.read.parquet(str(tmp_path / "errors")).collect()
     assert path == "empty" and "zip" in error

@@ -87,3 +87,25 @@ def test_parquet_overwrite_drops_all_months_whatever_the_session_says(
     table.write(income)
     table.write(income.where("year = 2021").select(*reversed(income.columns)))
     assert rows_of(table.read(spark)) == rows_of(income.where("year = 2021"))
+
+
+def test_a_folder_with_another_layout_is_not_changed_in_place(spark, tmp_path, income):
+    table = ParquetTable(str(tmp_path / "flat"))
+    income.write.parquet(table.path)
+    changes = [
+        lambda: table.write(income, "append"),
+        lambda: table.replace_year(income, 2020),
+        lambda: table.rewrite(income),
+    ]
+    for change in changes:
+        with pytest.raises(ValueError, match="not partitioned by year"):
+            change()
+    assert rows_of(table.read(spark)) == rows_of(income)
+
+
+def test_a_managed_table_can_be_partitioned_and_extended_by_name(spark, income):
+    table = ManagedTable(f"{workspace.scratch_database(spark)}.income", partition_by=("year",))
+    table.write(income)
+    table.write(income.select(*reversed(income.columns)), "append")
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("year=2020",), ("year=2021",)]
+    assert rows_of(table.read(spark), *income.columns) == rows_of(income.union(income))

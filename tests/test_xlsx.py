@@ -2,10 +2,9 @@
 
 import pytest
 
-from tallyloom.sources.files import archived_files
 from tallyloom.sources.workbooks import read_sheet_blocks, scan_workbooks
 from tallyloom.sources.xlsx import Workbook
-from tests.builders import frame, package, report, workbook
+from tests.builders import files_of, package, report, workbook
 from tests.compare import rows_of
 
 STYLES = """
@@ -28,10 +27,6 @@ def only_sheet(rows, **options):
     return decoded
 
 
-def files_of(spark, contents):
-    return archived_files(frame(spark, [(p, None, c) for p, c in contents.items()], "report_files"))
-
-
 @pytest.mark.parametrize(
     "cell, text",
     [
@@ -81,6 +76,12 @@ def test_a_sheet_too_large_to_hold_as_a_tree_is_streamed_whole():
     assert list(Workbook(workbook({"big": rows})).sheets()) == [("big", list(enumerate(rows)))]
 
 
+def test_a_file_that_would_exhaust_memory_is_refused_unopened(monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.xlsx._MAX_UNPACKED_BYTES", 100_000)
+    with pytest.raises(ValueError, match="unpacks to more than"):
+        Workbook(workbook({"Income": [["x" * 100_000]]}))
+
+
 def test_sheets_come_in_tab_order():
     sheets = Workbook(workbook({"z ": [["1"]], "empty": [], "a & b": [["3"]]})).sheets()
     assert list(sheets) == [("z ", [(0, ["1"])]), ("empty", []), ("a & b", [(0, ["3"])])]
