@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.cells import gross_per_cell
 from tallyloom.operators.ranking import add_ranks
+from tallyloom.operators.skew import skew_join
 from tallyloom.schemas import CELL, GROSS, NEUTRAL_INCOME
 from tallyloom.workspace import materialize
 
@@ -65,7 +66,7 @@ def monthly_league_table(income: DataFrame) -> DataFrame:
 
 def per_unit_allocation(income: DataFrame, members: DataFrame) -> DataFrame:
     """Each row's gross per local government and per inhabitant; null where either is unknown."""
-    return income.join(members.select("state", "population"), "state", "left").selectExpr(
+    return skew_join(income, members.select("state", "population"), ["state"], "left").selectExpr(
         *CELL,
         "source_file",
         "lg_count",

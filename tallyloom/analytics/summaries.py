@@ -64,11 +64,10 @@ def distinct_entities(income: DataFrame) -> DataFrame:
 def entity_coverage(income: DataFrame) -> DataFrame:
     """Per state, its rows (``months_of_data``) and its distinct months; repeats part the two."""
     return (
-        income.groupBy("state")
-        .agg(
-            F.expr("count(*) AS months_of_data"),
-            F.expr("count(DISTINCT disbursement_date) AS distinct_months"),
-        )
+        income.groupBy("state", "year")
+        .agg(F.expr("count(*) AS row_count"), F.expr(f"{count_months('month_number')} AS months"))
+        .groupBy("state")
+        .agg(F.expr("sum(row_count) AS months_of_data"), F.expr("sum(months) AS distinct_months"))
         .orderBy("state")
     )
 

@@ -69,6 +69,12 @@ def exact_total(*amounts: str) -> str:
     return "(" + " + ".join(f"CAST({amount} AS DECIMAL(38, 0))" for amount in amounts) + ")"
 
 
+def twice_the_median(ordered: str) -> str:
+    """SQL that adds the middle two elements of a sorted array, or doubles the middle one."""
+    low, high = f"int((size({ordered}) - 1) / 2)", f"int(size({ordered}) / 2)"
+    return f"(get({ordered}, {low}) + get({ordered}, {high}))"
+
+
 def format_amount(amount: str) -> Column:
     """Print an amount with thousands separators and no decimals, like ``1,234,567``."""
     return F.expr(f"format_number({amount}, 0)")

@@ -11,20 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import MonthSpan, month_index
+from tallyloom.functions.numbers import twice_the_median
 from tallyloom.operators.cells import gross_per_cell
 from tallyloom.workspace import materialize
 
 HELD_OUT_MONTHS = MonthSpan(date(2024, 2, 1), date(2024, 7, 1))
 
+# How many of the latest months set a state's level, and the pool's.
 _RECENT_CELLS = 12
 _RECENT_POOLS = 6
 
 
-def _median_of(value: str) -> str:
-    """SQL for a repeatable median in bounded memory: Spark counts the values once per step."""
-    return f"median(round({value}, 4))"
-
-
 def forecast_allocations(income: DataFrame, span: MonthSpan = HELD_OUT_MONTHS) -> DataFrame:
     """Forecast a span of months for every state, from the months before it alone.
 
@@ -46,7 +43,7 @@ def forecast_allocations(income: DataFrame, span: MonthSpan = HELD_OUT_MONTHS) -
         .selectExpr(
             "state",
             "actuals",
-            f"{_middle('levels')} AS level",
+            f"{twice_the_median('levels')} / 2 AS level",
             f"aggregate({recent}, 0D, (sum, gross) -> sum + gross) / size({recent}) AS baseline",
         )
         .select("*", F.posexplode(span.months()).alias("month", "disbursement_date"))
@@ -71,12 +68,6 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _middle(values: str) -> str:
-    """SQL for the median of a sorted array, null if it is empty."""
-    low, high = f"int((size({values}) - 1) / 2)", f"int(size({values}) / 2)"
-    return f"(get({values}, {low}) + get({values}, {high})) / 2"
-
-
 def _state_series(income: DataFrame, span: MonthSpan) -> DataFrame:
     """Per state, its ``past`` and ``paid`` cells, latest first, and the span's ``actuals``.
 
@@ -103,13 +94,17 @@ def _state_series(income: DataFrame, span: MonthSpan) -> DataFrame:
 
 
 def _pool_index(series: DataFrame) -> dict[int, float]:
-    """Per past month, by how much the typical state's log gross lay above that state's own norm."""
+    """Per past month, by how much the typical state's log gross lay above that state's own norm.
+
+    An exact median is repeatable. Spark finds it from a count per distinct value, and rounding
+    bounds the number of those however many states there are.
+    """
     months = (
         series.selectExpr("paid", "sort_array(paid.gross) AS amounts")
-        .selectExpr("paid", f"{_middle('amounts')} AS usual")
+        .selectExpr("paid", f"{twice_the_median('amounts')} / 2 AS usual")
         .selectExpr("usual", "inline(paid)")
         .groupBy("month")
-        .agg(F.expr(_median_of("ln(gross / usual)")))
+        .agg(F.expr("median(round(ln(gross / usual), 4))"))
     )
     return dict(months.collect())
 

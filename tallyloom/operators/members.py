@@ -61,5 +61,5 @@ def filter_members(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def attach_zone(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add the zone of each row's state, ``Unassigned`` if the state is unlisted or has none."""
-    zoned = rows.join(members.select("state", "zone"), "state", "left")
+    zoned = skew_join(rows, members.select("state", "zone"), ["state"], "left")
     return zoned.fillna({"zone": UNASSIGNED_ZONE})

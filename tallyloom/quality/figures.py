@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_index
-from tallyloom.functions.numbers import exact_sum, exact_total
+from tallyloom.functions.numbers import exact_sum, exact_total, twice_the_median
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.cells import gross_per_cell
 from tallyloom.operators.skew import skew_join
@@ -30,7 +30,7 @@ def flag_rows(income: DataFrame, members: DataFrame) -> DataFrame:
     listing = members.selectExpr(
         "state", "lg_count AS listed_lg_count", "oil_status", "true AS listed"
     )
-    return income.join(listing, "state", "left").selectExpr(
+    return skew_join(income, listing, ["state"], "left").selectExpr(
         *income.columns,
         "listed_lg_count",
         f"abs({GROSS} - {exact_total(*COMPONENTS)}) > {TOTAL_TOLERANCE} AS bad_total",
@@ -67,7 +67,7 @@ def flag_unusual_payments(
     before = F.collect_list("gross").over(months.rangeBetween(-reach, -1))
     after = F.collect_list("gross").over(months.rangeBetween(1, reach))
     # Twice the median is a whole number, which keeps both comparisons exact.
-    doubled = "get(nearby, int((size(nearby) - 1) / 2)) + get(nearby, int(size(nearby) / 2))"
+    doubled = twice_the_median("nearby")
     direction = f"""
         CASE WHEN 2 * gross > {factor} * doubled THEN 'high'
              WHEN 2 * gross * {factor} < doubled THEN 'low' END AS direction"""

@@ -20,10 +20,12 @@ def trimmed(text: str) -> str:
 
 
 def label(name: str) -> str:
+    """A typed name in the form in which it is looked up."""
     return f"upper({trimmed(name)})"
 
 
 def president_on(day: str) -> str:
+    """The least name among the terms that hold a date."""
     return f"""(SELECT min(term.president) FROM administrations term
         WHERE coalesce(term.valid_from, '-infinity') <= {day}
           AND {day} < coalesce(term.valid_to, 'infinity'))"""

@@ -22,6 +22,17 @@ def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(fields).parquet(path).to(fields)
 
 
+def _check_layout(spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Refuse to write to a folder that holds anything but a table of this layout.
+
+    An overwrite would delete such files, and new partition folders would hide them from readers.
+    """
+    expected = (f"{partition_by[0]}=" if partition_by else "part-", "_", ".")
+    for name in Location(spark, path).children():
+        if not name.startswith(expected):
+            raise ValueError(f"{path} holds {name!r}, which is not part of this table")
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table with a folder per month, so that readers and repairs touch only what they need."""
@@ -44,8 +55,8 @@ class ParquetTable:
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table. Columns are matched to its schema by name."""
+        self._check_layout(rows.sparkSession)
         if mode == "append":
-            self._check_layout(rows.sparkSession)
             self.finish_rewrites(rows.sparkSession)
         self._writer(self._conform(rows), "static").mode(mode).parquet(self.path)
 
@@ -90,12 +101,7 @@ class ParquetTable:
         Location(spark, f"{saved}/_APPLIED").touch()
 
     def _check_layout(self, spark: SparkSession) -> None:
-        """Refuse to add partition folders beside other data, which Spark would then not read."""
-        if not self.partition_by:
-            return
-        expected = (f"{self.partition_by[0]}=", "_", ".")
-        if not all(name.startswith(expected) for name in Location(spark, self.path).children()):
-            raise ValueError(f"the {self} is not partitioned by {', '.join(self.partition_by)}")
+        _check_layout(spark, self.path, self.partition_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)
@@ -142,5 +148,6 @@ class BatchedTable:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite an unpartitioned table that is always rebuilt whole, and return it as stored."""
+    _check_layout(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

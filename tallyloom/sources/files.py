@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.schemas import TABLE_SCHEMAS
 from tallyloom.session import spread
+from tallyloom.sinks.parquet import save_table
 from tallyloom.sources.tables import limited_stream_reader
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
@@ -170,7 +171,7 @@ def pack_files(files: DataFrame, path: str) -> Archive:
     packed = files.select("source_path", "modified_at", "content", "base").mapInArrow(
         _with_contents, TABLE_SCHEMAS["report_files"]
     )
-    packed.write.mode("overwrite").parquet(path)
+    save_table(packed, path)
     return Archive(path)
 
 

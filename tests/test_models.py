@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyloom.models.clusters import SHARES, revenue_mix_clusters
-from tallyloom.models.forecast import HELD_OUT_MONTHS, forecast_allocations, forecast_errors
+from tallyloom.models.forecast import HELD_OUT_MONTHS, forecast_allocations
 from tallyloom.models.formula import fit_sharing_formula
 from tallyloom.models.imputation import impute_missing_cells
 from tallyloom.queries import models
@@ -92,7 +92,8 @@ def test_forecast_beats_the_baseline_on_held_out_months(spark, sample_dir):
         for name in ("forecast", "baseline")
     ]
     assert errors[0] < min(0.1, 0.8 * errors[1])
-    assert list(forecast_errors(forecasts).first()) == pytest.approx([len(paid), *errors], rel=0.01)
+    reported = models.forecast_errors(spark, sample_dir).first()
+    assert list(reported) == pytest.approx([len(paid), *errors], rel=0.01)
 
 
 def test_held_out_months_do_not_influence_the_forecast(spark, sample_dir):

@@ -6,7 +6,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyloom import workspace
 from tallyloom.sinks.catalog import ManagedTable
-from tallyloom.sinks.parquet import ParquetTable
+from tallyloom.sinks.parquet import ParquetTable, save_table
 from tallyloom.sinks.publish import write_with_fallback
 from tallyloom.sinks.warehouse import (
     SCHEMA_SETTING,
@@ -98,7 +98,7 @@ def test_a_folder_with_another_layout_is_not_changed_in_place(spark, tmp_path, i
         lambda: table.rewrite(income),
     ]
     for change in changes:
-        with pytest.raises(ValueError, match="not partitioned by year"):
+        with pytest.raises(ValueError, match="not part of this table"):
             change()
     assert rows_of(table.read(spark)) == rows_of(income)
 
@@ -109,3 +109,12 @@ def test_a_managed_table_can_be_partitioned_and_extended_by_name(spark, income):
     table.write(income.select(*reversed(income.columns)), "append")
     assert rows_of(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("year=2020",), ("year=2021",)]
     assert rows_of(table.read(spark), *income.columns) == rows_of(income.union(income))
+
+
+def test_an_overwrite_never_deletes_unrelated_files(tmp_path, income):
+    (tmp_path / "2020 Jan Report.xlsx").touch()
+    with pytest.raises(ValueError, match="not part of this table"):
+        ParquetTable(str(tmp_path)).write(income)
+    with pytest.raises(ValueError, match="not part of this table"):
+        save_table(income, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["2020 Jan Report.xlsx"]
