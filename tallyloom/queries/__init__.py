@@ -4,5 +4,6 @@ A data folder holds the tables of ``tallyloom.schemas`` as ``<name>.parquet`` an
 query that publishes something writes to a scratch folder and returns what it reads back.
 
 The constant ``<QUERY>_SQL`` beside a query states the same result in plain DuckDB SQL. It shares no
-code with the Spark version, and the tests compare the two.
+code with the Spark version, and the tests compare the two. SQL cannot open a workbook, so a query
+that does has a ``<QUERY>_DECODED_SQL``, which holds if ``sheet_rows`` has the workbooks' rows.
 """

@@ -23,9 +23,10 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def sql_of(query: Query) -> str | None:
-    """The DuckDB statement of a query's result, if SQL can state it."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+def sql_of(query: Query, decoded: bool = False) -> str | None:
+    """The DuckDB statement of a query's result, over stored tables or ``decoded`` workbooks."""
+    suffix = "_DECODED_SQL" if decoded else "_SQL"
+    return getattr(inspect.getmodule(query), query.__name__.upper() + suffix, None)
 
 
 def _is_query(member: object) -> bool:

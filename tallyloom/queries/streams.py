@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.quality.figures import FLAGS
 from tallyloom.queries.fragments import COMPONENT_SUM, IS_REPORT, file_periods
+from tallyloom.queries.sheets import CONFORM_REPORTS_SQL
 from tallyloom.schemas import CELL, GROSS
 from tallyloom.sources.tables import read_table, read_tables, stream_table
 from tallyloom.streaming.income import MonthCompleteness, QualityGate
@@ -19,6 +20,9 @@ def stream_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read(spark)
 
 
+STREAM_LOAD_REPORTS_DECODED_SQL = CONFORM_REPORTS_SQL
+
+
 def stream_latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current figure per state and month while reports and revisions arrive in any order."""
     job = LatestEditions(scratch_folder(spark, "latest-editions"))
@@ -27,6 +31,17 @@ def stream_latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read(spark)
 
 
+STREAM_LATEST_EDITION_DECODED_SQL = f"""
+SELECT state, disbursement_date, source_path, modified_at, count(*) AS lines,
+       sum(total_gross_amount) AS gross,
+       count(*) OVER (PARTITION BY state, disbursement_date) AS editions
+FROM ({CONFORM_REPORTS_SQL}) JOIN report_files USING (source_path)
+GROUP BY state, disbursement_date, source_path, modified_at
+QUALIFY row_number() OVER (PARTITION BY state, disbursement_date
+                           ORDER BY modified_at DESC, source_path DESC) = 1
+"""
+
+
 def stream_upload_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: how many workbooks arrive, how large they are and how many are late."""
     job = UploadActivity(scratch_folder(spark, "upload-activity"))

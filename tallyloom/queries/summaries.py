@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.analytics import sketches, summaries
+from tallyloom.queries.fragments import COMPONENT_LIST
 from tallyloom.sources.tables import read_table, read_tables
 
 
@@ -68,6 +69,14 @@ def approx_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_state_coverage(read_table(spark, data_dir, "monthly_income"))
 
 
+EXACT_STATE_COVERAGE_SQL = f"""
+SELECT revenue_type, period, count(*) AS paid_rows, count(DISTINCT state) AS states
+FROM (SELECT *, unnest([strftime(disbursement_date, '%Y-%m'), year::TEXT, 'all']) AS period
+      FROM monthly_income UNPIVOT (amount FOR revenue_type IN ({COMPONENT_LIST})))
+WHERE amount > 0 GROUP BY ALL
+"""
+
+
 def approx_allocation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of monthly payments in each zone and year."""
     tables = read_tables(spark, data_dir, "monthly_income", "beneficiaries")

@@ -7,7 +7,6 @@ import pytest
 from tallyloom.analytics.sketches import approx_allocation_quantiles, approx_state_coverage
 from tallyloom.quality.figures import audit_sample
 from tallyloom.queries import summaries, table_checks
-from tallyloom.queries.fragments import COMPONENT_LIST
 from tallyloom.schemas import COMPONENTS
 from tallyloom.sources.tables import read_table
 from tests.compare import assert_matches_sql, connect, rows_of
@@ -28,12 +27,8 @@ def many_states(spark):
 
 
 def test_coverage_is_exact_while_the_states_fit_the_sketch(spark, data_dir):
-    exact = f"""
-        SELECT revenue_type, period, count(*) AS paid_rows, count(DISTINCT state) AS states
-        FROM (SELECT *, unnest([strftime(disbursement_date, '%Y-%m'), year::TEXT, 'all']) AS period
-              FROM monthly_income UNPIVOT (amount FOR revenue_type IN ({COMPONENT_LIST})))
-        WHERE amount > 0 GROUP BY ALL"""
-    assert_matches_sql(summaries.approx_state_coverage(spark, data_dir), connect(data_dir), exact)
+    estimated = summaries.approx_state_coverage(spark, data_dir)
+    assert_matches_sql(estimated, connect(data_dir), summaries.EXACT_STATE_COVERAGE_SQL)
 
 
 def test_coverage_of_many_states_is_close_and_unmoved_by_repeats(many_states):
