@@ -64,6 +64,31 @@ def monthly_league_table(income: DataFrame) -> DataFrame:
     )
 
 
+def allocation_inequality(income: DataFrame) -> DataFrame:
+    """The Gini coefficient of the states' yearly income, both ``gross`` and ``neutral``.
+
+    The gap between the two shows how much inequality comes from derivation and the lesser funds.
+    The sum of differences over all pairs of states follows from how many lie below and above each.
+    """
+    amounts = materialize(
+        income.groupBy("state", "year")
+        .agg(exact_sum(GROSS, "gross"), exact_sum(NEUTRAL_INCOME, "neutral"))
+        .unpivot(["state", "year"], ["gross", "neutral"], "measure", "amount"),
+        "yearly-amounts",
+    )
+    ranks = {"from_top": "amount", "from_bottom": "-amount"}
+    differences = "double(sum(amount * (from_bottom - from_top)))"
+    return (
+        add_ranks(amounts, ranks, "state", within=["year", "measure"])
+        .groupBy("year", "measure")
+        .agg(
+            F.expr("count(*) AS states"),
+            F.expr("sum(amount) AS total"),
+            F.expr(f"try_divide({differences}, count(*) * sum(amount)) AS gini"),
+        )
+    )
+
+
 def per_unit_allocation(income: DataFrame, members: DataFrame) -> DataFrame:
     """Each row's gross per local government and per inhabitant; null where either is unknown."""
     return skew_join(income, members.select("state", "population"), ["state"], "left").selectExpr(

@@ -1,7 +1,7 @@
 """Load, repair and query monthly allocation reports from the command line."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -215,8 +215,10 @@ def _parser() -> ArgumentParser:
     command("deduplicate", _deduplicate, _sheet_option).add_argument("table")
 
     query = command("query", _query, _output_options)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.add_argument("data_dir")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items())
 
     sql = command("sql", _sql, _output_options)
     sql.add_argument("statement")

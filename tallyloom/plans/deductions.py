@@ -54,3 +54,19 @@ def net_allocation(income: DataFrame, deductions: DataFrame) -> DataFrame:
         .where("gross IS NOT NULL")
         .selectExpr(*CELL, "gross", "deductions", "gross - deductions AS net", "has_deductions")
     )
+
+
+def deduction_burden(
+    income: DataFrame, deductions: DataFrame, spec: ReportSpec = DEDUCTIONS
+) -> DataFrame:
+    """Per state and year with deductions: each kind, and the ``share`` of gross that they take."""
+    kinds = spec.measure_names
+    entries = union_reports(
+        income.select("state", "year", GROSS), deductions.select("state", "year", *kinds)
+    )
+    return (
+        entries.groupBy("state", "year")
+        .agg(exact_sum(GROSS, "gross"), *(exact_sum(kind, kind) for kind in kinds))
+        .where("total_deductions IS NOT NULL")
+        .withColumn("share", F.expr("try_divide(double(total_deductions), gross)"))
+    )

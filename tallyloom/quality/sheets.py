@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import clean_number, exact_sum, parse_number
 from tallyloom.functions.text import strip_ws
-from tallyloom.operators.conform import report_lines, sheet_lines
+from tallyloom.operators.conform import accepted_lines, report_lines, sheet_lines
 from tallyloom.operators.manifest import attach_period, discover_files
 from tallyloom.operators.members import canonical_names, filter_members, spellings
 from tallyloom.operators.sheets import select_sheet, sheet_layouts
@@ -210,3 +210,23 @@ def check_sheet_totals(
             "abs(stated - loaded) <= lines AS agrees",
         )
     )
+
+
+def repair_preview(
+    sheet_rows: DataFrame, members: DataFrame, proposed: ReportSpec, current: ReportSpec = INCOME
+) -> DataFrame:
+    """The files whose row count or gross would change if they were loaded by other rules."""
+    before = accepted_lines(sheet_rows, members, current).selectExpr("*", "false AS proposed")
+    after = accepted_lines(sheet_rows, members, proposed).selectExpr("*", "true AS proposed")
+    return (
+        before.unionByName(after)
+        .groupBy("source_path")
+        .agg(
+            F.expr("count_if(NOT proposed) AS rows_before"),
+            F.expr("count_if(proposed) AS rows_after"),
+            F.expr("count_if(proposed AND name_repaired) AS names_repaired"),
+            exact_sum(f"if(proposed, 0, {GROSS})", "gross_before"),
+            exact_sum(f"if(proposed, {GROSS}, 0)", "gross_after"),
+        )
+        .where("rows_before != rows_after OR gross_before != gross_after")
+    )

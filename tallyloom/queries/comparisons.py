@@ -63,6 +63,27 @@ FROM ranked this LEFT JOIN ranked earlier
 """
 
 
+def allocation_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally each year's money is shared among the states, with and without derivation."""
+    return rankings.allocation_inequality(read_table(spark, data_dir, "monthly_income"))
+
+
+ALLOCATION_INEQUALITY_SQL = """
+WITH amounts AS (
+    SELECT year, sum(total_gross_amount) AS gross,
+           sum(statutory_allocation) + sum(gross_vat_allocation) AS neutral
+    FROM monthly_income GROUP BY state, year
+), ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY year, measure ORDER BY amount) AS place
+    FROM amounts UNPIVOT (amount FOR measure IN (gross, neutral))
+)
+SELECT year, measure, count(*) AS states, sum(amount)::DECIMAL(38, 0) AS total,
+       (2 * sum(place * amount) - (states + 1) * sum(amount)) / nullif(states * sum(amount), 0)
+           AS gini
+FROM ordered GROUP BY year, measure
+"""
+
+
 def per_unit_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each allocation per local government and per inhabitant."""
     tables = read_tables(spark, data_dir, "monthly_income", "beneficiaries")

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.quality import names, sheets
 from tallyloom.queries.fragments import edit_distance, label, number, trimmed
 from tallyloom.queries.sheets import (
+    ALL_REPAIRS,
     CLEAN_NUMBER_SQL,
     CONFORM_REPORTS_SQL,
     PROJECT_CANONICAL_SQL,
     RAW_NUMBERS_SQL,
+    RELOAD_WITH_REPAIRS_SQL,
     RESOLVE_HEADERS_SQL,
 )
 from tallyloom.schemas import AMOUNTS
@@ -115,6 +117,23 @@ JOIN sums USING (source_path, name)
 """
 
 
+def repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, the rows and money that switching on all the optional fixes would change."""
+    tables = read_tables(spark, data_dir, "sheet_rows", "beneficiaries")
+    return sheets.repair_preview(*tables, ALL_REPAIRS)
+
+
+REPAIR_PREVIEW_SQL = f"""
+SELECT source_path, count(plain.state) AS rows_before, count(*) AS rows_after,
+       count(*) FILTER (name_repaired) AS names_repaired,
+       sum(coalesce(plain.total_gross_amount, 0))::DECIMAL(38, 0) AS gross_before,
+       sum(fixed.total_gross_amount)::DECIMAL(38, 0) AS gross_after
+FROM ({RELOAD_WITH_REPAIRS_SQL}) fixed
+LEFT JOIN ({CONFORM_REPORTS_SQL}) plain USING (source_path, row_index)
+GROUP BY source_path HAVING rows_before <> rows_after OR gross_before <> gross_after
+"""
+
+
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings of state names in reports and history, grouped by chains of typing slips."""
     rows, history, members = read_tables(

@@ -1,14 +1,14 @@
 """Where the text of PDF documents lies on their pages. Spark rebuilds the tables from that.
 
-This covers documents with a text layer, whose objects are not packed into object streams and whose
-contents are plain or Flate-compressed. Any other document is reported with an error; its *runs* can
-be supplied instead by an OCR or PDF tool, as rows of the same schema.
+This covers unencrypted documents with a text layer that is plain or Flate-compressed. Any other
+document is reported with an error; its *runs* can be supplied instead by an OCR or PDF tool, as
+rows of the same schema.
 """
 
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _RUNS = pa.schema(
     }
 )
 _RUNS_PER_BATCH = 20_000
+# In thousandths of the font size.
+_WORD_GAP = 180
 
 # PDF syntax (ISO 32000): numbered objects, links to them, strings, and the tokens of a page.
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
@@ -68,9 +70,11 @@ class _Document:
 
     def __init__(self, content: bytes) -> None:
         self._objects = {number: (head, data) for number, head, data in _OBJECT.findall(content)}
-        roots = re.findall(rb"/Pages\s+" + _LINK, content)
+        for number in [number for number, (head, _) in self._objects.items() if b"/ObjStm" in head]:
+            self._unpack(number)
+        roots = [root for head, _ in self._objects.values() for root in _links(head, b"Pages")]
         if not roots or b"%%EOF" not in content:
-            raise ValueError("not a complete PDF document with a plain page tree")
+            raise ValueError("not a complete PDF document")
         self._root = roots[-1]
 
     def runs(self) -> Iterator[dict]:
@@ -79,6 +83,15 @@ class _Document:
             for (x, y, font_size), text in _shown_text(program, fonts).items():
                 yield {"page": page, "x": x, "y": y, "font_size": font_size, "text": text}
 
+    def _unpack(self, number: bytes) -> None:
+        """Add the objects packed into a stream, which begins with their numbers and offsets."""
+        packed = self._stream(number)
+        first = int(re.search(rb"/First\s+(\d+)", self._objects[number][0])[1])
+        index = packed[:first].split()
+        starts = [first + int(offset) for offset in index[1::2]]
+        for inner, (start, end) in zip(index[::2], pairwise([*starts, len(packed)])):
+            self._objects[inner] = (packed[start:end], b"")
+
     def _pages(self, number: bytes, fonts: dict) -> Iterator[tuple[bytes, dict]]:
         """Each page below a node, with the character maps of its own or inherited fonts."""
         head = self._objects[number][0]
@@ -154,13 +167,16 @@ def _shown_text(program: bytes, fonts: dict) -> dict[tuple[float, float, float],
         if operator in (b"Tj", b"TJ", b"'", b'"'):
             _, (_, scale, _), (x, y, _) = (line @ canvas).tolist()
             place = (x, y, abs(size * scale))
-            texts = (_text(operand, characters) for operand in operands if operand[0] in b"(<")
+            texts = (_text(operand, characters) for operand in operands)
             shown[place] = shown.get(place, "") + "".join(texts)
         operands = []
     return shown
 
 
 def _text(string: bytes, characters: dict[bytes, str]) -> str:
+    """What one operand shows. A number only moves the pen, but a long way stands for a space."""
+    if string[0] not in b"(<":
+        return " " if float(string) <= -_WORD_GAP else ""
     if string.startswith(b"<"):
         codes = bytes.fromhex(string[1:-1].decode())
     else:

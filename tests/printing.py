@@ -6,6 +6,7 @@ TO_UNICODE = b"""
 1 beginbfchar <0001> <1ECC> endbfchar
 2 beginbfrange <0002> <0003> <0079> <0004> <0005> [<006F> <00660069>] endbfrange
 """
+PACKED_FONTS = b"4 0 5 23 <</BaseFont/Helvetica>><</ToUnicode 6 0 R>>"
 HEADER = ["Beneficiaries", "LGs", "Statutory", "Oil Derivation", "VAT", "Total Gross Amount"]
 
 
@@ -17,9 +18,8 @@ def document(*pages: bytes) -> bytes:
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
         2: b"<< /Type /Pages /Kids [%b] /Resources 3 0 R >>" % kids,
         3: b"<< /Font << /Plain 4 0 R /Mapped 5 0 R >> >>",
-        4: b"<< /Type /Font /BaseFont /Helvetica >>",
-        5: b"<< /Type /Font /ToUnicode 6 0 R >>",
         6: b"<< >>\nstream\r\n%b\nendstream" % TO_UNICODE,
+        7: b"<< /Type /ObjStm /N 2 /First 9 >>\nstream\n%b\nendstream" % PACKED_FONTS,
     }
     for number, page in zip(numbers, pages):
         objects[number] = b"<< /Type /Page /Contents [%d 0 R] >>" % (number + 1)

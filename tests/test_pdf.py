@@ -13,7 +13,7 @@ from tests.printing import HEADER, document, page
     "program, expected",
     [
         (rb"BT /Plain 9 Tf 5 7 Td (a\) (b) \351) Tj ET", [(5, 7, 9, "a) (b) é")]),
-        (b"BT /Plain 9 Tf [(A) -20 <62>] TJ (ia) Tj ET", [(0, 0, 9, "Abia")]),
+        (b"BT /Plain 9 Tf [(A) -20 <6b> (wa) -300 (Ib)] TJ (om) Tj ET", [(0, 0, 9, "Akwa Ibom")]),
         (b"BT /Mapped 9 Tf <00010002000400030005> Tj ET", [(0, 0, 9, "Ọyozfi")]),
         (
             b"q 2 0 0 2 10 0 cm BT /Plain 1 Tf 4 0 0 4 1 1 Tm (a) Tj ET Q BT /Plain 3 Tf (b) Tj ET",
