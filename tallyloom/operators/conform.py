@@ -56,14 +56,14 @@ def union_reports(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def sort_fact(rows: DataFrame) -> DataFrame:
+def sort_fact(rows: DataFrame, *origin: str) -> DataFrame:
     """Sort by month, then state, which is the order in which tables are published.
 
-    Leading with the partition columns spares the writer a second sort. The remaining columns break
-    ties, so that the range partitioner can split a state with very many rows in one month.
+    Leading with the partition columns spares the writer a second sort. Ties are broken by columns
+    that tell a row's ``origin``, so that the range partitioner can split a state with very many
+    rows in one month, even if they are all copies of one another.
     """
-    leading = ["year", "month_number", "state"]
-    return rows.orderBy(*leading, *(name for name in rows.columns if name not in leading))
+    return rows.orderBy("year", "month_number", "state", *origin)
 
 
 def sheet_lines(rows: DataFrame, spec: ReportSpec = INCOME, wanted: str = "true") -> DataFrame:

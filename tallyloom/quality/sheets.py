@@ -21,7 +21,10 @@ _LINE = ("source_path", "row_index")
 
 
 def sheet_audit(sheet_rows: DataFrame, loaded: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The outcome of each workbook among some sheet rows, given the rows loaded from them."""
+    """The outcome of each workbook among some sheet rows, given the rows loaded from them.
+
+    A sheet without a state column counts as having ``no_valid_rows``.
+    """
     sheets = select_sheet(discover_files(sheet_rows, spec.years), spec)
     return (
         attach_period(sheets, spec.strip_extension)

@@ -13,7 +13,7 @@ from tallyloom.queries.sheets import (
     chosen_rows_sql,
 )
 from tallyloom.sinks.catalog import ManagedTable
-from tallyloom.sources.tables import read_table, read_tables
+from tallyloom.sources.tables import STORED_POSITION, read_table, read_tables
 from tallyloom.spec import DEDUCTIONS, INCOME
 from tallyloom.workspace import scratch_database
 
@@ -131,7 +131,7 @@ FROM (({CONFORM_REPORTS_SQL}) UNION ALL BY NAME ({LOAD_DEDUCTIONS_SQL}))
 
 def sort_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows in the order in which a load writes them: by month, then state."""
-    return conform.sort_fact(read_table(spark, data_dir, "monthly_income"))
+    return conform.sort_fact(read_table(spark, data_dir, "monthly_income"), STORED_POSITION)
 
 
 SORT_FACT_SQL = f"{PUBLISHED_ROWS_SQL} ORDER BY disbursement_date, state"

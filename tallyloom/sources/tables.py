@@ -6,6 +6,9 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyloom.schemas import TABLE_SCHEMAS
 from tallyloom.storage import Location
 
+# The hidden column in which a scan gives each row's position in its Parquet file.
+STORED_POSITION = "_metadata.row_index"
+
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 

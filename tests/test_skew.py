@@ -1,12 +1,15 @@
-"""Ranks and totals over groups that are split among tasks must equal the plain window versions."""
+"""Hot keys must be split among tasks, with the same results as the plain versions give."""
 
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators.conform import sheet_lines, sort_fact
 from tallyloom.operators.ranking import add_ranks
 from tallyloom.operators.skew import join_group_totals, skew_join
+from tallyloom.sources.tables import STORED_POSITION
+from tallyloom.workspace import materialize
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -52,3 +55,30 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     assert rows_of(totals) == [(0, 0), (1, 49_999 * 7)]
     totals.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def largest_share(rows):
+    """The fraction of some rows that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_sorting_splits_even_exact_copies(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(20_000, numPartitions=1).selectExpr(
+        "2020 AS year", "1 AS month_number", "'FCT' AS state"
+    )
+    assert largest_share(sort_fact(materialize(copies, "copies"), STORED_POSITION)) < 0.25
+
+
+def test_one_huge_sheet_is_lined_up_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(400_000, numPartitions=1).selectExpr(
+        "'consolidated.xlsx' AS source_path",
+        "TIMESTAMP_NTZ'2020-02-01' AS modified_at",
+        "0 AS sheet_index",
+        "'Income' AS sheet_name",
+        "int(id) AS row_index",
+        "array(if(id = 0, 'Beneficiaries', 'FCT')) AS cells",
+    )
+    assert largest_share(sheet_lines(materialize(rows, "huge-sheet"))) < 0.3
