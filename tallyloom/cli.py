@@ -4,10 +4,12 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import presets
+from tallyloom.analytics.history import HISTORY_YEARS
 from tallyloom.operators.ingest import AUDIT_SCHEMA
 from tallyloom.operators.manifest import discover_files, partition_inventory
 from tallyloom.plans.documents import extract_pdf_reports
@@ -201,6 +203,7 @@ def _parser() -> ArgumentParser:
 
     pdf = command("extract-pdf", _extract_pdf, _source_options, _year_option, _rule_options)
     pdf.add_argument("folder", help="holds the rows and the audit")
+    pdf.set_defaults(years=range(HISTORY_YEARS.start, date.today().year + 1))
 
     one_year = command("reload-year", _reload_year, _source_options, _rule_options, _audit_option)
     one_year.add_argument("year", type=int)

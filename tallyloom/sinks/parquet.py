@@ -104,7 +104,7 @@ class ParquetTable:
         _check_layout(spark, self.path, self.partition_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         folders = [name for name in self.partition_by if name in rows.columns]

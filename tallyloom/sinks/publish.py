@@ -28,6 +28,13 @@ class Publication:
     errors: tuple[Exception, ...]
 
 
+def check_targets(sinks: Sequence[Sink], mode: str) -> None:
+    if not sinks:
+        raise ValueError("there is no sink to publish to")
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+
+
 def write_with_fallback(
     rows: DataFrame, sinks: Sequence[Sink], mode: str = "overwrite"
 ) -> Publication:
@@ -36,8 +43,7 @@ def write_with_fallback(
     A failed write may already have emptied or partly filled its target, so its error is both logged
     and returned.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    check_targets(sinks, mode)
     *preferred, last_resort = sinks
     errors = []
     for sink in preferred:

@@ -89,6 +89,12 @@ def test_parquet_overwrite_drops_all_months_whatever_the_session_says(
     assert rows_of(table.read(spark)) == rows_of(income.where("year = 2021"))
 
 
+def test_appended_rows_take_the_types_of_the_table(spark, tmp_path, income):
+    table = ParquetTable(str(tmp_path / "income"))
+    table.write(income.withColumn("lg_count", income.lg_count.cast("bigint")), "append")
+    assert rows_of(table.read(spark)) == rows_of(income)
+
+
 def test_a_folder_with_another_layout_is_not_changed_in_place(spark, tmp_path, income):
     table = ParquetTable(str(tmp_path / "flat"))
     income.write.parquet(table.path)
