@@ -112,14 +112,14 @@ class Archive:
 
     def present_years(self, spark: SparkSession, years: Sequence[int]) -> list[int]:
         """The years that have a file of any kind."""
-        found = self._read(spark).selectExpr(*(f"any({_in_folder(year)})" for year in years))
+        found = self._read(spark, years).selectExpr(*(f"any({_in_folder(year)})" for year in years))
         return [year for year, present in zip(years, found.first()) if present]
 
     def files(
         self, spark: SparkSession, years: Sequence[int], skip: DataFrame | None = None
     ) -> DataFrame:
         """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
-        archive = self._read(spark).where(in_year_folders(years))
+        archive = self._read(spark, years)
         if skip is None:
             return archived_files(archive)
         # Paths are compared first. The few that remain can usually be broadcast to the scan, which
@@ -128,8 +128,9 @@ class Archive:
         remaining = archive.join(materialize(paths, "new-paths"), "source_path", "left_semi")
         return spread(_as_files(remaining), "source_path")
 
-    def _read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)
+    def _read(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
+        archive = spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)
+        return archive.where(in_year_folders(years))
 
 
 ReportSource = FolderTree | Archive
