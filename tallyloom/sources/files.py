@@ -7,8 +7,9 @@ with the bytes in ``content`` or, if they have yet to be fetched, the tree's add
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _ENTRIES = pa.schema(
 )
 _ENTRIES_DDL = "source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
 _ENTRIES_PER_BATCH = 10_000
+_READS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -191,19 +193,26 @@ def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
 
 
 def fetch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes | None]]:
-    """Each file with its bytes. A storage error fails the task, so that Spark tries it again."""
-    trees = {}
-    for batch in batches:
-        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-            base = file.pop("base")
-            if base is None:
-                yield file, content.as_py()
-                continue
-            if base not in trees:
-                trees[base] = _open_filesystem(base)
-            filesystem, root = trees[base]
-            with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
-                yield file, stream.read()
+    """Each file with its bytes. A storage error fails the task, so that Spark tries it again.
+
+    Waiting for remote storage takes longer than decoding a small file, so such reads overlap.
+    """
+    open_tree = cache(_open_filesystem)
+
+    def fetch(file: dict) -> tuple[dict, bytes | None]:
+        base, content = file.pop("base"), file.pop("content")
+        if base is None:
+            return file, content
+        filesystem, root = open_tree(base)
+        with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
+            return file, stream.read()
+
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        for batch in batches:
+            bases = batch["base"].drop_null().unique().to_pylist()
+            fetch_each = map if all(base.startswith("file:") for base in bases) else pool.map
+            for start in range(0, batch.num_rows, _READS_AT_ONCE):
+                yield from fetch_each(fetch, batch.slice(start, _READS_AT_ONCE).to_pylist())
 
 
 def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:

@@ -3,11 +3,13 @@
 import os
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 
 from tallyloom.operators.manifest import discover_files, partition_inventory
-from tallyloom.sources.files import FolderTree, unpack_archive
+from tallyloom.sources.files import FolderTree, fetch_contents, unpack_archive
 from tests.builders import frame, write_tree
 from tests.compare import rows_of
 
@@ -75,3 +77,18 @@ def test_unpacking_never_writes_outside_the_base(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain path"):
         unpack_archive(archive, str(tmp_path / "base"))
     assert not (tmp_path / "escaped.xlsx").exists()
+
+
+def test_remote_files_arrive_in_order_and_a_storage_error_is_raised(tmp_path, monkeypatch):
+    contents = {f"2020/{at}.xlsx": bytes([at]) for at in range(40)}
+    bucket = (LocalFileSystem(), write_tree(tmp_path, contents))
+    monkeypatch.setattr("tallyloom.sources.files._open_filesystem", lambda uri: bucket)
+
+    def fetched(paths):
+        rows = [{"source_path": path, "content": None, "base": "remote://x"} for path in paths]
+        files = fetch_contents(iter([pa.RecordBatch.from_pylist(rows)]))
+        return [(file["source_path"], content) for file, content in files]
+
+    assert fetched(contents) == list(contents.items())
+    with pytest.raises(FileNotFoundError):
+        fetched(["2020/gone.xlsx"])
