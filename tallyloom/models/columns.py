@@ -62,7 +62,8 @@ def column_profiles(sheet_rows: DataFrame, spec: ReportSpec = INCOME) -> DataFra
         "inline(candidates)",
     ).withColumn("match", F.expr("get(filter(mapping, m -> m.col_index = col_index), 0)"))
     in_sheet = "OVER (PARTITION BY source_path)"
-    return contents.join(columns, [*_COLUMN]).selectExpr(
+    # Spark sizes the exploded columns like the stored layouts, and must not broadcast on that.
+    return contents.join(columns.hint("shuffle_merge"), [*_COLUMN]).selectExpr(
         *_COLUMN,
         "header",
         "match.name AS mapped_name",

@@ -44,9 +44,10 @@ def scale_alternately(cells):
     return {(states[s], days[m]): by_state[s] * by_month[m] for s, m in np.argwhere(grid == 0)}
 
 
-def test_imputation_agrees_with_alternate_scaling(spark, sample_dir):
-    expected = scale_alternately(cells_of(sample_dir))
-    assert estimates_of(models.impute_missing_cells(spark, sample_dir)) == pytest.approx(expected)
+def test_imputation_agrees_with_alternate_scaling(spark, data_dir):
+    expected = scale_alternately(cells_of(data_dir))
+    estimates = estimates_of(models.impute_missing_cells(spark, data_dir))
+    assert estimates == pytest.approx(expected, rel=1e-6, abs=0)
 
 
 def test_imputation_of_a_sparse_table_that_fits_the_model_badly(spark):
