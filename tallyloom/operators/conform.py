@@ -94,7 +94,7 @@ def clean_lines(lines: DataFrame, members: DataFrame, spec: ReportSpec) -> DataF
     if not spec.repair_names:
         return canonical_names(typed, spellings(members))
     typed = materialize(typed, "typed-lines")
-    return canonical_names(typed, spellings_with_slips(typed, members))
+    return canonical_names(typed, materialize(spellings_with_slips(typed, members), "spellings"))
 
 
 def accepted_lines(rows: DataFrame, members: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
