@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import skew_join
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     edges = materialize(edges.where("node != root"), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        spent, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(spent)
     return edges
 
 

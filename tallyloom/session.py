@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best with, and how widely to use it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Into how many tasks to spread work whose cost Spark cannot tell from its size in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

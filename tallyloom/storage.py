@@ -48,6 +48,11 @@ class Location:
         """Make this folder, which must be new, and remove it if a block of work succeeds."""
         self._create_new_folder()
         yield
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove a folder that this run made."""
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def _create_new_folder(self) -> None:

@@ -1,16 +1,24 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.sql import text_literal
+from tallyloom.session import setting
 from tallyloom.storage import Location
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, Location] = weakref.WeakKeyDictionary()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -28,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _local_folder() -> str:
-    return f"file:{tempfile.mkdtemp(prefix='tallyloom-')}"
+    folder = tempfile.mkdtemp(prefix="tallyloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,12 +59,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and return them as a scratch table.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Later steps also
-    get column pruning, and true sizes to plan their joins with.
+    get column pruning, and true sizes to plan their joins with. The shuffle files behind the table
+    are freed at once, so a job of many steps needs only the disk of its largest.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with setting(spark, _CLEAN_SHUFFLES, "true"):
+        rows.write.mode("append").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = Location(spark, path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove spent tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            folder.remove()
 
 
 @contextmanager

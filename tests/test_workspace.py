@@ -1,10 +1,11 @@
 """Where intermediate results go."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 
-from tallyloom.workspace import materialize, shared_folder
+from tallyloom.workspace import materialize, release, shared_folder
 
 
 def session(master, settings):
@@ -32,3 +33,12 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert stored.count() == 5
     assert stored.inputFiles() and all(folder in path for path in stored.inputFiles())
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(5), "numbers")
+    files = [path.removeprefix("file://") for path in scratch.inputFiles()]
+    release(own, scratch, scratch)
+    assert own.count() == 5
+    assert not any(map(os.path.exists, files))
