@@ -4,15 +4,12 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import presets
-from tallyloom.analytics.history import HISTORY_YEARS
 from tallyloom.operators.ingest import AUDIT_SCHEMA
 from tallyloom.operators.manifest import discover_files, partition_inventory
-from tallyloom.plans.documents import extract_pdf_reports
 from tallyloom.plans.incremental import IncrementalLoad
 from tallyloom.plans.load import NothingToLoad, check_source, reload_year, run_load
 from tallyloom.plans.maintenance import remove_repeated_rows, upsert_reports
@@ -94,12 +91,6 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job.start(arrivals, *_lookups(spark, args), args.interval).awaitTermination()
 
 
-def _extract_pdf(spark: SparkSession, args: Namespace) -> None:
-    """Extract income rows from the PDF reports of months that have no workbooks."""
-    files = _source(args).files(spark, args.years)
-    extract_pdf_reports(files, *_lookups(spark, args), args.folder, spec=_spec(args))
-
-
 def _reload_year(spark: SparkSession, args: Namespace) -> None:
     """Replace one year of a Parquet table by a fresh load of that year's folder."""
     spec = _spec(args)
@@ -201,10 +192,6 @@ def _parser() -> ArgumentParser:
     watch.add_argument("folder", help="holds the rows, the audit and the stream's progress")
     watch.add_argument("--interval", help="such as '1 minute' (default: stop once caught up)")
 
-    pdf = command("extract-pdf", _extract_pdf, _source_options, _year_option, _rule_options)
-    pdf.add_argument("folder", help="holds the rows and the audit")
-    pdf.set_defaults(years=range(HISTORY_YEARS.start, date.today().year + 1))
-
     one_year = command("reload-year", _reload_year, _source_options, _rule_options, _audit_option)
     one_year.add_argument("year", type=int)
     one_year.add_argument("table")

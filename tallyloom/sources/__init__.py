@@ -1,4 +1,4 @@
-"""Readers for report folders and archives, workbooks, PDF documents and the stored tables."""
+"""Readers for report folders and archives, workbooks and the stored tables."""
 
 from tallyloom.workers import ship_with_tasks
 

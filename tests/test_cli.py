@@ -6,7 +6,6 @@ from tallyloom.cli import main
 from tallyloom.sinks.parquet import ParquetTable
 from tests.builders import report, write_tree
 from tests.compare import rows_of
-from tests.printing import HEADER, document, page
 
 
 def test_load_repair_merge_and_query(spark, tmp_path, capsys):
@@ -40,12 +39,9 @@ def test_load_repair_merge_and_query(spark, tmp_path, capsys):
     assert run("reload-year", base, "2023", table, *repairs) == [("Nasarawa", -7)]
 
 
-@pytest.mark.parametrize("command", ["refresh", "watch", "extract-pdf"])
+@pytest.mark.parametrize("command", ["refresh", "watch"])
 def test_jobs_that_keep_their_rows_in_a_folder(spark, tmp_path, command):
-    files = {
-        "2024/2024 Aug x.xlsx": report(("Kano", 1)),
-        "2024/2024 Aug x.pdf": document(page(HEADER, ["Kano", *"11111"])),
-    }
+    files = {"2024/2024 Aug x.xlsx": report(("Kano", 1))}
     assert main([command, write_tree(tmp_path / "in", files), str(tmp_path / "out")], spark) == 0
     loaded = spark.read.parquet(str(tmp_path / "out" / "rows"))
     assert rows_of(loaded, "state", "president") == [("Kano", "Tinubu")]

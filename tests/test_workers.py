@@ -5,12 +5,10 @@ import sys
 from functools import partial
 
 import pyarrow as pa
-import pytest
 from pyspark import cloudpickle
 
-from tallyloom.sources import pdf, workbooks
+from tallyloom.sources import workbooks
 from tests.builders import report
-from tests.printing import document, page
 
 WORKER = """
 import pickle, sys
@@ -20,15 +18,8 @@ print([decoded.to_pylist() for decoded in decode([batch])])
 """
 
 
-@pytest.mark.parametrize(
-    "decode, content",
-    [
-        (partial(workbooks._decode_files, "income"), report(("Abia", 1))),
-        (pdf._decode_files, document(page(["Abia"]))),
-    ],
-    ids=["workbook", "pdf"],
-)
-def test_decoders_run_in_a_process_that_cannot_import_the_library(decode, content):
+def test_the_decoder_runs_in_a_process_that_cannot_import_the_library():
+    decode, content = partial(workbooks._decode_files, "income"), report(("Abia", 1))
     batch = pa.RecordBatch.from_pylist([{"source_path": "x", "content": content, "base": None}])
     task = cloudpickle.dumps((decode, batch))
     done = subprocess.run([sys.executable, "-c", WORKER], input=task, capture_output=True)
