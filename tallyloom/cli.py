@@ -122,9 +122,9 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
-    """Start a data folder with Nigeria's states and terms of office."""
-    presets.nigerian_states(spark).write.parquet(table_path(args.data_dir, "beneficiaries"))
-    presets.nigerian_terms(spark).write.parquet(table_path(args.data_dir, "administrations"))
+    """Start a data folder with the built-in states and terms of office."""
+    presets.default_states(spark).write.parquet(table_path(args.data_dir, "beneficiaries"))
+    presets.default_terms(spark).write.parquet(table_path(args.data_dir, "administrations"))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -155,8 +155,8 @@ def _spec(args: Namespace) -> ReportSpec:
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    members = spark.read.parquet(args.states) if args.states else presets.nigerian_states(spark)
-    terms = spark.read.parquet(args.terms) if args.terms else presets.nigerian_terms(spark)
+    members = spark.read.parquet(args.states) if args.states else presets.default_states(spark)
+    terms = spark.read.parquet(args.terms) if args.terms else presets.default_terms(spark)
     return members, terms
 
 
@@ -235,7 +235,7 @@ def _sheet_option(parser: ArgumentParser) -> None:
 
 def _rule_options(parser: ArgumentParser) -> None:
     _sheet_option(parser)
-    parser.add_argument("--states", metavar="PATH", help="Parquet state list (default: Nigeria's)")
+    parser.add_argument("--states", metavar="PATH", help="Parquet state list (default: built in)")
     parser.add_argument("--terms", metavar="PATH", help="Parquet terms of office (likewise)")
     for name, effect in _REPAIRS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)

@@ -1,4 +1,4 @@
-"""The states and administrations of Nigeria, for loading its monthly allocation reports."""
+"""The states and terms of office that a load uses unless it is given others."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.schemas import TABLE_SCHEMAS
 
 # The 36 states and the capital territory: name, geopolitical zone, oil status, local governments.
-NIGERIAN_STATES = (
+DEFAULT_STATES = (
     ("Abia", "South East", "Marginal", 17),
     ("Adamawa", "North East", "No", 21),
     ("Akwa Ibom", "South South", "Yes", 31),
@@ -48,18 +48,18 @@ NIGERIAN_STATES = (
 )
 
 # Presidents by the months credited to them. All of a handover's May goes to the incoming one.
-NIGERIAN_TERMS = (
+DEFAULT_TERMS = (
     ("Jonathan", None, date(2015, 5, 1)),
     ("Buhari", date(2015, 5, 1), date(2023, 5, 1)),
     ("Tinubu", date(2023, 5, 1), None),
 )
 
 
-def nigerian_states(spark: SparkSession) -> DataFrame:
+def default_states(spark: SparkSession) -> DataFrame:
     """The state list, all reported by one national office and without population or area."""
-    rows = [(*state, "National", None, None) for state in NIGERIAN_STATES]
+    rows = [(*state, "National", None, None) for state in DEFAULT_STATES]
     return spark.createDataFrame(rows, TABLE_SCHEMAS["beneficiaries"])
 
 
-def nigerian_terms(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NIGERIAN_TERMS), TABLE_SCHEMAS["administrations"])
+def default_terms(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(DEFAULT_TERMS), TABLE_SCHEMAS["administrations"])

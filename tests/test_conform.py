@@ -154,5 +154,5 @@ def test_a_handover_month_belongs_to_the_incoming_president(spark):
         None: None,
     }
     months = frame(spark, [(day,) for day in expected], "disbursement_date date")
-    assigned = assign_period(months, presets.nigerian_terms(spark), range(1999, 2024))
+    assigned = assign_period(months, presets.default_terms(spark), range(1999, 2024))
     assert dict(assigned.collect()) == expected

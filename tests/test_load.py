@@ -37,13 +37,13 @@ def test_55_monthly_reports_give_2035_sorted_rows(spark, tmp_path, table):
     header = [column.header for column in INCOME.columns]
     lines = [
         [name.upper(), str(lg_count), "1,000.75", "-", "-", "-", "500", "-", "1,500.75"]
-        for name, _, _, lg_count in reversed(presets.NIGERIAN_STATES)
+        for name, _, _, lg_count in reversed(presets.DEFAULT_STATES)
     ]
     content = workbook({"Deduction": [header], "Income": [header, *lines, ["Total", "774"]]})
     paths = [f"{day:%Y/%Y %b} Disbursement.xlsx" for day in map(month, range(55))]
     tree = tree_of(tmp_path, dict.fromkeys(paths, content))
 
-    done = run_load(tree, presets.nigerian_states(spark), presets.nigerian_terms(spark), [table])
+    done = run_load(tree, presets.default_states(spark), presets.default_terms(spark), [table])
 
     assert done.summary == LoadSummary(55, 0, 2035, date(2020, 1, 1), date(2024, 7, 1), 37, ())
     assert table.path in str(done)
