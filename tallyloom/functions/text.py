@@ -9,6 +9,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# What spreadsheets and the programs that fill them write for "no value", spelled exactly so.
+MISSING_VALUE_MARKERS = frozenset(
+    "|#N/A|#N/A N/A|#NA|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN|NaN|-NaN|nan|-nan|<NA>|N/A|n/a|NA|NULL|null"
+    "|None".split("|")
+)
+
 
 def strip_ws(text: Column | str) -> Column:
     """Remove white space of any kind, tabs and no-break spaces included, from both ends."""

@@ -1,8 +1,9 @@
 """Matching drifting headers to the standard columns.
 
 The steps work on *layouts*: rows that describe a sheet by its first row (``header``) and by the
-positions of the columns that hold anything below it (``filled``). Header drift is thus data, and
-one plan serves any number of differently shaped files.
+positions of the columns that hold anything below it (``filled``), or more than markers such as
+``N/A`` (``with_data``). Header drift is thus data, and one plan serves any number of differently
+shaped files.
 """
 
 from pyspark.sql import DataFrame
@@ -61,10 +62,11 @@ def resolve_headers(layouts: DataFrame, spec: ReportSpec) -> DataFrame:
     contains it or is contained in it, ignoring case (``fuzzy``). If several pick one column the
     last gets it, and the others do not try again. A column that nobody picked keeps its header if
     that is a standard name already (``passthrough``). Of two columns with one name the left one
-    stays. An entry without a column has a null ``col_index``.
+    stays. Only candidates with data take part. An entry without a column has a null ``col_index``.
     """
     headers = text_array(column.header for column in spec.columns)
     names = text_array(spec.names)
     entries = _MAPPING.format(owners=_OWNERS.format(names=names), names=names, headers=headers)
-    mapping = let("offered", "candidates", let("picks", _PICKS.format(headers=headers), entries))
+    offered = "filter(candidates, c -> array_contains(with_data, c.col_index))"
+    mapping = let("offered", offered, let("picks", _PICKS.format(headers=headers), entries))
     return drop_empty_columns(normalize_headers(layouts)).withColumn("mapping", F.expr(mapping))

@@ -7,7 +7,8 @@ never gathered in one task: it is summarised, and joined to its layout, block by
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import strip_ws
+from tallyloom.functions.sql import text_literal
+from tallyloom.functions.text import MISSING_VALUE_MARKERS, strip_ws
 from tallyloom.operators.headers import resolve_headers
 from tallyloom.session import parallelism
 from tallyloom.spec import ReportSpec
@@ -40,7 +41,12 @@ def select_sheet(rows: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     """One row per file that has the spec's sheet, with its headers resolved and its ``blocks``."""
-    filled_in_row = "transform(cells, (cell, at) -> if(row_index > 0 AND cell IS NOT NULL, at, -1))"
+    markers = ", ".join(map(text_literal, sorted(MISSING_VALUE_MARKERS)))
+
+    def columns_where(condition: str) -> str:
+        positions = f"transform(shape, (is_data, at) -> if({condition}, at, -1))"
+        return f"array_distinct(flatten(transform(collect_set(shape), shape -> {positions})))"
+
     blocks = (
         rows.where(_is_wanted_sheet(spec))
         .selectExpr(
@@ -49,12 +55,13 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
             "sheet_index",
             f"{_BLOCK} AS block",
             "if(row_index = 0, cells, NULL) AS header",
-            f"{filled_in_row} AS filled",
+            f"transform(if(row_index > 0, cells, NULL), cell -> cell NOT IN ({markers})) AS shape",
         )
         .groupBy("source_path", "modified_at", "sheet_index", "block")
         .agg(
             F.expr("any_value(header, true) AS header"),
-            F.expr("array_distinct(flatten(collect_set(filled))) AS filled"),
+            F.expr(f"{columns_where('is_data IS NOT NULL')} AS filled"),
+            F.expr(f"{columns_where('is_data')} AS with_data"),
         )
     )
     # Matching headers costs far more than these few bytes suggest, so the task count is fixed.
@@ -63,7 +70,7 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
         .groupBy("source_path", "modified_at")
         .agg(
             F.expr("min(sheet_index) AS sheet_index"),
-            F.expr("collect_list(struct(sheet_index, block, header, filled)) AS parts"),
+            F.expr("collect_list(struct(sheet_index, block, header, filled, with_data)) AS parts"),
         )
         .withColumn("parts", F.expr("filter(parts, part -> part.sheet_index = sheet_index)"))
         .selectExpr(
@@ -73,6 +80,7 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
             "parts.block AS blocks",
             "flatten(array_compact(parts.header)) AS header",
             "array_except(flatten(parts.filled), array(-1)) AS filled",
+            "array_except(flatten(parts.with_data), array(-1)) AS with_data",
         )
     )
     return resolve_headers(layouts, spec)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.text import MISSING_VALUE_MARKERS
 from tallyloom.operators import conform, sheets
 from tallyloom.quality import sheets as sheet_checks
 from tallyloom.queries.fragments import (
@@ -53,7 +54,8 @@ def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidates_sql(spec: ReportSpec) -> str:
     return f"""
     SELECT source_path, modified_at, col_index,
-           {trimmed("max(cell) FILTER (row_index = 0)")} AS header
+           {trimmed("max(cell) FILTER (row_index = 0)")} AS header,
+           bool_or(row_index > 0 AND cell NOT IN {tuple(sorted(MISSING_VALUE_MARKERS))}) AS has_data
     FROM (SELECT *, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INT AS col_index
           FROM ({chosen_rows_sql(spec)}))
     GROUP BY source_path, modified_at, col_index
@@ -64,7 +66,7 @@ def _mapping_sql(spec: ReportSpec) -> str:
     targets = ", ".join(f"({at}, '{c.header}', '{c.name}')" for at, c in enumerate(spec.columns))
     return f"""
     WITH targets(turn, wanted, name) AS (VALUES {targets}),
-    candidates AS ({candidates_sql(spec)}),
+    candidates AS (SELECT * FROM ({candidates_sql(spec)}) WHERE has_data),
     picks AS (
         SELECT source_path, col_index, turn, name, if(header = wanted, 'exact', 'fuzzy') AS kind
         FROM candidates JOIN targets

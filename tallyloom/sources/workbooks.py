@@ -1,18 +1,18 @@
-"""Decoding workbooks on the executors, each exactly once and without a shuffle.
+"""Decoding workbooks of any size on the executors, without a shuffle.
 
-A zip archive cannot be split, so one task opens one whole workbook. Its sheets come back in blocks
-of rows, which bounds the size of what Spark holds as a single value.
+A zip archive cannot be split, so one task opens one whole workbook. It holds the packed file and its
+shared strings, but streams the sheets: never more than a block of their rows is in memory.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.functions.text import WHITE_SPACE
+from tallyloom.functions.text import MISSING_VALUE_MARKERS, WHITE_SPACE
 from tallyloom.sources.files import fetch_contents
 from tallyloom.sources.xlsx import SheetRow, Workbook
 
@@ -26,20 +26,23 @@ _BLOCKS = pa.schema(
         "sheet_index": pa.int32(),
         "header": _CELLS,
         "filled": pa.list_(pa.int32()),
+        "with_data": pa.list_(pa.int32()),
         "rows": pa.list_(pa.struct({"row_index": pa.int32(), "cells": _CELLS})),
     }
 )
-_ROWS_PER_BLOCK = 2_000
-_ROWS_PER_BATCH = 10_000
+# A block ends once it weighs this much. A cell, even a blank one, weighs its text and a slot.
+_BLOCK_WEIGHT = 1 << 20
+_SLOT_WEIGHT = 8
 
 
 def read_sheet_blocks(files: DataFrame, sheet_key: str | None = None) -> DataFrame:
     """Decode all sheets of some files, or only the first whose name matches ``sheet_key``.
 
     Each block of ``rows`` comes with its sheet's first row as ``header``, and with the positions of
-    the columns that are ``filled`` anywhere below it. A file that gives no block still has one row:
-    with an ``error`` if it is damaged, with only ``sheet_names`` if the sheet is absent, and with
-    neither if it was passed without ``content`` and ``base``, which leaves it unread.
+    the columns that are ``filled`` anywhere below it, and of those ``with_data`` there. A file that
+    gives no block still has one row: with an ``error`` if it is damaged, with only ``sheet_names``
+    if the sheet is absent, and with neither if it was passed without ``content`` and ``base``, which
+    leaves it unread.
     """
     return files.select("source_path", "modified_at", "content", "base").mapInArrow(
         partial(_decode_files, sheet_key), from_arrow_schema(_BLOCKS, prefer_timestamp_ntz=True)
@@ -65,37 +68,96 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 def _decode_files(
     sheet_key: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pending, pending_rows = [], 0
+    pending, pending_weight = [], 0
     for file, content in fetch_contents(batches):
-        for block in _decode(content, sheet_key):
+        for block, weight in _decode(content, sheet_key):
             pending.append(file | block)
-            pending_rows += 1 + len(block.get("rows", ()))
-            if pending_rows >= _ROWS_PER_BATCH:
+            pending_weight += weight + len(file["source_path"])
+            if pending_weight >= _BLOCK_WEIGHT:
                 yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-                pending, pending_rows = [], 0
+                pending, pending_weight = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _decode(content: bytes | None, sheet_key: str | None) -> list[dict]:
+def _decode(content: bytes | None, sheet_key: str | None) -> Iterator[tuple[dict, int]]:
+    """A file's blocks with their weights.
+
+    Damage anywhere makes the whole file suspect, so all sheets are read through before a row is
+    given out. Only sheets that were too large to keep meanwhile are then read again.
+    """
     if content is None:
-        return [{}]
-    names, blocks = [], []
+        yield {}, 0
+        return
     try:
-        # Unwanted sheets are read too, because damage anywhere makes the whole file suspect.
-        for index, (name, rows) in enumerate(Workbook(content).sheets()):
-            names.append(name)
-            if sheet_key is None or (not blocks and name.strip(WHITE_SPACE).lower() == sheet_key):
-                blocks += _split_sheet(index, rows)
+        book = Workbook(content)
+        names, wanted = _survey(book, sheet_key)
     except MemoryError:
         raise
     except Exception as error:
-        return [{"error": f"{type(error).__name__}: {error}"}]
-    return [block | {"sheet_names": names} for block in blocks or [{}]]
-
-
-def _split_sheet(sheet_index: int, rows: list[SheetRow]) -> list[dict]:
-    filled = {at for row_index, cells in rows if row_index for at, cell in enumerate(cells) if cell}
-    header = rows[0][1] if rows and rows[0][0] == 0 else []
-    sheet = {"sheet_index": sheet_index, "header": header, "filled": sorted(filled)}
-    return [sheet | {"rows": block} for block in batched(rows, _ROWS_PER_BLOCK)] or [sheet]
+        yield {"error": f"{type(error).__name__}: {error}"}, 0
+        return
+    if not wanted:
+        yield {"sheet_names": names}, 0
+    for index, (_, rows) in enumerate(book.sheets()):
+        if sheet := wanted.get(index):
+            layout = sheet.layout() | {"sheet_names": names, "sheet_index": index}
+            for block, weight in _blocks(rows if sheet.rows is None else sheet.rows):
+                yield layout | {"rows": block}, weight
+
+
+class _Sheet:
+    """What one pass over a sheet keeps: its layout, and its ``rows`` unless they outweigh ``room``."""
+
+    def __init__(self, rows: Iterable[SheetRow], room: int) -> None:
+        self.rows: list[SheetRow] | None = []
+        self.weight = 0
+        self._header, self._filled, self._with_data = {}, set(), set()
+        for row_index, cells in rows:
+            if not row_index:
+                self._header = self._header or cells
+            elif not self._with_data.issuperset(cells):
+                self._filled.update(cells)
+                self._with_data.update(at for at in cells if cells[at] not in MISSING_VALUE_MARKERS)
+            self.weight += _weight(cells)
+            if self.weight <= room:
+                self.rows.append((row_index, cells))
+            else:
+                self.rows = None
+
+    def layout(self) -> dict:
+        filled, with_data = sorted(self._filled), sorted(self._with_data)
+        return {"header": _dense(self._header), "filled": filled, "with_data": with_data}
+
+
+def _survey(book: Workbook, sheet_key: str | None) -> tuple[list[str], dict[int, _Sheet]]:
+    """The names of all sheets, and the wanted ones by their position."""
+    names, wanted, room = [], {}, _BLOCK_WEIGHT
+    for index, (name, rows) in enumerate(book.sheets()):
+        names.append(name)
+        if sheet_key is None or (not wanted and name.strip(WHITE_SPACE).lower() == sheet_key):
+            wanted[index] = _Sheet(rows, room)
+            room -= wanted[index].weight
+        else:
+            deque(rows, maxlen=0)
+    return names, wanted
+
+
+def _blocks(rows: Iterable[SheetRow]) -> Iterator[tuple[list, int]]:
+    """At least one block, so that an empty sheet is told from an absent one."""
+    block, weight = [], 0
+    for row_index, cells in rows:
+        if weight >= _BLOCK_WEIGHT:
+            yield block, weight
+            block, weight = [], 0
+        block.append((row_index, _dense(cells)))
+        weight += _weight(cells)
+    yield block, weight
+
+
+def _dense(cells: dict[int, str]) -> list[str | None]:
+    return list(map(cells.get, range(max(cells, default=-1) + 1)))
+
+
+def _weight(cells: dict[int, str]) -> int:
+    return _SLOT_WEIGHT * (max(cells) + 1) + sum(map(len, cells.values()))

@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
-SheetRow = tuple[int, list[str | None]]
+# A row's position, and the text of its filled cells by their column; both count from 0.
+SheetRow = tuple[int, dict[int, str]]
 
 # Built-in number formats that show a date or a time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -17,10 +18,8 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _MAX_COLUMNS = 16_384
-# Several times a report with as many rows as a sheet can have. Anything larger is a zip bomb.
-_MAX_UNPACKED_BYTES = 4 << 30
 # Building a whole tree is about twice as fast as streaming, but takes many times the part's size.
-_LARGEST_WHOLE_PART = 4 << 20
+_LARGEST_WHOLE_PART = 1 << 20
 
 
 class Workbook:
@@ -28,8 +27,6 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._zip = zipfile.ZipFile(io.BytesIO(content))
-        if sum(part.file_size for part in self._zip.infolist()) > _MAX_UNPACKED_BYTES:
-            raise ValueError(f"the file unpacks to more than {_MAX_UNPACKED_BYTES:,} bytes")
         if "[Content_Types].xml" in self._zip.namelist():
             self._parse("[Content_Types].xml")
         main_part = dict(self._relationships("").values())["officeDocument"]
@@ -45,11 +42,11 @@ class Workbook:
         settings = self._book.find(f"{self._ns}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-    def sheets(self) -> Iterator[tuple[str, list[SheetRow]]]:
-        """Each sheet in tab order: its name and the rows that hold anything, counted from 0."""
+    def sheets(self) -> Iterator[tuple[str, Iterator[SheetRow]]]:
+        """Each sheet in tab order: its name, and a stream of the rows that hold anything."""
         for sheet in self._book.iter(f"{self._ns}sheet"):
             link = [value for key, value in sheet.items() if key.endswith("}id")][0]
-            yield sheet.attrib["name"], list(self._read_rows(self._parts[link][1]))
+            yield sheet.attrib["name"], self._read_rows(self._parts[link][1])
 
     def _parse(self, part: str) -> Element:
         return fromstring(self._zip.read(part))
@@ -60,11 +57,20 @@ class Workbook:
         if self._zip.getinfo(part).file_size <= _LARGEST_WHOLE_PART:
             yield from self._parse(part).iter(tag)
             return
+        ancestors, wanted = [], None
         with self._zip.open(part) as source:
-            for _, element in iterparse(source):
-                if element.tag == tag:
+            for event, element in iterparse(source, ("start", "end")):
+                if wanted is not None and element is not wanted:
+                    continue
+                if event == "start":
+                    ancestors.append(element)
+                    wanted = element if element.tag == tag else None
+                    continue
+                if ancestors.pop() is wanted:
                     yield element
-                    element.clear()
+                    wanted = None
+                if ancestors:
+                    ancestors[-1].remove(element)
 
     def _relationships(self, part: str) -> dict[str, tuple[str, str]]:
         """Kind and member name of everything that a part links to, by the link's id."""
@@ -107,7 +113,7 @@ class Workbook:
                 if value := self._value(cell):
                     cells[col_index] = value
             if cells:
-                yield row_index, [cells.get(index) for index in range(max(cells) + 1)]
+                yield row_index, cells
 
     def _value(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")

@@ -38,6 +38,7 @@ NUMBERS = [
     *("-", " -  ", "--", "-500", "-1,234.5", "1-2", "1e-05", "- 5", "(500)", "12d", "nan", "1E+30"),
     *(str(LARGEST), str(LARGEST + 1), "0.99999999999999999999999", "\uff11\uff12", " ", None, None),
 ]
+MARKERS = ["N/A", "#N/A N/A", "nan", None]
 HEADERS = [
     *("Total", "VAT", "Ecology Fund", "No. of LGs", "Net Statutory Allocation", "Allocation"),
     *("state", "lg_count", "others_income", "BENEFICIARIES", " LGs\xa0", "Refunds"),
@@ -140,7 +141,7 @@ def _sheet(random: Random, expected: list[str]) -> list[list]:
         TYPED_NAMES if str(header).lower() in ("beneficiaries", "state") else NUMBERS
         for header in headers
     ]
-    pools = [[None] if random.random() < 0.08 else pool for pool in pools]
+    pools = [random.choices([[None], MARKERS, pool], [4, 4, 92])[0] for pool in pools]
     rows = [[random.choice(pool) for pool in pools] for _ in range(random.choice([0, 1, 9, 14]))]
     rows = [row[: random.randrange(len(row))] if random.random() < 0.15 else row for row in rows]
     notes = [["see the annex" if pool is TYPED_NAMES else None for pool in pools]] if rows else []

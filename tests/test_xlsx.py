@@ -1,7 +1,11 @@
 """Decoding hand-written workbook XML. The damaged files here are made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
+from tallyloom.sources import workbooks
 from tallyloom.sources.workbooks import read_sheet_blocks, scan_workbooks
 from tallyloom.sources.xlsx import Workbook
 from tests.builders import files_of, package, report, workbook
@@ -22,8 +26,15 @@ STRINGS = """
 """
 
 
+def sheets_of(content):
+    return [
+        (name, [(at, [cells.get(column) for column in range(max(cells) + 1)]) for at, cells in rows])
+        for name, rows in Workbook(content).sheets()
+    ]
+
+
 def only_sheet(rows, **options):
-    ((_, decoded),) = Workbook(package([("Sheet", rows)], **options)).sheets()
+    ((_, decoded),) = sheets_of(package([("Sheet", rows)], **options))
     return decoded
 
 
@@ -73,18 +84,34 @@ def test_rows_and_cells_keep_their_positions_with_or_without_addresses():
 
 def test_a_sheet_too_large_to_hold_as_a_tree_is_streamed_whole():
     rows = [[str(at), "a long note " * 100] for at in range(5000)]
-    assert list(Workbook(workbook({"big": rows})).sheets()) == [("big", list(enumerate(rows)))]
+    assert sheets_of(workbook({"big": rows})) == [("big", list(enumerate(rows)))]
 
 
-def test_a_file_that_would_exhaust_memory_is_refused_unopened(monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.xlsx._MAX_UNPACKED_BYTES", 100_000)
-    with pytest.raises(ValueError, match="unpacks to more than"):
-        Workbook(workbook({"Income": [["x" * 100_000]]}))
+@pytest.mark.parametrize(
+    "row, rows, cells",
+    [
+        ('<row><c r="XFD1"><v>1</v></c></row>', 1_000, 16_384),
+        (f'<row><c t="str"><v>{"note " * 400}</v></c></row>', 30_000, 1),
+    ],
+    ids=["wide and sparse", "long"],
+)
+def test_a_sheet_of_over_60_megabytes_is_read_in_full_in_a_tenth_of_that(row, rows, cells):
+    content = package([("Other", row * rows), ("Income", row * rows)])
+    batch = pa.RecordBatch.from_pylist([{"source_path": "x", "content": content, "base": None}])
+    tracemalloc.start()
+    try:
+        decoded = (each["rows"].flatten() for each in workbooks._decode_files("income", [batch]))
+        total_cells = sum(len(block.field("cells").flatten()) for block in decoded)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert total_cells == rows * cells
+    assert peak < 6_000_000
 
 
 def test_sheets_come_in_tab_order():
-    sheets = Workbook(workbook({"z ": [["1"]], "empty": [], "a & b": [["3"]]})).sheets()
-    assert list(sheets) == [("z ", [(0, ["1"])]), ("empty", []), ("a & b", [(0, ["3"])])]
+    sheets = sheets_of(workbook({"z ": [["1"]], "empty": [], "a & b": [["3"]]}))
+    assert sheets == [("z ", [(0, ["1"])]), ("empty", []), ("a & b", [(0, ["3"])])]
 
 
 def test_a_damaged_file_gives_only_its_error_and_harms_no_other(spark):
@@ -94,6 +121,7 @@ def test_a_damaged_file_gives_only_its_error_and_harms_no_other(spark):
         "cut short": good[:-30],
         "web page": b"<html></html>",
         "broken last sheet": package([("Income", "<row><c><v>1</v></c></row>"), ("x", "<row>")]),
+        "broken far down": package([("Income", '<row><c r="ZZ1"><v>1</v></c></row>' * 999 + "<")]),
         "unknown string": package([("Income", '<row><c t="s"><v>5</v></c></row>')]),
         "impossible row": package([("Income", '<row r="99999999999"><c><v>1</v></c></row>')]),
     }
@@ -105,9 +133,10 @@ def test_a_damaged_file_gives_only_its_error_and_harms_no_other(spark):
 
 
 def test_a_long_sheet_comes_in_blocks_that_each_know_the_whole_layout(spark):
-    rows = [["a", "b", "c"], *[["x"]] * 4500, [None, None, "late"]]
+    rows = [["a", "b", "c"], *[["x" * 500, "n/a"]] * 4500, [None, None, "late"]]
     files = files_of(spark, {"long": workbook({"Other": [["x"]], " INCOME": rows})})
     blocks = read_sheet_blocks(files, "income").collect()
     assert len(blocks) > 1
     assert [row.row_index for block in blocks for row in block.rows] == list(range(len(rows)))
-    assert all((b.sheet_index, b.header, b.filled) == (1, rows[0], [0, 2]) for b in blocks)
+    assert all((b.sheet_index, b.header, b.with_data) == (1, rows[0], [0, 2]) for b in blocks)
+    assert all(block.filled == [0, 1, 2] for block in blocks)
