@@ -11,8 +11,9 @@ from tallyloom import presets
 from tallyloom.operators.ingest import AUDIT_SCHEMA
 from tallyloom.operators.manifest import discover_files, partition_inventory
 from tallyloom.plans.incremental import IncrementalLoad
-from tallyloom.plans.load import NothingToLoad, check_source, reload_year, run_load
+from tallyloom.plans.load import reload_year, run_load
 from tallyloom.plans.maintenance import remove_repeated_rows, upsert_reports
+from tallyloom.plans.precheck import NothingToLoad, check_source
 from tallyloom.plans.scan import extract_sheet_rows
 from tallyloom.queries.catalog import all_queries
 from tallyloom.session import build_session
@@ -23,7 +24,6 @@ from tallyloom.sinks.warehouse import WarehouseTable
 from tallyloom.sources.files import Archive, FolderTree, ReportSource, pack_files
 from tallyloom.sources.tables import read_table, register_views, table_path
 from tallyloom.spec import DEDUCTIONS, INCOME, ReportSpec
-from tallyloom.streaming.reports import ContinuousLoad
 
 logger = logging.getLogger("tallyloom")
 
@@ -53,10 +53,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Show which year folders exist and how many workbooks each holds."""
-    source = _source(args)
-    missing = check_source(spark, source, args.years)
-    present = [year for year in args.years if year not in missing]
-    inventory = partition_inventory(source.files(spark, args.years), args.years, present)
+    checked = check_source(spark, _source(args), args.years)
+    present = [year for year in args.years if year not in checked.missing_years]
+    inventory = partition_inventory(checked.files, args.years, present)
     inventory.orderBy("year").show(len(args.years))
 
 
@@ -85,10 +84,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load workbooks as a stream while they arrive in a folder."""
-    arrivals = FolderTree(args.base).stream(spark)
-    job = ContinuousLoad(args.folder, _spec(args))
-    job.start(arrivals, *_lookups(spark, args), args.interval).awaitTermination()
+    """Keep refreshing while workbooks arrive, so that each is loaded exactly once."""
+    job = IncrementalLoad.at(args.folder, _spec(args))
+    for refresh in filter(None, job.watch(_source(args), *_lookups(spark, args), args.interval)):
+        logger.info("%s", refresh)
 
 
 def _reload_year(spark: SparkSession, args: Namespace) -> None:
@@ -101,10 +100,9 @@ def _reload_year(spark: SparkSession, args: Namespace) -> None:
 
 def _scan(spark: SparkSession, args: Namespace) -> None:
     """Fill a data folder's report_files and sheet_rows from a tree, for the checks and merges."""
-    tree = FolderTree(args.base)
-    check_source(spark, tree, args.years)
-    archive = pack_files(tree.files(spark, args.years), table_path(args.data_dir, "report_files"))
-    workbooks = discover_files(archive.files(spark, args.years), args.years)
+    files = check_source(spark, FolderTree(args.base), args.years).files
+    archive = pack_files(files, table_path(args.data_dir, "report_files"))
+    workbooks = discover_files(archive.listing(spark, args.years).files, args.years)
     rows = extract_sheet_rows(workbooks, table_path(args.data_dir, "unreadable_files"))
     save_table(rows, table_path(args.data_dir, "sheet_rows"))
 
@@ -188,9 +186,9 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, _source_options, _year_option, _rule_options)
     refresh.add_argument("folder", help="holds the rows and the ledger of handled files")
 
-    watch = command("watch", _watch, _base_option, _year_option, _rule_options)
-    watch.add_argument("folder", help="holds the rows, the audit and the stream's progress")
-    watch.add_argument("--interval", help="such as '1 minute' (default: stop once caught up)")
+    watch = command("watch", _watch, _source_options, _year_option, _rule_options)
+    watch.add_argument("folder", help="holds the rows and the ledger of handled files")
+    watch.add_argument("--interval", type=float, help="in seconds (default: stop once caught up)")
 
     one_year = command("reload-year", _reload_year, _source_options, _rule_options, _audit_option)
     one_year.add_argument("year", type=int)

@@ -16,6 +16,7 @@ from tallyloom.operators.conform import (
 from tallyloom.operators.headers import resolve_headers
 from tallyloom.operators.manifest import attach_lineage, attach_period, discover_files
 from tallyloom.operators.terms import assign_period
+from tallyloom.sources.files import Connect, open_filesystem
 from tallyloom.sources.workbooks import read_sheet_blocks
 from tallyloom.spec import INCOME, ReportSpec
 
@@ -36,7 +37,12 @@ CASE WHEN month_number = 0
 END"""
 
 
-def ingest(files: DataFrame, members: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
+def ingest(
+    files: DataFrame,
+    members: DataFrame,
+    spec: ReportSpec = INCOME,
+    connect: Connect = open_filesystem,
+) -> DataFrame:
     """Read the workbooks among some files into lines.
 
     A line has a ``state`` if it is to be loaded. Every workbook has at least one line, and the
@@ -47,7 +53,7 @@ def ingest(files: DataFrame, members: DataFrame, spec: ReportSpec = INCOME) -> D
         {name: F.expr(f"if(month_number > 0, {name}, NULL)") for name in ("content", "base")}
     )
     blocks = (
-        read_sheet_blocks(to_open, spec.sheet_key)
+        read_sheet_blocks(to_open, spec.sheet_key, connect)
         .transform(attach_lineage)
         .transform(attach_period, spec.strip_extension)
         .transform(resolve_headers, spec)
@@ -109,13 +115,15 @@ def run_totals(audit: DataFrame) -> DataFrame:
 
 
 def load_summary(lines: DataFrame) -> DataFrame:
-    """One row with a load's closing figures, from a single pass over its lines."""
-    processed = "count(DISTINCT if(state IS NULL, NULL, source_path))"
-    return lines.selectExpr(
-        f"{processed} AS files_processed",
-        f"count(DISTINCT source_path) - {processed} AS files_failed",
-        "count(state) AS total_rows",
-        "min(if(state IS NULL, NULL, disbursement_date)) AS first_date",
-        "max(if(state IS NULL, NULL, disbursement_date)) AS last_date",
-        "count(DISTINCT state) AS states",
+    """One row with a load's closing figures. ``lines`` is read twice: pass a stored table."""
+    files = lines.groupBy("source_path").agg(
+        F.expr("count(state) AS row_count"),
+        F.expr("max(if(state IS NULL, NULL, disbursement_date)) AS month"),
     )
+    return files.selectExpr(
+        "count_if(row_count > 0) AS files_processed",
+        "count_if(row_count = 0) AS files_failed",
+        "coalesce(sum(row_count), 0) AS total_rows",
+        "min(month) AS first_date",
+        "max(month) AS last_date",
+    ).withColumn("states", lines.selectExpr("count(DISTINCT state)").scalar())

@@ -11,9 +11,10 @@ from tallyloom.quality.sheets import sheet_audit
 from tallyloom.schemas import CELL, GROSS
 from tallyloom.sinks.publish import Sink
 from tallyloom.spec import DEDUCTIONS, ReportSpec
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def load_deductions(
     sheet_rows: DataFrame,
     members: DataFrame,

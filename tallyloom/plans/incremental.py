@@ -1,15 +1,17 @@
 """The monthly refresh, which loads only the workbooks that no earlier refresh has handled."""
 
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit, loaded_rows, run_totals
-from tallyloom.plans.load import check_source
+from tallyloom.plans.precheck import check_source
 from tallyloom.sinks.parquet import BatchedTable
-from tallyloom.sources.files import ReportSource
+from tallyloom.sources.files import ReportSource, skip_files
 from tallyloom.spec import INCOME, ReportSpec
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class IncrementalLoad:
         """The rows of all completed refreshes, each with the number of its ``refresh``."""
         return self.rows.read_through(spark, self.ledger.last_batch(spark))
 
+    @scratch_scope()
     def refresh(self, source: ReportSource, members: DataFrame, terms: DataFrame) -> Refresh | None:
         """Append the rows of new files, or return ``None`` and change nothing if there are none.
 
@@ -53,11 +56,10 @@ class IncrementalLoad:
         counts, since it creates the tables.
         """
         spark = members.sparkSession
-        check_source(spark, source, self.spec.years)
+        files = check_source(spark, source, self.spec.years).files
         last = self.ledger.last_batch(spark)
-        handled = self.ledger.read_through(spark, last).select("source_path")
-        new_files = source.files(spark, self.spec.years, skip=handled)
-        lines = materialize(ingest(new_files, members, self.spec), "lines")
+        new_files = skip_files(files, self.ledger.read_through(spark, last))
+        lines = materialize(ingest(new_files, members, self.spec, source.connect), "lines")
         audit = ingest_audit(lines)
         refresh = Refresh((last or 0) + 1, **run_totals(audit).first().asDict())
         if last and not refresh.files_processed + refresh.files_failed:
@@ -65,3 +67,12 @@ class IncrementalLoad:
         self.rows.write_batch(loaded_rows(lines, terms, self.spec), refresh.number)
         self.ledger.write_batch(audit, refresh.number)
         return refresh
+
+    def watch(
+        self, source: ReportSource, members: DataFrame, terms: DataFrame, seconds: float | None
+    ) -> Iterator[Refresh | None]:
+        """Refresh now, and then for ever with so many seconds in between; only once without them."""
+        yield self.refresh(source, members, terms)
+        while seconds is not None:
+            time.sleep(seconds)
+            yield self.refresh(source, members, terms)

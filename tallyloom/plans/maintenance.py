@@ -10,9 +10,10 @@ from tallyloom.operators.terms import assign_period
 from tallyloom.schemas import CELL
 from tallyloom.sinks.parquet import ParquetTable
 from tallyloom.spec import INCOME, ReportSpec
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def upsert_reports(
     table: ParquetTable,
     sheet_rows: DataFrame,

@@ -6,7 +6,7 @@ with the bytes in ``content`` or, if they have yet to be fetched, the tree's add
 
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache, partial
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyloom.schemas import TABLE_SCHEMAS
 from tallyloom.session import spread
 from tallyloom.sinks.parquet import save_table
-from tallyloom.sources.tables import limited_stream_reader
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
 
@@ -30,11 +29,32 @@ _ENTRIES = pa.schema(
         "is_folder": pa.bool_(),
         "modified_at": pa.timestamp("us"),
         "size_bytes": pa.int64(),
+        "error": pa.string(),
     }
 )
-_ENTRIES_DDL = "source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
+_ENTRIES_DDL = """
+    source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint, error string
+"""
 _ENTRIES_PER_BATCH = 10_000
 _READS_AT_ONCE = 16
+# How object stores say that something is forbidden.
+_DENIED = re.compile("ACCESS_DENIED|PERMISSION_DENIED|AuthorizationPermissionMismatch")
+
+Connect = Callable[[str], tuple[fs.FileSystem, str]]
+
+
+def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for an address, and the path within it."""
+    filesystem, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return filesystem, path.rstrip("/")
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` found, and the ``source_path`` and ``error`` of each ``unlistable`` folder."""
+
+    files: DataFrame
+    unlistable: DataFrame
 
 
 @dataclass(frozen=True)
@@ -49,10 +69,12 @@ class FolderTree:
         base: The folder that holds the year folders.
         spread_levels: How many levels of subfolders below a year are dealt out among tasks to be
             listed. Raise it for a deep tree. Reading is always dealt out file by file.
+        connect: How an executor reaches the storage. Replace it to supply credentials.
     """
 
     base: str
     spread_levels: int = 1
+    connect: Connect = open_filesystem
 
     def exists(self, spark: SparkSession) -> bool:
         return Location(spark, self.base).is_folder()
@@ -61,45 +83,23 @@ class FolderTree:
         """The years that have a folder, even an empty one."""
         return [year for year in years if Location(spark, f"{self.base}/{year}").is_folder()]
 
-    def files(
-        self, spark: SparkSession, years: Sequence[int], skip: DataFrame | None = None
-    ) -> DataFrame:
-        """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
+    def listing(self, spark: SparkSession, years: Sequence[int]) -> Listing:
+        """List some year folders once, and store the result. No file is opened."""
         uri = Location(spark, self.base).uri
         folders = sorted({str(year) for year in years})
-        listing = spark.range(len(folders), numPartitions=len(folders)).select(
+        entries = spark.range(len(folders), numPartitions=len(folders)).select(
             F.get(F.lit(folders), F.expr("int(id)")).alias("source_path"),
             F.expr("true AS is_folder"),
         )
+        open_folders = partial(_open_folders, self.connect, uri)
         for _ in range(self.spread_levels):
-            entries = listing.mapInArrow(partial(_open_folders, uri, False), _ENTRIES_DDL)
-            listing = spread(entries, "source_path")
-        listing = listing.mapInArrow(partial(_open_folders, uri, True), _ENTRIES_DDL)
-        if skip is not None:
-            listing = listing.join(skip, "source_path", "left_anti")
-        return (
-            spread(listing, "source_path")
-            .drop("is_folder")
-            .withColumns({"content": F.expr("binary(NULL)"), "base": F.lit(uri)})
-        )
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Files as they are added to the tree, in the shape of an archive's rows.
-
-        This does use ``binaryFile``, so it suits a landing folder of moderate size, and passes over
-        empty files and names that begin with an underscore or a dot.
-        """
-        prefix = Location(spark, self.base).qualified_path
-        return (
-            limited_stream_reader(spark)
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(self.base, recursiveFileLookup=True)
-            .selectExpr(
-                f"substring(path, {len(prefix) + 2}) AS source_path",
-                "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS modified_at",
-                "content",
-            )
+            entries = entries.mapInArrow(partial(open_folders, False), _ENTRIES_DDL)
+            entries = spread(entries, "source_path")
+        entries = materialize(entries.mapInArrow(partial(open_folders, True), _ENTRIES_DDL), "tree")
+        files = spread(entries.where("error IS NULL").drop("is_folder", "error"), "source_path")
+        return Listing(
+            files.withColumns({"content": F.expr("binary(NULL)"), "base": F.lit(uri)}),
+            entries.where("error IS NOT NULL").select("source_path", "error"),
         )
 
 
@@ -108,6 +108,7 @@ class Archive:
     """A tree packed into a Parquet table, one row per file: the cheap way to keep very many."""
 
     base: str
+    connect = staticmethod(open_filesystem)
 
     def exists(self, spark: SparkSession) -> bool:
         return Location(spark, self.base).exists()
@@ -117,18 +118,11 @@ class Archive:
         found = self._read(spark, years).selectExpr(*(f"any({_in_folder(year)})" for year in years))
         return [year for year, present in zip(years, found.first()) if present]
 
-    def files(
-        self, spark: SparkSession, years: Sequence[int], skip: DataFrame | None = None
-    ) -> DataFrame:
-        """The files in some year folders, except those whose ``source_path`` is in ``skip``."""
+    def listing(self, spark: SparkSession, years: Sequence[int]) -> Listing:
+        """The files in some year folders. An archive has no folders that could fail to be listed."""
         archive = self._read(spark, years)
-        if skip is None:
-            return archived_files(archive)
-        # Paths are compared first. The few that remain can usually be broadcast to the scan, which
-        # spares the contents of all the others a shuffle.
-        paths = archive.select("source_path").join(skip, "source_path", "left_anti")
-        remaining = archive.join(materialize(paths, "new-paths"), "source_path", "left_semi")
-        return spread(_as_files(remaining), "source_path")
+        no_folders = archive.selectExpr("source_path", "string(NULL) AS error").limit(0)
+        return Listing(archived_files(archive), no_folders)
 
     def _read(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
         archive = spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)
@@ -156,10 +150,6 @@ def archived_files(archive: DataFrame) -> DataFrame:
     cores = archive.sparkSession.sparkContext.defaultParallelism
     if archive.rdd.getNumPartitions() < cores:
         archive = archive.repartition(cores, "source_path")
-    return _as_files(archive)
-
-
-def _as_files(archive: DataFrame) -> DataFrame:
     return archive.selectExpr(
         "source_path",
         "modified_at",
@@ -169,10 +159,21 @@ def _as_files(archive: DataFrame) -> DataFrame:
     )
 
 
-def pack_files(files: DataFrame, path: str) -> Archive:
-    """Overwrite an archive with some files."""
+def skip_files(files: DataFrame, handled: DataFrame) -> DataFrame:
+    """The files whose ``source_path`` is not among the handled ones.
+
+    Paths are compared first. The few that remain can usually be broadcast to the scan, which spares
+    the contents of all the others a shuffle.
+    """
+    paths = files.select("source_path").join(handled, "source_path", "left_anti")
+    remaining = files.join(materialize(paths, "new-paths"), "source_path", "left_semi")
+    return spread(remaining, "source_path")
+
+
+def pack_files(files: DataFrame, path: str, connect: Connect = open_filesystem) -> Archive:
+    """Overwrite an archive with some files. One that cannot be opened is packed as an empty one."""
     packed = files.select("source_path", "modified_at", "content", "base").mapInArrow(
-        _with_contents, TABLE_SCHEMAS["report_files"]
+        partial(_with_contents, connect), TABLE_SCHEMAS["report_files"]
     )
     save_table(packed, path)
     return Archive(path)
@@ -181,7 +182,7 @@ def pack_files(files: DataFrame, path: str) -> Archive:
 def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
     """Restore an archive as a folder tree. A task that is run again rewrites the same bytes."""
     uri = Location(archive.sparkSession, base).uri
-    filesystem, root = _open_filesystem(uri)
+    filesystem, root = open_filesystem(uri)
     filesystem.create_dir(root)
     written = (
         archived_files(archive)
@@ -192,20 +193,28 @@ def unpack_archive(archive: DataFrame, base: str) -> FolderTree:
     return FolderTree(base)
 
 
-def fetch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes | None]]:
-    """Each file with its bytes. A storage error fails the task, so that Spark tries it again.
+def fetch_contents(
+    batches: Iterator[pa.RecordBatch], connect: Connect = open_filesystem
+) -> Iterator[tuple[dict, bytes | OSError | None]]:
+    """Each file with its bytes, or with the error if it is gone or forbidden.
 
-    Waiting for remote storage takes longer than decoding a small file, so such reads overlap.
+    Any other storage error may pass, and so fails the task for Spark to try again. Waiting for
+    remote storage takes longer than decoding a small file, so such reads overlap.
     """
-    open_tree = cache(_open_filesystem)
+    open_tree = cache(connect)
 
-    def fetch(file: dict) -> tuple[dict, bytes | None]:
+    def fetch(file: dict) -> tuple[dict, bytes | OSError | None]:
         base, content = file.pop("base"), file.pop("content")
         if base is None:
             return file, content
         filesystem, root = open_tree(base)
-        with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
-            return file, stream.read()
+        try:
+            with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
+                return file, stream.read()
+        except OSError as error:
+            if not _is_lasting(error):
+                raise
+            return file, error
 
     with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
         for batch in batches:
@@ -215,17 +224,16 @@ def fetch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, by
                 yield from fetch_each(fetch, batch.slice(start, _READS_AT_ONCE).to_pylist())
 
 
-def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for an address, and the path within it."""
-    filesystem, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return filesystem, path.rstrip("/")
+def _is_lasting(error: OSError) -> bool:
+    gone_or_forbidden = FileNotFoundError | NotADirectoryError | PermissionError
+    return isinstance(error, gone_or_forbidden) or bool(_DENIED.search(str(error)))
 
 
 def _open_folders(
-    uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
+    connect: Connect, uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries, or by all the files below it. Files pass through."""
-    filesystem, root = _open_filesystem(uri)
+    filesystem, root = connect(uri)
 
     def entries(folder: str) -> Iterator[dict]:
         selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
@@ -233,9 +241,15 @@ def _open_folders(
             listing = filesystem.get_file_info(selector)
         except NotADirectoryError:
             return
+        except OSError as error:
+            if not _is_lasting(error):
+                raise
+            yield {"source_path": f"{folder}/", "error": f"{type(error).__name__}: {error}"}
+            return
         for info in listing:
             path = f"{folder}/{info.base_name}"
-            if info.type == fs.FileType.File:
+            # A dangling link counts as a file, so that the audit shows it as unreadable.
+            if info.type != fs.FileType.Directory:
                 yield {"source_path": path, "modified_at": info.mtime, "size_bytes": info.size}
             elif to_the_bottom:
                 yield from entries(path)
@@ -252,13 +266,15 @@ def _open_folders(
         yield pa.RecordBatch.from_pylist(list(chunk), _ENTRIES)
 
 
-def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file, content in fetch_contents(batches):
-        yield pa.RecordBatch.from_pylist([file | {"content": content}])
+def _with_contents(connect: Connect, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file, content in fetch_contents([batch], connect):
+            packed = file | {"content": b"" if isinstance(content, OSError) else content}
+            yield pa.RecordBatch.from_pylist([packed], batch.drop_columns("base").schema)
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_filesystem(uri)
+    filesystem, root = open_filesystem(uri)
     for batch in batches:
         for source_path, content in zip(batch["source_path"].to_pylist(), batch["content"]):
             if {"", ".", ".."} & set(source_path.split("/")):

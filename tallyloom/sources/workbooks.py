@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.text import MISSING_VALUE_MARKERS, WHITE_SPACE
-from tallyloom.sources.files import fetch_contents
+from tallyloom.sources.files import Connect, fetch_contents, open_filesystem
 from tallyloom.sources.xlsx import SheetRow, Workbook
 
 _CELLS = pa.list_(pa.string())
@@ -35,7 +35,9 @@ _BLOCK_WEIGHT = 1 << 20
 _SLOT_WEIGHT = 8
 
 
-def read_sheet_blocks(files: DataFrame, sheet_key: str | None = None) -> DataFrame:
+def read_sheet_blocks(
+    files: DataFrame, sheet_key: str | None = None, connect: Connect = open_filesystem
+) -> DataFrame:
     """Decode all sheets of some files, or only the first whose name matches ``sheet_key``.
 
     Each block of ``rows`` comes with its sheet's first row as ``header``, and with the positions of
@@ -45,7 +47,8 @@ def read_sheet_blocks(files: DataFrame, sheet_key: str | None = None) -> DataFra
     leaves it unread.
     """
     return files.select("source_path", "modified_at", "content", "base").mapInArrow(
-        partial(_decode_files, sheet_key), from_arrow_schema(_BLOCKS, prefer_timestamp_ntz=True)
+        partial(_decode_files, sheet_key, connect=connect),
+        from_arrow_schema(_BLOCKS, prefer_timestamp_ntz=True),
     )
 
 
@@ -66,10 +69,10 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _decode_files(
-    sheet_key: str | None, batches: Iterator[pa.RecordBatch]
+    sheet_key: str | None, batches: Iterator[pa.RecordBatch], connect: Connect = open_filesystem
 ) -> Iterator[pa.RecordBatch]:
     pending, pending_weight = [], 0
-    for file, content in fetch_contents(batches):
+    for file, content in fetch_contents(batches, connect):
         for block, weight in _decode(content, sheet_key):
             pending.append(file | block)
             pending_weight += weight + len(file["source_path"])
@@ -80,7 +83,7 @@ def _decode_files(
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _decode(content: bytes | None, sheet_key: str | None) -> Iterator[tuple[dict, int]]:
+def _decode(content: bytes | OSError | None, sheet_key: str | None) -> Iterator[tuple[dict, int]]:
     """A file's blocks with their weights.
 
     Damage anywhere makes the whole file suspect, so all sheets are read through before a row is
@@ -90,6 +93,8 @@ def _decode(content: bytes | None, sheet_key: str | None) -> Iterator[tuple[dict
         yield {}, 0
         return
     try:
+        if isinstance(content, OSError):
+            raise content
         book = Workbook(content)
         names, wanted = _survey(book, sheet_key)
     except MemoryError:

@@ -8,6 +8,7 @@ import uuid
 import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from tallyloom.storage import Location
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_tables: weakref.WeakKeyDictionary[DataFrame, Location] = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -68,6 +70,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
         rows.write.mode("append").parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = Location(spark, path)
+    _scope.get([]).append(_scratch_tables[table])
     return table
 
 
@@ -78,6 +81,22 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all tables that this thread materializes within a block or function, once it ends.
+
+    For jobs that write to a target and hand no scratch table to their caller.
+    """
+    made: list[Location] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch for the length of a block. Lost partitions are computed again."""

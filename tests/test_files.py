@@ -1,7 +1,8 @@
-"""Listing, restoring and streaming folder trees."""
+"""Listing, reading and restoring folder trees."""
 
 import os
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -41,7 +42,7 @@ def tree(tmp_path):
 
 @pytest.mark.parametrize("spread_levels", [1, 3])
 def test_every_workbook_is_listed_with_its_path_unchanged(spark, tree, spread_levels):
-    found = discover_files(FolderTree(tree.base, spread_levels).files(spark, YEARS), YEARS)
+    found = discover_files(FolderTree(tree.base, spread_levels).listing(spark, YEARS).files, YEARS)
     assert dict(rows_of(found, "source_path", "size_bytes")) == {
         path: len(content) for path, content in WORKBOOKS.items()
     }
@@ -50,13 +51,13 @@ def test_every_workbook_is_listed_with_its_path_unchanged(spark, tree, spread_le
 def test_upload_times_are_in_utc(spark, tree):
     uploaded = datetime(2021, 3, 4, 5, 6, 7)
     os.utime(f"{tree.base}/2020/plain.xlsx", (0, uploaded.replace(tzinfo=UTC).timestamp()))
-    times = dict(rows_of(tree.files(spark, [2020]), "source_path", "modified_at"))
+    times = dict(rows_of(tree.listing(spark, [2020]).files, "source_path", "modified_at"))
     assert times["2020/plain.xlsx"] == uploaded
 
 
 def test_inventory_tells_an_empty_folder_from_a_missing_one(spark, tree):
     present = tree.present_years(spark, YEARS)
-    assert rows_of(partition_inventory(tree.files(spark, YEARS), YEARS, present)) == [
+    assert rows_of(partition_inventory(tree.listing(spark, YEARS).files, YEARS, present)) == [
         (2020, True, 3, 4, 2),
         (2021, True, 0, 2, 1),
         (2022, True, 0, 0, 0),
@@ -79,16 +80,21 @@ def test_unpacking_never_writes_outside_the_base(spark, tmp_path):
     assert not (tmp_path / "escaped.xlsx").exists()
 
 
-def test_remote_files_arrive_in_order_and_a_storage_error_is_raised(tmp_path, monkeypatch):
+def fetched(paths, filesystem, root):
+    rows = [{"source_path": path, "content": None, "base": "remote://x"} for path in paths]
+    files = fetch_contents([pa.RecordBatch.from_pylist(rows)], lambda uri: (filesystem, root))
+    return [(file["source_path"], content) for file, content in files]
+
+
+def test_remote_files_arrive_in_order_and_one_that_is_gone_gives_its_error(tmp_path):
     contents = {f"2020/{at}.xlsx": bytes([at]) for at in range(40)}
-    bucket = (LocalFileSystem(), write_tree(tmp_path, contents))
-    monkeypatch.setattr("tallyloom.sources.files._open_filesystem", lambda uri: bucket)
+    root = write_tree(tmp_path, contents)
+    (_, error), *others = fetched(["2020/gone.xlsx", *contents], LocalFileSystem(), root)
+    assert isinstance(error, FileNotFoundError)
+    assert others == list(contents.items())
 
-    def fetched(paths):
-        rows = [{"source_path": path, "content": None, "base": "remote://x"} for path in paths]
-        files = fetch_contents(iter([pa.RecordBatch.from_pylist(rows)]))
-        return [(file["source_path"], content) for file, content in files]
 
-    assert fetched(contents) == list(contents.items())
-    with pytest.raises(FileNotFoundError):
-        fetched(["2020/gone.xlsx"])
+def test_an_error_that_may_pass_fails_the_task_so_that_it_is_tried_again():
+    flaky = Mock(open_input_file=Mock(side_effect=TimeoutError))
+    with pytest.raises(TimeoutError):
+        fetched(["2020/x.xlsx"], flaky, "bucket")

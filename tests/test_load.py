@@ -1,6 +1,7 @@
 """The load job, from a folder tree to a published table. All reports here are made up."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +9,12 @@ import pytest
 from tallyloom import DEDUCTIONS, INCOME, presets
 from tallyloom.analytics.summaries import yearly_summary
 from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit
-from tallyloom.plans.load import LoadSummary, NothingToLoad, reload_year, run_load
+from tallyloom.plans.load import LoadSummary, reload_year, run_load
+from tallyloom.plans.precheck import NothingToLoad, YearCheck
 from tallyloom.sinks.catalog import ManagedTable
 from tallyloom.sinks.parquet import ParquetTable
 from tallyloom.sinks.warehouse import WarehouseTable
-from tallyloom.sources.files import FolderTree
+from tallyloom.sources.files import FolderTree, open_filesystem
 from tallyloom.workspace import scratch_database
 from tests.builders import frame, income_row, month, report, workbook, write_tree
 from tests.compare import rows_of
@@ -82,6 +84,44 @@ def test_each_bad_file_gets_a_status_and_stops_nothing(spark, tmp_path, table, m
     assert rows_of(table.read(spark), *FIGURES) == [("Abia", month(0), 1)] * 2
 
 
+def test_storage_faults_are_reported_and_stop_nothing(spark, tmp_path, table, members, terms, caplog):
+    def connect(uri):
+        storage, root = open_filesystem(uri)
+
+        def unless_forbidden(action, target, path):
+            if path.endswith(("/2021", "/locked", "locked.xlsx")):
+                raise PermissionError(path)
+            return action(target)
+
+        guarded = SimpleNamespace(
+            get_file_info=lambda s: unless_forbidden(storage.get_file_info, s, s.base_dir),
+            open_input_file=lambda path: unless_forbidden(storage.open_input_file, path, path),
+        )
+        return guarded, root
+
+    paths = ["2020/Jan x.xlsx", "2020/Feb locked.xlsx", "2020/locked/May x.xlsx", "2021/Feb x.xlsx"]
+    files = dict.fromkeys([*paths, "2022/notes.txt"], report(("Abia", 1)))
+    tree = FolderTree(tree_of(tmp_path, files).base, connect=connect)
+    (tmp_path / "reports" / "2020" / "Mar gone.xlsx").symlink_to(tmp_path / "nowhere")
+
+    done = run_load(tree, members, terms, [table])
+
+    assert done.years[:4] == (
+        YearCheck(2020, "ok", 3),
+        YearCheck(2021, "unlistable"),
+        YearCheck(2022, "no_workbooks"),
+        YearCheck(2023, "missing"),
+    )
+    assert rows_of(done.audit.selectExpr("month_number", "status", "split(detail, ':')[0]")) == [
+        (1, "ok", "loaded"),
+        (2, "unreadable", "PermissionError"),
+        (3, "unreadable", "FileNotFoundError"),
+    ]
+    warnings = ("2020/locked/", "2021 cannot be listed", "2022 holds no workbook", "2023 has no")
+    assert all(warning in caplog.text for warning in warnings)
+    assert rows_of(table.read(spark), *FIGURES) == [("Abia", month(0), 1)]
+
+
 def test_a_file_without_a_month_is_not_opened(spark, tmp_path, members):
     schema = "source_path string, modified_at timestamp_ntz, content binary, base string"
     absent = frame(spark, [("2020/summary.xlsx", None, None, tmp_path.as_uri())], schema)

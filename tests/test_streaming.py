@@ -8,12 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from tallyloom.queries import files, streams
-from tallyloom.sources.files import FolderTree
 from tallyloom.sources.tables import read_table, read_tables, stream_table, table_path
 from tallyloom.spec import INCOME
 from tallyloom.streaming.income import MonthCompleteness, QualityGate
 from tallyloom.streaming.reports import ContinuousLoad, LatestEditions, UploadActivity
-from tests.builders import report, write_tree
 from tests.compare import assert_matches_sql, connect, rows_of
 
 
@@ -83,14 +81,3 @@ def test_every_row_ends_in_exactly_one_of_clean_and_quarantine(spark, odd_dir, f
     assert rows_of(both, *INCOME.table_columns) == rows_of(income)
     flagged = connect(odd_dir).sql(streams.STREAM_QUALITY_ALERTS_SQL).fetchall()
     assert quarantine.count() == len(flagged)
-
-
-def test_a_landing_folder_can_feed_the_load(spark, tmp_path, folder, members, terms):
-    job = ContinuousLoad(folder)
-    for path in ("2020/a b/Jan 100%+.xlsx", "2021/Feb x.xlsx"):
-        tree = FolderTree(write_tree(tmp_path / "in box", {path: report(("Abia", 1))}))
-        job.start(tree.stream(spark), members, terms).awaitTermination()
-    assert rows_of(job.rows.read(spark), "batch", "source_path") == [
-        (0, "2020/a b/Jan 100%+.xlsx"),
-        (1, "2021/Feb x.xlsx"),
-    ]
