@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.sinks.staging import staged_beside
 from tallyloom.spec import INCOME
 from tallyloom.storage import Location, is_complete
 
@@ -27,10 +28,20 @@ def _check_layout(spark: SparkSession, path: str, partition_by: tuple[str, ...]
 
     An overwrite would delete such files, and new partition folders would hide them from readers.
     """
-    expected = (f"{partition_by[0]}=" if partition_by else "part-", "_", ".")
-    for name in Location(spark, path).children():
-        if not name.startswith(expected):
-            raise ValueError(f"{path} holds {name!r}, which is not part of this table")
+    if name := Location(spark, path).stray_child(f"{partition_by[0]}=" if partition_by else "part-"):
+        raise ValueError(f"{path} holds {name!r}, which is not part of this table")
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace a folder's rows. If writing the new ones fails, the old ones are still there."""
+    with staged_beside(rows.sparkSession, path, _writer(rows, partition_by)) as staged:
+        _writer(rows.limit(0), partition_by).mode("overwrite").parquet(path)
+        staged.move_children_to(path)
+
+
+def _writer(rows: DataFrame, partition_by: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
+    writer = rows.write.format("parquet").partitionBy(*partition_by)
+    return writer.option("partitionOverwriteMode", mode)
 
 
 @dataclass(frozen=True)
@@ -54,11 +65,13 @@ class ParquetTable:
         return self.read(rows.sparkSession).where(partition.isin(touched))
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace or extend the table. Columns are matched to its schema by name."""
+        """Replace or extend the table, matching columns by name. A failed write changes nothing."""
         self._check_layout(rows.sparkSession)
-        if mode == "append":
+        if mode == "overwrite":
+            _overwrite(self._conform(rows), self.path, self.partition_by)
+        else:
             self.finish_rewrites(rows.sparkSession)
-        self._writer(self._conform(rows), "static").mode(mode).parquet(self.path)
+            _writer(self._conform(rows), self.partition_by).mode(mode).parquet(self.path)
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
         """Replace all of one year, even months that ``rows`` lacks, and leave the other years."""
@@ -67,13 +80,13 @@ class ParquetTable:
         self._check_layout(rows.sparkSession)
         self.finish_rewrites(rows.sparkSession)
         in_year = self._conform(rows).where(f"year = {year:d}").drop("year")
-        self._writer(in_year, "static").mode("overwrite").parquet(f"{self.path}/year={year:d}")
+        _overwrite(in_year, f"{self.path}/year={year:d}", self.partition_by[1:])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. AQE splits the large ones."""
         self._check_layout(rows.sparkSession)
         clustered = self._conform(rows).hint("rebalance", *self.partition_by)
-        self._writer(clustered, "dynamic").mode("overwrite").parquet(self.path)
+        _writer(clustered, self.partition_by, "dynamic").mode("overwrite").parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were computed from the table itself.
@@ -106,10 +119,6 @@ class ParquetTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        folders = [name for name in self.partition_by if name in rows.columns]
-        return rows.write.partitionBy(*folders).option("partitionOverwriteMode", overwrite_mode)
-
 
 @dataclass(frozen=True)
 class BatchedTable:
@@ -149,5 +158,5 @@ class BatchedTable:
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite an unpartitioned table that is always rebuilt whole, and return it as stored."""
     _check_layout(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    _overwrite(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,29 @@
+"""Overwriting a folder of files without touching it until the new ones are complete."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from tallyloom.storage import Location
+
+
+@contextmanager
+def staged_beside(spark: SparkSession, target: str, writer: DataFrameWriter) -> Iterator[Location]:
+    """Run a write into a new hidden folder beside its target, for the block to move into place.
+
+    Spark's own overwrite empties the target first, so one failing task would leave nothing. Here a
+    failed write leaves the target as it was, and no trace of itself. Moving the files keeps their
+    order and costs no second write. Should the move be stopped, the staged files stay.
+    """
+    parent = Location(spark, target).qualified_path.rpartition("/")[0]
+    path = f"{parent}/.staged-{uuid.uuid4().hex}"
+    staged = Location(spark, path)
+    with staged.create_until_done():
+        try:
+            writer.mode("append").save(path)
+        except Exception:
+            staged.remove()
+            raise
+        yield staged

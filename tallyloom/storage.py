@@ -10,7 +10,8 @@ class Location:
     """A file or folder on any storage that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -35,6 +36,22 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def stray_child(self, prefix: str) -> str | None:
+        """A name in a folder that is not hidden and lacks a prefix. The JVM sifts the entries."""
+        if not self.exists():
+            return None
+        departures = [f"{prefix[:at]},{prefix[:at]}[!{prefix[at]}]*" for at in range(1, len(prefix))]
+        pattern = "{" + ",".join([f"[!{prefix[0]}_.]*", *departures]) + "}"
+        strays = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return strays[0].getPath().getName() if strays else None
+
+    def move_children_to(self, folder: str) -> None:
+        """Move all that is not hidden into another folder on the same storage."""
+        path = self._hadoop.Path
+        for name in (name for name in self.children() if not name.startswith(("_", "."))):
+            if not self._fs.rename(path(self._path, name), path(folder, name)):
+                raise OSError(f"could not move {name} from {self.uri} to {folder}")
+
     def touch(self) -> None:
         self._fs.create(self._path).close()
 

@@ -1,7 +1,9 @@
 """Warehouse, catalog and Parquet targets, and falling back from one to the next."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyloom import workspace
@@ -124,3 +126,45 @@ def test_an_overwrite_never_deletes_unrelated_files(tmp_path, income):
     with pytest.raises(ValueError, match="not part of this table"):
         save_table(income, str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["2020 Jan Report.xlsx"]
+
+
+def year_of_rows(spark, year, fail=False):
+    """Sorted rows, of which the last can be made to fail the task that writes it."""
+    rows = [income_row(f"state {at:03d}", month(12 * (year - 2020) + at % 2), at) for at in range(99)]
+    ordered = frame(spark, rows, "monthly_income").orderBy("year", "month_number", "state")
+    fault = F.expr(f"if({fail} AND state = 'state 097', raise_error('disk full'), source_file)")
+    return ordered.withColumn("source_file", fault)
+
+
+@pytest.mark.parametrize("partition_by", [(), ("year", "month_number")])
+@pytest.mark.parametrize("managed", [False, True])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, tmp_path, income, managed, partition_by):
+    table = ParquetTable(str(tmp_path / "100% income"), partition_by=partition_by)
+    if managed:
+        table = ManagedTable(f"{workspace.scratch_database(spark)}.t", partition_by=partition_by)
+    table.write(income)
+
+    with pytest.raises(Exception, match="disk full"):
+        table.write(year_of_rows(spark, 2021, fail=True))
+    assert rows_of(table.read(spark), *income.columns) == rows_of(income)
+
+    table.write(year_of_rows(spark, 2021))
+    assert rows_of(table.read(spark), *income.columns) == rows_of(year_of_rows(spark, 2021))
+
+
+def test_a_failed_reload_keeps_the_year_and_a_rerun_touches_no_other(spark, tmp_path, income):
+    table = ParquetTable(str(tmp_path))
+    table.write(income)
+    other_year = {path: path.stat().st_mtime_ns for path in tmp_path.glob("year=2020/*/*")}
+
+    with pytest.raises(Exception, match="disk full"):
+        table.replace_year(year_of_rows(spark, 2021, fail=True), 2021)
+    assert rows_of(table.read(spark)) == rows_of(income)
+
+    table.replace_year(year_of_rows(spark, 2021), 2021)
+    expected = income.where("year = 2020").union(year_of_rows(spark, 2021))
+    assert rows_of(table.read(spark)) == rows_of(expected)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("year=2020/*/*")} == other_year
+    for path in tmp_path.glob("year=2021/*/*.parquet"):
+        states = pq.read_table(path, columns=["state"])["state"].to_pylist()
+        assert states == sorted(states)
