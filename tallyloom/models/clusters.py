@@ -1,11 +1,14 @@
 """Peer groups of states with a similar revenue mix, by k-means.
 
 MLlib's k-means starts from a single draw that depends on how the rows are partitioned. Here many
-starts are tried on a small weighted summary that depends on the data alone, and the best is then
-refined on all states, so the same input always gives the same groups.
+starts run side by side, each step being one aggregation over all mixes, and their seeds are drawn by
+hashing the mixes. So the same input always gives the same groups, and only centres are collected.
 """
 
-import numpy as np
+import json
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,11 @@ SHARES = (
     "vat_share",
     "others_share",
 )
-_SUMMARY_SIZE = 1_000
-_STARTS = 20
-_MAX_PASSES = 100
-# Refining ends once no more than this share of the states would change group.
+# A start has settled once no more than this share of the states would change group.
 _SETTLED = 0.002
 
+Centres = Sequence[Sequence[float]]
+
 
 def revenue_mixes(income: DataFrame) -> DataFrame:
     """The share of each component in each state's revenue, for states that have any."""
@@ -39,95 +41,102 @@ def revenue_mixes(income: DataFrame) -> DataFrame:
     )
 
 
-def revenue_mix_clusters(income: DataFrame, k: int = 4) -> DataFrame:
-    """Add a ``cluster`` to each state's mix: one of ``k``, or fewer if there are fewer mixes."""
+def revenue_mix_clusters(
+    income: DataFrame, k: int = 4, starts: int = 20, max_passes: int = 300
+) -> DataFrame:
+    """Add a ``cluster`` to each state's mix: one of ``k``, or fewer if there are fewer mixes.
+
+    Raises:
+        RuntimeError: The starts have not all settled after ``max_passes``.
+    """
     mixes = materialize(revenue_mixes(income), "mixes")
-    points, weights = _summarize(mixes)
-    if not len(points):
+    running, settled = _draw_seeds(mixes, k, starts), []
+    if not running[0]:
         return mixes.withColumn("cluster", F.lit(0))
-    random = np.random.default_rng(0)
-    starts = (_fit_summary(points, weights, min(k, len(points)), random) for _ in range(_STARTS))
-    _, centres = min(starts, key=lambda start: start[0])
-    return mixes.withColumn("cluster", _nearest(_refine(mixes, centres)))
+    running = [(None, seeds) for seeds in running]
+    for _ in range(max_passes):
+        running, finished = _refine(mixes, running)
+        settled += finished
+        if settled and not running:
+            _, best = min(settled)
+            assigned = _assign(_per_start(mixes, centres=[best]), "centres", len(best))
+            return assigned.select(*mixes.columns, F.col("centres_group").alias("cluster"))
+        if not running:
+            break
+    raise RuntimeError(f"k-means did not settle on {k} groups within {max_passes} passes")
+
 
+def _per_start(mixes: DataFrame, **columns: Sequence[Centres]) -> DataFrame:
+    """Repeat each mix for every ``start``, with that start's centres.
 
-def _distance(centre: np.ndarray) -> str:
-    return " + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(SHARES, centre))
+    Passed as one constant, the centres leave the generated code the same from pass to pass.
+    """
+    rows = json.dumps([dict(zip(columns, values)) for values in zip(*columns.values())])
+    fields = ", ".join(f"{name}: array<array<double>>" for name in columns)
+    starts = F.from_json(F.lit(rows), f"array<struct<{fields}>>")
+    return mixes.select("*", F.posexplode(starts).alias("start", "of")).select("*", "of.*")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = f"array({', '.join(map(_distance, centres))})"
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+def _assign(rows: DataFrame, centres: str, k: int) -> DataFrame:
+    """Add the squared distance to the nearest of some centres, and that centre's number."""
+    distances = (
+        " + ".join(f"pow({share} - {centres}[{group}][{at}], 2)" for at, share in enumerate(SHARES))
+        for group in range(k)
+    )
+    return rows.selectExpr("*", f"array({', '.join(distances)}) AS {centres}_all").selectExpr(
+        "*",
+        f"array_min({centres}_all) AS {centres}_distance",
+        f"int(array_position({centres}_all, array_min({centres}_all)) - 1) AS {centres}_group",
+    )
 
 
-def _mean(value: str) -> Column:
-    """A mean that is summed in fixed point, and so does not depend on the order of the rows."""
-    return F.expr(f"double(sum(CAST({value} AS DECIMAL(38, 12)))) / count(*)")
+def _draw_seeds(mixes: DataFrame, k: int, starts: int) -> list[Centres]:
+    """k-means++ for every start: the states race, each at the speed of its squared distance."""
+    seeds = [[] for _ in range(starts)]
+    for drawn in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(state, start, {drawn}), 11) + 1) / pow(2, 53)"
+        rows = _per_start(mixes, centres=seeds)
+        rows = _assign(rows, "centres", drawn) if drawn else rows.selectExpr("*", "1 centres_distance")
+        winner = f"min(struct(-ln({uniform}) / centres_distance, array({', '.join(SHARES)}) mix)).mix"
+        for start, mix in rows.where("centres_distance > 0").groupBy("start").agg(F.expr(winner)).collect():
+            seeds[start].append(mix)
+    return seeds
 
 
-def _summarize(mixes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded number of distinct mixes with weights that stand in for all states.
+def _refine(
+    mixes: DataFrame, running: list[tuple[Centres | None, Centres]]
+) -> tuple[list[tuple[Centres, Centres]], list[tuple[float, Centres]]]:
+    """One pass for each start's previous and current centres.
 
-    Unusual mixes are favoured as in Bachem et al., "Scalable k-Means Clustering via Lightweight
-    Coresets" (2018), and drawn by priority sampling with a hash in place of a random number.
+    Returns the starts that go on, and the cost and centres of those that have settled. A start in
+    which a group runs empty is given up.
     """
-    norm = _distance(np.zeros(len(SHARES)))
-    mean_norm, *mean = mixes.agg(_mean(norm), *map(_mean, SHARES)).first()
-    if mean_norm is None:
-        return np.empty((0, len(SHARES))), np.empty(0)
-    variance = max(mean_norm - np.dot(mean, mean), 1e-18)
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(SHARES)}), 11) + 1) / pow(2, 53)"
-    drawn = np.array(
-        mixes.groupBy(*SHARES)
-        .count()
-        .withColumn("importance", F.expr(f"count * (1 + ({_distance(mean)}) / {variance}D)"))
-        .withColumn("priority", F.expr(f"importance / ({uniform})"))
-        .orderBy(F.desc("priority"), *SHARES)
-        .limit(_SUMMARY_SIZE + 1)
-        .collect()
+    k = len(running[0][1])
+    rows = _per_start(
+        mixes, old=[old or new for old, new in running], new=[new for _, new in running]
     )
-    threshold = drawn[_SUMMARY_SIZE, -1] if len(drawn) > _SUMMARY_SIZE else 0
-    points, (count, importance, _) = drawn[:_SUMMARY_SIZE, :-3], drawn[:_SUMMARY_SIZE, -3:].T
-    return points, count * np.maximum(1, threshold / importance)
-
-
-def _fit_summary(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Cost and centres of one k-means++ run on the summary. No centre is left without a point."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    groups = distances(centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        membership = (groups == np.arange(k)[:, None]) * weights
-        means = membership @ points / membership.sum(axis=1, keepdims=True)
-        regrouped = distances(means).argmin(axis=1)
-        if len(set(regrouped)) < k or np.array_equal(means, centres):
-            break
-        centres, groups = means, regrouped
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _refine(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its states, one aggregation at a time, until few change."""
-    previous = centres
-    for step in range(_MAX_PASSES):
-        groups = np.array(
-            sorted(
-                mixes.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)})
-                .groupBy("cluster")
-                .agg(F.count("*"), F.expr("count_if(cluster != before)"), *map(_mean, SHARES))
-                .collect()
-            )
+    groups = (
+        _assign(_assign(rows, "old", k), "new", k)
+        .groupBy("start", "new_group")
+        .agg(
+            F.expr("count(*) AS states"),
+            F.expr("count_if(new_group != old_group) AS moved"),
+            _steady_sum("new_all[old_group]").alias("cost"),
+            F.array(*(_steady_sum(share) / F.count("*") for share in SHARES)).alias("mean"),
         )
-        states, moved = groups[:, 1:3].sum(axis=0)
-        if len(groups) < len(centres) or (step and moved <= _SETTLED * states):
-            break
-        previous, centres = centres, groups[:, 3:]
-    return previous
+    )
+    going_on, settled = [], []
+    for start, own in groupby(sorted(groups.collect()), lambda group: group.start):
+        _, _, states, moved, costs, means = zip(*own)
+        old, new = running[start]
+        if old and sum(moved) <= _SETTLED * sum(states):
+            settled.append((sum(costs), old))
+        elif len(means) == k:
+            going_on.append((new, means))
+    return going_on, settled
+
+
+def _steady_sum(value: str) -> Column:
+    """A sum in fixed point, which does not depend on the order of the rows, unless it overflows."""
+    fixed = f"double(try_sum(try_cast({value} AS DECIMAL(38, 14))))"
+    return F.expr(f"if(sum(abs({value})) < 1e23, {fixed}, sum({value}))")

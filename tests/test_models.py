@@ -155,6 +155,20 @@ def test_clusters_of_many_states_find_a_rare_mix_whatever_the_row_order(spark):
     assert rows_of(revenue_mix_clusters(reordered)) == rows_of(clustered)
 
 
+def test_thousands_of_overlapping_mixes_are_grouped_well_under_any_partitioning(spark):
+    amounts = 10**6 * np.random.default_rng(5).dirichlet([6, 0.3, 1, 1, 3, 0.5], 4_000)
+    rows = [
+        income_row(f"state {at}", month(0), 0, **dict(zip(COMPONENTS, map(int, parts))))
+        for at, parts in enumerate(amounts)
+    ]
+    income = frame(spark, rows, "monthly_income")
+    clustered = revenue_mix_clusters(income.coalesce(1), starts=6)
+    assert_good_clusters(clustered)
+    assert rows_of(revenue_mix_clusters(income.repartition(7), starts=6)) == rows_of(clustered)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        revenue_mix_clusters(income, max_passes=2)
+
+
 def test_fewer_mixes_give_fewer_clusters(spark):
     rows = [income_row(state, month(0), gross) for state, gross in [("a", 1), ("b", 70), ("z", 0)]]
     rows.append(income_row("c", month(0), 5, oil_derivation=5))
