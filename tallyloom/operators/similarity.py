@@ -4,44 +4,69 @@ Both searches are exact for texts of any length, and neither compares every name
 Distances count code points.
 """
 
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product, starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.session import spread
+from tallyloom.workspace import materialize
 
 # More blocks make keys more selective, but a label needs about 4.5 * _BLOCKS^2 keys for two edits.
 _BLOCKS = 8
+# A key that more names than this share is crowded.
+_CROWD = 32
 _WINDOW = 64
 
 
 def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
     """Pair distinct labels with every state whose upper-cased name is at most 1 or 2 edits away.
 
+    Returns ``label``, ``state`` and ``distance``.
+    """
+    distance = f"levenshtein(label, upper(state), {max_distance}) AS distance"
+    pairs = candidate_pairs(labels, members, max_distance)
+    return pairs.selectExpr("label", "state", distance).where("distance >= 0").distinct()
+
+
+def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of ``label`` and ``state`` that are worth measuring, some of them repeatedly.
+
     A name is cut into blocks. Each edit spoils one block, so the name is keyed once for every way
     of masking that many blocks, by all the text that remains. A label offers the same keys for
-    every way in which the masked blocks may have grown or shrunk. Only pairs that share a key are
-    measured. Returns ``label``, ``state`` and ``distance``.
+    every way in which the masked blocks may have grown or shrunk, and pairs with the names there.
+
+    Names that differ only within the masked blocks crowd one key. Such a key is not joined. Its
+    masked text, which holds all the edits, is cut up and keyed in the same way, until few names are
+    left or the text is no longer than the edits.
     """
     if max_distance not in (1, 2):
         raise ValueError(f"max_distance must be 1 or 2, not {max_distance}")
-    names = members.selectExpr("state", "upper(state) AS name")
-    longest = names.selectExpr(f"max(length(name)) + {max_distance}").scalar()
-    within_reach = labels.where(F.length("label") <= longest)
+    names = members.selectExpr("state", "upper(state) AS text", "0L AS key")
+    longest = names.selectExpr(f"max(length(text)) + {max_distance}").scalar()
+    typed = labels.where(F.length("label") <= longest).selectExpr("label", "label AS text", "0L AS key")
+
+    pairs = []
+    while True:
+        names = _masked_keys(names, "state", max_distance, growths=(0,))
+        typed = _masked_keys(typed, "label", max_distance, growths=(-1, 0, 1))
+        counts = names.where(f"length(text) > {max_distance}").groupBy("key").count()
+        crowded = materialize(counts.where(f"count > {_CROWD}").select("key"), "crowded-keys")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs, _join_keys(typed, names))
+        pairs.append(_join_keys(typed, names.join(crowded, "key", "left_anti")))
+        names = materialize(names.join(crowded, "key", "left_semi"), "crowded-names")
+        typed = materialize(typed.join(crowded, "key", "left_semi").distinct(), "crowded-labels")
+
+
+def _join_keys(labels: DataFrame, names: DataFrame) -> DataFrame:
     # Spark sizes exploded rows like their input, and would broadcast far more than it thinks.
-    name_keys = _masked_keys(names, "name", max_distance, growths=(0,)).hint("shuffle_merge")
-    return (
-        _masked_keys(within_reach, "label", max_distance, growths=(-1, 0, 1))
-        .join(name_keys, "key")
-        .selectExpr("label", "state", f"levenshtein(label, name, {max_distance}) AS distance")
-        .where("distance >= 0")
-        .distinct()
-    )
+    return labels.join(names.hint("shuffle_merge"), "key").select("label", "state")
 
 
-def _masked_keys(rows: DataFrame, text: str, edits: int, growths: tuple[int, ...]) -> DataFrame:
-    """Add a ``key`` per choice of masked blocks, and of how much each of them has grown."""
+def _masked_keys(rows: DataFrame, owner: str, edits: int, growths: tuple[int, ...]) -> DataFrame:
+    """Per choice of masked blocks and of their growth: a finer ``key``, and the masked ``text``."""
     if edits == 1:
         masks = [(block, block, 0, growth) for block in range(_BLOCKS) for growth in growths]
     else:
@@ -54,17 +79,28 @@ def _masked_keys(rows: DataFrame, text: str, edits: int, growths: tuple[int, ...
     def start(block: str) -> str:
         return f"int(name_length * ({block}) DIV {_BLOCKS})"
 
-    head = f"left({text}, {start('first')})"
-    between = f"{start('second')} - {start('first + 1')}"
-    middle = f"substring({text}, {start('first + 1')} + shift + 1, {between})"
-    tail = f"right({text}, name_length - {start('second + 1')})"
+    def part(begin: str, end: str) -> str:
+        return f"substring(text, {begin} + 1, {end} - ({begin}))"
+
+    cuts = [
+        "0",
+        start("first"),
+        f"{start('first + 1' if edits == 2 else 'first')} + shift",
+        f"{start('second')} + shift",
+        f"{start('second + 1')} + growth",
+        "length(text)",
+    ]
+    head, first, middle, second, tail = starmap(part, pairwise(cuts))
     choices = ", ".join(map(str, masks))
     return (
-        spread(rows, text)
+        spread(rows, owner)
         .selectExpr("*", f"inline(array({choices})) AS (first, second, shift, growth)")
-        .selectExpr("*", f"length({text}) - growth AS name_length")
+        .selectExpr("*", "length(text) - growth AS name_length")
+        .where(" AND ".join(f"{begin} <= {end}" for begin, end in pairwise(cuts)))
         .selectExpr(
-            *rows.columns, f"xxhash64(name_length, first, second, {head}, {middle}, {tail}) AS key"
+            owner,
+            f"xxhash64(key, name_length, first, second, {head}, {middle}, {tail}) AS key",
+            f"{first} || {second} AS text",
         )
     )
 

@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 from random import Random
+from string import ascii_uppercase
 
 import pytest
 
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.similarity import near_matches
+from tallyloom.operators.similarity import candidate_pairs, near_matches
 from tallyloom.quality.names import name_variant_groups
 from tests.builders import frame
 from tests.compare import rows_of
@@ -60,6 +61,31 @@ def test_near_matches_finds_exactly_the_close_pairs(spark, names, limit):
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= limit]
 
 
+def with_shared_prefix(spark, count, letters):
+    """Names that differ only in their last eight letters, and a version of each with slips there."""
+    random, prefix = Random(count), "GREATER NORTHERN HIGHLANDS COUNCIL " * 2
+    endings = sorted({"".join(random.choices(letters, k=8)) for _ in range(count)})
+    listed = [prefix + ending for ending in endings]
+    typed = sorted({prefix + mistyped(random, ending, random.randint(1, 3)) for ending in endings})
+    tables = frame(spark, zip(typed), "label string"), frame(spark, zip(listed), "state string")
+    return typed, listed, tables
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_crowded_keys_lose_no_match(spark, limit):
+    typed, listed, tables = with_shared_prefix(spark, 150, "AB")
+    pairs = ((a, b, edit_distance(a[60:], b[60:], limit)) for a in typed for b in listed)
+    assert rows_of(near_matches(*tables, limit)) == [pair for pair in pairs if pair[2] <= limit]
+
+
+def test_candidates_grow_linearly_under_a_long_shared_prefix(spark):
+    few, many = (
+        candidate_pairs(*with_shared_prefix(spark, count, ascii_uppercase)[2], 2).count()
+        for count in (1_000, 4_000)
+    )
+    assert 3 * few < many < 5 * few and many < 4_000 * 50
+
+
 def test_variant_groups_are_the_chains_of_single_slips(spark, names):
     listed, typed = names
     spellings = sorted({*listed, *typed} - {""})
