@@ -16,10 +16,10 @@ def gross_per_cell(income: DataFrame) -> DataFrame:
     return income.groupBy(*CELL).agg(exact_sum(GROSS, "gross"))
 
 
-def editions(lines: DataFrame) -> DataFrame:
+def editions(lines: DataFrame, total: str = GROSS) -> DataFrame:
     """What each file says about each cell: its number of ``lines`` and their ``gross``."""
     return lines.groupBy(*CELL, "source_path", "modified_at").agg(
-        F.expr("count(*) AS lines"), exact_sum(GROSS, "gross"), F.expr("1L AS editions")
+        F.expr("count(*) AS lines"), exact_sum(total, "gross"), F.expr("1L AS editions")
     )
 
 

@@ -28,7 +28,8 @@ def upsert_reports(
     """
     spark = sheet_rows.sparkSession
     lines = materialize(accepted_lines(sheet_rows, members, spec), "incoming")
-    winners = materialize(latest_editions(editions(lines)).select(*CELL, "source_path"), "winners")
+    latest = latest_editions(editions(lines, spec.total))
+    winners = materialize(latest.select(*CELL, "source_path"), "winners")
     standing = skew_join(lines, winners, winners.columns, "left_semi")
     incoming = assign_period(standing, terms, spec.years).select(*spec.table_columns)
 

@@ -13,7 +13,7 @@ from tallyloom.operators.members import canonical_names, filter_members, spellin
 from tallyloom.operators.sheets import select_sheet, sheet_layouts
 from tallyloom.operators.similarity import near_matches
 from tallyloom.operators.skew import skew_join
-from tallyloom.schemas import AMOUNTS, GROSS
+from tallyloom.schemas import AMOUNTS
 from tallyloom.spec import INCOME, ReportSpec
 from tallyloom.workspace import materialize
 
@@ -153,7 +153,7 @@ def rejected_rows(
     return (
         canonical_names(lines, spellings(members))
         .where("NOT listed")
-        .withColumn("gross", clean_number(GROSS, spec.keep_signs))
+        .withColumn("gross", clean_number(spec.total, spec.keep_signs))
         .selectExpr(*_LINE, "label", reason, "gross", "cells")
     )
 
@@ -228,8 +228,8 @@ def repair_preview(
             F.expr("count_if(NOT proposed) AS rows_before"),
             F.expr("count_if(proposed) AS rows_after"),
             F.expr("count_if(proposed AND name_repaired) AS names_repaired"),
-            exact_sum(f"if(proposed, 0, {GROSS})", "gross_before"),
-            exact_sum(f"if(proposed, {GROSS}, 0)", "gross_after"),
+            exact_sum(f"if(proposed, 0, {current.total})", "gross_before"),
+            exact_sum(f"if(proposed, {proposed.total}, 0)", "gross_after"),
         )
         .where("rows_before != rows_after OR gross_before != gross_after")
     )

@@ -11,7 +11,7 @@ COMPONENTS = (
     "gross_vat_allocation",
     "others_income",
 )
-GROSS = "total_gross_amount"
+GROSS = INCOME.total
 AMOUNTS = (*COMPONENTS, GROSS)
 
 # The income that does not depend on having oil.

@@ -73,7 +73,8 @@ class LatestEditions:
     ) -> StreamingQuery:
         def merge(arrived: DataFrame, batch: int) -> None:
             lines = ingest(archived_files(arrived), members, self.spec).where("state IS NOT NULL")
-            self._figures.update(latest_editions(editions(lines)), batch, latest_editions)
+            latest = latest_editions(editions(lines, self.spec.total))
+            self._figures.update(latest, batch, latest_editions)
 
         return start_stream(files, merge, self.folder, interval)
 
