@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import MonthSpan, month_index
 from tallyloom.functions.numbers import twice_the_median
 from tallyloom.operators.cells import gross_per_cell
+from tallyloom.operators.ranking import exact_medians
 from tallyloom.workspace import materialize
 
 HELD_OUT_MONTHS = MonthSpan(date(2024, 2, 1), date(2024, 7, 1))
@@ -58,14 +59,14 @@ def forecast_allocations(income: DataFrame, span: MonthSpan = HELD_OUT_MONTHS) -
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """One row: the median relative error of forecast and baseline over the paid months."""
-    return forecasts.where("actual > 0").selectExpr(
-        "count(*) AS cells",
-        *(
-            f"percentile_approx(abs({name} / actual - 1), 0.5) AS {name}_error"
-            for name in ("forecast", "baseline")
-        ),
+    """One row: the exact median relative error of forecast and baseline over the paid months."""
+    errors = forecasts.where("actual > 0").selectExpr(
+        "state",
+        "abs(forecast - actual) / actual AS forecast_error",
+        "abs(baseline - actual) / actual AS baseline_error",
     )
+    medians = exact_medians(materialize(errors, "errors"), errors.columns[1:], spread_by="state")
+    return medians.withColumnRenamed("count", "cells")
 
 
 def _state_series(income: DataFrame, span: MonthSpan) -> DataFrame:

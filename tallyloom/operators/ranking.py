@@ -1,6 +1,7 @@
 """Exact ranks among more rows than one task could sort."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ def add_ranks(
     that equals a cut has a slice to itself. Everything there ties, so it is salted by
     ``spread_by``, which takes care of amounts that a great many rows share.
 
-    Amounts are non-null whole numbers. ``within`` names a few large groups, such as months, because
-    one count per group and slice is broadcast. ``rows`` is read several times: pass a stored table.
+    Amounts are non-null and finite. ``within`` names a few large groups, such as months, because one
+    count per group and slice is broadcast. ``rows`` is read several times: pass a stored table.
     """
     pieces = min(4 * parallelism(rows.sparkSession), _MAX_PIECES)
     fractions = ", ".join(f"{step / pieces}D" for step in range(1, pieces))
@@ -38,7 +39,7 @@ def add_ranks(
 
     ranked = rows
     for (name, amount), cuts in zip(ranks.items(), quantiles):
-        slice_number = _slice_number(amount, sorted({int(cut) for cut in cuts or [0]}))
+        slice_number = _slice_number(amount, sorted(set(cuts or [0])))
         rows_above = (
             rows.groupBy(*within, slice_number.alias("slice"))
             .count()
@@ -54,9 +55,24 @@ def add_ranks(
     return ranked
 
 
-def _slice_number(amount: str, cuts: list[int]) -> Column:
+def exact_medians(rows: DataFrame, amounts: Sequence[str], spread_by: str) -> DataFrame:
+    """One row: the ``count`` of rows and each amount's median. Pass a stored table, as for ranks."""
+    count = rows.count()
+
+    def greatest(amount: str, place: int) -> str:
+        return f"min(if({amount}_rank <= {place}, {amount}, NULL))"
+
+    middles = (
+        f"({greatest(a, (count + 1) // 2)} + {greatest(a, count // 2 + 1)}) / 2 AS {a}"
+        for a in amounts
+    )
+    ranked = add_ranks(rows, {f"{amount}_rank": amount for amount in amounts}, spread_by)
+    return ranked.selectExpr("count(*) AS count", *middles)
+
+
+def _slice_number(amount: str, cuts: list[Decimal | float]) -> Column:
     """Binary search: twice the number of cuts below an amount, plus 1 if it is itself a cut."""
-    values = ", ".join(f"{cut}BD" for cut in cuts)
+    values = ", ".join(f"{cut}D" if isinstance(cut, float) else f"{cut}BD" for cut in cuts)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     return F.expr(
         f"""aggregate(

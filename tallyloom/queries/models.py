@@ -1,13 +1,11 @@
 """Queries that fit a statistical model."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.models import clusters, columns, forecast, formula, imputation
+from tallyloom.sinks.parquet import save_table
 from tallyloom.sources.tables import read_table, read_tables
-
-logger = logging.getLogger(__name__)
+from tallyloom.workspace import scratch_folder
 
 
 def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +14,10 @@ def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's forecast for six held-out months; logs its error beside that of a baseline."""
+    """Each state's forecast for six held-out months; stores the table ``forecast_errors``."""
     forecasts = forecast.forecast_allocations(read_table(spark, data_dir, "monthly_income"))
-    errors = forecast.forecast_errors(forecasts).first()
-    logger.info("Median relative error on %d held-out cells: forecast %s, baseline %s", *errors)
+    errors = save_table(forecast.forecast_errors(forecasts), scratch_folder(spark, "errors"))
+    errors.createOrReplaceTempView("forecast_errors")
     return forecasts
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyloom.models.clusters import SHARES, revenue_mix_clusters
-from tallyloom.models.forecast import HELD_OUT_MONTHS, forecast_allocations
+from tallyloom.models.forecast import HELD_OUT_MONTHS, forecast_allocations, forecast_errors
 from tallyloom.models.formula import fit_sharing_formula
 from tallyloom.models.imputation import impute_missing_cells
 from tallyloom.queries import models
@@ -93,8 +93,14 @@ def test_forecast_beats_the_baseline_on_held_out_months(spark, sample_dir):
         for name in ("forecast", "baseline")
     ]
     assert errors[0] < min(0.1, 0.8 * errors[1])
-    reported = models.forecast_errors(spark, sample_dir).first()
-    assert list(reported) == pytest.approx([len(paid), *errors], rel=0.01)
+    for reported in (spark.table("forecast_errors"), models.forecast_errors(spark, sample_dir)):
+        assert list(reported.first()) == pytest.approx([len(paid), *errors], rel=1e-12)
+
+
+def test_the_error_is_the_exact_median_over_paid_months(spark):
+    rows = [(9.0, 8.0, 8), (6.0, 8.0, 8), (12.0, 8.0, 8), (80.0, 4.0, 8), (1.0, 1.0, 0), (1.0, 1.0, None)]
+    forecasts = frame(spark, rows, "forecast double, baseline double, actual bigint")
+    assert rows_of(forecast_errors(forecasts.selectExpr("*", "'a' AS state"))) == [(4, 0.375, 0.0)]
 
 
 def test_held_out_months_do_not_influence_the_forecast(spark, sample_dir):
