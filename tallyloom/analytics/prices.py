@@ -33,20 +33,22 @@ def deflate(cells: DataFrame, price_index: DataFrame, base: date = date(2020, 1,
 
 def convert_currency(cells: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Add the latest usable ``rate`` on or before each month's first day, and ``dollar_gross``."""
-    quotes = exchange_rates.where("rate > 0").selectExpr(
-        "date_add(last_day(date_sub(effective_date, 1)), 1) AS disbursement_date",
-        "struct(effective_date AS rate_date, published_at, rate) AS quote",
-    )
     # Each quote is filed under the first month start that it can apply to, and carried forward.
-    prevailing = (
-        quotes.unionByName(cells.select("disbursement_date").distinct(), allowMissingColumns=True)
-        .groupBy("disbursement_date")
-        .agg(F.expr("max(quote) AS quote"))
-        .withColumn("quote", F.expr("max(quote) OVER (ORDER BY disbursement_date)"))
-        .select("disbursement_date", "quote.rate_date", "quote.rate")
+    quotes = (
+        exchange_rates.where("rate > 0")
+        .groupBy(F.expr("date_add(last_day(date_sub(effective_date, 1)), 1) AS since"))
+        .agg(F.expr("max(struct(effective_date AS rate_date, published_at, rate)) AS quote"))
+    )
+    until = "coalesce(add_months(lead(since) OVER (ORDER BY since), -1), since) AS until"
+    prevailing = quotes.selectExpr("*", until).selectExpr(
+        "explode(sequence(since, until, INTERVAL 1 MONTH)) AS rate_month", "quote.*"
     )
-    return cells.join(F.broadcast(prevailing), "disbursement_date", "left").selectExpr(
-        *cells.columns, "rate_date", "rate", "double(gross) / rate AS dollar_gross"
+    # The last quote applies to all later months.
+    rate_month = F.least("disbursement_date", quotes.selectExpr("max(since)").scalar())
+    return (
+        cells.withColumn("rate_month", rate_month)
+        .join(F.broadcast(prevailing), "rate_month", "left")
+        .selectExpr(*cells.columns, "rate_date", "rate", "double(gross) / rate AS dollar_gross")
     )
 
 

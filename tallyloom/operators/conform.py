@@ -1,5 +1,6 @@
 """From raw sheet rows to typed rows, for all files in one plan."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -77,15 +78,18 @@ def sheet_lines(rows: DataFrame, spec: ReportSpec = INCOME, wanted: str = "true"
 
 def report_lines(rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:
     """Like ``sheet_lines``, but only for files that a load takes, and with their period."""
+    return project_canonical(_dated_rows(rows, spec), spec)
+
+
+def _dated_rows(rows: DataFrame, spec: ReportSpec, *others: ReportSpec) -> DataFrame:
     rows = discover_files(rows, spec.years)
     layouts = (
-        sheet_layouts(rows, spec)
+        sheet_layouts(rows, spec, *others)
         .transform(locate_columns)
         .transform(attach_lineage)
         .transform(attach_period, spec.strip_extension)
     )
-    dated = join_layouts(drop_empty_rows(rows), layouts, spec, wanted="month_number > 0")
-    return project_canonical(dated, spec)
+    return join_layouts(drop_empty_rows(rows), layouts, spec, *others, wanted="month_number > 0")
 
 
 def clean_lines(lines: DataFrame, members: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -103,6 +107,24 @@ def accepted_lines(rows: DataFrame, members: DataFrame, spec: ReportSpec = INCOM
     return clean_lines(lines, members, spec).where("listed").drop("label", "listed")
 
 
+def accepted_ledger(rows: DataFrame, members: DataFrame, *specs: ReportSpec) -> DataFrame:
+    """The accepted lines of several kinds of sheet, for the price of reading one.
+
+    A line has its ``sheet_key``, and 0 in the measures of the other kinds. The first spec's years
+    and repairs apply to all.
+    """
+    lines = _dated_rows(rows, *specs)
+    cells = {
+        name: F.when(F.col("sheet_key") == spec.sheet_key, F.expr(f"get(cells, positions[{at}])"))
+        for spec in specs
+        for at, name in enumerate(spec.measure_names, start=1)
+    }
+    raw = lines.withColumns({"state": F.expr("get(cells, positions[0])"), **cells})
+    combined = replace(specs[0], measures=sum((spec.measures for spec in specs), ()))
+    raw = raw.select(*FILE_COLUMNS, "sheet_key", "row_index", *combined.names)
+    return clean_lines(raw, members, combined).where("listed").drop("label", "listed")
+
+
 def conform_reports(
     rows: DataFrame, members: DataFrame, terms: DataFrame, spec: ReportSpec = INCOME
 ) -> DataFrame:

@@ -6,7 +6,7 @@ positions of the columns that hold anything below it (``filled``), or more than
 shaped files.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.sql import let, text_array
@@ -55,7 +55,7 @@ def drop_empty_columns(layouts: DataFrame) -> DataFrame:
     return layouts.withColumn("candidates", F.expr(candidates))
 
 
-def resolve_headers(layouts: DataFrame, spec: ReportSpec) -> DataFrame:
+def resolve_headers(layouts: DataFrame, spec: ReportSpec, *others: ReportSpec) -> DataFrame:
     """Add ``candidates`` and ``mapping``, which has one entry per column of the spec, in its order.
 
     An expected header picks the leftmost identical header (``exact``), or else the leftmost that
@@ -63,10 +63,19 @@ def resolve_headers(layouts: DataFrame, spec: ReportSpec) -> DataFrame:
     last gets it, and the others do not try again. A column that nobody picked keeps its header if
     that is a standard name already (``passthrough``). Of two columns with one name the left one
     stays. Only candidates with data take part. An entry without a column has a null ``col_index``.
+
+    A layout whose ``sheet_key`` is that of one of the ``others`` follows that spec instead.
     """
+    mapping = _mapping(spec)
+    for other in others:
+        mapping = F.when(F.col("sheet_key") == other.sheet_key, _mapping(other)).otherwise(mapping)
+    return drop_empty_columns(normalize_headers(layouts)).withColumn("mapping", mapping)
+
+
+def _mapping(spec: ReportSpec) -> Column:
     headers = text_array(column.header for column in spec.columns)
     names = text_array(spec.names)
     entries = _MAPPING.format(owners=_OWNERS.format(names=names), names=names, headers=headers)
     offered = "filter(candidates, c -> array_contains(with_data, c.col_index))"
-    mapping = let("offered", offered, let("picks", _PICKS.format(headers=headers), entries))
-    return drop_empty_columns(normalize_headers(layouts)).withColumn("mapping", F.expr(mapping))
+    picked = let("picks", _PICKS.format(headers=headers), entries)
+    return F.expr(let("offered", offered, picked))

@@ -15,10 +15,15 @@ from tallyloom.spec import ReportSpec
 
 ROWS_PER_BLOCK = 10_000
 _BLOCK = f"row_index DIV {ROWS_PER_BLOCK}"
+_SHEET = ("source_path", "modified_at", "sheet_key")
 
 
-def _is_wanted_sheet(spec: ReportSpec) -> Column:
-    return F.lower(strip_ws("sheet_name")) == spec.sheet_key
+def _sheet_key() -> Column:
+    return F.lower(strip_ws("sheet_name"))
+
+
+def _is_wanted_sheet(*specs: ReportSpec) -> Column:
+    return _sheet_key().isin([spec.sheet_key for spec in specs])
 
 
 def select_sheet(rows: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -39,8 +44,8 @@ def select_sheet(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
-def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
-    """One row per file that has the spec's sheet, with its headers resolved and its ``blocks``."""
+def sheet_layouts(rows: DataFrame, *specs: ReportSpec) -> DataFrame:
+    """One row per file and spec whose sheet it has, with the headers resolved and the ``blocks``."""
     markers = ", ".join(map(text_literal, sorted(MISSING_VALUE_MARKERS)))
 
     def columns_where(condition: str) -> str:
@@ -48,16 +53,16 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
         return f"array_distinct(flatten(transform(collect_set(shape), shape -> {positions})))"
 
     blocks = (
-        rows.where(_is_wanted_sheet(spec))
+        rows.where(_is_wanted_sheet(*specs))
+        .withColumn("sheet_key", _sheet_key())
         .selectExpr(
-            "source_path",
-            "modified_at",
+            *_SHEET,
             "sheet_index",
             f"{_BLOCK} AS block",
             "if(row_index = 0, cells, NULL) AS header",
             f"transform(if(row_index > 0, cells, NULL), cell -> cell NOT IN ({markers})) AS shape",
         )
-        .groupBy("source_path", "modified_at", "sheet_index", "block")
+        .groupBy(*_SHEET, "sheet_index", "block")
         .agg(
             F.expr("any_value(header, true) AS header"),
             F.expr(f"{columns_where('is_data IS NOT NULL')} AS filled"),
@@ -67,15 +72,14 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     # Matching headers costs far more than these few bytes suggest, so the task count is fixed.
     layouts = (
         blocks.repartition(parallelism(rows.sparkSession), "source_path")
-        .groupBy("source_path", "modified_at")
+        .groupBy(*_SHEET)
         .agg(
             F.expr("min(sheet_index) AS sheet_index"),
             F.expr("collect_list(struct(sheet_index, block, header, filled, with_data)) AS parts"),
         )
         .withColumn("parts", F.expr("filter(parts, part -> part.sheet_index = sheet_index)"))
         .selectExpr(
-            "source_path",
-            "modified_at",
+            *_SHEET,
             "sheet_index",
             "parts.block AS blocks",
             "flatten(array_compact(parts.header)) AS header",
@@ -83,22 +87,19 @@ def sheet_layouts(rows: DataFrame, spec: ReportSpec) -> DataFrame:
             "array_except(flatten(parts.with_data), array(-1)) AS with_data",
         )
     )
-    return resolve_headers(layouts, spec)
+    return resolve_headers(layouts, *specs)
 
 
 def join_layouts(
-    rows: DataFrame, layouts: DataFrame, spec: ReportSpec, wanted: str = "true"
+    rows: DataFrame, layouts: DataFrame, *specs: ReportSpec, wanted: str = "true"
 ) -> DataFrame:
-    """The rows below the header of each sheet whose layout is ``wanted``, with that layout.
-
-    Layouts are too many to broadcast but few per task. Hashing them spares the rows a sort.
-    """
-    body = rows.where(_is_wanted_sheet(spec)).where("row_index > 0")
+    """The rows below the header of each sheet whose layout is ``wanted``, with that layout."""
+    body = rows.where(_is_wanted_sheet(*specs)).where("row_index > 0")
     # As a filter, a condition on the path would be pushed into both scans and run for every row.
     per_block = layouts.selectExpr("*", f"explode(if({wanted}, blocks, NULL)) AS block")
     return (
         body.selectExpr("source_path", "sheet_index", f"{_BLOCK} AS block", "row_index", "cells")
-        .join(per_block.hint("shuffle_hash"), ["source_path", "sheet_index", "block"])
+        .join(per_block, ["source_path", "sheet_index", "block"])
         .drop("block", "blocks")
     )
 

@@ -9,6 +9,7 @@ from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.terms import assign_period, dates_of, years_covered
 from tallyloom.schemas import CELL, GROSS, NEUTRAL_INCOME
 from tallyloom.sinks.parquet import save_table
+from tallyloom.workspace import materialize, scratch_scope
 
 
 def build_calendar(income: DataFrame, holidays: DataFrame, terms: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def check_dimension(used_keys: DataFrame, dimension_keys: DataFrame) -> None:
         raise ValueError(f"a key does not have exactly one dimension row: {offender.asDict()}")
 
 
+@scratch_scope()
 def refresh_dashboard_tables(
     folder: str,
     income: DataFrame,
@@ -82,20 +84,17 @@ def refresh_dashboard_tables(
     terms: DataFrame,
 ) -> DataFrame:
     """Overwrite ``calendar``, ``states`` and ``state_months`` in a folder, and return the last."""
-    calendar = save_table(build_calendar(income, holidays, terms), f"{folder}/calendar")
-    states = save_table(build_state_dimension(members, income), f"{folder}/states")
-    check_dimension(income.select("disbursement_date"), calendar.select("calendar_date"))
-    check_dimension(income.select("state"), states.select("state"))
+    sums = {"gross": GROSS, "derivation": "oil_derivation", "neutral": NEUTRAL_INCOME}
+    cells = income.groupBy(*CELL, "year").agg(*(exact_sum(of, name) for name, of in sums.items()))
+    cells = materialize(cells, "cells")
+    calendar = save_table(build_calendar(cells, holidays, terms), f"{folder}/calendar")
+    states = save_table(build_state_dimension(members, cells), f"{folder}/states")
+    check_dimension(cells.select("disbursement_date"), calendar.select("calendar_date"))
+    check_dimension(cells.select("state"), states.select("state"))
 
     days = calendar.selectExpr("calendar_date AS disbursement_date", "fiscal_year", "president")
     state_months = (
-        income.groupBy(*CELL)
-        .agg(
-            exact_sum(GROSS, "gross"),
-            exact_sum("oil_derivation", "derivation"),
-            exact_sum(NEUTRAL_INCOME, "neutral"),
-        )
-        .transform(convert_currency, exchange_rates)
+        convert_currency(cells, exchange_rates)
         .transform(deflate, price_index)
         .join(days, "disbursement_date", "left")
         .join(states, "state", "left")

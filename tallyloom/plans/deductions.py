@@ -1,16 +1,16 @@
 """What is taken off a state's gross income, and what is left."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import exact_sum
-from tallyloom.operators.conform import conform_reports, union_reports
+from tallyloom.operators.conform import conform_reports
 from tallyloom.operators.ingest import run_totals
 from tallyloom.plans.load import guard_empty_load
 from tallyloom.quality.sheets import sheet_audit
 from tallyloom.schemas import CELL, GROSS
 from tallyloom.sinks.publish import Sink
-from tallyloom.spec import DEDUCTIONS, ReportSpec
+from tallyloom.spec import DEDUCTIONS, INCOME, ReportSpec
 from tallyloom.workspace import materialize, scratch_scope
 
 
@@ -37,37 +37,39 @@ def load_deductions(
     sink.write(rows)
 
 
-def net_allocation(income: DataFrame, deductions: DataFrame) -> DataFrame:
-    """Gross income less deductions for every cell that has income.
+def net_allocation(ledger: DataFrame) -> DataFrame:
+    """Gross income less deductions for every cell that has income, from an ``accepted_ledger``.
 
-    The two are stacked and summed rather than joined, so rows of one never multiply the other.
+    The two kinds of line are summed rather than joined, so rows of one never multiply the other.
     """
-    entries = union_reports(
-        income.select(*CELL, GROSS), deductions.select(*CELL, "total_deductions")
-    )
     return (
-        entries.groupBy(*CELL)
+        ledger.groupBy(*CELL)
         .agg(
             exact_sum(GROSS, "gross"),
-            exact_sum("coalesce(total_deductions, 0)", "deductions"),
-            F.expr("count(total_deductions) > 0 AS has_deductions"),
+            exact_sum(DEDUCTIONS.total, "deductions"),
+            _has_lines(INCOME).alias("has_income"),
+            _has_lines(DEDUCTIONS).alias("has_deductions"),
         )
-        .where("gross IS NOT NULL")
+        .where("has_income")
         .selectExpr(*CELL, "gross", "deductions", "gross - deductions AS net", "has_deductions")
     )
 
 
-def deduction_burden(
-    income: DataFrame, deductions: DataFrame, spec: ReportSpec = DEDUCTIONS
-) -> DataFrame:
+def deduction_burden(ledger: DataFrame, spec: ReportSpec = DEDUCTIONS) -> DataFrame:
     """Per state and year with deductions: each kind, and the ``share`` of gross that they take."""
     kinds = spec.measure_names
-    entries = union_reports(
-        income.select("state", "year", GROSS), deductions.select("state", "year", *kinds)
-    )
     return (
-        entries.groupBy("state", "year")
-        .agg(exact_sum(GROSS, "gross"), *(exact_sum(kind, kind) for kind in kinds))
-        .where("total_deductions IS NOT NULL")
-        .withColumn("share", F.expr("try_divide(double(total_deductions), gross)"))
+        ledger.groupBy("state", "year")
+        .agg(
+            *(exact_sum(name, name) for name in (GROSS, *kinds)),
+            _has_lines(INCOME).alias("has_income"),
+            _has_lines(spec).alias("has_deductions"),
+        )
+        .where("has_deductions")
+        .selectExpr("state", "year", f"if(has_income, {GROSS}, NULL) AS gross", *kinds)
+        .withColumn("share", F.expr(f"try_divide(double({spec.total}), gross)"))
     )
+
+
+def _has_lines(spec: ReportSpec) -> Column:
+    return F.bool_or(F.col("sheet_key") == spec.sheet_key)

@@ -65,15 +65,17 @@ def short_months(
         .groupBy(*office_month)
         .agg(F.expr("count(*) AS states_found"))
     )
-    short = (
+    short = materialize(
         offices.groupBy("office")
         .agg(F.expr("count(*) AS states_expected"))
         .withColumn("disbursement_date", F.explode(span.months()))
         .join(found, office_month, "left")
         .fillna({"states_found": 0})
-        .where("states_found < states_expected")
+        .where("states_found < states_expected"),
+        "short-months",
     )
-    files = skew_join(reported, offices, ["state"]).select(*office_month, "source_file").distinct()
+    concerned = short.where("states_found > 0").select(*office_month).join(offices, "office")
+    files = skew_join(reported, concerned, CELL).select(*office_month, "source_file").distinct()
     return (
         short.join(files, office_month, "left")
         .groupBy(*office_month, "states_expected", "states_found")
