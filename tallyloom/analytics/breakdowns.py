@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.operators.members import attach_zone
-from tallyloom.schemas import COMPONENTS, GROSS
+from tallyloom.schemas import CELL, COMPONENTS, GROSS
 from tallyloom.workspace import materialize
 
 
@@ -88,3 +88,31 @@ def reform_impact(
             f"try_divide(double(increase), {whole_increase}) AS share_of_increase",
         )
     )
+
+
+def split_vat_pool(
+    income: DataFrame, members: DataFrame, equal_percent: int = 50, population_percent: int = 30
+) -> DataFrame:
+    """Explain each state's monthly VAT as an equal part, a part by population and a remainder.
+
+    The remainder is what the state got for the VAT raised in it, and ``derivation_share`` is its
+    share of what the formula leaves for that. Only listed states with a known population and positive
+    VAT share in a month's pool. One row per month is broadcast.
+    """
+    populous = members.where("population > 0").select("state", "population")
+    vat = income.groupBy(*CELL).agg(exact_sum("gross_vat_allocation", "vat")).where("vat > 0")
+    cells = materialize(vat.join(populous, "state"), "vat")
+    pools = cells.groupBy("disbursement_date").agg(
+        F.expr("double(sum(vat)) AS pool"),
+        F.expr("count(*) AS states"),
+        exact_sum("population", "people"),
+    )
+    derivation_percent = 100 - equal_percent - population_percent
+    return cells.join(F.broadcast(pools), "disbursement_date").selectExpr(
+        *CELL,
+        "vat",
+        f"{equal_percent / 100}D * pool / states AS equal_part",
+        f"{population_percent / 100}D * pool * population / people AS population_part",
+        "double(vat) - equal_part - population_part AS derivation_part",
+        f"try_divide(derivation_part, {derivation_percent / 100}D * pool) AS derivation_share",
+    )

@@ -155,3 +155,27 @@ SELECT *, amount_after - amount_before AS increase,
            AS share_of_increase
 FROM spans
 """
+
+
+def split_vat_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly VAT as 50% shared equally, 30% by population and the rest by origin."""
+    tables = read_tables(spark, data_dir, "monthly_income", "beneficiaries")
+    return breakdowns.split_vat_pool(*tables)
+
+
+SPLIT_VAT_POOL_SQL = """
+WITH cells AS (
+    SELECT state, disbursement_date, population, sum(gross_vat_allocation) AS amount
+    FROM monthly_income JOIN beneficiaries USING (state)
+    WHERE population > 0 GROUP BY ALL HAVING amount > 0
+), pools AS (
+    SELECT *, (sum(amount) OVER monthly)::DOUBLE AS pool, count(*) OVER monthly AS states,
+           sum(population) OVER monthly AS people
+    FROM cells WINDOW monthly AS (PARTITION BY disbursement_date)
+)
+SELECT state, disbursement_date, amount::DECIMAL(38, 0) AS vat, 0.5 * pool / states AS equal_part,
+       0.3 * pool * population / people AS population_part,
+       amount - equal_part - population_part AS derivation_part,
+       derivation_part / (0.2 * pool) AS derivation_share
+FROM pools
+"""
