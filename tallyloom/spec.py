@@ -29,27 +29,29 @@ class ReportSpec:
         sheet: Name of the sheet to read; case and padding do not matter.
         measures: The number columns. Order matters: where two of them claim one header, the later
             one gets it.
-        total: Name of the measure that holds a line's total.
         key_header: Header of the column that names the state.
         years: The year folders to load.
         strip_extension: Also find a month that touches the suffix, as in ``2020 April.xlsx``.
         keep_signs: Read ``-500`` as minus 500 instead of treating every dash as a zero.
         repair_names: Accept a name that is one typing slip away from exactly one listed state.
+        total: Name of the measure that holds a line's total; by default the last one.
     """
 
     sheet: str
     measures: tuple[ReportColumn, ...]
-    total: str
     key_header: str = "Beneficiaries"
     years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024)
     strip_extension: bool = False
     keep_signs: bool = False
     repair_names: bool = False
+    total: str = ""
 
     def __post_init__(self) -> None:
         names = [*self.names, *PERIOD_SCHEMA]
         if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
             raise ValueError(f"column names must be distinct identifiers: {names}")
+        if self.measures and not self.total:
+            object.__setattr__(self, "total", self.measure_names[-1])
         if self.total not in self.measure_names:
             raise ValueError(f"the total {self.total!r} is not one of the measures")
         if not self.years or not all(1000 <= year <= 9999 for year in self.years):
@@ -106,7 +108,6 @@ INCOME = ReportSpec(
         ReportColumn("Others Income", "others_income"),
         ReportColumn("Total Gross Amount", "total_gross_amount"),
     ),
-    total="total_gross_amount",
 )
 DEDUCTIONS = ReportSpec(
     sheet="Deduction",
@@ -117,5 +118,4 @@ DEDUCTIONS = ReportSpec(
         ReportColumn("Legacy Loans", "legacy_loans"),
         ReportColumn("Total Deductions", "total_deductions"),
     ),
-    total="total_deductions",
 )
