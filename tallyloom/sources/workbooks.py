@@ -161,7 +161,10 @@ def _blocks(rows: Iterable[SheetRow]) -> Iterator[tuple[list, int]]:
 
 
 def _dense(cells: dict[int, str]) -> list[str | None]:
-    return list(map(cells.get, range(max(cells, default=-1) + 1)))
+    row = [None] * (max(cells, default=-1) + 1)
+    for at, text in cells.items():
+        row[at] = text
+    return row
 
 
 def _weight(cells: dict[int, str]) -> int:

@@ -4,6 +4,7 @@ import pytest
 
 from tallyloom.queries.catalog import all_queries, sql_of
 from tests.compare import assert_matches_sql, connect
+from tests.result_columns import RESULT_COLUMNS
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -17,9 +18,10 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+def test_query_keeps_its_columns_and_types_on_empty_tables(spark, empty_dir, name):
     query = QUERIES[name]
     result = query(spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
     if sql_of(query):
         assert_matches_sql(result, connect(empty_dir), sql_of(query))
     else:
