@@ -8,6 +8,7 @@ ledger holds positions, never the secrets. Everything here is a built-in Spark f
 
 import hashlib
 import operator
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
@@ -108,8 +109,9 @@ def scan_secrets(
     ledger: BlobLedger,
     keys: Sequence[str] = ("doc_id",),
     rules: Sequence[SecretRule] = DEFAULT_RULES,
+    output: str = "findings",
 ) -> DataFrame:
-    """Bring the ledger up to date, and add to each row the ``findings`` in its ``text``.
+    """Bring the ledger up to date, and add to each row the findings in its ``text``.
 
     ``keys`` are the columns that tell versions apart, such as a path and a revision. A finding has
     the ``kind``, ``start`` and ``end`` of a whole match, in code points from 0 and with the end left
@@ -117,7 +119,7 @@ def scan_secrets(
     Findings are ordered by their start, and on a tie as their rules are.
 
     A null or empty text has no findings, and texts of any length are scanned whole. Every row gives
-    one row, also if its keys are null or repeated. An existing ``findings`` column is replaced.
+    one row, also if its keys are null or repeated. An existing ``output`` column is replaced.
     """
     ledger.update(versions, keys, rules)
     rank = F.array_position(F.array(*(F.lit(rule.version) for rule in rules)), F.col("rule"))
@@ -132,12 +134,23 @@ def scan_secrets(
         "leaks",
     )
     in_order = F.expr("transform(array_sort(found), f -> struct(f.kind, f.start, f.end))")
-    rows = versions.drop("findings").select(_blob(), F.struct("*").alias("row"))
+    rows = versions.drop(output).select(_blob(), F.struct("*").alias("row"))
     return skew_join(rows, leaks, ["blob"], "left").select(
-        "row.*", F.coalesce(in_order, F.array()).alias("findings")
+        "row.*", F.coalesce(in_order, F.array()).alias(output)
     )
 
 
+def redact_documents(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
+    """The same rows and columns with every secret masked, and any ``n_chars`` corrected for that."""
+    findings = f"findings_{uuid.uuid4().hex}"
+    scanned = scan_secrets(docs, ledger, output=findings)
+    masked = scanned.withColumn("text", redact(F.col("text"), F.col(findings)))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size(findings) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", n_chars)
+    return masked.drop(findings)
+
+
 def redact(text: Column, findings: Column, mask: str = "[REDACTED]") -> Column:
     """A text with a mask in place of each finding, or of each group of overlapping ones."""
 
