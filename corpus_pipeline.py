@@ -1,54 +1,47 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes all that the one before it kept, and its result is stored as Parquet before the next
-begins. All but the last return the columns that they were given. A null text counts as empty. From
-the second stage on, rows without a ``doc_id`` are left out and rows that share one are one document.
-A table without rows passes through every stage.
+Each stage takes all that the one before it kept, and its result is stored as Parquet before the
+next begins. All but the last return the columns that they were given, extra ones included.
+
+Texts of any length are read whole, a null text counts as empty, and a null language or source is a
+group of its own. The quality filter and the redaction judge each row by itself. The other stages
+leave out rows without a ``doc_id``, and keep one of the rows that share an id. A table without rows
+passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.documents import one_row_per_id, read_corpus_table
 from tallyloom.llm.near_duplicates import drop_near_duplicates
 from tallyloom.llm.quality_classifier import fit_quality_model, keep_quality_documents
 from tallyloom.llm.recipes import draw_training_mix
-from tallyloom.llm.secret_scan import BlobLedger, redact, scan_secrets
+from tallyloom.llm.secret_scan import BlobLedger, redact_documents
 from tallyloom.workspace import materialize, release, scratch_folder
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects. Without labels to learn from, all stay."""
-    labelled, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_quality_documents(docs, fit_quality_model(labelled, labels))
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with an item of the benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential, and correct ``n_chars`` where that changes a text."""
-    rows = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("row"))
-    # The text is put back after the scan, so that it is not shuffled twice.
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    scanned = scan_secrets(rows, BlobLedger(scratch_folder(spark, "ledger")))
-    masked = scanned.withColumn("text", redact(F.col("text"), F.col("findings")))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.expr("if(size(findings) > 0, length(text), row.n_chars)")
-        row = row.withField("n_chars", n_chars)
-    return masked.select(row.alias("row")).select("row.*")
-
-
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return redact_documents(docs, BlobLedger(scratch_folder(spark, "ledger")))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per use of a document, with its ``domain``, ``epoch``, ``n_tokens`` and ``n_taken``.
 
     These four replace any columns of the same name. Documents without words are never used.
@@ -67,10 +60,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the ``documents`` of a corpus folder."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        spent, docs = docs, materialize(stage(spark, docs, data_dir), name)
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(spent)
     return docs
