@@ -92,7 +92,7 @@ def _best_splits(
     curvatures: np.ndarray,
     settings: Boosting,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and last left bin; the last bin of all if none gains."""
+    """Per node of a level, the feature and last left bin; the very last bin if no split gains."""
     cells = binned + places * settings.bins
 
     def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:

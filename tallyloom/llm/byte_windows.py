@@ -11,11 +11,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from xxhash import xxh3_128_digest
 
 from tallyloom.llm.arrays import (
     as_texts,
     bounds_of,
+    owners,
     ranges,
     run_bounds,
     scramble,
@@ -55,7 +56,7 @@ def anchor_runs(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         data, bounds = text_bytes(batch["text"])
         windows = np.maximum(np.diff(bounds) - width + 1, 0)
         counts = -(-windows // STRETCH_WINDOWS)
-        row, offsets = np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * STRETCH_WINDOWS
+        row, offsets = owners(bounds_of(counts)), ranges(0, counts) * STRETCH_WINDOWS
         sizes = np.minimum(windows[row] - offsets, STRETCH_WINDOWS) + width - 1
         doc_ids, starts = batch["doc_id"].to_numpy()[row], bounds[row] + offsets
 
@@ -152,7 +153,7 @@ def _search(places: Places, width: int, buckets: int) -> Iterator[pa.RecordBatch
         spans += [(d, s + a, s + b + width - 1) for a, b in edges.tolist() for d, s in copies]
         if split:
             starts = np.flatnonzero(is_first[windows])
-            digests = b"".join(xxhash.xxh3_128_digest(piece[a : a + width]) for a in starts.tolist())
+            digests = b"".join(xxh3_128_digest(piece[at : at + width]) for at in starts.tolist())
             seen = np.empty(len(starts), _SIGHTING)
             seen["digest"] = np.frombuffer(digests, np.uint64).reshape(-1, 2)
             seen["doc_id"], seen["start"] = copies[0][0], copies[0][1] + starts

@@ -37,8 +37,9 @@ def find_contamination(
     """One row per indexed document: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
     ``spans`` are the places of all occurrences of the benchmark's windows, and ``n_hit`` counts the
-    words inside any of them. ``item_ids`` names their items, sorted as strings; a window that several
-    items share counts for each. With ``slop``, an occurrence may hold that many extra words.
+    words inside any of them. ``item_ids`` names their items, sorted as strings; a window that
+    several items share counts for each. With ``slop``, an occurrence may hold that many extra
+    words.
 
     An item without words or text has no windows. Repeated items count once, and an item without an
     id hits words but is not listed. An empty benchmark hits nothing. Other columns are not read.

@@ -21,14 +21,14 @@ def derive_records(records: DataFrame) -> DataFrame:
     """The ``series``, ``head`` and ``block`` of the records that derive from each response.
 
     Every response gets a *metadata* record: JSON with all its archive and HTTP headers, its digests
-    and whether they still hold, and its page's title and links. One with readable HTML or plain text
-    also gets a *conversion* record of that whole text, even if it is empty. Both name the response in
-    ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``, and carry the response's address,
-    date and payload digest.
-
-    Other records, and rows without a head, give nothing. A null block is empty, and a header that the
-    response lacks is left out. Ids follow from the response's head, so repeated rows give repeated
-    records. Other columns are not read, and nothing is shuffled.
+    and whether they still hold, and its page's title and links. One with readable HTML or plain
+    text also gets a *conversion* record of that whole text, even if it is empty. Both name the
+    response in ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``, and carry the
+    response's address, date and payload digest.
+
+    Other records, and rows without a head, give nothing. A null block is empty, and a header that
+    the response lacks is left out. Ids follow from the response's head, so repeated rows give
+    repeated records. Other columns are not read, and nothing is shuffled.
     """
     page_type = to_arrow_type(StructType.fromDDL(PAGE_SCHEMA))
 
@@ -94,7 +94,7 @@ def _derivative(record_type: str, content: Column, sibling: Column) -> Column:
 
 
 def _metadata() -> Column:
-    """Archive headers stay a list of pairs, because their order and repeats are part of a record."""
+    """Archive headers stay a list of pairs, because their order and repeats matter."""
     lines = F.filter(F.split("head", r"\r?\n(?![ \t])"), lambda line: line.contains(":"))
     stated = header("WARC-Block-Digest")
     comparable = stated.rlike("^sha1:[A-Z2-7]{32}$")

@@ -118,7 +118,7 @@ def fit_language_filters(
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add ``lang_pred``, the language that has most of a text's n-grams, and their share as ``score``.
+    """Add ``lang_pred``, the language with most of a text's n-grams, and their share as ``score``.
 
     A tie goes to the language with more training text. A text that is null or has no letter gets
     ``und`` and the score 0, as does every text if no language was learned. Texts of any length are

@@ -66,8 +66,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     too repetitive, and ``kept`` any other that did not lose too much. A figure that is exactly at
     its limit passes.
 
-    A null or empty text has zero counts and an empty ``cleaned_text``, and is not kept. Texts of any
-    length are read whole. Every row gives one row, and the new columns replace their namesakes.
+    A null or empty text has zero counts and an empty ``cleaned_text``, and is not kept. Texts of
+    any length are read whole. Every row gives one row, and the new columns replace their namesakes.
     """
     return add_text_columns(docs, partial(_clean, rules), _SCHEMA)
 

@@ -21,7 +21,7 @@ _UNKNOWN = -1
 
 
 class _Open(NamedTuple):
-    """Tokens that began ``depth`` bytes and ``since`` tokens ago: bit i stands for ``first + i``."""
+    """Tokens that began ``depth`` bytes and ``since`` tokens ago; bit i is ``first + i``."""
 
     depth: int
     since: int

@@ -23,6 +23,7 @@ from tallyloom.llm.arrays import (
 from tallyloom.llm.batches import Columns
 from tallyloom.llm.words import CASELESS, split_words
 
+SET_SCHEMA = "shingles array<bigint>"
 SKETCH_SCHEMA = "n_shingles bigint, set_digest binary, keys array<bigint>"
 
 # A key holds a coordinate's number above this many bits of its value.
@@ -62,9 +63,9 @@ def shingle_sets(similarity: Similarity, texts: pa.Array) -> Columns:
     for offset in range(1, width):
         shingles = scramble(shingles[:-1]) + hashes[offset:]
     counts = np.maximum(lengths + padding - width + 1, 0)
-    shingles, bounds = shingles[ranges(bounds_of(lengths + padding)[:-1], counts)], bounds_of(counts)
+    shingles = scramble(shingles[ranges(bounds_of(lengths + padding)[:-1], counts)])
 
-    shingles = scramble(shingles)
+    bounds = bounds_of(counts)
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     firsts = run_bounds(shingles, owners(bounds))[:-1]
@@ -72,7 +73,7 @@ def shingle_sets(similarity: Similarity, texts: pa.Array) -> Columns:
 
 
 def sketch(similarity: Similarity, texts: pa.Array) -> Columns:
-    """The size and digest of each text's set, and one key per coordinate unless the set is empty."""
+    """The size and digest of each text's set, and one key per coordinate unless it is empty."""
     shingles, bounds = list_values(shingle_sets(similarity, texts)["shingles"])
     shingles, sizes = shingles.view(np.uint64), np.diff(bounds)
     starts = bounds[:-1][sizes > 0]
@@ -109,15 +110,15 @@ def link_block(similarity: Similarity, block: pa.Table) -> pa.Table:
     components = block["component"].to_numpy()
     labels, postings, percent = components.copy(), defaultdict(int), similarity.min_percent
     roles = zip(block["resident"].to_pylist(), block["probes"].to_pylist())
+    prefix_ends = key_bounds[1:] - similarity.min_collisions + 1
     for row, (resident, probes) in enumerate(roles):
-        prefix = keys[key_bounds[row] : key_bounds[row + 1] - similarity.min_collisions + 1].tolist()
+        prefix = keys[key_bounds[row] : prefix_ends[row]].tolist()
         if probes and (merged := reduce(or_, (postings.get(key, 0) for key in prefix))):
             met = _set_bits(merged)
             met = met[labels[met] != labels[row]]
             collisions = (signatures[met] == signatures[row]).sum(axis=1)
-            likely = (collisions >= similarity.min_collisions) & (
-                100 * np.minimum(sizes[met], sizes[row]) >= percent * np.maximum(sizes[met], sizes[row])
-            )
+            smaller, larger = np.minimum(sizes[met], sizes[row]), np.maximum(sizes[met], sizes[row])
+            likely = (collisions >= similarity.min_collisions) & (100 * smaller >= percent * larger)
             for other in met[likely][np.argsort(-collisions[likely])].tolist():
                 if labels[other] != labels[row] and _are_similar(sets[row], sets[other], percent):
                     kept, absorbed = sorted((labels[row], labels[other]))

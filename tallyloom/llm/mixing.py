@@ -1,8 +1,9 @@
 """Drawing a training mix whose tokens follow target weights down a tree of groups.
 
-A budget is shared among a node's children by their weights. A child that cannot fill its share hands
-the rest to its siblings, and only if they are all used up does the shortage pass to the parent's
-siblings. So a scarce source does not cost its language any tokens, nor a scarce language its domain.
+A budget is shared among a node's children by their weights. A child that cannot fill its share
+hands the rest to its siblings, and only if they are all used up does the shortage pass to the
+parent's siblings. So a scarce source does not cost its language any tokens, nor a scarce language
+its domain.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,6 +32,9 @@ class Level:
         if not all(0 <= w < float("inf") for w in (*self.weights.values(), self.other_weight)):
             raise ValueError(f"the weights of {self.column} must be finite and not negative")
 
+    def name(self) -> Column:
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(UNKNOWN))
+
     def weight(self, name: Column) -> Column:
         return look_up(name, self.weights, self.other_weight).cast("double")
 
@@ -65,13 +69,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     drawn. Rows without an id are left out, rows that share one are one document, and other columns
     are not read.
     """
-    names = (F.coalesce(F.col(each.column).cast("string"), F.lit(UNKNOWN)) for each in recipe.levels)
+    names = (level.name() for level in recipe.levels)
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     sized = one_row_per_id(docs).select(
         "doc_id", F.array(*names).alias("leaf"), tokens.cast("long").alias("n_tokens")
     )
     sized = materialize(sized, "sizes").where("n_tokens > 0")
-    leaves = sized.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("docs"))
+    leaves = sized.groupBy("leaf").agg(F.expr("sum(n_tokens) supply"), F.expr("count(*) docs"))
     budgets = materialize(plan_budgets(materialize(leaves, "leaves"), recipe), "budgets")
     return _take_prefixes(sized, budgets.where("budget > 0"), recipe.seed)
 
@@ -127,8 +131,8 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 def _take_prefixes(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Only a leaf's last, partial epoch needs an order.
 
-    It is cut into about as many ranges of draws as a range has documents. A document's offset is its
-    range's plus its own in that range, so no task sorts more than the square root of a leaf.
+    It is cut into about as many ranges of draws as a range has documents. A document's offset is
+    its range's plus its own in that range, so no task sorts more than the square root of a leaf.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full_epochs", "doc_id"), 11) / 2**53
     drawn = (

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import add_text_columns
 from tallyloom.llm.documents import document_texts, one_row_per_id
-from tallyloom.llm.minhash import SKETCH_SCHEMA, Similarity, link_block, shingle_sets, sketch
+from tallyloom.llm.minhash import (
+    SET_SCHEMA,
+    SKETCH_SCHEMA,
+    Similarity,
+    link_block,
+    shingle_sets,
+    sketch,
+)
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.skew import skew_join
 from tallyloom.workspace import materialize, release
@@ -55,7 +62,7 @@ def find_near_duplicates(
         "doc_id", "n_shingles", "xxhash64(home, part) AS block", "doc_id AS component"
     )
     residents = residents.join(candidates, "doc_id").join(texts, "doc_id")
-    residents = add_text_columns(residents, partial(shingle_sets, similarity), "shingles array<long>")
+    residents = add_text_columns(residents, partial(shingle_sets, similarity), SET_SCHEMA)
     residents = materialize(residents.drop("text"), "residents")
     roots = _link_components(postings, residents, similarity, block_weight)
     release(candidates, postings, residents)
@@ -98,15 +105,15 @@ def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _prefix_postings(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     prefix = F.slice("keys", 1, F.size("keys") - similarity.min_collisions + 1)
     postings = candidates.select("doc_id", F.explode(prefix).alias("key"))
-    lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("length"))
-    return skew_join(postings, lists.where("length > 1").drop("length"), ["key"])
+    lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
+    return skew_join(postings, lists.where("n > 1").drop("n"), ["key"])
 
 
 def _split_groups(rows: DataFrame, group: str, max_weight: int) -> DataFrame:
     """Add ``part``, which deals each group's documents into parts of about ``max_weight``."""
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
     parts = rows.groupBy(group).agg(F.ceil(weight / max_weight).alias("parts"))
-    return skew_join(rows, parts, [group]).withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    return skew_join(rows, parts, [group]).selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part")
 
 
 def _link_components(

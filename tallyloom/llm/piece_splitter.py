@@ -57,7 +57,9 @@ def _transition(state: int, kind: int) -> tuple[int, int]:
         if run in (_SPACES, _ENDS_IN_BLANK):
             return run, 0
         # The last white space leaves its run: a blank joins the next piece, any other stands alone.
-        return (run, _CUT_PREVIOUS) if state == _ENDS_IN_BLANK else (new_piece, _CUT_PREVIOUS | _CUT)
+        if state == _ENDS_IN_BLANK:
+            return run, _CUT_PREVIOUS
+        return new_piece, _CUT_PREVIOUS | _CUT
     if state == _QUOTED and kind == _STMD:
         return START, 0
     if state == _QUOTED and kind in (_RV, _L):

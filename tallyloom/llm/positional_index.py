@@ -30,7 +30,9 @@ from tallyloom.llm.words import ALPHANUMERIC, split_words
 from tallyloom.operators.skew import skew_join
 from tallyloom.workspace import materialize
 
-INDEX_SCHEMA = "segment long, term string, frequency long, positions array<int>, doc_ids array<long>"
+INDEX_SCHEMA = (
+    "segment long, term string, frequency long, positions array<int>, doc_ids array<long>"
+)
 MATCH_SCHEMA = "doc_id long, phrase_id string, spans array<struct<start: int, end: int>>"
 
 _TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -68,10 +70,10 @@ def document_lengths(index: DataFrame) -> DataFrame:
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """One row per document and ``phrase_id`` that occurs in it, with the ``spans`` of its words.
 
-    ``phrases`` has a ``phrase_id``, which may be null or shared, and ``words`` from ``index_terms``.
-    A match has those words in order, with at most ``slop`` others between them in all. Each start is
-    reported with its nearest end; spans count words from 0, leave out their end, and are sorted.
-    A phrase without words matches nothing.
+    ``phrases`` has a ``phrase_id``, which may be null or shared, and ``words`` from
+    ``index_terms``. A match has those words in order, with at most ``slop`` others between them in
+    all. Each start is reported with its nearest end; spans count words from 0, leave out their end,
+    and are sorted. A phrase without words matches nothing.
 
     Only the postings of the phrases' words are read on. A phrase is sent to the segments that hold
     its rarest word, so the phrases may be of any number and are never collected.
@@ -137,14 +139,16 @@ class _Segment:
 
     def next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Where each term next occurs; beyond any position if it does not."""
-        return self._entries[np.searchsorted(self._entries, (terms << 32) + earliest)] - (terms << 32)
+        lists = terms << 32
+        return self._entries[np.searchsorted(self._entries, lists + earliest)] - lists
 
 
 def _search_segment(rows: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
     segment, words = _Segment(rows), phrases["words"].combine_chunks()
     terms = pc.index_in(words.flatten(), segment.terms).fill_null(len(segment.terms))
     terms, bounds = terms.to_numpy().astype(np.int64), bounds_of(words.value_lengths().to_numpy())
-    phrase, starts, ends = np.hstack([np.empty((3, 0), int), *_matches(segment, terms, bounds, slop)])
+    matches = _matches(segment, terms, bounds, slop)
+    phrase, starts, ends = np.hstack([np.empty((3, 0), int), *matches])
 
     ids = pc.dictionary_encode(phrases["phrase_id"].combine_chunks(), null_encoding="encode")
     doc = np.searchsorted(segment.doc_bounds, starts, "right") - 1
@@ -165,7 +169,7 @@ def _search_segment(rows: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
 def _matches(
     segment: _Segment, terms: np.ndarray, bounds: np.ndarray, slop: int
 ) -> Iterator[np.ndarray]:
-    """The phrase number, start and end of every match, for a bounded number of candidates at once."""
+    """The phrase number, start and end of every match, a bounded lot of candidates at a time."""
     lengths, frequencies = np.diff(bounds), np.diff(segment.bounds)[terms]
     by_rarity = np.lexsort((frequencies, owners(bounds)))
     rarest = by_rarity[bounds[:-1]]
@@ -203,5 +207,5 @@ def _in_order(
         due = offset < lengths[phrase]
         found = segment.next_position(terms[bounds[phrase] + offset * due], ends)
         close = ~due | (found <= starts + offset + (slop if offset else 0))
-        phrase, starts, ends = phrase[close], starts[close], np.where(due, found, ends - 1)[close] + 1
+        phrase, starts, ends = phrase[close], starts[close], np.where(due, found + 1, ends)[close]
     return np.array([phrase, starts, ends])

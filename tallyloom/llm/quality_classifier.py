@@ -80,7 +80,7 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "repeated_pairs": in_repeated_pair / words,
         "repeated_words": in_repeated_word / words,
         "repeated_lines": profile.over_lines(profile.line_repeats) / lines,
-        "repeated_line_chars": profile.over_lines(profile.line_repeats * profile.line_chars) / chars,
+        "repeated_chars": profile.over_lines(profile.line_repeats * profile.line_chars) / chars,
         "capitals": count_bytes(texts, string.ascii_uppercase.encode()) / size,
         "digits": count_bytes(texts, string.digits.encode()) / size,
         "punctuation": count_bytes(texts, string.punctuation.encode()) / size,

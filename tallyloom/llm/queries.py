@@ -26,7 +26,7 @@ CONTEXT_TOKENS = 512
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality. A third is ``held_out`` of training, to test the model on."""
+    """Each document's learned quality. A third is ``held_out`` of training, as a test."""
     docs, held_out = _texts(spark, data_dir), in_fold(1, 3)
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = score_quality(docs, model)

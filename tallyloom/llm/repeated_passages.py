@@ -2,12 +2,12 @@
 
 No machine can index a whole corpus, but equal windows need only meet in the same index.
 
-1. A window's *anchor* depends on its bytes alone, so equal windows have the same one. A window whose
-   anchor occurs once in the corpus is unique, which clears most text without moving it.
+1. A window's *anchor* depends on its bytes alone, so equal windows have the same one. A window
+   whose anchor occurs once in the corpus is unique, which clears most text without moving it.
 2. The other windows go to the *shard* of the place where their anchor first occurs. Neighbouring
    windows mostly go the same way and travel as one piece of text.
-3. Each task builds the Burrows-Wheeler transform of a few shards, and extends intervals backwards up
-   to the minimum length. Suffixes that this does not tell apart start a repeat.
+3. Each task builds the Burrows-Wheeler transform of a few shards, and extends intervals backwards
+   up to the minimum length. Suffixes that this does not tell apart start a repeat.
 4. The shard of a passage in very many documents is split into parts. Each part then also reports a
    128-bit digest of each of its distinct windows, which reveals the repeats between parts.
 """
@@ -36,20 +36,20 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
-    A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts anywhere else in
-    the input, even overlapping itself. No occurrence is favoured: all of them go. Matches never
+    A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts anywhere else
+    in the input, even overlapping itself. No occurrence is favoured: all of them go. Matches never
     cross documents. Spans are maximal and sorted, and leave out their ``end``. ``kept`` is binary,
     because a cut may fall inside a character.
 
-    A null or short text loses nothing, and texts of any length are searched whole. Rows without an id
-    are left out, rows that share one are one document, and other columns are not read. An anchor
+    A null or short text loses nothing, and texts of any length are searched whole. Rows without an
+    id are left out, rows that share one are one document, and other columns are not read. An anchor
     with more than ``anchor_load`` bytes of text is split, which never changes the result.
     """
     if not 1 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must lie between 1 and 1,048,576")
     texts = document_texts(docs).withColumn("text", F.expr("binary(coalesce(text, ''))"))
-    runs = texts.mapInArrow(partial(byte_windows.anchor_runs, min_bytes), byte_windows.ANCHOR_SCHEMA)
-    runs = materialize(runs, "anchors")
+    anchor_runs = partial(byte_windows.anchor_runs, min_bytes)
+    runs = materialize(texts.mapInArrow(anchor_runs, byte_windows.ANCHOR_SCHEMA), "anchors")
     suspects = materialize(_assign_shards(runs, min_bytes, anchor_load), "suspects")
     release(runs)
     repeats = _find_repeats(texts, suspects, min_bytes)
@@ -71,7 +71,7 @@ def remove_repeated_passages(
 
 
 def _assign_shards(runs: DataFrame, width: int, anchor_load: int) -> DataFrame:
-    """The runs whose anchor recurs, each with its ``shard`` and whether that is part of a ``split``."""
+    """The runs whose anchor recurs, each with its ``shard`` and whether that was ``split``."""
     place = F.expr(f"shiftleft(xxhash64(doc_id), 20) | (first DIV {_PLACE_BYTES})")
     load = F.sum(F.col("last") - F.col("first") + width)
     # Rounding to a power of two makes neighbouring anchors agree on the number of parts.

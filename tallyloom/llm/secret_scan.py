@@ -1,9 +1,9 @@
 """Finding credentials in every version of every file, while scanning no content twice.
 
-Each text is a *blob*, named by its SHA-256. A ledger records which versions of which rules have seen
-each blob, and what they found. A run scans only the pairs that the ledger lacks, so copies, renamed
-files and unchanged history cost one hash, and a changed rule is the only one that runs again. The
-ledger holds positions, never the secrets. Everything here is a built-in Spark function.
+Each text is a *blob*, named by its SHA-256. A ledger records which versions of which rules have
+seen each blob, and what they found. A run scans only the pairs that the ledger lacks, so copies,
+renamed files and unchanged history cost one hash, and a changed rule is the only one that runs
+again. The ledger holds positions, never the secrets. Everything here is a built-in Spark function.
 """
 
 import hashlib
@@ -43,7 +43,7 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
     ),
@@ -74,7 +74,7 @@ class BlobLedger:
         return spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
 
     def update(self, versions: DataFrame, keys: Sequence[str], rules: Sequence[SecretRule]) -> int:
-        """Scan each blob with the rules that have not seen it, and return the number of such pairs."""
+        """Scan each blob with the rules that have not seen it, and count those pairs."""
         blobs = versions.select(_blob(), F.xxhash64(*keys).alias("place"), "text")
         seen = (
             self.read(versions.sparkSession)
@@ -114,9 +114,9 @@ def scan_secrets(
     """Bring the ledger up to date, and add to each row the findings in its ``text``.
 
     ``keys`` are the columns that tell versions apart, such as a path and a revision. A finding has
-    the ``kind``, ``start`` and ``end`` of a whole match, in code points from 0 and with the end left
-    out. Each rule's matches are leftmost and do not overlap, though those of different rules may.
-    Findings are ordered by their start, and on a tie as their rules are.
+    the ``kind``, ``start`` and ``end`` of a whole match, in code points from 0 and with the end
+    left out. Each rule's matches are leftmost and do not overlap, though those of different rules
+    may. Findings are ordered by their start, and on a tie as their rules are.
 
     A null or empty text has no findings, and texts of any length are scanned whole. Every row gives
     one row, also if its keys are null or repeated. An existing ``output`` column is replaced.

@@ -82,9 +82,9 @@ def compile_tokenizer(path: str) -> CompiledTokenizer:
 def count_tokens(docs: DataFrame, tokenizer: CompiledTokenizer) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, without tokens for the beginning or end of a text.
 
-    A null or empty text has 0 of each. Texts of any length are counted whole, and bytes that are not
-    UTF-8 count as the replacement character. Every row gives one row, and the new columns replace
-    their namesakes.
+    A null or empty text has 0 of each. Texts of any length are counted whole, and bytes that are
+    not UTF-8 count as the replacement character. Every row gives one row, and the new columns
+    replace their namesakes.
     """
     shared = broadcast_model(docs.sparkSession, tokenizer)
     return add_text_columns(docs, partial(_count, shared), "n_bytes bigint, n_tokens bigint")

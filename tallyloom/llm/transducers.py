@@ -49,9 +49,9 @@ def _state_maps(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each chunk's state map, over just those states in which the chunk before it can end.
 
-    ``entries[k, j]`` is the k-th state in which chunk ``j`` may begin, or -1. From there the machine
-    goes on to entry number ``successors[k, j]`` of the next chunk. Tokenizers forget quickly, so
-    two entries per chunk are usual, however many states there are.
+    ``entries[k, j]`` is the k-th state in which chunk ``j`` may begin, or -1. From there the
+    machine goes on to entry number ``successors[k, j]`` of the next chunk. Tokenizers forget
+    quickly, so two entries per chunk are usual, however many states there are.
     """
     entries, exits = [], []
     untried, has_restart = np.full(steps.shape[1], START), ~carries_on.all(axis=0)
@@ -76,8 +76,8 @@ def _new(states: np.ndarray, entries: list[np.ndarray]) -> np.ndarray:
 def _passed_along(states: np.ndarray, has_restart: np.ndarray) -> np.ndarray:
     """Offer each state to the idle chunks after its own as well, as far as the next restart.
 
-    In a long run such as "aaaa", the machine remembers whether it is at an odd or an even place. The
-    state that shows this would otherwise be discovered only one chunk at a time.
+    In a long run such as "aaaa", the machine remembers whether it is at an odd or an even place.
+    The state that shows this would otherwise be discovered only one chunk at a time.
     """
     sources = np.where((states >= 0) | np.roll(has_restart, 1), np.arange(len(states)), 0)
     return states[np.maximum.accumulate(sources)]

@@ -78,7 +78,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def write_archives(records: DataFrame, folder: str, compression_level: int = 1) -> DataFrame:
-    """Write records, and return the ``uri``, ``series``, ``n_records`` and ``n_bytes`` of each file.
+    """Write records, and return each file's ``uri``, ``series``, ``n_records`` and ``n_bytes``.
 
     Each task writes one file per value of the ``series`` column, which ends the file's name. Every
     record is a gzip member of its own, so that readers can seek to it. A file gets its name only

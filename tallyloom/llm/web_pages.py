@@ -26,7 +26,8 @@ _MARKUP = re.compile(
 # The HTML elements that start or end a line of text.
 _LINE_BREAKS = frozenset(
     """address article aside blockquote body br caption dd div dl dt figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul""".split()
+    h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul
+    """.split()
 )
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 
@@ -54,7 +55,7 @@ def read_response(block: bytes) -> dict:
 
 
 def read_html(source: str) -> dict:
-    """A page's ``title``, its ``links`` as written, and its visible ``text`` with a line per block."""
+    """A page's ``title``, its ``links`` as written, and its visible ``text``, a line per block."""
     parts = _MARKUP.split(source)
     title, links, lines = None, [], [[parts[0]]]
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):

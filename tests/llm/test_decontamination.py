@@ -64,7 +64,7 @@ def test_odd_texts_and_items_among_untidy_rows(spark):
 
     found = rows_of(report, *REPORT)
     assert found == brute_force.contamination(texts, items)
-    assert found[:4] == [(0, 30, 30, ["10", "9"]), (1, 9, 0, []), (2, 9, 0, []), (3, 23, 22, ["10"])]
+    assert [row[2:] for row in found[:4]] == [(30, ["10", "9"]), (0, []), (0, []), (22, ["10"])]
 
 
 def test_an_empty_benchmark_and_a_corpus_without_words(spark):

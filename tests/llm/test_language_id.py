@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, table
 
 # More languages than one byte has bits.
 SYLLABLES = {f"l{c}": f"{c}a {c}o{c} e{c}i" for c in "bcdfghjklm"} | {"ja": "日本 語 です の"}
+GUESS = ("lang_pred", "score")
 
 
 def labelled(spark, rows):
@@ -28,13 +29,13 @@ def filters(spark):
 
 def test_unseen_texts_in_any_case(spark, filters):
     rows = [(lang, prose(9, 15, parts).upper()) for lang, parts in SYLLABLES.items()]
-    found = rows_of(identify_languages(labelled(spark, rows), filters), "lang", "lang_pred", "score")
+    found = rows_of(identify_languages(labelled(spark, rows), filters), "lang", *GUESS)
     assert all(lang == guess and 0.7 < score <= 1 for lang, guess, score in found)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, filters):
     texts = dict(enumerate([*ODD_TEXTS, "12 + 3 = 15 😀 ́"]))
-    found = rows_of(identify_languages(documents(spark, texts), filters), "text", "lang_pred", "score")
+    found = rows_of(identify_languages(documents(spark, texts), filters), "text", *GUESS)
     for text, guess, score in found:
         if any(map(str.isalpha, text or "")):
             assert guess in SYLLABLES and 0 <= score <= 1
@@ -49,7 +50,8 @@ def test_a_text_scores_the_same_whatever_its_neighbours(filters):
 
 
 def test_false_positives_are_taken_off(spark):
-    full = fit_language_filters(labelled(spark, [("x", prose(1, 9000, " ".join(string.ascii_lowercase)))]))
+    babble = prose(1, 9000, " ".join(string.ascii_lowercase))
+    full = fit_language_filters(labelled(spark, [("x", babble)]))
     foreign = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 50_000)))
     assert full.false_positive_rates[0] > 0.004
     assert full.hit_shares(pa.array([foreign]))[0, 0] < full.false_positive_rates[0] / 5
@@ -62,7 +64,8 @@ def test_a_tie_goes_to_the_language_with_more_text(spark):
 
 
 def test_without_training_rows_nothing_is_determined(spark):
-    found = identify_languages(documents(spark, {1: "word"}), fit_language_filters(labelled(spark, [])))
+    untrained = fit_language_filters(labelled(spark, []))
+    found = identify_languages(documents(spark, {1: "word"}), untrained)
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
 
 
@@ -73,6 +76,6 @@ def test_too_many_languages_are_refused(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_table):
     truth = {row["doc_id"]: row["lang"] for row in sample_table("documents")}
-    tested = [row for row in queries.document_languages(spark, sample_dir).collect() if row.held_out]
+    tested = queries.document_languages(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in tested} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in tested]) > 0.97

@@ -16,7 +16,7 @@ def numbered(first, last):
 
 
 def test_collisions_estimate_similarity():
-    texts = [numbered(1000 * n + shift, 1000 * n + shift + 73) for n in range(300) for shift in (0, 10)]
+    texts = [numbered(at, at + 73) for n in range(300) for at in (1000 * n, 1000 * n + 10)]
     keys = sketch(Similarity(), pa.array(texts))["keys"].flatten().to_numpy().reshape(300, 2, -1)
     collisions = (keys[:, 0] == keys[:, 1]).sum(axis=1)
     assert collisions.mean() == pytest.approx(128 * 0.75, abs=1)
@@ -33,7 +33,8 @@ def test_odd_texts_ties_and_chains_among_untidy_rows(spark):
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, " ONE\n", "É", "é", "a b", "b a"], start=-5))
     texts[30] = edited(ODD_TEXTS[-1], 1, 100)
     # Exactly three quarters, and just less.
-    texts |= {40: numbered(1, 79), 41: numbered(1, 104), 42: numbered(201, 278), 43: numbered(201, 303)}
+    texts |= {40: numbered(1, 79), 41: numbered(1, 104)}
+    texts |= {42: numbered(201, 278), 43: numbered(201, 303)}
     texts |= {99 - step: numbered(1000 + 10 * step, 1100 + 10 * step) for step in range(30)}
 
     found = rows_of(find_near_duplicates(untidy(spark, texts)))

@@ -17,7 +17,9 @@ COLUMNS = {
     ),
     queries.token_counts: "n_bytes bigint, n_tokens bigint, over_limit boolean",
     queries.near_duplicates: "n_shingles bigint, component_id bigint, kept boolean",
-    queries.repeated_passages: "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.repeated_passages: (
+        "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    ),
     queries.document_languages: "held_out boolean, lang_pred string, score double",
     queries.line_quality: (
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -90,4 +92,4 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     ]
     uses = results[5].collect()
     assert all(use.text == final[use.doc_id] for use in uses)
-    assert sum(use.n_taken for use in uses) == sum(len((text or "").split()) for text in final.values())
+    assert sum(use.n_taken for use in uses) == len(" ".join(filter(None, final.values())).split())

@@ -16,7 +16,7 @@ from tallyloom.llm.minhash import Similarity, sketch
 from tallyloom.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from tallyloom.llm.token_counts import compile_tokenizer, count_tokens
 from tests.compare import rows_of
-from tests.llm.corpus import table, untidy
+from tests.llm.corpus import untidy
 
 WORKER = """
 import pickle, sys
@@ -28,7 +28,7 @@ print(len([function(texts) for function in functions]))
 
 @pytest.fixture(scope="module")
 def models(spark):
-    rows = table(spark, [(1, "Some text.", "en", 1)], "doc_id long, text string, lang string, quality int")
+    rows = spark.sql("SELECT 1L AS doc_id, 'Some text.' AS text, 'en' AS lang, 1 AS quality")
     tokenizer = compile_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     return fit_quality_model(rows, rows), fit_language_filters(rows), tokenizer
 
@@ -65,7 +65,8 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, score
 
 def test_array_code_runs_in_a_process_that_cannot_import_the_library(models):
     _, filters, tokenizer = models
-    functions = [document_statistics, filters.hit_shares, tokenizer.count, partial(sketch, Similarity())]
+    signatures = partial(sketch, Similarity())
+    functions = [document_statistics, filters.hit_shares, tokenizer.count, signatures]
     task = cloudpickle.dumps((functions, pa.array(["Some text."], pa.large_string())))
     done = subprocess.run([sys.executable, "-c", WORKER], input=task, capture_output=True)
     assert done.stdout.strip() == b"4", done.stderr.decode()

@@ -71,7 +71,7 @@ def test_tokens_that_are_run_together(compiled, library):
 
 
 def test_long_runs_whose_place_the_machine_must_remember(compiled, library):
-    texts = [lead + unit * 20_001 for unit in ("a", "-", "0", " ", "ab", "abc") for lead in ("", "b")]
+    texts = [lead + unit * 20_001 for unit in (*"a-0 ", "ab", "abc") for lead in ("", "b")]
     assert_same_counts(compiled, library, texts)
 
 
@@ -104,5 +104,6 @@ def test_odd_texts(spark, compiled, library):
 def test_the_sample_corpus(spark, sample_dir, sample_texts, library):
     counts = true_counts(library, sample_texts.values())
     assert rows_of(queries.token_counts(spark, sample_dir)) == sorted(
-        (doc, len(text.encode()), n, n > 512) for (doc, text), n in zip(sample_texts.items(), counts)
+        (doc, len(text.encode()), n, n > 512)
+        for (doc, text), n in zip(sample_texts.items(), counts)
     )
