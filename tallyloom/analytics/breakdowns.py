@@ -96,8 +96,8 @@ def split_vat_pool(
     """Explain each state's monthly VAT as an equal part, a part by population and a remainder.
 
     The remainder is what the state got for the VAT raised in it, and ``derivation_share`` is its
-    share of what the formula leaves for that. Only listed states with a known population and positive
-    VAT share in a month's pool. One row per month is broadcast.
+    share of what the formula leaves for that. Only listed states with a known population and
+    positive VAT share in a month's pool. One row per month is broadcast.
     """
     populous = members.where("population > 0").select("state", "population")
     vat = income.groupBy(*CELL).agg(exact_sum("gross_vat_allocation", "vat")).where("vat > 0")

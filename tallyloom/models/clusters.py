@@ -1,8 +1,9 @@
 """Peer groups of states with a similar revenue mix, by k-means.
 
 MLlib's k-means starts from a single draw that depends on how the rows are partitioned. Here many
-starts run side by side, each step being one aggregation over all mixes, and their seeds are drawn by
-hashing the mixes. So the same input always gives the same groups, and only centres are collected.
+starts run side by side, each step being one aggregation over all mixes, and their seeds are drawn
+by hashing the mixes. So the same input always gives the same groups, and only centres are
+collected.
 """
 
 import json
@@ -83,10 +84,12 @@ def _assign(rows: DataFrame, centres: str, k: int) -> DataFrame:
         " + ".join(f"pow({share} - {centres}[{group}][{at}], 2)" for at, share in enumerate(SHARES))
         for group in range(k)
     )
-    return rows.selectExpr("*", f"array({', '.join(distances)}) AS {centres}_all").selectExpr(
-        "*",
-        f"array_min({centres}_all) AS {centres}_distance",
-        f"int(array_position({centres}_all, array_min({centres}_all)) - 1) AS {centres}_group",
+    each, least = f"{centres}_all", f"array_min({centres}_all)"
+    return rows.withColumn(each, F.array(*map(F.expr, distances))).withColumns(
+        {
+            f"{centres}_distance": F.expr(least),
+            f"{centres}_group": F.expr(f"int(array_position({each}, {least}) - 1)"),
+        }
     )
 
 
@@ -95,10 +98,10 @@ def _draw_seeds(mixes: DataFrame, k: int, starts: int) -> list[Centres]:
     seeds = [[] for _ in range(starts)]
     for drawn in range(k):
         uniform = f"(shiftrightunsigned(xxhash64(state, start, {drawn}), 11) + 1) / pow(2, 53)"
-        rows = _per_start(mixes, centres=seeds)
-        rows = _assign(rows, "centres", drawn) if drawn else rows.selectExpr("*", "1 centres_distance")
-        winner = f"min(struct(-ln({uniform}) / centres_distance, array({', '.join(SHARES)}) mix)).mix"
-        for start, mix in rows.where("centres_distance > 0").groupBy("start").agg(F.expr(winner)).collect():
+        rows = _per_start(mixes, centres=seeds).withColumn("centres_distance", F.lit(1))
+        runners = (_assign(rows, "centres", drawn) if drawn else rows).where("centres_distance > 0")
+        finish = F.struct(-F.expr(f"ln({uniform}) / centres_distance"), F.array(*SHARES))
+        for start, (_, mix) in runners.groupBy("start").agg(F.min(finish)).collect():
             seeds[start].append(mix)
     return seeds
 

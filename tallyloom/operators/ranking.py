@@ -21,8 +21,8 @@ def add_ranks(
     that equals a cut has a slice to itself. Everything there ties, so it is salted by
     ``spread_by``, which takes care of amounts that a great many rows share.
 
-    Amounts are non-null and finite. ``within`` names a few large groups, such as months, because one
-    count per group and slice is broadcast. ``rows`` is read several times: pass a stored table.
+    Amounts are non-null and finite. ``within`` names a few large groups, such as months, because
+    one count per group and slice is broadcast. ``rows`` is read several times: pass a stored table.
     """
     pieces = min(4 * parallelism(rows.sparkSession), _MAX_PIECES)
     fractions = ", ".join(f"{step / pieces}D" for step in range(1, pieces))
@@ -56,7 +56,7 @@ def add_ranks(
 
 
 def exact_medians(rows: DataFrame, amounts: Sequence[str], spread_by: str) -> DataFrame:
-    """One row: the ``count`` of rows and each amount's median. Pass a stored table, as for ranks."""
+    """One row: the ``count`` of rows and each amount's median. Pass a stored table."""
     count = rows.count()
 
     def greatest(amount: str, place: int) -> str:

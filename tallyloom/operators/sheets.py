@@ -45,7 +45,7 @@ def select_sheet(rows: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def sheet_layouts(rows: DataFrame, *specs: ReportSpec) -> DataFrame:
-    """One row per file and spec whose sheet it has, with the headers resolved and the ``blocks``."""
+    """One row per file and spec whose sheet it has, with resolved headers and its ``blocks``."""
     markers = ", ".join(map(text_literal, sorted(MISSING_VALUE_MARKERS)))
 
     def columns_where(condition: str) -> str:

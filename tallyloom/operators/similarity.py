@@ -45,7 +45,8 @@ def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) ->
         raise ValueError(f"max_distance must be 1 or 2, not {max_distance}")
     names = members.selectExpr("state", "upper(state) AS text", "0L AS key")
     longest = names.selectExpr(f"max(length(text)) + {max_distance}").scalar()
-    typed = labels.where(F.length("label") <= longest).selectExpr("label", "label AS text", "0L AS key")
+    within_reach = labels.where(F.length("label") <= longest)
+    typed = within_reach.selectExpr("label", "label AS text", "0L AS key")
 
     pairs = []
     while True:

@@ -71,7 +71,7 @@ class IncrementalLoad:
     def watch(
         self, source: ReportSource, members: DataFrame, terms: DataFrame, seconds: float | None
     ) -> Iterator[Refresh | None]:
-        """Refresh now, and then for ever with so many seconds in between; only once without them."""
+        """Refresh now and, if ``seconds`` are given, for ever after with that pause in between."""
         yield self.refresh(source, members, terms)
         while seconds is not None:
             time.sleep(seconds)

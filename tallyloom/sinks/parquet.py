@@ -28,7 +28,8 @@ def _check_layout(spark: SparkSession, path: str, partition_by: tuple[str, ...]
 
     An overwrite would delete such files, and new partition folders would hide them from readers.
     """
-    if name := Location(spark, path).stray_child(f"{partition_by[0]}=" if partition_by else "part-"):
+    prefix = f"{partition_by[0]}=" if partition_by else "part-"
+    if name := Location(spark, path).stray_child(prefix):
         raise ValueError(f"{path} holds {name!r}, which is not part of this table")
 
 
@@ -39,8 +40,8 @@ def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
         staged.move_children_to(path)
 
 
-def _writer(rows: DataFrame, partition_by: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
-    writer = rows.write.format("parquet").partitionBy(*partition_by)
+def _writer(rows: DataFrame, folders: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
+    writer = rows.write.format("parquet").partitionBy(*folders)
     return writer.option("partitionOverwriteMode", mode)
 
 

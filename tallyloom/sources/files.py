@@ -32,9 +32,10 @@ _ENTRIES = pa.schema(
         "error": pa.string(),
     }
 )
-_ENTRIES_DDL = """
-    source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint, error string
-"""
+_ENTRIES_DDL = (
+    "source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint, "
+    "error string"
+)
 _ENTRIES_PER_BATCH = 10_000
 _READS_AT_ONCE = 16
 # How object stores say that something is forbidden.
@@ -119,7 +120,7 @@ class Archive:
         return [year for year, present in zip(years, found.first()) if present]
 
     def listing(self, spark: SparkSession, years: Sequence[int]) -> Listing:
-        """The files in some year folders. An archive has no folders that could fail to be listed."""
+        """The files in some year folders. Nothing in an archive is unlistable."""
         archive = self._read(spark, years)
         no_folders = archive.selectExpr("source_path", "string(NULL) AS error").limit(0)
         return Listing(archived_files(archive), no_folders)

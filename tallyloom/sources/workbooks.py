@@ -1,7 +1,7 @@
 """Decoding workbooks of any size on the executors, without a shuffle.
 
-A zip archive cannot be split, so one task opens one whole workbook. It holds the packed file and its
-shared strings, but streams the sheets: never more than a block of their rows is in memory.
+A zip archive cannot be split, so one task opens one whole workbook. It holds the packed file and
+its shared strings, but streams the sheets: never more than a block of their rows is in memory.
 """
 
 from collections import deque
@@ -43,8 +43,8 @@ def read_sheet_blocks(
     Each block of ``rows`` comes with its sheet's first row as ``header``, and with the positions of
     the columns that are ``filled`` anywhere below it, and of those ``with_data`` there. A file that
     gives no block still has one row: with an ``error`` if it is damaged, with only ``sheet_names``
-    if the sheet is absent, and with neither if it was passed without ``content`` and ``base``, which
-    leaves it unread.
+    if the sheet is absent, and with neither if it was passed without ``content`` and ``base``,
+    which leaves it unread.
     """
     return files.select("source_path", "modified_at", "content", "base").mapInArrow(
         partial(_decode_files, sheet_key, connect=connect),
@@ -112,7 +112,7 @@ def _decode(content: bytes | OSError | None, sheet_key: str | None) -> Iterator[
 
 
 class _Sheet:
-    """What one pass over a sheet keeps: its layout, and its ``rows`` unless they outweigh ``room``."""
+    """What a pass over a sheet keeps: its layout, and its ``rows`` if there is ``room``."""
 
     def __init__(self, rows: Iterable[SheetRow], room: int) -> None:
         self.rows: list[SheetRow] | None = []

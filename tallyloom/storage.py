@@ -40,8 +40,8 @@ class Location:
         """A name in a folder that is not hidden and lacks a prefix. The JVM sifts the entries."""
         if not self.exists():
             return None
-        departures = [f"{prefix[:at]},{prefix[:at]}[!{prefix[at]}]*" for at in range(1, len(prefix))]
-        pattern = "{" + ",".join([f"[!{prefix[0]}_.]*", *departures]) + "}"
+        partial = (f"{prefix[:at]},{prefix[:at]}[!{prefix[at]}]*" for at in range(1, len(prefix)))
+        pattern = "{" + ",".join([f"[!{prefix[0]}_.]*", *partial]) + "}"
         strays = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
         return strays[0].getPath().getName() if strays else None
 

@@ -84,7 +84,7 @@ def test_each_bad_file_gets_a_status_and_stops_nothing(spark, tmp_path, table, m
     assert rows_of(table.read(spark), *FIGURES) == [("Abia", month(0), 1)] * 2
 
 
-def test_storage_faults_are_reported_and_stop_nothing(spark, tmp_path, table, members, terms, caplog):
+def test_storage_faults_are_reported_not_fatal(spark, tmp_path, table, members, terms, caplog):
     def connect(uri):
         storage, root = open_filesystem(uri)
 

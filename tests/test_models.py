@@ -98,7 +98,8 @@ def test_forecast_beats_the_baseline_on_held_out_months(spark, sample_dir):
 
 
 def test_the_error_is_the_exact_median_over_paid_months(spark):
-    rows = [(9.0, 8.0, 8), (6.0, 8.0, 8), (12.0, 8.0, 8), (80.0, 4.0, 8), (1.0, 1.0, 0), (1.0, 1.0, None)]
+    rows = [(9.0, 8.0, 8), (6.0, 8.0, 8), (12.0, 8.0, 8), (80.0, 4.0, 8)]
+    rows += [(1.0, 1.0, 0), (1.0, 1.0, None)]
     forecasts = frame(spark, rows, "forecast double, baseline double, actual bigint")
     assert rows_of(forecast_errors(forecasts.selectExpr("*", "'a' AS state"))) == [(4, 0.375, 0.0)]
 

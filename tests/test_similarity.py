@@ -62,7 +62,7 @@ def test_near_matches_finds_exactly_the_close_pairs(spark, names, limit):
 
 
 def with_shared_prefix(spark, count, letters):
-    """Names that differ only in their last eight letters, and a version of each with slips there."""
+    """Names that differ only in their last eight letters, and each again with slips there."""
     random, prefix = Random(count), "GREATER NORTHERN HIGHLANDS COUNCIL " * 2
     endings = sorted({"".join(random.choices(letters, k=8)) for _ in range(count)})
     listed = [prefix + ending for ending in endings]

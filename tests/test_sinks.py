@@ -1,5 +1,7 @@
 """Warehouse, catalog and Parquet targets, and falling back from one to the next."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -130,7 +132,7 @@ def test_an_overwrite_never_deletes_unrelated_files(tmp_path, income):
 
 def year_of_rows(spark, year, fail=False):
     """Sorted rows, of which the last can be made to fail the task that writes it."""
-    rows = [income_row(f"state {at:03d}", month(12 * (year - 2020) + at % 2), at) for at in range(99)]
+    rows = [income_row(f"state {at:03d}", date(year, 1 + at % 2, 1), at) for at in range(99)]
     ordered = frame(spark, rows, "monthly_income").orderBy("year", "month_number", "state")
     fault = F.expr(f"if({fail} AND state = 'state 097', raise_error('disk full'), source_file)")
     return ordered.withColumn("source_file", fault)

@@ -28,7 +28,7 @@ STRINGS = """
 
 def sheets_of(content):
     return [
-        (name, [(at, [cells.get(column) for column in range(max(cells) + 1)]) for at, cells in rows])
+        (name, [(at, list(map(cells.get, range(max(cells) + 1)))) for at, cells in rows])
         for name, rows in Workbook(content).sheets()
     ]
 
