@@ -59,7 +59,7 @@ def revenue_mix_clusters(
         running, finished = _refine(mixes, running)
         settled += finished
         if settled and not running:
-            _, best = min(settled)
+            _, best = min(settled, key=lambda start: start[0])
             assigned = _assign(_per_start(mixes, centres=[best]), "centres", len(best))
             return assigned.select(*mixes.columns, F.col("centres_group").alias("cluster"))
         if not running:

@@ -73,7 +73,8 @@ def sheet_lines(rows: DataFrame, spec: ReportSpec = INCOME, wanted: str = "true"
     ``wanted`` selects sheets by a condition on their ``positions`` or ``key_header``.
     """
     layouts = locate_columns(sheet_layouts(rows, spec))
-    return project_canonical(join_layouts(drop_empty_rows(rows), layouts, spec, wanted), spec)
+    lines = join_layouts(drop_empty_rows(rows), layouts, spec, wanted=wanted)
+    return project_canonical(lines, spec)
 
 
 def report_lines(rows: DataFrame, spec: ReportSpec = INCOME) -> DataFrame:

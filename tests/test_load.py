@@ -91,6 +91,8 @@ def test_storage_faults_are_reported_not_fatal(spark, tmp_path, table, members,
         def unless_forbidden(action, target, path):
             if path.endswith(("/2021", "/locked", "locked.xlsx")):
                 raise PermissionError(path)
+            if path.endswith("gone.xlsx"):
+                storage.delete_file(path)
             return action(target)
 
         guarded = SimpleNamespace(
@@ -100,9 +102,8 @@ def test_storage_faults_are_reported_not_fatal(spark, tmp_path, table, members,
         return guarded, root
 
     paths = ["2020/Jan x.xlsx", "2020/Feb locked.xlsx", "2020/locked/May x.xlsx", "2021/Feb x.xlsx"]
-    files = dict.fromkeys([*paths, "2022/notes.txt"], report(("Abia", 1)))
+    files = dict.fromkeys([*paths, "2020/Mar gone.xlsx", "2022/notes.txt"], report(("Abia", 1)))
     tree = FolderTree(tree_of(tmp_path, files).base, connect=connect)
-    (tmp_path / "reports" / "2020" / "Mar gone.xlsx").symlink_to(tmp_path / "nowhere")
 
     done = run_load(tree, members, terms, [table])
 
