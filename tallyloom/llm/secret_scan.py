@@ -141,7 +141,7 @@ def scan_secrets(
 
 
 def redact_documents(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
-    """The same rows and columns with every secret masked, and any ``n_chars`` corrected for that."""
+    """The same rows and columns with every secret masked, and any ``n_chars`` corrected."""
     findings = f"findings_{uuid.uuid4().hex}"
     scanned = scan_secrets(docs, ledger, output=findings)
     masked = scanned.withColumn("text", redact(F.col("text"), F.col(findings)))
