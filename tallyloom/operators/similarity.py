@@ -16,7 +16,9 @@ from tallyloom.workspace import materialize
 # More blocks make keys more selective, but a label needs about 4.5 * _BLOCKS^2 keys for two edits.
 _BLOCKS = 8
 # A key that more names than this share is crowded.
-_CROWD = 32
+_CROWD = 4
+# A text of this length has about 300 deletion keys for two edits.
+_SHORT = 24
 _WINDOW = 64
 
 
@@ -33,32 +35,59 @@ def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> Da
 def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
     """The pairs of ``label`` and ``state`` that are worth measuring, some of them repeatedly.
 
-    A name is cut into blocks. Each edit spoils one block, so the name is keyed once for every way
-    of masking that many blocks, by all the text that remains. A label offers the same keys for
-    every way in which the masked blocks may have grown or shrunk, and pairs with the names there.
+    A short name is keyed by what is left of it after each way of deleting up to ``max_distance``
+    characters, and so is a label. Texts that share such a key are nearly the same.
 
-    Names that differ only within the masked blocks crowd one key. Such a key is not joined. Its
-    masked text, which holds all the edits, is cut up and keyed in the same way, until few names are
-    left or the text is no longer than the edits.
+    A long name would have too many of those, and is cut into blocks. Each edit spoils one block, so
+    it is keyed once for every way of masking that many blocks, by all the text that remains. A
+    label offers the same keys for every way in which the masked blocks may have grown or shrunk.
+    Names that differ only within the masked blocks crowd one key. Such a key is not joined: its
+    masked texts, which hold all the edits and are far shorter, are matched in turn.
     """
     if max_distance not in (1, 2):
         raise ValueError(f"max_distance must be 1 or 2, not {max_distance}")
     names = members.selectExpr("state", "upper(state) AS text", "0L AS key")
-    longest = names.selectExpr(f"max(length(text)) + {max_distance}").scalar()
-    within_reach = labels.where(F.length("label") <= longest)
-    typed = within_reach.selectExpr("label", "label AS text", "0L AS key")
+    typed = labels.selectExpr("label", "label AS text", "0L AS key")
 
     pairs = []
     while True:
-        names = _masked_keys(names, "state", max_distance, growths=(0,))
-        typed = _masked_keys(typed, "label", max_distance, growths=(-1, 0, 1))
-        counts = names.where(f"length(text) > {max_distance}").groupBy("key").count()
-        crowded = materialize(counts.where(f"count > {_CROWD}").select("key"), "crowded-keys")
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs, _join_keys(typed, names))
+        short_names = _deletion_keys(names, "state", max_distance, _SHORT)
+        short_labels = _deletion_keys(typed, "label", max_distance, _SHORT + max_distance)
+        pairs.append(_join_keys(short_labels, short_names))
+        longest = names.agg(F.max(F.length("text"))).first()[0] or 0
+        if longest <= _SHORT:
+            break
+
+        within_reach = F.length("text").between(_SHORT + 1 - max_distance, longest + max_distance)
+        names = _masked_keys(names.where(F.length("text") > _SHORT), "state", max_distance, (0,))
+        typed = _masked_keys(typed.where(within_reach), "label", max_distance, (-1, 0, 1))
+        crowded = names.groupBy("key").count().where(f"count > {_CROWD}")
+        crowded = materialize(crowded.select("key"), "crowded-keys")
         pairs.append(_join_keys(typed, names.join(crowded, "key", "left_anti")))
+        if crowded.isEmpty():
+            break
         names = materialize(names.join(crowded, "key", "left_semi"), "crowded-names")
         typed = materialize(typed.join(crowded, "key", "left_semi").distinct(), "crowded-labels")
+    return reduce(lambda left, right: left.union(right), pairs)
+
+
+def _deletion_keys(rows: DataFrame, owner: str, edits: int, max_length: int) -> DataFrame:
+    """A finer ``key`` per choice of deleted characters. A place past the end deletes nothing."""
+    none = "greatest(first, length(text)) + 1"
+
+    def is_new(place: str, earliest: str) -> str:
+        """Deleting any letter of a run gives the same text, so only the first is tried."""
+        return f"{place} = {earliest} OR substr(text, {place}, 1) != substr(text, {place} - 1, 1)"
+
+    rest = "left(text, first - 1) || substr(text, first + 1, second - first - 1)"
+    return (
+        spread(rows.where(F.length("text") <= max_length), owner)
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
+        .selectExpr("*", f"explode(sequence({'first + 1' if edits == 2 else none}, {none})) second")
+        .where(is_new("first", "1"))
+        .where(is_new("second", "first + 1"))
+        .selectExpr(owner, f"xxhash64(key, {rest} || substr(text, second + 1)) AS key")
+    )
 
 
 def _join_keys(labels: DataFrame, names: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def mistyped(random, text, edits):
 def names():
     """Listed names from 1 to 300 letters long, and versions of them with up to three slips."""
     random = Random(3)
-    lengths = [*range(1, 20), 63, 64, 65, 127, 128, 300] * 2
+    lengths = [*range(1, 28), 63, 64, 65, 127, 128, 300] * 2
     listed = sorted({"".join(random.choices(LETTERS, k=length)) for length in lengths})
     typed = {mistyped(random, name, edits) for name in listed for edits in (0, 1, 1, 1, 2, 2, 2, 3)}
     return listed, sorted(typed | {""})
@@ -79,11 +79,13 @@ def test_crowded_keys_lose_no_match(spark, limit):
 
 
 def test_candidates_grow_linearly_under_a_long_shared_prefix(spark):
-    few, many = (
-        candidate_pairs(*with_shared_prefix(spark, count, ascii_uppercase)[2], 2).count()
+    (few, _), (many, distinct) = (
+        candidate_pairs(*with_shared_prefix(spark, count, ascii_uppercase)[2], 2)
+        .selectExpr("count(*)", "count(DISTINCT label, state)")
+        .first()
         for count in (1_000, 4_000)
     )
-    assert 3 * few < many < 5 * few and many < 4_000 * 50
+    assert 3 * few < many < 5 * few and distinct < 2 * 4_000
 
 
 def test_variant_groups_are_the_chains_of_single_slips(spark, names):
