@@ -3,4 +3,4 @@
 from tallyloom.spec import DEDUCTIONS, INCOME, ReportColumn, ReportSpec
 
 __all__ = ["DEDUCTIONS", "INCOME", "ReportColumn", "ReportSpec"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
