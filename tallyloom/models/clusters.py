@@ -10,11 +10,12 @@ import json
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import exact_sum
 from tallyloom.schemas import COMPONENTS
+from tallyloom.session import spread
 from tallyloom.workspace import materialize
 
 SHARES = (
@@ -50,47 +51,38 @@ def revenue_mix_clusters(
     Raises:
         RuntimeError: The starts have not all settled after ``max_passes``.
     """
-    mixes = materialize(revenue_mixes(income), "mixes")
-    running, settled = _draw_seeds(mixes, k, starts), []
-    if not running[0]:
+    mixes = materialize(spread(revenue_mixes(income), "state"), "mixes")
+    seeds = _draw_seeds(mixes, k, starts)
+    if not seeds[0]:
         return mixes.withColumn("cluster", F.lit(0))
-    running = [(None, seeds) for seeds in running]
+    running, settled = [(None, centres) for centres in seeds], []
     for _ in range(max_passes):
-        running, finished = _refine(mixes, running)
-        settled += finished
-        if settled and not running:
-            _, best = min(settled, key=lambda start: start[0])
-            assigned = _assign(_per_start(mixes, centres=[best]), "centres", len(best))
-            return assigned.select(*mixes.columns, F.col("centres_group").alias("cluster"))
-        if not running:
-            break
-    raise RuntimeError(f"k-means did not settle on {k} groups within {max_passes} passes")
+        if running:
+            running, finished = _refine(mixes, running)
+            settled += finished
+    if running or not settled:
+        raise RuntimeError(f"k-means did not settle on {k} groups within {max_passes} passes")
+    _, best = min(settled, key=lambda start: start[0])
+    return _distances(mixes, best=[best]).selectExpr(*mixes.columns, f"{_nearest('best')} cluster")
 
 
-def _per_start(mixes: DataFrame, **columns: Sequence[Centres]) -> DataFrame:
-    """Repeat each mix for every ``start``, with that start's centres.
+def _distances(mixes: DataFrame, **columns: Sequence[Centres]) -> DataFrame:
+    """Repeat each mix for every ``start``, with its squared distances to that start's centres.
 
     Passed as one constant, the centres leave the generated code the same from pass to pass.
     """
-    rows = json.dumps([dict(zip(columns, values)) for values in zip(*columns.values())])
-    fields = ", ".join(f"{name}: array<array<double>>" for name in columns)
-    starts = F.from_json(F.lit(rows), f"array<struct<{fields}>>")
-    return mixes.select("*", F.posexplode(starts).alias("start", "of")).select("*", "of.*")
+    constant = F.lit(json.dumps(list(zip(*columns.values()))))
+    starts = F.from_json(constant, "array<array<array<array<double>>>>")
+    distance = " + ".join(f"pow({share} - centre[{at}], 2)" for at, share in enumerate(SHARES))
+    return mixes.select("*", F.posexplode(starts).alias("start", "own")).selectExpr(
+        *mixes.columns,
+        "start",
+        *(f"transform(own[{at}], centre -> {distance}) {name}" for at, name in enumerate(columns)),
+    )
 
 
-def _assign(rows: DataFrame, centres: str, k: int) -> DataFrame:
-    """Add the squared distance to the nearest of some centres, and that centre's number."""
-    distances = (
-        " + ".join(f"pow({share} - {centres}[{group}][{at}], 2)" for at, share in enumerate(SHARES))
-        for group in range(k)
-    )
-    each, least = f"{centres}_all", f"array_min({centres}_all)"
-    return rows.withColumn(each, F.array(*map(F.expr, distances))).withColumns(
-        {
-            f"{centres}_distance": F.expr(least),
-            f"{centres}_group": F.expr(f"int(array_position({each}, {least}) - 1)"),
-        }
-    )
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def _draw_seeds(mixes: DataFrame, k: int, starts: int) -> list[Centres]:
@@ -98,10 +90,14 @@ def _draw_seeds(mixes: DataFrame, k: int, starts: int) -> list[Centres]:
     seeds = [[] for _ in range(starts)]
     for drawn in range(k):
         uniform = f"(shiftrightunsigned(xxhash64(state, start, {drawn}), 11) + 1) / pow(2, 53)"
-        rows = _per_start(mixes, centres=seeds).withColumn("centres_distance", F.lit(1))
-        runners = (_assign(rows, "centres", drawn) if drawn else rows).where("centres_distance > 0")
-        finish = F.struct(-F.expr(f"ln({uniform}) / centres_distance"), F.array(*SHARES))
-        for start, (_, mix) in runners.groupBy("start").agg(F.min(finish)).collect():
+        winners = (
+            _distances(mixes, seeds=seeds)
+            .withColumn("speed", F.expr("coalesce(array_min(seeds), 1)"))
+            .where("speed > 0")
+            .groupBy("start")
+            .agg(F.min(F.struct(F.expr(f"-ln({uniform}) / speed"), F.array(*SHARES))))
+        )
+        for start, (_, mix) in winners.collect():
             seeds[start].append(mix)
     return seeds
 
@@ -114,32 +110,31 @@ def _refine(
     Returns the starts that go on, and the cost and centres of those that have settled. A start in
     which a group runs empty is given up.
     """
-    k = len(running[0][1])
-    rows = _per_start(
-        mixes, old=[old or new for old, new in running], new=[new for _, new in running]
-    )
+    means = ", ".join(f"{_steady_sum(share)} / count(*)" for share in SHARES)
     groups = (
-        _assign(_assign(rows, "old", k), "new", k)
+        _distances(mixes, old=[old or new for old, new in running], new=[new for _, new in running])
+        .selectExpr("*", f"{_nearest('old')} AS old_group", f"{_nearest('new')} AS new_group")
         .groupBy("start", "new_group")
         .agg(
             F.expr("count(*) AS states"),
             F.expr("count_if(new_group != old_group) AS moved"),
-            _steady_sum("new_all[old_group]").alias("cost"),
-            F.array(*(_steady_sum(share) / F.count("*") for share in SHARES)).alias("mean"),
+            F.expr(f"{_steady_sum('new[old_group]')} AS cost"),
+            F.expr(f"array({means}) AS mean"),
         )
     )
     going_on, settled = [], []
     for start, own in groupby(sorted(groups.collect()), lambda group: group.start):
-        _, _, states, moved, costs, means = zip(*own)
+        _, _, states, moved, costs, centres = zip(*own)
         old, new = running[start]
         if old and sum(moved) <= _SETTLED * sum(states):
             settled.append((sum(costs), old))
-        elif len(means) == k:
-            going_on.append((new, means))
+        elif len(centres) == len(new):
+            going_on.append((new, centres))
     return going_on, settled
 
 
-def _steady_sum(value: str) -> Column:
-    """A sum in fixed point, which does not depend on the order of the rows, unless it overflows."""
-    fixed = f"double(try_sum(try_cast({value} AS DECIMAL(38, 14))))"
-    return F.expr(f"if(sum(abs({value})) < 1e23, {fixed}, sum({value}))")
+def _steady_sum(value: str) -> str:
+    """A sum that does not depend on the order of the rows, since it adds only whole numbers."""
+    unit = f"{2**24}D"
+    high = f"rint({value} * {unit})"
+    return f"(sum({high}) + sum(rint(({value} * {unit} - {high}) * {unit})) / {unit}) / {unit}"
