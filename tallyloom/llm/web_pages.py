@@ -103,4 +103,4 @@ def _decode(content: bytes, content_type: str) -> str:
     except (LookupError, ValueError):
         text = content.decode("utf-8", "replace")
     # A few codecs can yield lone surrogates, which no table can hold.
-    return text.removeprefix("﻿").encode(errors="replace").decode()
+    return text.removeprefix("\ufeff").encode(errors="replace").decode()

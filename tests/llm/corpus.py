@@ -37,7 +37,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÄÖÜ Straße İ ǅ K 日本語 😀\xa0no-break em\x85\x1c\x00 end",
+    "ÄÖÜ Straße İ ǅ K 日本語 😀\xa0no-break\u2003em\x85\x1c\x00 end",
     "a b c d e a b c d e a b c d e",
     "line\nline\n\n\n \n \nline\r\nline",
     "x" * 70_000,

@@ -34,7 +34,7 @@ def test_unseen_texts_in_any_case(spark, filters):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, filters):
-    texts = dict(enumerate([*ODD_TEXTS, "12 + 3 = 15 😀 ́"]))
+    texts = dict(enumerate([*ODD_TEXTS, "12 + 3 = 15 😀 \u0301"]))
     found = rows_of(identify_languages(documents(spark, texts), filters), "text", *GUESS)
     for text, guess, score in found:
         if any(map(str.isalpha, text or "")):

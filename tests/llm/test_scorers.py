@@ -59,7 +59,7 @@ def test_untidy_rows_are_scored_one_by_one_without_a_shuffle(spark, scorer):
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, scorer):
     score, column = scorer
-    texts = spark.sql("VALUES (string(X'61FF2062')), ('a� b') AS docs(text)")
+    texts = spark.sql("VALUES (string(X'61FF2062')), ('a\ufffd b') AS docs(text)")
     assert len(set(rows_of(score(texts), column))) == 1
 
 
