@@ -67,7 +67,9 @@ def document_lengths(index: DataFrame) -> DataFrame:
     )
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, block_phrases: int = 200_000
+) -> DataFrame:
     """One row per document and ``phrase_id`` that occurs in it, with the ``spans`` of its words.
 
     ``phrases`` has a ``phrase_id``, which may be null or shared, and ``words`` from
@@ -75,31 +77,38 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     all. Each start is reported with its nearest end; spans count words from 0, leave out their end,
     and are sorted. A phrase without words matches nothing.
 
-    Only the postings of the phrases' words are read on. A phrase is sent to the segments that hold
-    its rarest word, so the phrases may be of any number and are never collected.
+    Phrases may be of any number. They are dealt into blocks of about ``block_phrases``, and each is
+    sent to the segments that hold its rarest word. A task thus sees one block's phrases, and their
+    words' postings in one segment.
     """
-    phrases = phrases.where("size(words) > 0").selectExpr("string(phrase_id)", "words").distinct()
-    uses = phrases.withColumn("term", F.explode(F.array_distinct("words")))
-    terms = materialize(uses.select("term").distinct(), "terms")
-    postings = index.join(terms, "term", "left_semi")
+    phrases = phrases.where("size(words) > 0").selectExpr("string(phrase_id) AS phrase_id", "words")
+    blocks = phrases.count() // block_phrases + 1
+    uses = phrases.selectExpr(
+        "*", f"int(pmod(xxhash64(words), {blocks})) AS block", "explode(array_distinct(words)) term"
+    )
+    terms = materialize(uses.select("term", "block").distinct(), "terms")
+    postings = index.join(terms, "term")
 
-    frequencies = postings.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+    frequencies = postings.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
     led_by_rarest = materialize(
-        skew_join(uses, frequencies, ["term"], "left")
-        .groupBy("phrase_id", "words")
+        skew_join(uses, frequencies, ["term", "block"], "left")
+        .groupBy("phrase_id", "words", "block")
         .agg(F.expr("min(struct(frequency, term)).term AS term")),
         "phrases",
     )
     # A fresh name keeps the two sides of the grouping apart, though both come from the index.
-    routed = led_by_rarest.join(postings.selectExpr("term", "segment AS destination"), "term")
+    destinations = postings.selectExpr("term", "block", "segment AS destination")
+    routed = led_by_rarest.join(destinations, ["term", "block"]).drop("term")
+    each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    headers = index.where("term IS NULL").withColumn("block", each_block)
 
     def search(lists: pa.Table, wanted: pa.Table) -> pa.Table:
         return _search_segment(lists, wanted, slop)
 
     return (
-        postings.unionByName(index.where("term IS NULL"))
-        .groupBy("segment")
-        .cogroup(routed.drop("term").groupBy("destination"))
+        postings.unionByName(headers)
+        .groupBy("segment", "block")
+        .cogroup(routed.groupBy("destination", "block"))
         .applyInArrow(search, MATCH_SCHEMA)
     )
 

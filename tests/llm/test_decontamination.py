@@ -31,7 +31,7 @@ def test_phrase_and_proximity_search_equal_brute_force(spark, slop):
     index = stored_index(documents(spark, {n: " ".join(each) for n, each in tokens.items()}), 500)
     wanted = table(spark, [*phrases, ("none", [])], "phrase_id string, words array<string>")
 
-    assert rows_of(find_phrases(index, wanted, slop)) == [
+    assert rows_of(find_phrases(index, wanted, slop, block_phrases=25)) == [
         (doc, name, spans)
         for doc, each in tokens.items()
         for name, phrase in phrases
