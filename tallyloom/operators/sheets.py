@@ -93,13 +93,16 @@ def sheet_layouts(rows: DataFrame, *specs: ReportSpec) -> DataFrame:
 def join_layouts(
     rows: DataFrame, layouts: DataFrame, *specs: ReportSpec, wanted: str = "true"
 ) -> DataFrame:
-    """The rows below the header of each sheet whose layout is ``wanted``, with that layout."""
+    """The rows below the header of each sheet whose layout is ``wanted``, with that layout.
+
+    Both sides grow with the files and Spark underestimates them, so the join is one that can spill.
+    """
     body = rows.where(_is_wanted_sheet(*specs)).where("row_index > 0")
     # As a filter, a condition on the path would be pushed into both scans and run for every row.
     per_block = layouts.selectExpr("*", f"explode(if({wanted}, blocks, NULL)) AS block")
     return (
         body.selectExpr("source_path", "sheet_index", f"{_BLOCK} AS block", "row_index", "cells")
-        .join(per_block, ["source_path", "sheet_index", "block"])
+        .join(per_block.hint("shuffle_merge"), ["source_path", "sheet_index", "block"])
         .drop("block", "blocks")
     )
 

@@ -62,8 +62,11 @@ def test_header_matching(mappings, case):
     assert found == HEADER_CASES[case][1]
 
 
-def test_a_column_without_data_does_not_compete(spark):
-    rows = frame(spark, sheet([["Total", "Ecology Fund"], [None, ""]]), "sheet_rows")
+@pytest.mark.parametrize(
+    "nothing, data", [(None, " "), ("", "-"), ("#N/A N/A", "N/A "), ("nan", "NAN")]
+)
+def test_a_column_without_data_does_not_compete(spark, nothing, data):
+    rows = frame(spark, sheet([["Total", "Ecology Fund"], [nothing, data]]), "sheet_rows")
     assert rows_of(header_mapping(rows), "name", "col_index") == [("total_ecology_fund", 1)]
 
 
