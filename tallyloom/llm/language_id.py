@@ -18,7 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import code_points, owners, run_bounds, scramble, sums, text_bytes
+from tallyloom.llm.arrays import (
+    bounds_of,
+    code_points,
+    owners,
+    run_bounds,
+    scramble,
+    sums,
+    text_bytes,
+)
 from tallyloom.llm.batches import (
     Columns,
     add_text_columns,
@@ -32,6 +40,7 @@ from tallyloom.workspace import materialize, release
 UNDETERMINED = "und"
 
 _GAP = ord(" ")
+_NGRAMS_AT_ONCE = 1 << 19
 _PROBES = 3
 # With three probes, about one lookup in 30 is a false positive in the fullest filter.
 _SLOTS_PER_NGRAM = 8
@@ -155,10 +164,22 @@ def _count_ngrams(
 def _ngrams(
     texts: pa.Array, orders: tuple[int, ...], alphabet: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hash and text number of every n-gram.
-
-    A text is read as its words in lower case, with one gap before, between and after them.
-    """
+    """The hash and text number of every n-gram, by order and in lots of a bounded size."""
+    letters, bounds = _spell(texts, alphabet)
+    for start in range(0, len(letters), _NGRAMS_AT_ONCE):
+        lot = letters[start : start + _NGRAMS_AT_ONCE + max(orders) - 1].astype(np.uint64)
+        text = owners(np.clip(bounds - start, 0, len(lot)))
+        ngrams = np.zeros(len(lot) + 1, np.uint64)
+        for last in range(max(orders)):
+            ngrams = scramble(ngrams[:-1] + lot[last:])
+            if last + 1 in orders:
+                whole = text[: len(ngrams)] == text[last:]
+                whole[_NGRAMS_AT_ONCE:] = False
+                yield ngrams[whole], text[last:][whole]
+
+
+def _spell(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text as its words in lower case, with one gap before, between and after them."""
     data, bounds = text_bytes(texts)
     points, starts = code_points(data)
     bounds = np.searchsorted(starts, bounds)
@@ -167,15 +188,7 @@ def _ngrams(
     wanted = letters != _GAP
     wanted[1:] |= letters[:-1] != _GAP
     wanted[bounds[:-1]] = True
-    letters = letters[wanted].astype(np.uint64)
-    text = owners(np.append(0, sums(wanted, bounds).cumsum()))
-
-    ngrams = np.zeros(len(letters) + 1, np.uint64)
-    for last in range(max(orders)):
-        ngrams = scramble(ngrams[:-1] + letters[last:])
-        if last + 1 in orders:
-            whole = text[: len(ngrams)] == text[last:]
-            yield ngrams[whole], text[last:][whole]
+    return letters[wanted], bounds_of(sums(wanted, bounds))
 
 
 def _slots(ngrams: np.ndarray, slot_count: int) -> list[np.ndarray]:

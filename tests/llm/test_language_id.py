@@ -43,10 +43,12 @@ def test_texts_without_a_letter_are_undetermined(spark, filters):
             assert (guess, score) == ("und", 0)
 
 
-def test_a_text_scores_the_same_whatever_its_neighbours(filters):
+def test_a_text_scores_the_same_whatever_its_neighbours_and_lots(filters, monkeypatch):
     texts = ["ba", "", " coc. ", "日本", "a", "edi da"]
     alone = [filters.hit_shares(pa.array([text]))[0] for text in texts]
     assert np.array_equal(filters.hit_shares(pa.array(texts)), alone)
+    monkeypatch.setattr("tallyloom.llm.language_id._NGRAMS_AT_ONCE", 3)
+    assert np.array_equal(filters.hit_shares(pa.array(texts)), alone)
 
 
 def test_false_positives_are_taken_off(spark):
