@@ -43,6 +43,7 @@ def find_contamination(
 
     An item without words or text has no windows. Repeated items count once, and an item without an
     id hits words but is not listed. An empty benchmark hits nothing. Other columns are not read.
+    For odd documents, see ``build_index``.
     """
     hits = (
         find_phrases(index, benchmark_windows(benchmark, window_words), slop)

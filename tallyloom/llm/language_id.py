@@ -131,7 +131,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A tie goes to the language with more training text. A text that is null or has no letter gets
     ``und`` and the score 0, as does every text if no language was learned. Texts of any length are
-    read whole. Every row gives one row, and the new columns replace their namesakes.
+    read whole. Every row gives one row, and the new columns replace their namesakes. An empty table
+    gives no rows.
     """
     shared = broadcast_model(docs.sparkSession, filters)
     return add_text_columns(docs, partial(_identify, shared), "lang_pred string, score double")

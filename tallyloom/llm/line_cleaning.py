@@ -68,6 +68,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     A null or empty text has zero counts and an empty ``cleaned_text``, and is not kept. Texts of
     any length are read whole. Every row gives one row, and the new columns replace their namesakes.
+    An empty table gives no rows.
     """
     return add_text_columns(docs, partial(_clean, rules), _SCHEMA)
 

@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
 
     A null group is called ``unknown``. Documents whose count is null or not positive are never
     drawn. Rows without an id are left out, rows that share one are one document, and other columns
-    are not read.
+    are not read. An empty table gives no rows.
     """
     names = (level.name() for level in recipe.levels)
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens

@@ -47,6 +47,7 @@ def find_near_duplicates(
 
     Rows without an id are left out, rows that share one are one document, and other columns are not
     read. ``block_weight`` sets how much one task compares at a time and never changes the result.
+    An empty table gives no rows.
     """
     texts = document_texts(docs)
     sketches = add_text_columns(texts, partial(sketch, similarity), SKETCH_SCHEMA)

@@ -50,7 +50,8 @@ def build_index(docs: DataFrame, segment_bytes: int = 4 << 20) -> DataFrame:
     """The postings of every word of every document. Store them before searching.
 
     A null text has no words, and a text longer than a segment gets one of its own. Rows without an
-    id are left out, rows that share one are one document, and other columns are not read.
+    id are left out, rows that share one are one document, and other columns are not read. An empty
+    table gives no rows.
     """
     texts = document_texts(docs).select("doc_id", plain_text())
     return texts.mapInArrow(partial(_invert, segment_bytes), INDEX_SCHEMA)

@@ -55,7 +55,7 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
 
     ``predicted`` is 1 from a score of exactly 0.5 upwards. Only the text decides, and all of it
     does, whatever its length. A null text scores as the empty one. Every row gives one row, and the
-    new columns replace their namesakes.
+    new columns replace their namesakes. An empty table gives no rows.
     """
     return add_text_columns(docs, partial(_score, model), "score double, predicted int")
 

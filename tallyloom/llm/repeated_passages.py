@@ -43,7 +43,8 @@ def remove_repeated_passages(
 
     A null or short text loses nothing, and texts of any length are searched whole. Rows without an
     id are left out, rows that share one are one document, and other columns are not read. An anchor
-    with more than ``anchor_load`` bytes of text is split, which never changes the result.
+    with more than ``anchor_load`` bytes of text is split, which never changes the result. An empty
+    table gives no rows.
     """
     if not 1 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must lie between 1 and 1,048,576")

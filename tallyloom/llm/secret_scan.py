@@ -119,7 +119,8 @@ def scan_secrets(
     may. Findings are ordered by their start, and on a tie as their rules are.
 
     A null or empty text has no findings, and texts of any length are scanned whole. Every row gives
-    one row, also if its keys are null or repeated. An existing ``output`` column is replaced.
+    one row, also if its keys are null or repeated. An existing ``output`` column is replaced. An
+    empty table gives no rows.
     """
     ledger.update(versions, keys, rules)
     rank = F.array_position(F.array(*(F.lit(rule.version) for rule in rules)), F.col("rule"))

@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer: CompiledTokenizer) -> DataFrame:
 
     A null or empty text has 0 of each. Texts of any length are counted whole, and bytes that are
     not UTF-8 count as the replacement character. Every row gives one row, and the new columns
-    replace their namesakes.
+    replace their namesakes. An empty table gives no rows.
     """
     shared = broadcast_model(docs.sparkSession, tokenizer)
     return add_text_columns(docs, partial(_count, shared), "n_bytes bigint, n_tokens bigint")

@@ -8,7 +8,7 @@ from tallyloom.llm.documents import CORPUS_SCHEMAS, read_corpus_table
 from tallyloom.sources.tables import table_path
 from tallyloom.workspace import materialize
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, cluttered, edited, prose, table
+from tests.llm.corpus import ODD_TEXTS, cluttered, edited, prose, table, untidy
 
 COLUMNS = {
     queries.quality_scores: "held_out boolean, score double, predicted int",
@@ -93,3 +93,20 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     uses = results[5].collect()
     assert all(use.text == final[use.doc_id] for use in uses)
     assert sum(use.n_taken for use in uses) == len(" ".join(filter(None, final.values())).split())
+
+
+def test_the_last_stages_take_untidy_rows_too(spark, empty_corpus):
+    docs = untidy(spark, {1: "token=madeup123 b", 2: ""}).selectExpr(
+        "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars", "0 domain"
+    )
+
+    redacted = corpus_pipeline.redact_secrets(spark, docs, empty_corpus)
+    assert redacted.dtypes == docs.dtypes
+    assert rows_of(redacted, "text", "n_chars") == [
+        *[(None, None)] * 2,
+        *[("", None)] * 3,
+        *[("[REDACTED] b", 12)] * 3,
+    ]
+
+    mixed = corpus_pipeline.mix(spark, docs, empty_corpus)
+    assert rows_of(mixed, "doc_id", "domain", "epoch", "n_taken") == [(1, "web", 0, 2)]
