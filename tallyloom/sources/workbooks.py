@@ -96,7 +96,7 @@ def _decode(content: bytes | OSError | None, sheet_key: str | None) -> Iterator[
         if isinstance(content, OSError):
             raise content
         book = Workbook(content)
-        names, wanted = _survey(book, sheet_key)
+        names, wanted = _read_through(book, sheet_key)
     except MemoryError:
         raise
     except Exception as error:
@@ -135,7 +135,7 @@ class _Sheet:
         return {"header": _dense(self._header), "filled": filled, "with_data": with_data}
 
 
-def _survey(book: Workbook, sheet_key: str | None) -> tuple[list[str], dict[int, _Sheet]]:
+def _read_through(book: Workbook, sheet_key: str | None) -> tuple[list[str], dict[int, _Sheet]]:
     """The names of all sheets, and the wanted ones by their position."""
     names, wanted, room = [], {}, _BLOCK_WEIGHT
     for index, (name, rows) in enumerate(book.sheets()):
