@@ -15,6 +15,14 @@ _FORMATS = {
     "metadata": ("warc.wat", "application/json"),
     "conversion": ("warc.wet", "text/plain; charset=utf-8"),
 }
+# Headers of a derived record, and those of the response whose values they take.
+_INHERITED = {
+    "WARC-Date": "WARC-Date",
+    "WARC-Target-URI": "WARC-Target-URI",
+    "WARC-Refers-To": "WARC-Record-ID",
+}
+# A header's name and its value, which may go on in indented lines.
+_HEADER_LINE = r"\n([^:\r\n]++):[ \t]*+([^\r\n]*+(?:\r?\n[ \t][^\r\n]*+)*+)"
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -45,10 +53,12 @@ def derive_records(records: DataFrame) -> DataFrame:
         .withColumn("block_digest", digest(F.col("block")))
         .withColumn("payload_digest", F.coalesce(header("WARC-Payload-Digest"), digest(payload)))
         .withColumn("metadata", _metadata())
+        .withColumns({f"{record_type}_id": _id(record_type) for record_type in _FORMATS})
+        .withColumns({name: header(name) for name in _INHERITED.values()})
     )
     has_text = F.isnotnull("page.text")
-    metadata = _derivative("metadata", F.col("metadata"), F.when(has_text, _id("conversion")))
-    conversion = _derivative("conversion", F.col("page.text"), _id("metadata"))
+    metadata = _derivative("metadata", F.col("metadata"), F.when(has_text, F.col("conversion_id")))
+    conversion = _derivative("conversion", F.col("page.text"), F.col("metadata_id"))
     derived = F.when(has_text, F.array(metadata, conversion)).otherwise(F.array(metadata))
     return responses.select(F.inline_outer(derived))
 
@@ -80,10 +90,8 @@ def _derivative(record_type: str, content: Column, sibling: Column) -> Column:
     series, content_type = _FORMATS[record_type]
     headers = {
         "WARC-Type": F.lit(record_type),
-        "WARC-Record-ID": _id(record_type),
-        "WARC-Date": header("WARC-Date"),
-        "WARC-Target-URI": header("WARC-Target-URI"),
-        "WARC-Refers-To": header("WARC-Record-ID"),
+        "WARC-Record-ID": F.col(f"{record_type}_id"),
+        **{name: F.col(source) for name, source in _INHERITED.items()},
         "WARC-Refers-To-Payload-Digest": F.col("payload_digest"),
         "WARC-Concurrent-To": sibling,
         "Content-Type": F.lit(content_type),
@@ -95,12 +103,12 @@ def _derivative(record_type: str, content: Column, sibling: Column) -> Column:
 
 def _metadata() -> Column:
     """Archive headers stay a list of pairs, because their order and repeats matter."""
-    lines = F.filter(F.split("head", r"\r?\n(?![ \t])"), lambda line: line.contains(":"))
+    names, values = (F.regexp_extract_all("head", F.lit(_HEADER_LINE), part) for part in (1, 2))
     stated = header("WARC-Block-Digest")
     comparable = stated.rlike("^sha1:[A-Z2-7]{32}$")
     return F.to_json(
         F.struct(
-            F.transform(lines, lambda line: F.split(line, r":[ \t]*", 2)).alias("warc_headers"),
+            F.zip_with(names, values, lambda name, value: F.array(name, value)).alias("warc_headers"),
             F.col("block_digest"),
             F.when(comparable, stated == F.col("block_digest")).alias("block_intact"),
             F.col("payload_digest"),

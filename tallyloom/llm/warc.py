@@ -29,9 +29,9 @@ _BATCH_BYTES = 4 << 20
 
 
 def header(name: str) -> Column:
-    """The first value of a header in the ``head`` column, or null."""
+    """The first value of a header in the ``head`` column; null if it is absent or empty."""
     pattern = rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)"
-    return F.get(F.regexp_extract_all("head", F.lit(pattern)), 0)
+    return F.nullif(F.regexp_extract("head", pattern, 1), F.lit(""))
 
 
 def digest(content: Column) -> Column:

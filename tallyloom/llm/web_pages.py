@@ -60,7 +60,7 @@ def read_html(source: str) -> dict:
     title, links, lines = None, [], [[parts[0]]]
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         tag = tag.lower() if tag else ""
-        if tag.removeprefix("/") in _LINE_BREAKS:
+        if lines[-1] and tag.removeprefix("/") in _LINE_BREAKS:
             lines.append([])
         if tag == "title" and title is None:
             title = _tidy(text)
@@ -73,7 +73,9 @@ def read_html(source: str) -> dict:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    text = html.unescape(text)
+    # Most lines have single blanks only, and need not be split into words.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unpack(payload: bytes, headers: dict[str, str]) -> bytes | None:
