@@ -104,11 +104,12 @@ def _derivative(record_type: str, content: Column, sibling: Column) -> Column:
 def _metadata() -> Column:
     """Archive headers stay a list of pairs, because their order and repeats matter."""
     names, values = (F.regexp_extract_all("head", F.lit(_HEADER_LINE), part) for part in (1, 2))
+    pairs = F.zip_with(names, values, lambda name, value: F.array(name, value))
     stated = header("WARC-Block-Digest")
     comparable = stated.rlike("^sha1:[A-Z2-7]{32}$")
     return F.to_json(
         F.struct(
-            F.zip_with(names, values, lambda name, value: F.array(name, value)).alias("warc_headers"),
+            pairs.alias("warc_headers"),
             F.col("block_digest"),
             F.when(comparable, stated == F.col("block_digest")).alias("block_intact"),
             F.col("payload_digest"),

@@ -13,12 +13,12 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import parallelism
+from tallyloom.sources.files import open_filesystem
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
 
@@ -101,7 +101,7 @@ def _write_files(
     prefix: str, level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
-    storage, path = FileSystem.from_uri(prefix)
+    storage, path = open_filesystem(prefix)
     name, unfinished = f"-{task.partitionId():05d}.{{}}.gz".format, f".{task.taskAttemptId()}.open"
     streams, counts = {}, {}
     for batch in batches:
@@ -136,7 +136,7 @@ def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _records(uri: str) -> Iterator[tuple[bytes, bytes]]:
-    storage, path = FileSystem.from_uri(uri)
+    storage, path = open_filesystem(uri)
     with storage.open_input_stream(path, None) as raw:
         stream = io.BufferedReader(raw, 1 << 20)
         stream = gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream

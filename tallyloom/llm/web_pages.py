@@ -15,6 +15,8 @@ _STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})\b", re.ASCII)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]*))""", re.IGNORECASE)
+# A character number far beyond Unicode, whose digits Python may refuse to convert.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 # Comments, elements that are never shown, and tags. Each may run to the end, so none backtracks.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -73,7 +75,8 @@ def read_html(source: str) -> dict:
 
 
 def _tidy(text: str) -> str:
-    text = html.unescape(text)
+    if "&" in text:
+        text = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
     # Most lines have single blanks only, and need not be split into words.
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
