@@ -35,6 +35,9 @@ def _check_layout(spark: SparkSession, path: str, partition_by: tuple[str, ...]
 
 def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a folder's rows. If writing the new ones fails, the old ones are still there."""
+    if Location(rows.sparkSession, path).is_empty():
+        _writer(rows, partition_by).mode("append").parquet(path)
+        return
     with staged_beside(rows.sparkSession, path, _writer(rows, partition_by)) as staged:
         _writer(rows.limit(0), partition_by).mode("overwrite").parquet(path)
         staged.move_children_to(path)

@@ -30,6 +30,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
+    def is_empty(self) -> bool:
+        return not (self.exists() and self._fs.listStatusIterator(self._path).hasNext())
+
     def children(self) -> list[str]:
         """Sorted names directly below a folder with few entries; none if it does not exist."""
         if not self.exists():
