@@ -9,6 +9,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tallyloom.llm.arrays import (
@@ -19,6 +20,7 @@ from tallyloom.llm.arrays import (
     ranges,
     run_bounds,
     scramble,
+    sums,
 )
 from tallyloom.llm.batches import Columns
 from tallyloom.llm.words import CASELESS, split_words
@@ -100,27 +102,25 @@ def link_block(similarity: Similarity, block: pa.Table) -> pa.Table:
     copies costs about one exact comparison per member, and gives as many links.
     """
     block = block.sort_by([("resident", "descending"), ("doc_id", "ascending")]).combine_chunks()
-    shingles, set_bounds = list_values(block["shingles"].chunk(0))
-    sets, sizes = np.split(shingles.view(np.uint64), set_bounds[1:-1]), np.diff(set_bounds)
+    sets = _Sets(block["shingles"].chunk(0), similarity.min_percent)
     keys, key_bounds = list_values(block["keys"].chunk(0))
+    prefix_ends = key_bounds[1:] - similarity.min_collisions + 1
     # Keys that no other document has are absent, and are filled with a value of the row's own.
     signatures = np.repeat(-1 - np.arange(len(block))[:, None], similarity.coordinates, axis=1)
     signatures[owners(key_bounds), keys >> _VALUE_BITS] = keys
 
     components = block["component"].to_numpy()
-    labels, postings, percent = components.copy(), defaultdict(int), similarity.min_percent
+    labels, postings = components.copy(), defaultdict(int)
     roles = zip(block["resident"].to_pylist(), block["probes"].to_pylist())
-    prefix_ends = key_bounds[1:] - similarity.min_collisions + 1
     for row, (resident, probes) in enumerate(roles):
         prefix = keys[key_bounds[row] : prefix_ends[row]].tolist()
         if probes and (merged := reduce(or_, (postings.get(key, 0) for key in prefix))):
             met = _set_bits(merged)
-            met = met[labels[met] != labels[row]]
+            met = met[(labels[met] != labels[row]) & sets.could_be_similar(row, met)]
             collisions = (signatures[met] == signatures[row]).sum(axis=1)
-            smaller, larger = np.minimum(sizes[met], sizes[row]), np.maximum(sizes[met], sizes[row])
-            likely = (collisions >= similarity.min_collisions) & (100 * smaller >= percent * larger)
+            likely = collisions >= similarity.min_collisions
             for other in met[likely][np.argsort(-collisions[likely])].tolist():
-                if labels[other] != labels[row] and _are_similar(sets[row], sets[other], percent):
+                if labels[other] != labels[row] and sets.are_similar(row, other):
                     kept, absorbed = sorted((labels[row], labels[other]))
                     labels[labels == absorbed] = kept
         if resident:
@@ -130,11 +130,29 @@ def link_block(similarity: Similarity, block: pa.Table) -> pa.Table:
     return pa.table({"node": components[moved], "other": labels[moved]})
 
 
+class _Sets:
+    """The shingle sets of a block."""
+
+    def __init__(self, sets: pa.Array, min_percent: int) -> None:
+        shingles, bounds = list_values(sets)
+        self._sets, self._sizes = np.split(shingles.view(np.uint64), bounds[1:-1]), np.diff(bounds)
+        self._min_percent = min_percent
+        numbers = pc.dictionary_encode(sets.flatten()).indices.to_numpy()
+        self._shared = sums(np.bincount(numbers)[numbers] > 1, bounds)
+
+    def could_be_similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """An upper bound from the shingles that are not private. It parts filled-in templates."""
+        return self._suffices(np.minimum(self._shared[row], self._shared[others]), row, others)
+
+    def are_similar(self, row: int, other: int) -> bool:
+        mine, theirs = self._sets[row], self._sets[other]
+        common = np.count_nonzero(mine.take(mine.searchsorted(theirs), mode="clip") == theirs)
+        return self._suffices(common, row, other)
+
+    def _suffices(self, common: np.ndarray | int, row: int, others: np.ndarray | int) -> np.ndarray:
+        return 100 * common >= self._min_percent * (self._sizes[row] + self._sizes[others] - common)
+
+
 def _set_bits(mask: int) -> np.ndarray:
     packed = np.frombuffer(mask.to_bytes(mask.bit_length() // 8 + 1, "little"), np.uint8)
     return np.flatnonzero(np.unpackbits(packed, bitorder="little"))
-
-
-def _are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-    return 100 * common >= percent * (len(one) + len(other) - common)
