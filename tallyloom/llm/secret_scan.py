@@ -23,6 +23,8 @@ LEDGER_SCHEMA = """
     blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>
 """
 
+_CHUNK_CHARS = 256
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -153,18 +155,31 @@ def redact_documents(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
 
 
 def redact(text: Column, findings: Column, mask: str = "[REDACTED]") -> Column:
-    """A text with a mask in place of each finding, or of each group of overlapping ones."""
+    """A text with a mask in place of each finding, or of each group of overlapping ones.
+
+    Spark finds a position by reading up to it. The text is therefore first cut into chunks, so that
+    a long one with many findings is not read once for each.
+    """
 
-    def masked(reach: Column) -> Column:
+    def masked(chunks: Column, reach: Column) -> Column:
         def up_to_mask(finding: Column, number: Column) -> Column:
-            clear = finding["start"] - reach[number]
-            return F.when(clear >= 0, F.concat(text.substr(reach[number] + 1, clear), F.lit(mask)))
+            start, end = reach[number], finding["start"]
+            return F.when(start <= end, F.concat(_between(chunks, start, end), F.lit(mask)))
 
-        tail = text.substr(F.element_at(reach, -1) + 1, F.length(text))
+        tail = _between(chunks, F.element_at(reach, -1), F.size(chunks) * _CHUNK_CHARS)
         return F.concat(F.array_join(F.transform(findings, up_to_mask), ""), tail)
 
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
     reach = _running(F.array_prepend(findings["end"], 0), F.greatest)
-    return F.when(F.size(findings) > 0, _given(reach, masked)).otherwise(text)
+    redacted = _given(chunks, lambda chunks: _given(reach, lambda reach: masked(chunks, reach)))
+    return F.when(F.size(findings) > 0, redacted).otherwise(text)
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters of a chunked text from ``start`` up to ``end``, which must not be less."""
+    first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(chunks, at)), "")
+    return around.substr(start % _CHUNK_CHARS + 1, end - start)
 
 
 def _blob() -> Column:
