@@ -7,8 +7,10 @@
 3. A prefix list's least document is its *pivot*. Documents live in *blocks* of bounded size, by the
    least of their pivots. Each block counts collisions among its residents and their pivots, and
    confirms links on the full sets. That settles nearly everything.
-4. Where a list still spans several components, all but the largest visit its other blocks. So every
-   pair in a list is compared or is connected anyway, and no list is cut short or turned into pairs.
+4. Where a list still spans several components, its documents count their *private* shingles, which
+   no other such component has. Too many of them rule a pair out, as among filled-in templates.
+5. Of what is left, all components but the largest visit the list's other blocks. So every pair in a
+   list is compared, ruled out or connected anyway, and no list is cut short or turned into pairs.
 """
 
 from functools import partial
@@ -129,7 +131,15 @@ def _link_components(
     labelled = residents.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
     labels = labelled.select("doc_id", "block", "component")
-    visits = materialize(_open_visits(postings.join(labels, "doc_id")), "visits")
+    followers = postings.where("doc_id != pivot").drop("pivot").join(labels, "doc_id")
+    unsettled = materialize(_in_mixed_lists(followers).drop("largest"), "unsettled")
+    if unsettled.isEmpty():
+        release(unsettled)
+        return roots
+
+    contenders = _contenders(unsettled, residents, similarity)
+    visits = materialize(_open_visits(contenders), "visits")
+    release(unsettled, contenders)
     if not visits.isEmpty():
         links = roots.toDF("node", "other").union(compare(labelled, visits, residents_probe=False))
         spent, roots = roots, connected_components(links)
@@ -138,9 +148,8 @@ def _link_components(
     return roots
 
 
-def _open_visits(postings: DataFrame) -> DataFrame:
-    """Which documents must still visit which blocks, worked out block by block to keep it small."""
-    postings = postings.where("doc_id != pivot")
+def _in_mixed_lists(postings: DataFrame) -> DataFrame:
+    """The postings of the lists that span several components, with the ``largest`` of those."""
     largest = (
         postings.groupBy("key", "component")
         .count()
@@ -148,16 +157,56 @@ def _open_visits(postings: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS n"))
         .where("n > 1")
     )
-    unsettled = skew_join(postings, largest, ["key"])
-    outsiders = unsettled.where("component != largest").withColumnRenamed("block", "origin")
+    return skew_join(postings, largest.drop("n"), ["key"])
+
+
+def _contenders(unsettled: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings whose document might still be similar to one of another component in its list.
+
+    No ``private`` shingle is in such a pair's intersection, yet all of them are in its union. A
+    document's ``slack`` is the most private shingles that a similar one can therefore have.
+    """
+    sets = residents.select("doc_id", "n_shingles", "shingles").join(
+        unsettled.select("doc_id", "component").distinct(), "doc_id"
+    )
+    sets = materialize(sets, "sets")
+    shingles = sets.selectExpr("doc_id", "n_shingles", "component", "explode(shingles) AS shingle")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
+    common = materialize(holders.where("several").select("shingle"), "common")
+    margins = materialize(
+        skew_join(shingles, common, ["shingle"])
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .selectExpr(
+            "doc_id",
+            "n_shingles - count AS private",
+            f"100 * count DIV {similarity.min_percent} - n_shingles AS slack",
+        ),
+        "margins",
+    )
+    release(sets, common)
+
+    postings = unsettled.join(margins.where("slack >= 0"), "doc_id")
+    fewest = postings.groupBy("key").agg(F.min("private").alias("fewest"))
+    hopeful = skew_join(postings, fewest, ["key"]).where("slack >= fewest").drop("fewest")
+    contenders = materialize(_in_mixed_lists(hopeful), "contenders")
+    release(margins)
+    return contenders
+
+
+def _open_visits(contenders: DataFrame) -> DataFrame:
+    """Which documents must still visit which blocks, worked out block by block to keep it small."""
+    fewest = F.min("private").alias("private")
+    outsiders = contenders.where("component != largest").withColumnRenamed("block", "origin")
     routes = skew_join(
-        outsiders.select("key", "origin").distinct(),
-        unsettled.select("key", "block").distinct(),
+        outsiders.groupBy("key", "origin").agg(F.max("slack").alias("slack")),
+        contenders.groupBy("key", "block").agg(fewest),
         ["key"],
     )
-    routes = routes.where("origin != block").select("origin", "block").distinct()
-    travellers = outsiders.select("doc_id", "origin").distinct()
-    return skew_join(travellers, routes, ["origin"]).select("doc_id", "block")
+    routes = routes.where("origin != block AND slack >= private").groupBy("origin", "block")
+    travellers = outsiders.select("doc_id", "origin", "slack").distinct()
+    visits = skew_join(travellers, routes.agg(fewest), ["origin"]).where("slack >= private")
+    return visits.select("doc_id", "block")
 
 
 def _compare_in_blocks(

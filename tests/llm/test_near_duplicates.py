@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from tallyloom.llm import queries
+from tallyloom.llm import near_duplicates, queries
 from tallyloom.llm.minhash import Similarity, sketch
 from tallyloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.compare import rows_of
@@ -54,6 +54,26 @@ def test_large_groups_with_pairs_around_the_threshold(spark, block_weight):
     assert 20 < sum(kept for *_, kept in found) < 200
 
 
+def test_filled_in_templates_do_not_visit_each_other(spark, monkeypatch):
+    template, planned = prose(1, 200), []
+    # Two thirds and four fifths of the words are shared: too few either way, but for the copies.
+    texts = {n: f"{template} {prose(10 + n, 50 + 50 * (n % 2))}" for n in range(300)}
+    texts |= {1000 + n: edited(texts[n], n, 3) for n in range(0, 300, 75)}
+    open_visits = near_duplicates._open_visits
+
+    def counted(contenders):
+        visits = open_visits(contenders)
+        planned.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(near_duplicates, "_open_visits", counted)
+    found = rows_of(find_near_duplicates(documents(spark, texts), block_weight=30_000))
+
+    assert found == brute_force.near_duplicates(texts)
+    assert sum(kept for *_, kept in found) == 300
+    assert sum(planned) <= 8 * 7
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = untidy(spark, {5: prose(1, 99), 3: edited(prose(1, 99), 0, 1), 7: None, 8: None})
     kept = drop_near_duplicates(docs)
