@@ -136,3 +136,18 @@ def conform_reports(
     """
     lines = assign_period(accepted_lines(rows, members, spec), terms, spec.years)
     return lines.select(*spec.traced_columns, *(["name_repaired"] if spec.repair_names else []))
+
+
+def conform_sheets(
+    rows: DataFrame, members: DataFrame, terms: DataFrame, *specs: ReportSpec
+) -> list[DataFrame]:
+    """One table like that of ``conform_reports`` per kind of sheet, all from one stored pass.
+
+    The first spec's years and repairs apply to all.
+    """
+    ledger = assign_period(accepted_ledger(rows, members, *specs), terms, specs[0].years)
+    ledger = materialize(ledger, "ledger")
+    return [
+        ledger.where(F.col("sheet_key") == spec.sheet_key).select(*spec.traced_columns)
+        for spec in specs
+    ]

@@ -114,9 +114,7 @@ FROM (SELECT disbursement_date, president AS stored_president, count(*) AS row_c
 def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and deduction lines in one ledger, with 0 in the columns of the other kind."""
     tables = read_tables(spark, data_dir, "sheet_rows", "beneficiaries", "administrations")
-    ledger = conform.union_reports(
-        conform.conform_reports(*tables, INCOME), conform.conform_reports(*tables, DEDUCTIONS)
-    )
+    ledger = conform.union_reports(*conform.conform_sheets(*tables, INCOME, DEDUCTIONS))
     return conform.fill_measures(conform.fill_measures(ledger, INCOME), DEDUCTIONS)
 
 
