@@ -1,9 +1,11 @@
 """Reading one captured HTTP response: its headers, and the title, links and text of its page."""
 
+import codecs
 import html
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 PAGE_SCHEMA = """
     status int, headers map<string, string>, payload_start int, title string, links array<string>,
@@ -19,8 +21,9 @@ _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]*))""", re.IGNOR
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 # Comments, elements that are never shown, and tags. Each may run to the end, so none backtracks.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)
+    r"""<(?: !-- (?: -?> | .*?(?:--!?>|\Z) )
+           | (script|style|noscript|template) (?![^\s/>]) (?![^<>]*+(?<=/)>)
+             .*? (?: </\1 (?![^\s/>]) [^>]*+>? | \Z )
            | (/?[a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
            | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -32,6 +35,15 @@ _LINE_BREAKS = frozenset(
     """.split()
 )
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+}
+# How zlib is told that a stream has a gzip or zlib header, or that it has none.
+_WITH_HEADER, _BARE = 32 + zlib.MAX_WBITS, -zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b"
+_INFLATE_BYTES = 1 << 14
 
 
 def read_response(block: bytes) -> dict:
@@ -85,12 +97,25 @@ def _unpack(payload: bytes, headers: dict[str, str]) -> bytes | None:
     """Undo chunking and compression; None if the compression is damaged or of an unknown kind."""
     if "chunked" in headers.get("transfer-encoding", "") and _CHUNK_SIZE.match(payload):
         payload = b"".join(_chunks(payload))
-    if headers.get("content-encoding", "") in ("", "identity"):
+    if (encoding := headers.get("content-encoding", "")) in ("", "identity"):
         return payload
-    try:
-        return zlib.decompress(payload, wbits=32 + zlib.MAX_WBITS)
-    except zlib.error:
-        return None
+    # Many servers send "deflate" without the header that it should have.
+    for framing in (_WITH_HEADER, _BARE) if encoding == "deflate" else (_WITH_HEADER,):
+        with suppress(zlib.error):
+            return b"".join(_inflate(payload, framing))
+    return None
+
+
+def _inflate(payload: bytes, framing: int) -> Iterator[bytes]:
+    """The content of every member. A capture that the crawler cut short gives what it holds."""
+    position = 0
+    while True:
+        member = zlib.decompressobj(framing)
+        while not member.eof and (part := payload[position : position + _INFLATE_BYTES]):
+            yield member.decompress(part)
+            position += len(part) - len(member.unused_data)
+        if not payload.startswith(_GZIP_START, position):
+            return
 
 
 def _chunks(payload: bytes) -> Iterator[bytes]:
@@ -100,11 +125,18 @@ def _chunks(payload: bytes) -> Iterator[bytes]:
         yield payload[size.end() : position]
 
 
-def _decode(content: bytes, content_type: str) -> str:
-    """Trust the header, then a declaration where browsers look for one, and otherwise UTF-8."""
+def _charset(content: bytes, content_type: str) -> str:
+    """Trust a byte order mark, the header, then a declaration in the page, and otherwise UTF-8."""
+    for mark, charset in _BYTE_ORDER_MARKS.items():
+        if content.startswith(mark):
+            return charset
     declared = _CHARSET.search(content_type) or _CHARSET.search(content[:1024].decode("latin-1"))
+    return declared[1] if declared else "utf-8"
+
+
+def _decode(content: bytes, content_type: str) -> str:
     try:
-        text = content.decode(declared[1] if declared else "utf-8", "replace")
+        text = content.decode(_charset(content, content_type), "replace")
     except (LookupError, ValueError):
         text = content.decode("utf-8", "replace")
     # A few codecs can yield lone surrogates, which no table can hold.
