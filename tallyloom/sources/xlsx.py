@@ -126,7 +126,9 @@ class Workbook:
         if kind == "n":
             return self._date(float(stored)) if cell.get("s", "0") in self._date_styles else stored
         if kind == "s":
-            return self._strings[int(stored)]
+            if not 0 <= (number := int(stored)) < len(self._strings):
+                raise ValueError(f"no such shared string: {stored}")
+            return self._strings[number]
         if kind == "b":
             return str(stored in ("1", "true"))
         if kind == "d":

@@ -68,6 +68,12 @@ def test_cell_kinds(cell, text):
     assert rows == [(0, [text, "9"])]
 
 
+@pytest.mark.parametrize("number", [-1, 3])
+def test_a_cell_cannot_name_a_shared_string_that_does_not_exist(number):
+    with pytest.raises(ValueError, match="no such shared string"):
+        only_sheet(f'<row><c t="s"><v>{number}</v></c></row>', sharedStrings=STRINGS)
+
+
 def test_dates_may_count_from_1904():
     settings = '<workbookPr date1904="1"/>'
     rows = only_sheet('<row><c s="1"><v>1</v></c></row>', styles=STYLES, book_settings=settings)
