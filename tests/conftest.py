@@ -13,14 +13,20 @@ from tests.odd_data import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # Cores and heap are fixed, so that a task has the same memory on every machine.
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Tests run many tiny jobs, whose time goes mostly into compiling generated code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Spark would otherwise keep the plans and figures of the last thousand of each.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
