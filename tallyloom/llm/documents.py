@@ -11,6 +11,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # A word is a run of anything but ASCII white space.
@@ -21,17 +22,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``, and only one row of each.
+def one_row_per_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows that have an id in the ``key`` column, and only one row of each.
 
     Of rows that share an id, the one with the greatest text stays, and the other columns break
     ties. Unique ids cost one scan of that column; only a table with repeats is rewritten.
     """
-    named = docs.where("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    named = docs.where(F.isnotnull(key))
+    if named.groupBy(key).count().where("count > 1").isEmpty():
         return named
     order = [F.desc("row.text")] if "text" in docs.columns else []
-    among_repeats = Window.partitionBy("row.doc_id").orderBy(*order, F.to_json("row"))
+    among_repeats = Window.partitionBy(f"row.{key}").orderBy(*order, F.to_json("row"))
     ranked = named.select(F.struct("*").alias("row")).withColumn(
         "place", F.row_number().over(among_repeats)
     )

@@ -3,16 +3,18 @@
 Each applies one operator to a whole table, and sums up long outputs as counts and digests.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import in_fold, read_corpus_table
+from tallyloom.llm.encoding import Encoder, tokenizer_path
+from tallyloom.llm.hard_negatives import mine_hard_negatives
 from tallyloom.llm.language_id import fit_language_filters, identify_languages
+from tallyloom.llm.lexical_search import build_term_index, rank_documents
 from tallyloom.llm.line_cleaning import clean_lines
 from tallyloom.llm.near_duplicates import find_near_duplicates
+from tallyloom.llm.packing import Packing, pack_documents
 from tallyloom.llm.positional_index import build_index
 from tallyloom.llm.quality_classifier import fit_quality_model, score_quality
 from tallyloom.llm.recipes import draw_training_mix
@@ -23,6 +25,9 @@ from tallyloom.workspace import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING = Packing(end_id=1, max_tokens=2048)
+ANCHORS = "vec_id % 50 = 0"
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     return count_tokens(_texts(spark, data_dir), compile_tokenizer(path)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     )
@@ -109,5 +114,51 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_training_mix(read_corpus_table(spark, data_dir, "documents"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each item of the benchmark best, by BM25."""
+    items = read_corpus_table(spark, data_dir, "benchmark").selectExpr("item_id query_id", "text")
+    ranked = rank_documents(build_term_index(_texts(spark, data_dir)), items, k=20)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+RANKED_DOCUMENTS_SQL = f"""
+    WITH counts AS (
+        SELECT doc_id, term, count(*) AS tf
+        FROM (SELECT doc_id, {_TERMS_SQL} FROM documents) GROUP BY ALL),
+    lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+    corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_words FROM lengths),
+    factors AS (SELECT doc_id, 75 + 25 * n * n_docs // n_words AS m FROM lengths, corpus),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+        FROM counts, corpus GROUP BY term, n_docs),
+    scores AS (
+        SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+        FROM (SELECT item_id, {_TERMS_SQL} FROM benchmark)
+        JOIN weights USING (term) JOIN counts USING (term) JOIN factors USING (doc_id)
+        GROUP BY ALL HAVING score > 0)
+    SELECT item_id, (row_number() OVER best_first)::INT AS rank, doc_id, score FROM scores
+    WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id) QUALIFY rank <= 20
+"""
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    encoder = Encoder(tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir))
+    return pack_documents(_texts(spark, data_dir), encoder, PACKING).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.expr(ANCHORS))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

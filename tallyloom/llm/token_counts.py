@@ -61,7 +61,7 @@ def compile_tokenizer(path: str) -> CompiledTokenizer:
     model, splitting, added = config["model"], config["pre_tokenizer"] or {}, config["added_tokens"]
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
-    byte_of = _byte_alphabet()
+    byte_of = byte_alphabet()
     supported = (
         (model.get("type"), splitting.get("type")) == ("BPE", "ByteLevel")
         and splitting.get("use_regex", True)
@@ -95,7 +95,7 @@ def _count(tokenizer: Broadcast, texts: pa.Array) -> Columns:
     return {"n_bytes": np.diff(text_bytes(texts)[1]), "n_tokens": tokenizer.value.count(texts)}
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """How such files spell bytes: visible Latin-1 as itself, and the rest from U+0100 onwards."""
     visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
     hidden = sorted(set(range(0x100)).difference(visible))

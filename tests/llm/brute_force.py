@@ -1,5 +1,6 @@
 """The exact operators once more, as plainly as possible."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -122,3 +123,45 @@ def phrase_spans(tokens: list[str], phrase: list[str], slop: int) -> list[tuple[
 def _is_subsequence(wanted: list, offered: list) -> bool:
     rest = iter(offered)
     return all(item in rest for item in wanted)
+
+
+def rankings(texts: dict, queries: dict, k: int) -> list[tuple]:
+    """Per query and rank: the document and its score."""
+    counts = {doc: Counter(terms(text)) for doc, text in texts.items() if terms(text)}
+    holders = Counter(term for each in counts.values() for term in each)
+    size, total = len(counts), sum(each.total() for each in counts.values())
+    factors = {doc: 75 + 25 * each.total() * size // total for doc, each in counts.items()}
+
+    def impact(term: str, doc: int) -> int:
+        weight = math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+        count = counts[doc][term]
+        return weight * (10**9 * count // (1000 * count + 12 * factors[doc]))
+
+    results = []
+    for query, text in sorted(queries.items()):
+        asked = Counter(terms(text)).items()
+        scores = {d: sum(n * impact(t, d) for t, n in asked if t in counts[d]) for d in counts}
+        best = sorted((doc for doc in scores if scores[doc]), key=lambda d: (-scores[d], d))[:k]
+        results += [(query, rank, doc, scores[doc]) for rank, doc in enumerate(best, 1)]
+    return results
+
+
+def hard_negatives(rows: list[tuple], anchor_step: int) -> list[tuple]:
+    """The triples of rows of an id, an embedding and a label, by scoring every pair."""
+    usable = {
+        key: ([math.floor(256 * x) for x in vector], label)
+        for key, vector, label in rows
+        if None not in (key, vector, label)
+        and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    triples = []
+    for anchor in (key for key in usable if key % anchor_step == 0):
+        mine, label = usable[anchor]
+        scores = {key: sum(map(int.__mul__, mine, theirs)) for key, (theirs, _) in usable.items()}
+        ranked = sorted(usable.keys() - {anchor}, key=lambda key: (-scores[key], key))
+        others = [key for key in ranked if usable[key][1] != label]
+        for positive in [key for key in ranked if usable[key][1] == label][:5]:
+            top = scores[positive]
+            hard = [key for key in others if 50 * top <= 100 * scores[key] <= 95 * top][:3]
+            triples += [(anchor, positive, n, k, top, scores[k]) for n, k in enumerate(hard, 1)]
+    return sorted(triples)

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = """
-    anchor blob block budget component count draw epoch findings first kept key keys label lang_pred
-    leaf n_bytes n_shingles n_taken n_tokens n_words page part place predicted range row rules score
-    series spans statistics term words
+    anchor bands blob block budget cluster component count draw epoch findings first group ids
+    is_anchor kept key keys label lang_pred leaf length n_bytes n_shingles n_taken n_tokens n_words
+    offset page part place pool position predicted range rank row rules score series shard spans
+    start statistics tag term terms vector weight words
 """.split()
 
 
