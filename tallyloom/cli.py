@@ -39,8 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The exit status is 1 if a load stopped because it had nothing to load."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _load and not (args.warehouse or args.table or args.managed_table):
-        parser.error("load needs at least one of --warehouse, --table and --managed-table")
+    if args.run in (_load, _recover) and not (args.warehouse or args.table or args.managed_table):
+        parser.error("give at least one of --warehouse, --table and --managed-table")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -62,21 +62,22 @@ def _inventory(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load all workbooks into the first of the given targets that accepts them."""
     spec = _spec(args)
-    sinks = [
-        args.warehouse and WarehouseTable(*args.warehouse),
-        args.table and ParquetTable(args.table, spec.table_schema),
-        args.managed_table and ManagedTable(args.managed_table, args.managed_format),
-    ]
     run_load(
         _source(args),
         *_lookups(spark, args),
-        [sink for sink in sinks if sink],
+        _targets(args, spec),
         spec=spec,
         mode=args.mode,
         audit_sink=_audit_sink(args),
     )
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Complete a stopped overwrite now, so that other programs find its rows too."""
+    for target in _targets(args, _SPECS[args.sheet]):
+        target.recover(spark)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Append only the workbooks that no earlier refresh has handled."""
     job = IncrementalLoad.at(args.folder, _spec(args))
@@ -158,6 +159,17 @@ def _lookups(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
     return members, terms
 
 
+def _targets(
+    args: Namespace, spec: ReportSpec
+) -> list[WarehouseTable | ParquetTable | ManagedTable]:
+    targets = [
+        args.warehouse and WarehouseTable(*args.warehouse),
+        args.table and ParquetTable(args.table, spec.table_schema),
+        args.managed_table and ManagedTable(args.managed_table, args.managed_format),
+    ]
+    return [target for target in targets if target]
+
+
 def _audit_sink(args: Namespace) -> ParquetTable | None:
     return ParquetTable(args.audit, AUDIT_SCHEMA, partition_by=()) if args.audit else None
 
@@ -177,11 +189,9 @@ def _parser() -> ArgumentParser:
     command("inventory", _inventory, _source_options, _year_option)
 
     load = command("load", _load, _source_options, _year_option, _rule_options, _audit_option)
-    load.add_argument("--warehouse", nargs=2, metavar=("JDBC_URL", "TABLE"), help="tried first")
-    load.add_argument("--table", metavar="PATH", help="a Parquet folder, tried second")
-    load.add_argument("--managed-table", metavar="NAME", help="a catalog table, tried last")
-    load.add_argument("--managed-format", default="parquet", metavar="FORMAT")
+    _target_options(load)
     load.add_argument("--mode", choices=MODES, default="overwrite")
+    command("recover", _recover, _sheet_option, _target_options)
 
     refresh = command("refresh", _refresh, _source_options, _year_option, _rule_options)
     refresh.add_argument("folder", help="holds the rows and the ledger of handled files")
@@ -239,6 +249,13 @@ def _rule_options(parser: ArgumentParser) -> None:
         parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
 
 
+def _target_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", nargs=2, metavar=("JDBC_URL", "TABLE"), help="tried first")
+    parser.add_argument("--table", metavar="PATH", help="a Parquet folder, tried second")
+    parser.add_argument("--managed-table", metavar="NAME", help="a catalog table, tried last")
+    parser.add_argument("--managed-format", default="parquet", metavar="FORMAT")
+
+
 def _audit_option(parser: ArgumentParser) -> None:
     parser.add_argument("--audit", metavar="PATH", help="where to record each file's outcome")
 

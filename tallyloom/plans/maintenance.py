@@ -33,7 +33,7 @@ def upsert_reports(
     standing = skew_join(lines, winners, winners.columns, "left_semi")
     incoming = assign_period(standing, terms, spec.years).select(*spec.table_columns)
 
-    table.finish_rewrites(spark)
+    table.recover(spark)
     kept = skew_join(table.read_partitions_of(lines), winners, CELL, "left_anti")
     table.rewrite(union_reports(kept, incoming))
 
@@ -56,7 +56,7 @@ def restatement_diff(lines: DataFrame, income: DataFrame) -> DataFrame:
 
 def remove_repeated_rows(spark: SparkSession, table: ParquetTable) -> None:
     """Keep one of each set of rows that are equal in every column, as left by a double append."""
-    table.finish_rewrites(spark)
+    table.recover(spark)
     rows = table.read(spark)
     # Hashes are enough to find the months to rewrite: a collision only adds a needless one.
     copies = rows.groupBy(*table.partition_by, F.xxhash64(*rows.columns)).count()

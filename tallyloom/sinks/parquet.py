@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sinks.staging import staged_beside
+from tallyloom.sinks.swap import FolderSwap
 from tallyloom.spec import INCOME
 from tallyloom.storage import Location, is_complete
 
@@ -33,16 +33,6 @@ def _check_layout(spark: SparkSession, path: str, partition_by: tuple[str, ...]
         raise ValueError(f"{path} holds {name!r}, which is not part of this table")
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a folder's rows. If writing the new ones fails, the old ones are still there."""
-    if Location(rows.sparkSession, path).is_empty():
-        _writer(rows, partition_by).mode("append").parquet(path)
-        return
-    with staged_beside(rows.sparkSession, path, _writer(rows, partition_by)) as staged:
-        _writer(rows.limit(0), partition_by).mode("overwrite").parquet(path)
-        staged.move_children_to(path)
-
-
 def _writer(rows: DataFrame, folders: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
     writer = rows.write.format("parquet").partitionBy(*folders)
     return writer.option("partitionOverwriteMode", mode)
@@ -60,6 +50,9 @@ class ParquetTable:
         return f"Parquet table {self.path}"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All the old or all the new rows, wherever the last overwrite may have stopped."""
+        if (pending := FolderSwap(spark, self.path).pending_rows()) is not None:
+            return self._conform(pending)
         return _read_folder(spark, self.path, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -72,9 +65,9 @@ class ParquetTable:
         """Replace or extend the table, matching columns by name. A failed write changes nothing."""
         self._check_layout(rows.sparkSession)
         if mode == "overwrite":
-            _overwrite(self._conform(rows), self.path, self.partition_by)
+            self._overwrite(rows)
         else:
-            self.finish_rewrites(rows.sparkSession)
+            self.recover(rows.sparkSession)
             _writer(self._conform(rows), self.partition_by).mode(mode).parquet(self.path)
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
@@ -82,13 +75,13 @@ class ParquetTable:
         if self.partition_by[:1] != ("year",):
             raise ValueError(f"the {self} has no folder per year")
         self._check_layout(rows.sparkSession)
-        self.finish_rewrites(rows.sparkSession)
-        in_year = self._conform(rows).where(f"year = {year:d}").drop("year")
-        _overwrite(in_year, f"{self.path}/year={year:d}", self.partition_by[1:])
+        self.recover(rows.sparkSession)
+        self._overwrite(rows.where(f"year = {year:d}"), only=year)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. AQE splits the large ones."""
         self._check_layout(rows.sparkSession)
+        FolderSwap(rows.sparkSession, self.path).finish()
         clustered = self._conform(rows).hint("rebalance", *self.partition_by)
         _writer(clustered, self.partition_by, "dynamic").mode("overwrite").parquet(self.path)
 
@@ -97,7 +90,7 @@ class ParquetTable:
 
         Spark swaps partitions one at a time, so a stop could leave one missing with no way to
         compute it again. The new rows are therefore first saved beside the table, from where
-        ``finish_rewrites`` completes the swap. Call that before reading the table for ``rows``.
+        ``recover`` completes the swap. Call that before reading the table for ``rows``.
         """
         spark = rows.sparkSession
         self._check_layout(spark)
@@ -106,13 +99,18 @@ class ParquetTable:
             rows.write.options(**_MARK_SUCCESS).mode("append").parquet(saved)
             self._apply(spark, saved)
 
-    def finish_rewrites(self, spark: SparkSession) -> None:
-        """Complete a rewrite that was stopped after it had saved its rows."""
+    def recover(self, spark: SparkSession) -> None:
+        """Complete an overwrite or rewrite that was stopped after it had saved all its rows."""
+        FolderSwap(spark, self.path).finish()
         for name in Location(spark, f"{self.path}/_rewrites").children():
             saved = f"{self.path}/_rewrites/{name}"
             if is_complete(spark, saved) and not Location(spark, f"{saved}/_APPLIED").exists():
                 self._apply(spark, saved)
 
+    def _overwrite(self, rows: DataFrame, only: int | None = None) -> None:
+        swap = FolderSwap(rows.sparkSession, self.path)
+        swap.overwrite(self._conform(rows), partition_by=self.partition_by, only=only)
+
     def _apply(self, spark: SparkSession, saved: str) -> None:
         self.replace_partitions(spark.read.schema(self.schema).parquet(saved))
         Location(spark, f"{saved}/_APPLIED").touch()
@@ -162,5 +160,5 @@ class BatchedTable:
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite an unpartitioned table that is always rebuilt whole, and return it as stored."""
     _check_layout(rows.sparkSession, path)
-    _overwrite(rows, path)
+    FolderSwap(rows.sparkSession, path).overwrite(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -40,8 +40,7 @@ def write_with_fallback(
 ) -> Publication:
     """Try the sinks in order, and raise if the last one fails too.
 
-    A failed write to a warehouse may already have emptied or partly filled it, so every error is
-    both logged and returned.
+    A sink that fails is left with stale rows, so every error is both logged and returned.
     """
     check_targets(sinks, mode)
     *preferred, last_resort = sinks

@@ -2,17 +2,22 @@
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sinks.statements import Connection, connect
 from tallyloom.workspace import runs_in_one_process
 
 URL_SETTING = "spark.tallyloom.warehouse.url"
 SCHEMA_SETTING = "spark.tallyloom.warehouse.schema"
 _EMBEDDED_URL = "jdbc:derby:memory:tallyloom;create=true"
 _ROWS_PER_REQUEST = 10_000
-_OVERWRITE_ATTEMPTS = 3
+_ATTEMPTS = 3
+# How the names of a table's helpers end: while it is being filled, and once it is complete.
+_STAGING, _READY = "_tallyloom_staging", "_tallyloom_ready"
 
 
 @dataclass(frozen=True)
@@ -38,27 +43,66 @@ class WarehouseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read a table of monthly rows, with the months of the year shared among connections."""
+        with self._connect(spark) as connection:
+            ready = self._sibling(_READY)
+            current = ready if connection.columns(ready._full_name) else self
         by_month = {"partitionColumn": "month_number", "lowerBound": 1, "upperBound": 13}
-        options = self._options(min(self.connections, 12))
+        options = current._options(min(self.connections, 12))
         return spark.read.format("jdbc").options(**by_month | options).load()
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace or extend the table, and make sure that each row arrived exactly once.
+        """Replace or extend the table by all of some rows, each exactly once, or by none of them.
+
+        Tasks fill a staging table, so a write that fails leaves the old rows. An append then copies
+        it in by one statement. An overwrite commits it by a rename, after which it is the table to
+        ``read``, and swaps it in by one transaction. Where a warehouse cannot undo a ``DROP``, a
+        stop may fall within that swap; the next write then completes it.
+        """
+        spark, staging = rows.sparkSession, self._sibling(_STAGING)
+        self.recover(spark)
+        staging._fill(rows)
+        with self._connect(spark) as connection:
+            staged, columns = staging._full_name, connection.columns(self._full_name)
+            if mode == "append" and columns:
+                offered = connection.columns(staged)
+                filled = ", ".join(columns.get(name, quoted) for name, quoted in offered.items())
+                selection = f"SELECT {', '.join(offered.values())} FROM {staged}"
+                insertion = f"INSERT INTO {self._full_name} ({filled}) {selection}"
+                connection.run(insertion, f"DROP TABLE {staged}")
+            else:
+                connection.run(connection.renaming(staged, self._sibling(_READY)._full_name))
+        self.recover(spark)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Swap in the rows of a committed overwrite, if there are any."""
+        table, ready = self._full_name, self._sibling(_READY)._full_name
+        with self._connect(spark) as connection:
+            if connection.columns(ready):
+                drops = [f"DROP TABLE {table}"] if connection.columns(table) else []
+                connection.run(*drops, connection.renaming(ready, table))
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Replace whatever an earlier attempt has left here.
 
         Every task is one transaction, so a lost executor's rows are rolled back and sent again. One
-        lost just after its commit would double them. The count afterwards exposes that: an
-        overwrite then starts over, and an append raises.
+        lost just after its commit would double them, which the count afterwards exposes.
         """
-        spark = rows.sparkSession
-        options = self._options(self.connections)
-        for _ in range(_OVERWRITE_ATTEMPTS if mode == "overwrite" else 1):
-            rows.limit(0).write.format("jdbc").options(**options).mode(mode).save()
-            expected = self._count(spark) + rows.count()
-            rows.write.format("jdbc").options(**options).mode("append").save()
-            if (found := self._count(spark)) == expected:
+        writer = rows.write.format("jdbc").options(**self._options(self.connections))
+        expected = rows.count()
+        for _ in range(_ATTEMPTS):
+            writer.option("truncate", False).mode("overwrite").save()
+            if (found := self._count(rows.sparkSession)) == expected:
                 return
         raise RuntimeError(f"{self} holds {found} rows instead of {expected}")
 
+    def _sibling(self, suffix: str) -> Self:
+        """The suffix goes inside the quotes of a quoted name."""
+        stem = self.table.rstrip('"`]')
+        return replace(self, table=stem + suffix + self.table.removeprefix(stem))
+
+    def _connect(self, spark: SparkSession) -> AbstractContextManager[Connection]:
+        return connect(spark, self.url, self.options)
+
     @property
     def _full_name(self) -> str:
         return f"{self.schema}.{self.table}" if self.schema else self.table

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.schemas import TABLE_SCHEMAS
+from tallyloom.sinks.swap import read_parquet
 from tallyloom.storage import Location
 
 # The hidden column in which a scan gives each row's position in its Parquet file.
@@ -17,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

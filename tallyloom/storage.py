@@ -1,8 +1,12 @@
 """Small file system questions, answered through the file systems that Spark is configured with."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
+from copy import copy
+from typing import Self
 
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,10 +14,18 @@ class Location:
     """A file or folder on any storage that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._path = self._hadoop("Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> Self:
+        return self._at(f"{self._path.toString()}/{name}")
+
+    def hidden_sibling(self, suffix: str) -> Self:
+        """``.<name>.<suffix>`` in the same folder, which readers of that folder pass over."""
+        parent, _, name = self.qualified_path.rpartition("/")
+        return self._at(f"{parent}/.{name}.{suffix}")
+
     @property
     def uri(self) -> str:
         """The full, percent-encoded address, which means the same on every machine."""
@@ -45,15 +57,36 @@ class Location:
             return None
         partial = (f"{prefix[:at]},{prefix[:at]}[!{prefix[at]}]*" for at in range(1, len(prefix)))
         pattern = "{" + ",".join([f"[!{prefix[0]}_.]*", *partial]) + "}"
-        strays = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        strays = self._fs.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
         return strays[0].getPath().getName() if strays else None
 
-    def move_children_to(self, folder: str) -> None:
-        """Move all that is not hidden into another folder on the same storage."""
-        path = self._hadoop.Path
-        for name in (name for name in self.children() if not name.startswith(("_", "."))):
-            if not self._fs.rename(path(self._path, name), path(folder, name)):
-                raise OSError(f"could not move {name} from {self.uri} to {folder}")
+    def move_to(self, target: Self) -> None:
+        """Move a file or folder on its storage. Calling this again completes a stopped move.
+
+        A file replaces its namesake. A folder takes the place of an absent or empty one in a single
+        rename, and is merged into any other.
+        """
+        if not target.exists():
+            self._fs.mkdirs(target._path.getParent())
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"could not move {self.uri} to {target.uri}")
+        elif not self.is_folder():
+            self._replace(target)
+        else:
+            if target.is_empty():
+                # A mount point, or a folder with stray checksum files, cannot be replaced.
+                with suppress(Py4JJavaError):
+                    self._replace(target)
+            for name in self.children():
+                self.child(name).move_to(target.child(name))
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
 
     def touch(self) -> None:
         self._fs.create(self._path).close()
@@ -75,6 +108,21 @@ class Location:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
+    def _at(self, path: str) -> Self:
+        other = copy(self)
+        other._path = self._hadoop("Path")(path)
+        return other
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _replace(self, target: Self) -> None:
+        """Rename onto a file or an empty folder. The storage refuses any other folder."""
+        rename = self._hadoop("Options").Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop("FileUtil").rename(self._fs, self._path, target._path, options)
+
     def _create_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.uri)
