@@ -6,10 +6,13 @@ Distances count code points.
 
 from functools import reduce
 from itertools import combinations, pairwise, product, starmap
+from math import comb
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.bloom import might_match
+from tallyloom.operators.skew import skew_join
 from tallyloom.session import spread
 from tallyloom.workspace import materialize
 
@@ -33,7 +36,7 @@ def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> Da
 
 
 def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of ``label`` and ``state`` that are worth measuring, some of them repeatedly.
+    """The pairs of ``label`` and ``state`` that are worth measuring.
 
     A short name is keyed by what is left of it after each way of deleting up to ``max_distance``
     characters, and so is a label. Texts that share such a key are nearly the same.
@@ -43,32 +46,60 @@ def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) ->
     label offers the same keys for every way in which the masked blocks may have grown or shrunk.
     Names that differ only within the masked blocks crowd one key. Such a key is not joined: its
     masked texts, which hold all the edits and are far shorter, are matched in turn.
+
+    Nearly all keys match nothing. A Bloom filter of the side with fewer keys drops those of the
+    other side as they are made, so they are never shuffled, sorted or stored.
     """
     if max_distance not in (1, 2):
         raise ValueError(f"max_distance must be 1 or 2, not {max_distance}")
-    names = members.selectExpr("state", "upper(state) AS text", "0L AS key")
-    typed = labels.selectExpr("label", "label AS text", "0L AS key")
+    # Keys carry a hash in place of their text. Equal hashes would only add a needless pair.
+    labels = materialize(labels.selectExpr("label", "xxhash64(label) AS label_id"), "labels")
+    members = members.selectExpr("state", "xxhash64(state) AS state_id")
+    names = members.selectExpr("state_id", "upper(state) AS text", "0L AS key")
+    typed = labels.selectExpr("label_id", "label AS text", "0L AS key")
 
     pairs = []
     while True:
-        short_names = _deletion_keys(names, "state", max_distance, _SHORT)
-        short_labels = _deletion_keys(typed, "label", max_distance, _SHORT + max_distance)
+        census = _census(typed, names, max_distance)
+        short_names = _deletion_keys(names, "state_id", max_distance, _SHORT)
+        short_labels = _deletion_keys(typed, "label_id", max_distance, _SHORT + max_distance)
+        if census.name_keys <= census.label_keys:
+            short_labels = might_match(short_labels, short_names, "key", census.name_keys)
+        else:
+            short_names = might_match(short_names, short_labels, "key", census.label_keys)
         pairs.append(_join_keys(short_labels, short_names))
-        longest = names.agg(F.max(F.length("text"))).first()[0] or 0
-        if longest <= _SHORT:
+        if not census.long_names:
             break
 
-        within_reach = F.length("text").between(_SHORT + 1 - max_distance, longest + max_distance)
-        names = _masked_keys(names.where(F.length("text") > _SHORT), "state", max_distance, (0,))
-        typed = _masked_keys(typed.where(within_reach), "label", max_distance, (-1, 0, 1))
+        reach = _SHORT + 1 - max_distance, census.longest + max_distance
+        in_reach = F.length("text").between(*reach)
+        names = _masked_keys(names.where(F.length("text") > _SHORT), "state_id", max_distance, (0,))
+        typed = _masked_keys(typed.where(in_reach), "label_id", max_distance, (-1, 0, 1))
+        typed = might_match(typed, names, "key", census.long_names * comb(_BLOCKS, max_distance))
+        typed = materialize(typed.distinct(), "label-keys")
         crowded = names.groupBy("key").count().where(f"count > {_CROWD}")
-        crowded = materialize(crowded.select("key"), "crowded-keys")
+        crowded = materialize(crowded.join(typed, "key", "left_semi").select("key"), "crowded-keys")
         pairs.append(_join_keys(typed, names.join(crowded, "key", "left_anti")))
         if crowded.isEmpty():
             break
         names = materialize(names.join(crowded, "key", "left_semi"), "crowded-names")
-        typed = materialize(typed.join(crowded, "key", "left_semi").distinct(), "crowded-labels")
-    return reduce(lambda left, right: left.union(right), pairs)
+        typed = typed.join(crowded, "key", "left_semi")
+    ids = reduce(DataFrame.union, pairs).distinct()
+    named = skew_join(skew_join(ids, labels, ["label_id"]), members, ["state_id"])
+    return named.select("label", "state")
+
+
+def _census(typed: DataFrame, names: DataFrame, edits: int) -> Row:
+    """How many deletion keys each side has at most, and how many names are too long for those."""
+    keys = "n + 1" if edits == 1 else "n * (n + 1) DIV 2 + 1"
+    lengths = typed.selectExpr("length(text) AS n", "false AS is_name")
+    lengths = lengths.union(names.selectExpr("length(text)", "true"))
+    return lengths.selectExpr(
+        f"nvl(sum(if(is_name AND n <= {_SHORT}, {keys}, 0)), 0) AS name_keys",
+        f"nvl(sum(if(NOT is_name AND n <= {_SHORT + edits}, {keys}, 0)), 0) AS label_keys",
+        f"count_if(is_name AND n > {_SHORT}) AS long_names",
+        "max(if(is_name, n, 0)) AS longest",
+    ).first()
 
 
 def _deletion_keys(rows: DataFrame, owner: str, edits: int, max_length: int) -> DataFrame:
@@ -92,7 +123,7 @@ def _deletion_keys(rows: DataFrame, owner: str, edits: int, max_length: int) ->
 
 def _join_keys(labels: DataFrame, names: DataFrame) -> DataFrame:
     # Spark sizes exploded rows like their input, and would broadcast far more than it thinks.
-    return labels.join(names.hint("shuffle_merge"), "key").select("label", "state")
+    return labels.join(names.hint("shuffle_merge"), "key").select("label_id", "state_id")
 
 
 def _masked_keys(rows: DataFrame, owner: str, edits: int, growths: tuple[int, ...]) -> DataFrame:

@@ -1,6 +1,9 @@
 """Edit-distance joins and their groups against brute force, on made-up names."""
 
+import subprocess
+import sys
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 from string import ascii_uppercase
 
@@ -88,6 +91,20 @@ def test_candidates_grow_linearly_under_a_long_shared_prefix(spark):
     assert 3 * few < many < 5 * few and distinct < 2 * 4_000
 
 
+SMALL_HEAP_RUN = """
+from tallyloom.session import build_session
+from tests.test_similarity import test_candidates_grow_linearly_under_a_long_shared_prefix as run
+settings = {"spark.driver.memory": "512m", "spark.sql.shuffle.partitions": "8"}
+run(build_session("local[8]", settings))
+"""
+
+
+def test_that_growth_fits_into_a_small_heap_shared_by_eight_tasks():
+    command, top = [sys.executable, "-c", SMALL_HEAP_RUN], Path(__file__).parents[1]
+    done = subprocess.run(command, cwd=top, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
 def test_variant_groups_are_the_chains_of_single_slips(spark, names):
     listed, typed = names
     spellings = sorted({*listed, *typed} - {""})
