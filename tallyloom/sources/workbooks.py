@@ -1,7 +1,7 @@
 """Decoding workbooks of any size on the executors, without a shuffle.
 
-A zip archive cannot be split, so one task opens one whole workbook. It holds the packed file and
-its shared strings, but streams the sheets: never more than a block of their rows is in memory.
+A zip archive cannot be split, so one task opens one whole workbook. It holds the file and its
+shared strings packed, and streams the sheets: never more than a block of their rows is in memory.
 """
 
 from collections import deque

@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
+from tallyloom.sources.shared_strings import SharedStrings
+
 # A row's position, and the text of its filled cells by their column; both count from 0.
 SheetRow = tuple[int, dict[int, str]]
 
@@ -83,8 +85,8 @@ class Workbook:
             for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
-    def _read_strings(self, part: str | None) -> list[str | None]:
-        return [self._text(item) for item in self._elements(part, "si")] if part else []
+    def _read_strings(self, part: str | None) -> SharedStrings:
+        return SharedStrings(map(self._text, self._elements(part, "si") if part else ()))
 
     def _read_date_styles(self, part: str | None) -> set[str]:
         if not part:
@@ -126,16 +128,14 @@ class Workbook:
         if kind == "n":
             return self._date(float(stored)) if cell.get("s", "0") in self._date_styles else stored
         if kind == "s":
-            if not 0 <= (number := int(stored)) < len(self._strings):
-                raise ValueError(f"no such shared string: {stored}")
-            return self._strings[number]
+            return self._strings[int(stored)]
         if kind == "b":
             return str(stored in ("1", "true"))
         if kind == "d":
             return f"{datetime.fromisoformat(stored):%Y-%m-%d %H:%M:%S}"
         return stored
 
-    def _text(self, item: Element) -> str | None:
+    def _text(self, item: Element) -> str:
         """Plain text, or the joined runs of rich text, without pronunciation hints."""
         tag = f"{self._ns}t"
         text = item.findtext(tag, "")
@@ -143,7 +143,7 @@ class Workbook:
             text += run.findtext(tag, "")
         if "_x" in text:
             text = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-        return text or None
+        return text
 
     def _date(self, serial: float) -> str | None:
         """A day count as a time stamp. One beyond the calendar shows as an error, so is null."""

@@ -1,11 +1,13 @@
 """Decoding hand-written workbook XML. The damaged files here are made up for the tests."""
 
+import random
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 
 from tallyloom.sources import workbooks
+from tallyloom.sources.shared_strings import SharedStrings
 from tallyloom.sources.workbooks import read_sheet_blocks, scan_workbooks
 from tallyloom.sources.xlsx import Workbook
 from tests.builders import files_of, package, report, workbook
@@ -115,6 +117,35 @@ def test_a_sheet_of_over_60_megabytes_is_read_in_full_in_a_tenth_of_that(row, ro
     assert peak < 6_000_000
 
 
+def test_a_sheet_of_60_megabytes_of_distinct_strings_is_read_in_a_tenth_of_that():
+    def note(number):
+        return f"{number} é{' note' * 400}"
+
+    strings = "".join(f"<si><t>{note(number)}</t></si>" for number in range(30_000))
+    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in range(30_000))
+    content = package([("Income", rows)], sharedStrings=strings)
+    tracemalloc.start()
+    try:
+        ((_, sheet),) = Workbook(content).sheets()
+        right = sum(cells == {0: note(number)} for number, cells in sheet)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == 30_000
+    assert peak < 6_000_000
+
+
+def test_shared_strings_can_be_looked_up_in_any_order():
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("a\0ÿ😀", k=draw.choice([0, 1, 9, 90]))) for _ in range(30_000)]
+    texts[20_000] = "long" * 100_000
+    table = SharedStrings(iter(texts))
+    assert all(table[number] == texts[number] for number in draw.sample(range(30_000), 30_000))
+    for number in (-1, 30_000):
+        with pytest.raises(ValueError, match="no such shared string"):
+            assert table[number]
+
+
 def test_sheets_come_in_tab_order():
     sheets = sheets_of(workbook({"z ": [["1"]], "empty": [], "a & b": [["3"]]}))
     assert sheets == [("z ", [(0, ["1"])]), ("empty", []), ("a & b", [(0, ["3"])])]
