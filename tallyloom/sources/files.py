@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallyloom.schemas import TABLE_SCHEMAS
 from tallyloom.session import spread
 from tallyloom.sinks.parquet import save_table
+from tallyloom.sinks.swap import read_parquet
+from tallyloom.sources.folders import PAGE_ENTRIES, folder_entries, is_lasting, with_details
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
 
@@ -36,10 +38,7 @@ _ENTRIES_DDL = (
     "source_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint, "
     "error string"
 )
-_ENTRIES_PER_BATCH = 10_000
 _READS_AT_ONCE = 16
-# How object stores say that something is forbidden.
-_DENIED = re.compile("ACCESS_DENIED|PERMISSION_DENIED|AuthorizationPermissionMismatch")
 
 Connect = Callable[[str], tuple[fs.FileSystem, str]]
 
@@ -70,7 +69,8 @@ class FolderTree:
         base: The folder that holds the year folders.
         spread_levels: How many levels of subfolders below a year are dealt out among tasks to be
             listed. Raise it for a deep tree. Reading is always dealt out file by file.
-        connect: How an executor reaches the storage. Replace it to supply credentials.
+        connect: How an executor reaches the storage. Replace it to supply credentials, or to list
+            an object store in pages; see ``folders.PagedStorage``.
     """
 
     base: str
@@ -126,7 +126,7 @@ class Archive:
         return Listing(archived_files(archive), no_folders)
 
     def _read(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
-        archive = spark.read.schema(TABLE_SCHEMAS["report_files"]).parquet(self.base)
+        archive = read_parquet(spark, self.base, TABLE_SCHEMAS["report_files"])
         return archive.where(in_year_folders(years))
 
 
@@ -213,7 +213,7 @@ def fetch_contents(
             with filesystem.open_input_file(f"{root}/{file['source_path']}") as stream:
                 return file, stream.read()
         except OSError as error:
-            if not _is_lasting(error):
+            if not is_lasting(error):
                 raise
             return file, error
 
@@ -225,45 +225,22 @@ def fetch_contents(
                 yield from fetch_each(fetch, batch.slice(start, _READS_AT_ONCE).to_pylist())
 
 
-def _is_lasting(error: OSError) -> bool:
-    gone_or_forbidden = FileNotFoundError | NotADirectoryError | PermissionError
-    return isinstance(error, gone_or_forbidden) or bool(_DENIED.search(str(error)))
-
-
 def _open_folders(
     connect: Connect, uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries, or by all the files below it. Files pass through."""
     filesystem, root = connect(uri)
-
-    def entries(folder: str) -> Iterator[dict]:
-        selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
-        try:
-            listing = filesystem.get_file_info(selector)
-        except NotADirectoryError:
-            return
-        except OSError as error:
-            if not _is_lasting(error):
-                raise
-            yield {"source_path": f"{folder}/", "error": f"{type(error).__name__}: {error}"}
-            return
-        for info in listing:
-            path = f"{folder}/{info.base_name}"
-            if info.type == fs.FileType.File:
-                yield {"source_path": path, "modified_at": info.mtime, "size_bytes": info.size}
-            elif to_the_bottom:
-                yield from entries(path)
-            else:
-                yield {"source_path": path, "is_folder": True}
-
+    entries = partial(folder_entries, filesystem, root, to_the_bottom=to_the_bottom)
     found = (
         entry
         for batch in batches
         for row in batch.to_pylist()
         for entry in (entries(row["source_path"]) if row["is_folder"] else [row])
     )
-    for chunk in batched(found, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _ENTRIES)
+    if to_the_bottom:
+        found = with_details(filesystem, root, found)
+    for page in batched(found, PAGE_ENTRIES):
+        yield pa.RecordBatch.from_pylist(list(page), _ENTRIES)
 
 
 def _with_contents(connect: Connect, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,20 @@
 """Listing, reading and restoring folder trees."""
 
 import os
+import tracemalloc
 from datetime import UTC, datetime
+from itertools import islice
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
-from pyarrow.fs import LocalFileSystem
+from pyarrow.fs import FileInfo, FileType, LocalFileSystem
 from pyspark.errors import PythonException
 
 from tallyloom.operators.manifest import discover_files, partition_inventory
-from tallyloom.sources.files import FolderTree, fetch_contents, unpack_archive
+from tallyloom.sources.files import FolderTree, _open_folders, fetch_contents, unpack_archive
+from tallyloom.sources.folders import PAGE_ENTRIES, folder_entries
 from tests.builders import frame, write_tree
 from tests.compare import rows_of
 
@@ -65,6 +69,57 @@ def test_inventory_tells_an_empty_folder_from_a_missing_one(spark, tree):
     ]
 
 
+def test_a_flat_folder_is_listed_in_memory_that_does_not_grow_with_it(tmp_path):
+    def peak_for(files):
+        (tmp_path / str(files)).mkdir()
+        for number in range(files):
+            (tmp_path / f"{files}/{number:0200d}.xlsx").touch()
+        start = pa.RecordBatch.from_pylist([{"source_path": str(files), "is_folder": True}])
+        tracemalloc.start()
+        try:
+            pages = _open_folders(lambda _: (NeverListsWhole(), tmp_path), "", True, [start])
+            assert sum(len(page["modified_at"].drop_null()) for page in pages) == files
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    small = peak_for(3 * PAGE_ENTRIES)
+    assert peak_for(12 * PAGE_ENTRIES) < 1.2 * small
+
+
+class NeverListsWhole(LocalFileSystem):
+    def get_file_info(self, path):
+        assert isinstance(path, str)
+        return super().get_file_info(path)
+
+
+def test_a_store_is_asked_for_a_page_only_when_the_last_is_used_up():
+    asked = []
+
+    def list_pages(path):
+        for page in range(3):
+            asked.append(page)
+            yield [FileInfo(f"{path}/{page}{at}", FileType.File, size=at) for at in range(2)]
+        raise PermissionError("expired")
+
+    entries = folder_entries(SimpleNamespace(list_pages=list_pages), "bucket", "2020", True)
+    first = [entry["source_path"] for entry in islice(entries, 3)]
+    assert (first, asked) == (["2020/00", "2020/01", "2020/10"], [0, 1])
+    assert list(entries)[-1] == {"source_path": "2020/", "error": "PermissionError: expired"}
+
+
+def test_links_are_followed_and_what_is_no_file_is_passed_over(spark, tmp_path):
+    write_tree(tmp_path, {"2020/a.xlsx": b"1", "elsewhere/b.xlsx": b"12"})
+    (tmp_path / "2020/folder").symlink_to(tmp_path / "elsewhere")
+    (tmp_path / "2020/broken.xlsx").symlink_to(tmp_path / "gone")
+    os.mkfifo(tmp_path / "2020/pipe.xlsx")
+    files = FolderTree(str(tmp_path)).listing(spark, [2020]).files
+    assert dict(rows_of(files, "source_path", "size_bytes")) == {
+        "2020/a.xlsx": 1,
+        "2020/folder/b.xlsx": 2,
+    }
+
+
 def test_unpacking_restores_every_file_byte_for_byte(spark, tmp_path):
     files = WORKBOOKS | OTHER_FILES
     archive = frame(spark, [(path, None, data) for path, data in files.items()], "report_files")
