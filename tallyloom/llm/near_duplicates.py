@@ -7,10 +7,10 @@
 3. A prefix list's least document is its *pivot*. Documents live in *blocks* of bounded size, by the
    least of their pivots. Each block counts collisions among its residents and their pivots, and
    confirms links on the full sets. That settles nearly everything.
-4. Where a list still spans several components, its documents count their *private* shingles, which
-   no other such component has. Too many of them rule a pair out, as among filled-in templates.
-5. Of what is left, all components but the largest visit the list's other blocks. So every pair in a
-   list is compared, ruled out or connected anyway, and no list is cut short or turned into pairs.
+4. Lists that still span several components are gathered into groups. An exact prefix and length
+   filter on the shingles breaks up the large ones, as among documents of a few common passages.
+5. What is left of a group meets in blocks. So every pair in a list is compared, ruled out or
+   connected anyway, and no list is cut short or turned into pairs.
 """
 
 from functools import partial
@@ -29,13 +29,12 @@ from tallyloom.llm.minhash import (
     shingle_sets,
     sketch,
 )
+from tallyloom.llm.prefix_filter import WEIGHT, narrow_groups
+from tallyloom.operators.bloom import might_match
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.skew import skew_join
 from tallyloom.workspace import materialize, release
 
-# A document weighs its shingles plus this much, so that a block holds few even if they are short.
-_DOCUMENT_WEIGHT = 2_000
-
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 300_000
@@ -62,8 +61,9 @@ def find_near_duplicates(
     postings = materialize(_prefix_postings(candidates, similarity), "postings")
     homes = postings.groupBy("doc_id").agg(F.min("pivot").alias("home")).join(members, "doc_id")
     residents = _split_groups(homes, "home", block_weight).selectExpr(
-        "doc_id", "n_shingles", "xxhash64(home, part) AS block", "doc_id AS component"
+        "doc_id", "n_shingles", "home", "xxhash64(home, part) AS block", "doc_id AS component"
     )
+    texts = might_match(texts, candidates, "doc_id", candidates.count())
     residents = residents.join(candidates, "doc_id").join(texts, "doc_id")
     residents = add_text_columns(residents, partial(shingle_sets, similarity), SET_SCHEMA)
     residents = materialize(residents.drop("text"), "residents")
@@ -114,7 +114,7 @@ def _prefix_postings(candidates: DataFrame, similarity: Similarity) -> DataFrame
 
 def _split_groups(rows: DataFrame, group: str, max_weight: int) -> DataFrame:
     """Add ``part``, which deals each group's documents into parts of about ``max_weight``."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
+    weight = F.sum(F.expr(WEIGHT))
     parts = rows.groupBy(group).agg(F.ceil(weight / max_weight).alias("parts"))
     return skew_join(rows, parts, [group]).selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part")
 
@@ -123,116 +123,73 @@ def _link_components(
     postings: DataFrame, residents: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
     """The ``root`` of every ``node`` that is not the least of its component."""
-    compare = partial(_compare_in_blocks, similarity, block_weight)
-    placed = postings.join(residents.select("doc_id", "block"), "doc_id")
-    pivots = placed.selectExpr("pivot AS doc_id", "block").distinct()
-    roots = connected_components(compare(residents, pivots, residents_probe=True))
+    at_home = _residents_and_pivots(postings, residents, block_weight)
+    roots = connected_components(_compare(at_home, similarity))
 
     labelled = residents.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
-    labels = labelled.select("doc_id", "block", "component")
-    followers = postings.where("doc_id != pivot").drop("pivot").join(labels, "doc_id")
-    unsettled = materialize(_in_mixed_lists(followers).drop("largest"), "unsettled")
+    labelled = labelled.withColumn("component", F.coalesce("root", "doc_id"))
+    unsettled = materialize(_in_mixed_lists(postings, labelled), "unsettled")
     if unsettled.isEmpty():
         release(unsettled)
         return roots
 
-    contenders = _contenders(unsettled, residents, similarity)
-    visits = materialize(_open_visits(contenders), "visits")
-    release(unsettled, contenders)
-    if not visits.isEmpty():
-        links = roots.toDF("node", "other").union(compare(labelled, visits, residents_probe=False))
-        spent, roots = roots, connected_components(links)
-        release(spent)
-    release(visits)
-    return roots
-
-
-def _in_mixed_lists(postings: DataFrame) -> DataFrame:
-    """The postings of the lists that span several components, with the ``largest`` of those."""
-    largest = (
-        postings.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS n"))
-        .where("n > 1")
-    )
-    return skew_join(postings, largest.drop("n"), ["key"])
-
+    groups = narrow_groups(unsettled, residents, similarity.min_percent, block_weight)
+    late_links = _compare(skew_join(_open_visits(groups), labelled, ["doc_id"]), similarity)
+    final = connected_components(roots.toDF("node", "other").union(late_links))
+    release(unsettled, groups, roots)
+    return final
 
-def _contenders(unsettled: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings whose document might still be similar to one of another component in its list.
 
-    No ``private`` shingle is in such a pair's intersection, yet all of them are in its union. A
-    document's ``slack`` is the most private shingles that a similar one can therefore have.
-    """
-    sets = residents.select("doc_id", "n_shingles", "shingles").join(
-        unsettled.select("doc_id", "component").distinct(), "doc_id"
-    )
-    sets = materialize(sets, "sets")
-    shingles = sets.selectExpr("doc_id", "n_shingles", "component", "explode(shingles) AS shingle")
-    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
-    common = materialize(holders.where("several").select("shingle"), "common")
-    margins = materialize(
-        skew_join(shingles, common, ["shingle"])
-        .groupBy("doc_id", "n_shingles")
-        .count()
-        .selectExpr(
-            "doc_id",
-            "n_shingles - count AS private",
-            f"100 * count DIV {similarity.min_percent} - n_shingles AS slack",
-        ),
-        "margins",
-    )
-    release(sets, common)
-
-    postings = unsettled.join(margins.where("slack >= 0"), "doc_id")
-    fewest = postings.groupBy("key").agg(F.min("private").alias("fewest"))
-    hopeful = skew_join(postings, fewest, ["key"]).where("slack >= fewest").drop("fewest")
-    contenders = materialize(_in_mixed_lists(hopeful), "contenders")
-    release(margins)
-    return contenders
-
-
-def _open_visits(contenders: DataFrame) -> DataFrame:
-    """Which documents must still visit which blocks, worked out block by block to keep it small."""
-    fewest = F.min("private").alias("private")
-    outsiders = contenders.where("component != largest").withColumnRenamed("block", "origin")
-    routes = skew_join(
-        outsiders.groupBy("key", "origin").agg(F.max("slack").alias("slack")),
-        contenders.groupBy("key", "block").agg(fewest),
-        ["key"],
-    )
-    routes = routes.where("origin != block AND slack >= private").groupBy("origin", "block")
-    travellers = outsiders.select("doc_id", "origin", "slack").distinct()
-    visits = skew_join(travellers, routes.agg(fewest), ["origin"]).where("slack >= private")
-    return visits.select("doc_id", "block")
-
-
-def _compare_in_blocks(
-    similarity: Similarity,
-    block_weight: int,
-    residents: DataFrame,
-    visits: DataFrame,
-    residents_probe: bool,
+def _residents_and_pivots(
+    postings: DataFrame, residents: DataFrame, block_weight: int
 ) -> DataFrame:
-    """Compare visitors with the blocks that they visit. A much visited block works in parts."""
+    """Each block meets the pivots of its residents' lists; in parts, if those are many."""
+    placed = postings.join(residents.select("doc_id", "block"), "doc_id")
+    visits = placed.selectExpr("pivot AS doc_id", "block").distinct()
     sized = skew_join(visits, residents.select("doc_id", "n_shingles"), ["doc_id"])
     visits = _split_groups(sized, "block", block_weight).select("doc_id", "block", "part")
-    hosts = skew_join(residents, visits.select("block", "part").distinct(), ["block"]).withColumns(
-        {"resident": F.lit(True), "probes": F.lit(residents_probe)}
+    hosts = skew_join(residents, visits.select("block", "part").distinct(), ["block"])
+    pivots = skew_join(visits, residents.withColumnRenamed("block", "origin"), ["doc_id"])
+    visitors = pivots.where("origin != block").drop("origin")
+    return (
+        hosts.withColumn("resident", F.lit(True))
+        .unionByName(visitors.withColumn("resident", F.lit(False)))
+        .selectExpr("*", "xxhash64(block, part) AS meeting", "true AS probes")
     )
-    visitors = (
-        skew_join(visits, residents.withColumnRenamed("block", "origin"), ["doc_id"])
-        .where("origin != block")
-        .withColumns({"resident": F.lit(False), "probes": F.lit(True)})
+
+
+def _in_mixed_lists(postings: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The documents of the lists that span several components, grouped by a list's least home."""
+    labels = labelled.select("doc_id", "home", "component", "n_shingles")
+    followers = postings.where("doc_id != pivot").join(labels, "doc_id")
+    lists = followers.groupBy("key").agg(
+        F.expr("min(home) AS group"), F.expr("min(component) < max(component) AS mixed")
     )
+    mixed = skew_join(followers, lists.where("mixed"), ["key"])
+    return mixed.select("group", "doc_id", "component", "n_shingles").distinct()
+
+
+def _open_visits(groups: DataFrame) -> DataFrame:
+    """Each document's meetings: an active block meets itself, and visits every later block."""
+    block = """if(active, pmod(xxhash64(doc_id), active_blocks),
+                  active_blocks + pmod(xxhash64(doc_id), passive_blocks))"""
+    partners = "sequence(0, active_blocks + if(active, passive_blocks, 0) - 1)"
+    return groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other").selectExpr(
+        "doc_id",
+        "xxhash64(group, least(block, other), greatest(block, other)) AS meeting",
+        "block >= other AS resident",
+        "block <= other AS probes",
+    )
+
+
+def _compare(attendees: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that each ``meeting`` finds between those who probe and its residents."""
 
-    def links(block: pa.Table) -> pa.Table:
-        return link_block(similarity, block)
+    def links(meeting: pa.Table) -> pa.Table:
+        return link_block(similarity, meeting)
 
     return (
-        hosts.unionByName(visitors.drop("origin"))
-        .groupBy("block", "part")
+        attendees.select("meeting", "doc_id", "component", "keys", "shingles", "resident", "probes")
+        .groupBy("meeting")
         .applyInArrow(links, "node long, other long")
     )

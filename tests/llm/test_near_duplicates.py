@@ -1,14 +1,19 @@
 """Groups of near copies, held to a comparison of all pairs."""
 
+import random
+from collections import defaultdict
+from itertools import permutations
+
 import pyarrow as pa
 import pytest
 
 from tallyloom.llm import near_duplicates, queries
 from tallyloom.llm.minhash import Similarity, sketch
 from tallyloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallyloom.llm.prefix_filter import narrow_groups
 from tests.compare import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, untidy
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, untidy
 
 
 def numbered(first, last):
@@ -54,19 +59,26 @@ def test_large_groups_with_pairs_around_the_threshold(spark, block_weight):
     assert 20 < sum(kept for *_, kept in found) < 200
 
 
-def test_filled_in_templates_do_not_visit_each_other(spark, monkeypatch):
-    template, planned = prose(1, 200), []
-    # Two thirds and four fifths of the words are shared: too few either way, but for the copies.
-    texts = {n: f"{template} {prose(10 + n, 50 + 50 * (n % 2))}" for n in range(300)}
-    texts |= {1000 + n: edited(texts[n], n, 3) for n in range(0, 300, 75)}
-    open_visits = near_duplicates._open_visits
+@pytest.fixture
+def planned(monkeypatch):
+    """For each search, how many sets were sent to meetings after the first comparisons."""
+    counts, open_visits = [], near_duplicates._open_visits
 
-    def counted(contenders):
-        visits = open_visits(contenders)
-        planned.append(visits.count())
+    def counted(groups):
+        visits = open_visits(groups)
+        counts.append(visits.count())
         return visits
 
     monkeypatch.setattr(near_duplicates, "_open_visits", counted)
+    return counts
+
+
+def test_filled_in_templates_do_not_visit_each_other(spark, planned):
+    template = prose(1, 200)
+    # Two thirds and four fifths of the words are shared: too few either way, but for the copies.
+    texts = {n: f"{template} {prose(10 + n, 50 + 50 * (n % 2))}" for n in range(300)}
+    texts |= {1000 + n: edited(texts[n], n, 3) for n in range(0, 300, 75)}
+
     found = rows_of(find_near_duplicates(documents(spark, texts), block_weight=30_000))
 
     assert found == brute_force.near_duplicates(texts)
@@ -74,6 +86,44 @@ def test_filled_in_templates_do_not_visit_each_other(spark, monkeypatch):
     assert sum(planned) <= 8 * 7
 
 
+def listings(count, words):
+    """Documents that each consist of 8 out of 40 passages."""
+    passages, draw = [prose(n, words) for n in range(40)], random.Random(count)
+    return {n: " ".join(draw.sample(passages, 8)) for n in range(count)}
+
+
+def test_visits_grow_about_linearly_among_documents_of_common_passages(spark, planned):
+    for count in (1_000, 4_000):
+        found = find_near_duplicates(documents(spark, listings(count, 40)))
+        assert found.where("kept").count() == count
+    few, many = planned
+    assert many < 6 * few
+
+
+def test_narrowing_parts_no_similar_pair(spark):
+    draw = random.Random(0)
+    passages = [range(10 * n, 10 * n + draw.randint(1, 9)) for n in range(30)]
+    sets = [{shingle for part in draw.sample(passages, 5) for shingle in part} for _ in range(500)]
+    sets += [set(draw.sample(sorted(s), -(-3 * len(s) // 4))) for s in sets[:100]]
+    sets += [s ^ set(draw.sample(range(300), 3)) for s in sets[100:200]]
+    rows = [(0, n, n // 2, len(each), sorted(each)) for n, each in enumerate(sets)]
+    schema = "group long, doc_id long, component long, n_shingles long, shingles array<long>"
+    members = table(spark, rows, schema)
+
+    groups = defaultdict(list)
+    for member in narrow_groups(members.drop("shingles"), members, 75, 8_200).collect():
+        groups[member.group].append(member)
+
+    pairs = (pair for group in groups.values() for pair in permutations(group, 2))
+    meeting = {(a.doc_id, b.doc_id) for a, b in pairs if a.active or b.active}
+    similar = {
+        (a, b)
+        for a, b in permutations(range(len(sets)), 2)
+        if a // 2 != b // 2 and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    }
+    assert len(similar) > 350 and similar <= meeting and len(meeting) < len(sets) ** 2 / 10
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = untidy(spark, {5: prose(1, 99), 3: edited(prose(1, 99), 0, 1), 7: None, 8: None})
     kept = drop_near_duplicates(docs)
