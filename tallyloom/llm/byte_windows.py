@@ -1,12 +1,13 @@
 """The work inside each task of the search for repeated passages; see ``repeated_passages``.
 
-A *window* is a string of the minimum length, and a *run* is a row of windows that start at
-consecutive bytes of one document, from ``first`` to ``last``.
+A *window* is a string of one of the widths sought, and a *run* is a row of windows that start at
+consecutive bytes of one document, from ``first`` to ``last``. A longer window goes wherever the
+shortest one at its start does.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -26,24 +27,26 @@ from tallyloom.llm.arrays import (
 from tallyloom.llm.burrows_wheeler import SEPARATOR, common_prefix_lengths, suffix_array
 
 ANCHOR_SCHEMA = "doc_id long, first int, last int, anchor long, occurrences long"
-SPAN_SCHEMA = "doc_id long, start int, end int"
+SPAN_SCHEMA = "doc_id long, width int, start int, end int"
+PIECE_SCHEMA = "shard long, split boolean, doc_id long, start int, windows int, piece binary"
 # A row is either a span of repeated bytes, or a bucket's share of some packed sightings.
 FINDING_SCHEMA = f"{SPAN_SCHEMA}, bucket long, sightings binary"
 
 # No run is longer than this, so a very long text is handled a stretch at a time.
 STRETCH_WINDOWS = 1 << 15
 
-_SIGHTING = np.dtype([("digest", "u8", 2), ("doc_id", "i8"), ("start", "i4"), ("repeated", "?")])
-_FINDING = pa.schema(
-    {"doc_id": "int64", "start": "int32", "end": "int32", "bucket": "int64", "sightings": "binary"}
+_SIGHTING = np.dtype(
+    [("digest", "u8", 2), ("doc_id", "i8"), ("width", "i4"), ("start", "i4"), ("repeated", "?")]
 )
+_SPAN = {"doc_id": "int64", "width": "int32", "start": "int32", "end": "int32"}
+_FINDING = pa.schema(_SPAN | {"bucket": "int64", "sightings": "binary"})
 _ANCHORING_BYTES, _TRANSFORM_BYTES = 1 << 16, 1 << 18
 _POSITION_BITS = 24
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 Batches = Iterable[pa.RecordBatch]
-# For each distinct piece of text and whether its shard was split: the documents and starts it has.
-Places = dict[tuple[bytes, bool], list[tuple[int, int]]]
+# For each distinct piece, its number of windows and whether its shard was split: where it occurs.
+Places = dict[tuple[bytes, int, bool], list[tuple[int, int]]]
 
 
 def anchor_runs(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -110,57 +113,75 @@ def cut_pieces(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         gaps = np.cumsum(first != np.roll(last, 1) + 1)
         merged = run_bounds(row, shard, gaps)
         row, first, shard, split = (column[merged[:-1]] for column in (row, first, shard, split))
-        starts, sizes = bounds[row] + first, last[merged[1:] - 1] - first + width
+        starts, windows = bounds[row] + first, last[merged[1:] - 1] - first + 1
+        sizes = np.minimum(windows + width - 1, bounds[row + 1] - starts)
         doc_ids = batch["doc_id"].to_numpy()[row]
         for some in weighted_slices(sizes, 16 * _TRANSFORM_BYTES):
             joined = np.concatenate([data[a : a + n] for a, n in zip(starts[some], sizes[some])])
             pieces = as_texts(joined, bounds_of(sizes[some]), pa.binary())
-            columns = [shard[some], split[some], doc_ids[some], first[some], pieces]
-            yield pa.record_batch(columns, ["shard", "split", "doc_id", "start", "piece"])
+            places = (column[some] for column in (shard, split, doc_ids, first, windows))
+            names = ["shard", "split", "doc_id", "start", "windows", "piece"]
+            yield pa.record_batch([*places, pieces], names)
 
 
-def search_shards(width: int, buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def search_shards(widths: list[int], buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Find the repeated windows in pieces that arrive sorted by shard, a few shards at a time."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     places: Places = defaultdict(list)
     size = 0
     for _, shard in groupby(rows, itemgetter(0)):
-        for _, split, doc_id, start, piece in shard:
-            size += len(piece) if (piece, split) not in places else 1
-            places[piece, split].append((doc_id, start))
+        for _, split, doc_id, start, windows, piece in shard:
+            size += len(piece) if (piece, windows, split) not in places else 1
+            places[piece, windows, split].append((doc_id, start))
         if size >= _TRANSFORM_BYTES:
-            yield from _search(places, width, buckets)
+            yield from _search(places, widths, buckets)
             places, size = defaultdict(list), 0
     if places:
-        yield from _search(places, width, buckets)
+        yield from _search(places, widths, buckets)
 
 
-def _search(places: Places, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    bounds = bounds_of([len(piece) + 1 for piece, _ in places])
-    text = np.frombuffer(b"".join(piece + b"\0" for piece, _ in places), np.uint8).astype(np.int16)
+def _search(places: Places, widths: list[int], buckets: int) -> Iterator[pa.RecordBatch]:
+    bounds = bounds_of([len(piece) + 1 for piece, _, _ in places])
+    joined = b"".join(piece + b"\0" for piece, _, _ in places)
+    text = np.frombuffer(joined, np.uint8).astype(np.int16)
     text[bounds[1:] - 1] = SEPARATOR
-    order = suffix_array(text, width)
-    like_previous = common_prefix_lengths(text[order - 1], width) == width
-    is_repeated, is_first = np.empty((2, len(text)), bool)
-    is_repeated[order] = like_previous | np.roll(like_previous, -1)
-    is_first[order] = ~like_previous
+    order = suffix_array(text, max(widths))
+    shared = common_prefix_lengths(text[order - 1], max(widths))
+    for width in widths:
+        strings = np.empty(len(text), np.int64)
+        strings[order] = np.cumsum(shared < width)
+        yield from _repeats(places, bounds, strings, width, buckets)
+
+
+def _repeats(
+    places: Places, bounds: np.ndarray, strings: np.ndarray, width: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The findings of one width, given the number of the string that starts at each position.
+
+    The end of a piece overlaps the next run, whose windows are not its own and must not count.
+    """
+    counts = np.clip(np.diff(bounds) - width, 0, [windows for _, windows, _ in places])
+    own = strings[ranges(bounds[:-1], counts)]
+    is_repeated = np.bincount(own, np.repeat(list(map(len, places.values())), counts))[own] > 1
+    examples = np.empty(len(strings) + 1, np.int64)
+    examples[own] = np.arange(len(own))
+    is_example = examples[own] == np.arange(len(own))
 
     spans, sightings = [], []
-    for origin, ((piece, split), copies) in zip(bounds.tolist(), places.items()):
-        windows = slice(origin, origin + len(piece) - width + 1)
-        repeated = is_repeated[windows] | (len(copies) > 1)
+    for span, ((piece, _, split), copies) in zip(pairwise(bounds_of(counts)), places.items()):
+        repeated = is_repeated[slice(*span)]
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
-        spans += [(d, s + a, s + b + width - 1) for a, b in edges.tolist() for d, s in copies]
-        if split:
-            starts = np.flatnonzero(is_first[windows])
+        for first, after in edges.tolist():
+            spans += [(doc, width, at + first, at + after + width - 1) for doc, at in copies]
+        if split and len(starts := np.flatnonzero(is_example[slice(*span)])):
             digests = b"".join(xxh3_128_digest(piece[at : at + width]) for at in starts.tolist())
             seen = np.empty(len(starts), _SIGHTING)
             seen["digest"] = np.frombuffer(digests, np.uint64).reshape(-1, 2)
             seen["doc_id"], seen["start"] = copies[0][0], copies[0][1] + starts
-            seen["repeated"] = repeated[starts]
+            seen["width"], seen["repeated"] = width, repeated[starts]
             sightings.append(seen)
     if spans:
-        yield _findings(dict(zip(("doc_id", "start", "end"), zip(*spans))), len(spans))
+        yield _findings(dict(zip(_SPAN, zip(*spans))), len(spans))
     if sightings:
         seen = np.concatenate(sightings)
         packed = _pack(seen, seen["digest"][:, 0] % buckets)
@@ -182,14 +203,14 @@ def match_sightings(buckets: int, bucket: pa.Table) -> pa.Table:
     return pa.table(_pack(news, scramble(news["doc_id"].astype(np.uint64)) % buckets))
 
 
-def sighted_spans(width: int, bucket: pa.Table) -> pa.Table:
+def sighted_spans(bucket: pa.Table) -> pa.Table:
     """One span for each run of windows."""
     seen = _unpack(bucket)
-    seen = seen[np.lexsort((seen["start"], seen["doc_id"]))]
-    runs = run_bounds(seen["doc_id"], seen["start"] - np.arange(len(seen)))
+    seen = seen[np.lexsort((seen["start"], seen["width"], seen["doc_id"]))]
+    runs = run_bounds(seen["doc_id"], seen["width"], seen["start"] - np.arange(len(seen)))
     firsts, lasts = seen[runs[:-1]], seen[runs[1:] - 1]
-    columns = [firsts["doc_id"].copy(), firsts["start"].copy(), lasts["start"] + width]
-    return pa.table(columns, ["doc_id", "start", "end"])
+    beginnings = {name: firsts[name].copy() for name in ("doc_id", "width", "start")}
+    return pa.table(beginnings | {"end": lasts["start"] + lasts["width"]})
 
 
 def _pack(sightings: np.ndarray, buckets: np.ndarray) -> dict[str, pa.Array]:
@@ -204,12 +225,23 @@ def _unpack(bucket: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(bucket["sightings"].to_pylist()), _SIGHTING)
 
 
-def cut_out(text: bytes, spans: list[dict[str, int]]) -> dict:
-    """A text without the bytes of some sorted spans, and those spans merged where they touch."""
-    kept, merged, reach = [], [], 0
+def merged_spans(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Some sorted spans, merged where they touch."""
+    merged = []
     for span in spans:
-        if not merged or span["start"] > reach:
-            kept.append(text[reach : span["start"]])
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
             merged.append(span)
-        reach = merged[-1]["end"] = max(reach, span["end"])
-    return {"kept": b"".join([*kept, text[reach:]]), "spans": merged}
+    return merged
+
+
+def cut_out(text: bytes | None, found: list[dict[str, int]], widths: list[int]) -> dict:
+    """The ``spans`` of the longest width, what is ``kept`` without them, and those of the least."""
+    short, spans = (
+        merged_spans([span for span in found if span["width"] == width])
+        for width in (min(widths), max(widths))
+    )
+    edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), None]
+    kept = text and b"".join(text[start:end] for start, end in batched(edges, 2))
+    return {"kept": kept, "spans": spans, "short_spans": short}

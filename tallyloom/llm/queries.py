@@ -72,13 +72,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all passages of 400 bytes that occur twice are removed."""
-    return remove_repeated_passages(_texts(spark, data_dir)).selectExpr(
+    """What each document loses when all passages of 400 bytes that occur twice are removed.
+
+    Fifty words are often fewer bytes than that. So ``n_repeated`` also counts the bytes in repeats
+    of half the length, removed or not, and ``has_repeats`` marks the documents with any.
+    """
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), min_bytes=400, short_bytes=200)
+    return cleaned.selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(short_spans, 0L, (n, span) -> n + span.end - span.start) AS n_repeated",
+        "size(short_spans) > 0 AS has_repeats",
     )
 
 

@@ -17,6 +17,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyloom.llm import byte_windows
 from tallyloom.llm.byte_windows import cut_out, match_sightings, sighted_spans
@@ -25,14 +26,18 @@ from tallyloom.operators.skew import skew_join
 from tallyloom.session import parallelism
 from tallyloom.workspace import materialize, release
 
-_CUT_SCHEMA = "kept binary, spans array<struct<start: int, end: int>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_CUT = pa.struct({"kept": pa.binary(), "spans": _SPANS, "short_spans": _SPANS})
 # Anchors that first occur within the same so many bytes of a document share a shard.
 _PLACE_BYTES = 4096
 _BUCKET_WINDOWS = 500_000
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, anchor_load: int = 1 << 16
+    docs: DataFrame,
+    min_bytes: int = 400,
+    anchor_load: int = 1 << 16,
+    short_bytes: int | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -41,34 +46,41 @@ def remove_repeated_passages(
     cross documents. Spans are maximal and sorted, and leave out their ``end``. ``kept`` is binary,
     because a cut may fall inside a character.
 
+    Common prefixes are found by increasing length, so the same transforms also tell which bytes lie
+    in shorter repeats. Give their length as ``short_bytes`` to get these as ``short_spans``. They
+    are only reported, and stay in the text.
+
     A null or short text loses nothing, and texts of any length are searched whole. Rows without an
     id are left out, rows that share one are one document, and other columns are not read. An anchor
     with more than ``anchor_load`` bytes of text is split, which never changes the result. An empty
     table gives no rows.
     """
-    if not 1 <= min_bytes <= 1 << 20:
-        raise ValueError("min_bytes must lie between 1 and 1,048,576")
+    if not 1 <= (short_bytes or min_bytes) <= min_bytes <= 1 << 20:
+        raise ValueError("short_bytes and min_bytes must lie in order between 1 and 1,048,576")
+    widths = sorted({short_bytes or min_bytes, min_bytes})
     texts = document_texts(docs).withColumn("text", F.expr("binary(coalesce(text, ''))"))
-    anchor_runs = partial(byte_windows.anchor_runs, min_bytes)
+    anchor_runs = partial(byte_windows.anchor_runs, widths[0])
     runs = materialize(texts.mapInArrow(anchor_runs, byte_windows.ANCHOR_SCHEMA), "anchors")
     suspects = materialize(_assign_shards(runs, min_bytes, anchor_load), "suspects")
     release(runs)
-    repeats = _find_repeats(texts, suspects, min_bytes)
+    repeats = _find_repeats(texts, suspects, widths)
     release(suspects)
 
-    @F.arrow_udf(_CUT_SCHEMA)
-    def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        cuts = (s.as_py() and cut_out(text.as_py(), s.as_py()) for text, s in zip(texts, spans))
-        return pa.array(cuts, pa.struct({"kept": pa.binary(), "spans": spans.type}))
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def without_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts, found.to_pylist())
+        return pa.array((spans and cut_out(t.as_py(), spans, widths) for t, spans in pairs), _CUT)
 
     # Texts that lose nothing stay in the JVM.
-    cut = without_spans(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
-    return texts.join(repeats, "doc_id", "left").select(
+    cut = without_spans(F.when(F.array_contains("found.width", min_bytes), F.col("text")), "found")
+    cleaned = texts.join(repeats, "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce(cut["spans"], F.array()).alias("spans"),
         F.coalesce(cut["kept"], "text").alias("kept"),
+        F.coalesce(cut["short_spans"], F.array()).alias("short_spans"),
     )
+    return cleaned if short_bytes else cleaned.drop("short_spans")
 
 
 def _assign_shards(runs: DataFrame, width: int, anchor_load: int) -> DataFrame:
@@ -88,20 +100,17 @@ def _assign_shards(runs: DataFrame, width: int, anchor_load: int) -> DataFrame:
     )
 
 
-def _find_repeats(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The sorted and perhaps overlapping ``spans`` of each document that has any."""
+def _find_repeats(texts: DataFrame, suspects: DataFrame, widths: list[int]) -> DataFrame:
+    """The sorted and perhaps overlapping spans ``found`` in each document that has any."""
     tasks = parallelism(texts.sparkSession)
     split_windows = suspects.where("split").agg(F.expr("sum(last - first + 1)")).first()[0] or 0
-    buckets = max(tasks, split_windows // _BUCKET_WINDOWS)
-    search = partial(byte_windows.search_shards, width, buckets)
+    buckets = max(tasks, split_windows * len(widths) // _BUCKET_WINDOWS)
+    search = partial(byte_windows.search_shards, widths, buckets)
     findings = materialize(
         suspects.groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(first, last, shard, split))) AS runs"))
         .join(texts, "doc_id")
-        .mapInArrow(
-            partial(byte_windows.cut_pieces, width),
-            "shard long, split boolean, doc_id long, start int, piece binary",
-        )
+        .mapInArrow(partial(byte_windows.cut_pieces, max(widths)), byte_windows.PIECE_SCHEMA)
         .repartition(tasks, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(search, byte_windows.FINDING_SCHEMA),
@@ -111,23 +120,20 @@ def _find_repeats(texts: DataFrame, suspects: DataFrame, width: int) -> DataFram
     def matched(bucket: pa.Table) -> pa.Table:
         return match_sightings(buckets, bucket)
 
-    def as_spans(bucket: pa.Table) -> pa.Table:
-        return sighted_spans(width, bucket)
-
     between_parts = (
         findings.where("bucket IS NOT NULL")
         .select("bucket", "sightings")
         .groupBy("bucket")
         .applyInArrow(matched, "bucket long, sightings binary")
         .groupBy("bucket")
-        .applyInArrow(as_spans, byte_windows.SPAN_SCHEMA)
+        .applyInArrow(sighted_spans, byte_windows.SPAN_SCHEMA)
     )
     repeats = materialize(
         findings.where("bucket IS NULL")
-        .select("doc_id", "start", "end")
+        .select("doc_id", "width", "start", "end")
         .union(between_parts)
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans")),
+        .agg(F.expr("sort_array(collect_list(struct(width, start, end))) AS found")),
         "repeats",
     )
     release(findings)

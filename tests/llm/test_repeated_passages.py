@@ -70,8 +70,24 @@ def test_a_passage_in_very_many_documents_is_split_without_loss(spark):
     assert rows_of(found) == brute_force.without_repeats(texts, 400)
 
 
+@pytest.mark.parametrize("anchor_load", [200, 1 << 16])
+def test_shorter_repeats_are_reported_without_changing_what_is_removed(spark, anchor_load):
+    draw, base = random.Random(0), prose(1, 30)
+    texts = {n: "".join(draw.choices("abc", k=draw.randint(0, 50))) for n in range(80)}
+    texts |= {n: edited(base, n, 9)[: n % 170] for n in range(100, 300)}
+    texts |= dict(enumerate(ODD_TEXTS[:-2], 300))
+    found = remove_repeated_passages(untidy(spark, texts), 30, anchor_load, short_bytes=8)
+    long, short = (brute_force.without_repeats(texts, width) for width in (30, 8))
+    assert rows_of(found) == [(*removal, report[2]) for removal, report in zip(long, short)]
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
-    assert rows_of(queries.repeated_passages(spark, sample_dir)) == [
+    found = rows_of(queries.repeated_passages(spark, sample_dir))
+    assert [row[:5] for row in found] == [
         (doc, size, size - len(kept), len(spans), brute_force.digest(kept))
         for doc, size, spans, kept in brute_force.without_repeats(sample_texts, 400)
     ]
+    assert [row[5:] for row in found] == [
+        (size - len(kept), bool(spans))
+        for _, size, spans, kept in brute_force.without_repeats(sample_texts, 200)
+    ]
