@@ -1,12 +1,13 @@
 """Deriving metadata (WAT) and plain-text (WET) records from the responses in a web archive."""
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.batches import text_slices
 from tallyloom.llm.warc import digest, header, record_head, record_id, write_archives
 from tallyloom.llm.web_pages import PAGE_SCHEMA, read_response
 
@@ -21,8 +22,11 @@ _INHERITED = {
     "WARC-Target-URI": "WARC-Target-URI",
     "WARC-Refers-To": "WARC-Record-ID",
 }
+_ERROR_HEADER = "WARC-Derivation-Error"
 # A header's name and its value, which may go on in indented lines.
 _HEADER_LINE = r"\n([^:\r\n]++):[ \t]*+([^\r\n]*+(?:\r?\n[ \t][^\r\n]*+)*+)"
+_HTTP_HEAD = r"(?s)\AHTTP/[\d.]+ +\d{3}(?!\w).*?(?:\n\r?\n|\z)"
+_BATCH_CHARACTERS = 1 << 20
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -32,44 +36,59 @@ def derive_records(records: DataFrame) -> DataFrame:
     and whether they still hold, and its page's title and links. One with readable HTML or plain
     text also gets a *conversion* record of that whole text, even if it is empty. Both name the
     response in ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``, and carry the
-    response's address, date and payload digest.
-
-    Other records, and rows without a head, give nothing. A null block is empty, and a header that
-    the response lacks is left out. Ids follow from the response's head, so repeated rows give
-    repeated records. Other columns are not read, and nothing is shuffled.
-    """
-    page_type = to_arrow_type(StructType.fromDDL(PAGE_SCHEMA))
+    response's address, date and payload digest. A text of over a megabyte goes on in *continuation*
+    records, each with a metadata record of its links, so a page may expand to any size.
 
-    @F.arrow_udf(PAGE_SCHEMA)
-    def read_pages(blocks: pa.Array) -> pa.Array:
-        pages = (map(read_response, blocks[rows].to_pylist()) for rows in text_slices(blocks))
-        return pa.concat_arrays([pa.array(list(some), page_type) for some in pages])
+    No loss is silent. If a payload cannot be unpacked to its end, its records hold what came before
+    and state the error. A row of ``read_archives`` with an ``error`` gets a metadata record that
+    states it and names the file. Other records, and other rows without a head, give nothing.
 
-    payload = F.expr("substring(block, page.payload_start + 1)")
+    A null block is empty, and a header that the response lacks is left out. Ids follow from the
+    response's head, so repeated rows give repeated records. Other columns are not read, an empty
+    table gives no rows, and nothing is shuffled.
+    """
     responses = (
-        records.where(F.lower(F.rtrim(header("WARC-Type"))) == "response")
-        .selectExpr("head", "coalesce(block, X'') AS block")
-        .withColumn("page", read_pages("block"))
-        .withColumn("block_digest", digest(F.col("block")))
-        .withColumn("payload_digest", F.coalesce(header("WARC-Payload-Digest"), digest(payload)))
+        _read_pages(_responses_and_losses(records))
+        .withColumn("error", F.coalesce("error", "page.error"))
         .withColumn("metadata", _metadata())
-        .withColumns({f"{record_type}_id": _id(record_type) for record_type in _FORMATS})
+        .withColumns({f"{kind}_id": _id(kind, F.col("page.segment")) for kind in _FORMATS})
         .withColumns({name: header(name) for name in _INHERITED.values()})
     )
-    has_text = F.isnotnull("page.text")
-    metadata = _derivative("metadata", F.col("metadata"), F.when(has_text, F.col("conversion_id")))
-    conversion = _derivative("conversion", F.col("page.text"), F.col("metadata_id"))
+    has_text, goes_on = F.isnotnull("page.text"), F.col("page.segment") > 1
+    metadata = _derivative(
+        "metadata",
+        F.col("metadata"),
+        {"WARC-Concurrent-To": F.when(has_text, F.col("conversion_id"))},
+    )
+    conversion = _derivative(
+        "conversion",
+        F.col("page.text"),
+        {
+            "WARC-Type": F.when(goes_on, "continuation").otherwise("conversion"),
+            "WARC-Concurrent-To": F.col("metadata_id"),
+            "WARC-Segment-Number": F.col("page.segment").cast("string"),
+            "WARC-Segment-Origin-ID": F.when(goes_on, _id("conversion", F.lit(1))),
+            "WARC-Segment-Total-Length": F.col("page.total_bytes").cast("string"),
+        },
+    )
     derived = F.when(has_text, F.array(metadata, conversion)).otherwise(F.array(metadata))
     return responses.select(F.inline_outer(derived))
 
 
 def build_derivatives(records: DataFrame, folder: str) -> DataFrame:
-    """Write the derived records as ``.warc.wat.gz`` and ``.warc.wet.gz`` files, and list those."""
+    """Write the derived records as ``.warc.wat.gz`` and ``.warc.wet.gz`` files, and list those.
+
+    Rows fare as in ``derive_records``. If none derives, no file is written.
+    """
     return write_archives(derive_records(records), folder)
 
 
 def describe_derivatives(records: DataFrame) -> DataFrame:
-    """Derived records as a table: their links, whether their block is intact, and its content."""
+    """Derived records as a table: their links, whether their block is intact, and its content.
+
+    Every row gives one row, with nulls for the headers or block that it lacks. ``error`` is what a
+    record states of its source, or else why this row could not be read from its own archive.
+    """
     return records.select(
         header("WARC-Type").alias("record_type"),
         header("WARC-Record-ID").alias("record_id"),
@@ -79,21 +98,75 @@ def describe_derivatives(records: DataFrame) -> DataFrame:
         header("WARC-Refers-To-Payload-Digest").alias("source_digest"),
         (header("WARC-Block-Digest") == digest(F.col("block"))).alias("intact"),
         F.col("block").cast("string").alias("content"),
+        header("WARC-Segment-Number").try_cast("int").alias("segment"),
+        F.coalesce(header(_ERROR_HEADER), _optional(records, "error")).alias("error"),
+    )
+
+
+def _optional(records: DataFrame, name: str) -> Column:
+    return F.col(name) if (name, "string") in records.dtypes else F.lit(None).cast("string")
+
+
+def _responses_and_losses(records: DataFrame) -> DataFrame:
+    """A loss passes for a response whose head names the damaged file."""
+    error, block = F.when(F.isnull("head"), _optional(records, "error")), F.col("block")
+    loss_head = F.concat_ws("\nWARC-Target-URI: ", error, _optional(records, "uri"))
+    http_head = F.regexp_extract(F.decode(block, "ISO-8859-1"), _HTTP_HEAD, 0)
+    payload = F.substr(block, F.length(http_head) + 1)
+    digests = {
+        "block_digest": digest(block),
+        "payload_digest": F.coalesce(header("WARC-Payload-Digest"), digest(payload)),
+    }
+    return (
+        records.where((F.lower(F.rtrim(header("WARC-Type"))) == "response") | error.isNotNull())
+        .select(F.coalesce("head", loss_head), F.coalesce(block, F.lit(b"")), error)
+        .toDF("head", "block", "error")
+        .withColumns({name: F.when(F.isnull("error"), value) for name, value in digests.items()})
     )
 
 
-def _id(record_type: str) -> Column:
-    return record_id(F.lit(record_type), F.col("head"))
+def _read_pages(responses: DataFrame) -> DataFrame:
+    """Replace each ``block`` by its ``page``, with a row per segment."""
+    page_type = StructType.fromDDL(PAGE_SCHEMA)
+    arrow_type = to_arrow_type(page_type)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, pages in _lots_of_pages(batch["block"]):
+                others = batch.drop_columns("block").take(rows)
+                yield others.append_column("page", pa.array(pages, arrow_type))
+
+    fields = [*responses.drop("block").schema]
+    return responses.mapInArrow(read, StructType(fields).add("page", page_type))
+
+
+def _lots_of_pages(blocks: pa.Array) -> Iterator[tuple[list[int], list[dict]]]:
+    rows, pages, size = [], [], 0
+    for row, block in enumerate(blocks):
+        for page in read_response(block.as_py()):
+            rows.append(row)
+            pages.append(page)
+            size += len(page.get("text", "")) + len(" ".join(page.get("links", ())))
+            if size >= _BATCH_CHARACTERS:
+                yield rows, pages
+                rows, pages, size = [], [], 0
+    if rows:
+        yield rows, pages
+
+
+def _id(record_type: str, segment: Column) -> Column:
+    return record_id(F.lit(record_type), F.col("head"), segment.cast("string"))
 
 
-def _derivative(record_type: str, content: Column, sibling: Column) -> Column:
+def _derivative(record_type: str, content: Column, own_headers: dict[str, Column]) -> Column:
     series, content_type = _FORMATS[record_type]
     headers = {
         "WARC-Type": F.lit(record_type),
         "WARC-Record-ID": F.col(f"{record_type}_id"),
         **{name: F.col(source) for name, source in _INHERITED.items()},
         "WARC-Refers-To-Payload-Digest": F.col("payload_digest"),
-        "WARC-Concurrent-To": sibling,
+        **own_headers,
+        _ERROR_HEADER: F.col("error"),
         "Content-Type": F.lit(content_type),
     }
     block = content.cast("binary")
@@ -117,5 +190,7 @@ def _metadata() -> Column:
             F.col("page.headers").alias("http_headers"),
             F.col("page.title"),
             F.col("page.links"),
+            F.col("page.segment"),
+            F.col("error"),
         )
     )

@@ -4,7 +4,6 @@ A record is its ``head``, the version line and the header lines as text, and its
 Executors stream the files through PyArrow, so these must lie on a store that it can open.
 """
 
-import gzip
 import io
 import re
 import uuid
@@ -17,14 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.warc_files import Record, read_records
 from tallyloom.session import parallelism
-from tallyloom.sources.files import open_filesystem
+from tallyloom.sources.files import Connect, open_filesystem
+from tallyloom.sources.folders import is_lasting
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize
 
 _RECORD = pa.schema({"uri": "string", "head": "string", "block": "binary", "error": "string"})
 _FILE = pa.schema({"uri": "string", "series": "string", "n_records": "int64", "n_bytes": "int64"})
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _BATCH_BYTES = 4 << 20
 
 
@@ -65,15 +65,17 @@ def record_head(headers: Mapping[str, Column], block: Column) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, block_digest, length)
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, connect: Connect = open_filesystem) -> DataFrame:
     """The ``uri``, ``head`` and ``block`` of every record in the files that a ``uri`` column names.
 
-    Files whose name ends in ``.gz`` are unpacked. A damaged or missing file gives its records up to
-    the damage, and then one row with only an ``error``. Null names are skipped.
+    Files whose name ends in ``.gz`` are unpacked. Each stretch of damage gives one row with only an
+    ``error``, and reading goes on at the next gzip member or version line. A file that is gone or
+    forbidden gives such a row too; any other storage error fails the task, for Spark to try again.
+    Null names are skipped, and a repeated one is read again.
     """
     named = files.select("uri").where("uri IS NOT NULL")
     return named.repartition(parallelism(files.sparkSession)).mapInArrow(
-        _read_files, "uri string, head string, block binary, error string"
+        partial(_read_files, connect), "uri string, head string, block binary, error string"
     )
 
 
@@ -120,44 +122,25 @@ def _write_files(
         yield pa.record_batch(row, schema=_FILE)
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(connect: Connect, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         rows, size = [], 0
-        try:
-            for head, block in _records(uri):
-                rows.append((uri, head.decode(errors="replace"), block, None))
-                if (size := size + len(head) + len(block)) >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
-                    rows, size = [], 0
-        except (FileNotFoundError, EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-            rows.append((uri, None, None, f"{type(error).__name__}: {error}"))
+        for record in _records(connect, uri):
+            rows.append((uri, *record))
+            if (size := size + sum(map(len, filter(None, record)))) >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
+                rows, size = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
 
 
-def _records(uri: str) -> Iterator[tuple[bytes, bytes]]:
-    storage, path = open_filesystem(uri)
-    with storage.open_input_stream(path, None) as raw:
-        stream = io.BufferedReader(raw, 1 << 20)
-        stream = gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
-        while line := stream.readline():
-            if not line.strip():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise ValueError("a record does not start with a version line")
-            lines = [line]
-            while (line := stream.readline()).strip():
-                lines.append(line)
-            head = b"".join(lines).rstrip(b"\r\n")
-            if not (length := _CONTENT_LENGTH.search(head)):
-                raise ValueError("a record has no Content-Length")
-            yield head, b"".join(_read_exactly(stream, int(length[1])))
-
-
-def _read_exactly(stream: io.BufferedIOBase, size: int) -> Iterator[bytes]:
-    """Read in steps, so that a false length cannot claim more memory than the file has bytes."""
-    while size:
-        if not (part := stream.read(min(size, _BATCH_BYTES))):
-            raise EOFError("the file ends inside a record")
-        size -= len(part)
-        yield part
+def _records(connect: Connect, uri: str) -> Iterator[Record]:
+    storage, path = connect(uri)
+    try:
+        with storage.open_input_file(path) as file:
+            stream = io.BufferedReader(file, 1 << 20)
+            yield from read_records(stream, file.size(), path.endswith(".gz"))
+    except OSError as error:
+        if not is_lasting(error):
+            raise
+        yield Record(error=f"{type(error).__name__}: {error}")

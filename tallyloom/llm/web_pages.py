@@ -1,143 +1,109 @@
 """Reading one captured HTTP response: its headers, and the title, links and text of its page."""
 
 import codecs
-import html
 import re
-import zlib
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
+
+from tallyloom.llm.markup import read_html, tag_attributes, tidy
+from tallyloom.llm.payloads import Content
 
 PAGE_SCHEMA = """
-    status int, headers map<string, string>, payload_start int, title string, links array<string>,
-    text string
+    status int, headers map<string, string>, title string, links array<string>, text string,
+    error string, segment int, total_bytes bigint
 """
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})\b", re.ASCII)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-_HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]*))""", re.IGNORECASE)
-# A character number far beyond Unicode, whose digits Python may refuse to convert.
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
-# Comments, elements that are never shown, and tags. Each may run to the end, so none backtracks.
-_MARKUP = re.compile(
-    r"""<(?: !-- (?: -?> | .*?(?:--!?>|\Z) )
-           | (script|style|noscript|template) (?![^\s/>]) (?![^<>]*+(?<=/)>)
-             .*? (?: </\1 (?![^\s/>]) [^>]*+>? | \Z )
-           | (/?[a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
-           | [!?][^>]*+>? )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-# The HTML elements that start or end a line of text.
-_LINE_BREAKS = frozenset(
-    """address article aside blockquote body br caption dd div dl dt figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul
-    """.split()
-)
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF8: "utf-8",
-    codecs.BOM_UTF16_LE: "utf-16-le",
-    codecs.BOM_UTF16_BE: "utf-16-be",
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
 }
-# How zlib is told that a stream has a gzip or zlib header, or that it has none.
-_WITH_HEADER, _BARE = 32 + zlib.MAX_WBITS, -zlib.MAX_WBITS
-_GZIP_START = b"\x1f\x8b"
-_INFLATE_BYTES = 1 << 14
+# A segment ends once it weighs this much. A link weighs its characters and some more.
+_SEGMENT_WEIGHT = 1 << 20
+_LINK_WEIGHT = 64
+
 
+def read_response(block: bytes) -> Iterator[dict]:
+    """The fields of ``PAGE_SCHEMA``. Only readable HTML and plain text have a ``text``.
 
-def read_response(block: bytes) -> dict:
-    """The fields of ``PAGE_SCHEMA``. Only readable HTML and plain text have a ``text``."""
+    A page with over a megabyte of text and links comes in several rows, so that memory does not
+    grow with it. These have a ``segment`` number from 1. The first has the headers, and the last
+    the ``total_bytes`` of text, and the ``error`` if the payload could not be read to its end.
+    """
     head_end = _HEAD_END.search(block)
     status_line, *lines = block[: head_end.start()].decode("latin-1").split("\n")
     if not (status := _STATUS.match(status_line)):
-        return {"payload_start": 0}
+        return iter([{}])
     headers = {}
     for name, _, value in (line.partition(":") for line in lines if ":" in line):
         headers[name] = f"{headers[name]}, {value.strip()}" if name in headers else value.strip()
-    page = {"status": int(status[1]), "headers": headers, "payload_start": head_end.end()}
+    page = {"status": int(status[1]), "headers": headers}
 
     said = {name.lower(): value.lower() for name, value in headers.items()}
-    content_type = said.get("content-type", "")
-    media_type = content_type.partition(";")[0].strip()
-    if media_type not in (*_HTML_TYPES, "text/plain"):
-        return page
-    if (content := _unpack(block[head_end.end() :], said)) is None:
-        return page
-    source = _decode(content, content_type)
-    return page | (read_html(source) if media_type in _HTML_TYPES else {"text": source})
-
-
-def read_html(source: str) -> dict:
-    """A page's ``title``, its ``links`` as written, and its visible ``text``, a line per block."""
-    parts = _MARKUP.split(source)
-    title, links, lines = None, [], [[parts[0]]]
-    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
-        tag = tag.lower() if tag else ""
-        if lines[-1] and tag.removeprefix("/") in _LINE_BREAKS:
-            lines.append([])
-        if tag == "title" and title is None:
-            title = _tidy(text)
-        elif tag == "a" and (target := _HREF.search(attributes)):
-            links.append(target[target.lastindex].strip().replace("&amp;", "&"))
-        if text:
-            lines[-1].append(text)
-    tidied = (_tidy("".join(line)) for line in lines if line)
-    return {"title": title, "links": links, "text": "\n".join(filter(None, tidied))}
-
-
-def _tidy(text: str) -> str:
-    if "&" in text:
-        text = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
-    # Most lines have single blanks only, and need not be split into words.
-    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
-
-
-def _unpack(payload: bytes, headers: dict[str, str]) -> bytes | None:
-    """Undo chunking and compression; None if the compression is damaged or of an unknown kind."""
-    if "chunked" in headers.get("transfer-encoding", "") and _CHUNK_SIZE.match(payload):
-        payload = b"".join(_chunks(payload))
-    if (encoding := headers.get("content-encoding", "")) in ("", "identity"):
-        return payload
-    # Many servers send "deflate" without the header that it should have.
-    for framing in (_WITH_HEADER, _BARE) if encoding == "deflate" else (_WITH_HEADER,):
-        with suppress(zlib.error):
-            return b"".join(_inflate(payload, framing))
-    return None
-
-
-def _inflate(payload: bytes, framing: int) -> Iterator[bytes]:
-    """The content of every member. A capture that the crawler cut short gives what it holds."""
-    position = 0
-    while True:
-        member = zlib.decompressobj(framing)
-        while not member.eof and (part := payload[position : position + _INFLATE_BYTES]):
-            yield member.decompress(part)
-            position += len(part) - len(member.unused_data)
-        if not payload.startswith(_GZIP_START, position):
-            return
-
-
-def _chunks(payload: bytes) -> Iterator[bytes]:
-    position = 0
-    while (size := _CHUNK_SIZE.match(payload, position)) and (length := int(size[1], 16)):
-        position = min(size.end() + length, len(payload))
-        yield payload[size.end() : position]
-
-
-def _charset(content: bytes, content_type: str) -> str:
-    """Trust a byte order mark, the header, then a declaration in the page, and otherwise UTF-8."""
+    media_type, _, parameters = said.get("content-type", "").partition(";")
+    if not (is_html := media_type.strip() in _HTML_TYPES) and media_type.strip() != "text/plain":
+        return iter([page])
+    content = Content(block[head_end.end() :], said)
+    source = _decoded(content, _charset(content, parameters, is_html))
+    return _segments(page, read_html(source) if is_html else ({"text": s} for s in source), content)
+
+
+def _segments(page: dict, fragments: Iterable[dict], content: Content) -> Iterator[dict]:
+    gathered, weight, number, total = [], 0, 1, 0
+    for fragment in fragments:
+        if weight >= _SEGMENT_WEIGHT:
+            yield (row := page | _joined(gathered) | {"segment": number})
+            total += len(row["text"].encode())
+            page, gathered, weight, number = {}, [], 0, number + 1
+        gathered.append(fragment)
+        links, title = fragment.get("links", ()), fragment.get("title") or ""
+        weight += sum(map(len, (fragment["text"], title, *links))) + _LINK_WEIGHT * len(links)
+    row = page | _joined(gathered) | {"error": content.error}
+    if number > 1:
+        row |= {"segment": number, "total_bytes": total + len(row["text"].encode())}
+    yield row
+
+
+def _joined(fragments: list[dict]) -> dict:
+    page = {"text": "".join([each["text"] for each in fragments])} if fragments else {}
+    if fragments and "links" in fragments[0]:
+        titles = [each["title"] for each in fragments if each["title"] is not None]
+        page["title"] = tidy("".join(titles)) if titles else None
+        page["links"] = [link for each in fragments for link in each["links"]]
+    return page
+
+
+def _charset(content: Content, parameters: str, is_html: bool) -> str:
+    """Trust a byte order mark, the header, then a declaration anywhere in the page, else UTF-8."""
+    start = next(iter(content), b"")
     for mark, charset in _BYTE_ORDER_MARKS.items():
-        if content.startswith(mark):
+        if start.startswith(mark):
             return charset
-    declared = _CHARSET.search(content_type) or _CHARSET.search(content[:1024].decode("latin-1"))
-    return declared[1] if declared else "utf-8"
-
-
-def _decode(content: bytes, content_type: str) -> str:
-    try:
-        text = content.decode(_charset(content, content_type), "replace")
-    except (LookupError, ValueError):
-        text = content.decode("utf-8", "replace")
-    # A few codecs can yield lone surrogates, which no table can hold.
-    return text.removeprefix("\ufeff").encode(errors="replace").decode()
+    if not (declared := _CHARSET.search(parameters)) and is_html:
+        metas = tag_attributes((piece.decode("latin-1") for piece in content), "meta")
+        declared = next(filter(None, map(_CHARSET.search, metas)), None)
+    # Without a byte order mark, the web takes UTF-16 to be little-endian.
+    return re.sub("^utf-?16$", "utf-16-le", declared[1].lower()) if declared else "utf-8"
+
+
+def _decoded(content: Content, charset: str) -> Iterator[str]:
+    """From where a charset proves unknown or unusable, the content is read as UTF-8."""
+    decoder, pieces = None, iter(content)
+    piece = next(pieces, None)
+    while piece is not None:
+        following = next(pieces, None)
+        try:
+            if not decoder:
+                # Only a text encoding gets past this, unlike codecs such as base64.
+                b"-".decode(charset, "replace")
+                decoder = codecs.getincrementaldecoder(charset)("replace")
+            text = decoder.decode(piece, following is None)
+        except (LookupError, ValueError):
+            decoder = codecs.getincrementaldecoder("utf-8")("replace")
+            text = decoder.decode(piece, following is None)
+        # A few codecs can yield lone surrogates, which no table can hold.
+        yield text.encode(errors="replace").decode()
+        piece = following

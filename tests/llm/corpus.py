@@ -67,3 +67,13 @@ def untidy(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
     rows = [row for n, text in texts.items() for row in [(n, text), (n, text), (n, None)]]
     rows += [(None, text) for text in texts.values()]
     return cluttered(table(spark, rows, "doc_id long, text string"))
+
+
+PAGE = (
+    '<!DOCTYPE html><title>Caf&eacute;</title><script>var a = "</p>";</script><!-- <p>ad -->'
+    '<p>One <b>bo</b>ld\n word, 1 < 2<br><A title="x>y" HREF=\'/a?b=1&amp;c=2\'>Two</a>'
+)
+
+
+def http(body: bytes, *headers: str) -> bytes:
+    return "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
