@@ -3,22 +3,28 @@
 A budget is shared among a node's children by their weights. A child that cannot fill its share
 hands the rest to its siblings, and only if they are all used up does the shortage pass to the
 parent's siblings. So a scarce source does not cost its language any tokens, nor a scarce language
-its domain.
+its domain. Siblings, like a leaf's documents, are summed in ranges, so there may be any number.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import WORD_PATTERN, one_row_per_id
+from tallyloom.llm.batches import broadcast_model, plain_text
+from tallyloom.llm.encoding import Encoder
+from tallyloom.llm.prefix_sums import add_prefix_sums
 from tallyloom.operators.skew import skew_join
 from tallyloom.workspace import materialize
 
 UNKNOWN = "unknown"
 
+_WEIGHT_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class Level:
@@ -36,7 +42,15 @@ class Level:
         return F.coalesce(F.col(self.column).cast("string"), F.lit(UNKNOWN))
 
     def weight(self, name: Column) -> Column:
-        return look_up(name, self.weights, self.other_weight).cast("double")
+        """As a whole number, to nine digits of the greatest, so that all sums are exact."""
+        greatest = max([*self.weights.values(), self.other_weight]) or 1
+        scale = 10 ** (_WEIGHT_DIGITS - math.ceil(math.log10(greatest)))
+
+        def whole(weight: float) -> int:
+            return max(round(weight * scale), 1) if weight else 0
+
+        weights = {value: whole(weight) for value, weight in self.weights.items()}
+        return look_up(name, weights, whole(self.other_weight)).cast("long")
 
 
 @dataclass(frozen=True)
@@ -56,102 +70,122 @@ def look_up(name: Column, values: Mapping[str, object], default: object) -> Colu
     return F.coalesce(table[name], F.lit(default)) if values else F.lit(default)
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """One row per use of a document: ``doc_id``, ``leaf``, ``epoch``, ``n_tokens`` and ``n_taken``.
+def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | str = "n_tokens") -> DataFrame:
+    """A row per use: ``doc_id``, ``leaf``, ``epoch``, ``n_tokens``, ``n_taken`` and ``position``.
 
-    ``leaf`` lists the document's group at each level. A leaf's documents are laid end to end, epoch
-    after epoch, each epoch in an order drawn from the seed, with the id breaking ties. The leaf's
-    budget is the front of that sequence. ``n_taken`` is less than ``n_tokens`` only for the one
-    document in which the budget ends. If the whole tree runs short, all of it is used
-    ``max_epochs`` times. ``tokens`` defaults to the words in the whole ``text``.
+    ``tokens`` is each document's count, as from ``count_tokens``, and ``leaf`` lists its group at
+    each level. A leaf's documents are laid end to end, epoch after epoch. Each epoch has its own
+    order, drawn from the seed with the id breaking ties, in which ``position`` counts from 0. The
+    leaf's budget is the front of that sequence. ``n_taken`` is less than ``n_tokens`` only for the
+    one document in which the budget ends. If the whole tree runs short, all of it is used
+    ``max_epochs`` times.
 
-    A null group is called ``unknown``. Documents whose count is null or not positive are never
-    drawn. Rows without an id are left out, rows that share one are one document, and other columns
-    are not read. An empty table gives no rows.
+    A null group is called ``unknown``. Documents may be of any length, but those whose count is
+    null or not positive are never drawn. Rows without an id are left out, and of rows that share
+    one, that with the most tokens counts. Other columns are not read. An empty table gives no rows.
     """
-    names = (level.name() for level in recipe.levels)
-    tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
-    sized = one_row_per_id(docs).select(
-        "doc_id", F.array(*names).alias("leaf"), tokens.cast("long").alias("n_tokens")
+    leaf = F.array(*(level.name() for level in recipe.levels))
+    sized = (
+        docs.select("doc_id", leaf, tokens)
+        .toDF("doc_id", "leaf", "n_tokens")
+        .groupBy("doc_id")
+        .agg(F.expr("max(struct(bigint(n_tokens) AS n_tokens, leaf)) AS size"))
     )
-    sized = materialize(sized, "sizes").where("n_tokens > 0")
-    leaves = sized.groupBy("leaf").agg(F.expr("sum(n_tokens) supply"), F.expr("count(*) docs"))
-    budgets = materialize(plan_budgets(materialize(leaves, "leaves"), recipe), "budgets")
-    return _take_prefixes(sized, budgets.where("budget > 0"), recipe.seed)
+    sized = materialize(sized.select("doc_id", "size.*"), "sizes")
+    sized = sized.where("doc_id IS NOT NULL AND n_tokens > 0")
+    leaves = materialize(sized.groupBy("leaf").agg(F.expr("sum(n_tokens) AS supply")), "leaves")
+    return _take_prefixes(sized, plan_budgets(leaves, recipe).where("budget > 0"), recipe.seed)
+
+
+def cut_to_taken(uses: DataFrame, encoder: Encoder) -> DataFrame:
+    """Shorten each ``text`` to its first ``n_taken`` of ``n_tokens`` byte-level tokens.
+
+    A character that the last token leaves incomplete goes too. ``n_chars`` is corrected, if there
+    is such a column. Texts that are taken whole stay as they are.
+    """
+    shared = broadcast_model(uses.sparkSession, encoder)
+
+    def first_tokens(text: str, count: int) -> str:
+        # A byte-level vocabulary spells each byte as one character.
+        size = sum(map(len, shared.value.tokens(text)[:count]))
+        return text.encode()[:size].decode(errors="ignore")
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), counts.to_pylist())
+        return pa.array([text and first_tokens(text, count) for text, count in pairs], pa.string())
+
+    cut = shortened(F.when(F.expr("n_taken < n_tokens"), plain_text()), "n_taken")
+    changes = {"text": cut, "n_chars": F.length(cut)}
+    return uses.withColumns({c: F.coalesce(changes[c], c) for c in changes if c in uses.columns})
 
 
 def plan_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``budget`` of each ``leaf``, given its ``supply`` of tokens in one epoch."""
-    weights = [level.weight(F.col("leaf")[depth]) for depth, level in enumerate(recipe.levels)]
-    capacity = F.when(F.array_min(F.array(*weights)) > 0, F.col("supply") * recipe.max_epochs)
-    usable = leaves.withColumn("capacity", capacity).where("capacity > 0")
     total = recipe.tokens
     if total is None:
         total = round(recipe.corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))
-
-    budgets = None
-    for depth, level in enumerate(recipe.levels):
-        nodes = (
-            usable.groupBy(F.slice("leaf", 1, depth + 1).alias("node"))
-            .agg(F.sum("capacity").alias("capacity"))
-            .withColumn("parent", F.slice("node", 1, depth))
-            .withColumn("weight", level.weight(F.col("node")[depth]))
-        )
-        if budgets is None:
-            nodes = nodes.withColumn("available", F.lit(total))
-        else:
-            nodes = nodes.join(budgets.toDF("parent", "available"), "parent")
-        budgets = _share_among_siblings(nodes)
+    weights = [level.weight(F.col("leaf")[depth]) for depth, level in enumerate(recipe.levels)]
+    nodes = (
+        leaves.withColumn("capacity", F.col("supply") * recipe.max_epochs)
+        .where(F.least("capacity", *weights) > 0)
+        .select("leaf", "capacity", F.posexplode(F.array(*weights)).alias("depth", "weight"))
+        .groupBy(F.expr("slice(leaf, 1, depth + 1) AS node"), "depth", "weight")
+        .agg(F.sum("capacity").alias("capacity"))
+        .withColumn("parent", F.expr("slice(node, 1, depth)"))
+    )
+    running_out = [F.expr("capacity / weight"), "node"]
+    nodes = add_prefix_sums(nodes, ["parent"], running_out, ["capacity", "weight"])
+    nodes = materialize(nodes, "nodes")
+
+    budgets = _share_among_siblings(nodes.where("depth = 0").withColumn("available", F.lit(total)))
+    for depth in range(1, len(recipe.levels)):
+        children, offers = nodes.where(f"depth = {depth}"), budgets.toDF("parent", "available")
+        budgets = _share_among_siblings(skew_join(children, offers, ["parent"]))
     return leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna({"budget": 0})
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Give each node the same tokens per weight, or all that it has if that is less.
 
-    Siblings run out in the order of capacity per weight. Supposing that all before a node do gives
-    one candidate for the rate, and the true rate is the greatest of these.
+    Siblings run out in the order of capacity per weight. The first that does not, supposing that
+    all before it do, shares what those leave with all after it. Rounding the running total of these
+    shares makes whole budgets that still add up to the parent's.
     """
-    siblings = Window.partitionBy("parent")
-    in_turn = siblings.orderBy(F.expr("capacity / weight"), "node")
-    up_to_here = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = siblings.orderBy(F.expr("capacity / weight").desc(), F.desc("node"))
-
-    left_over = F.col("available") - F.sum("capacity").over(up_to_here) + F.col("capacity")
-    share = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
-    # Rounding the running total makes whole budgets that still add up to the parent's.
-    return (
-        nodes.withColumn("rate", left_over / F.sum("weight").over(from_here))
-        .withColumn("share", share)
-        .withColumn("reach", F.floor(F.sum("share").over(up_to_here) + 0.5))
-        .withColumn("budget", F.col("reach") - F.lag("reach", 1, 0).over(in_turn))
-        .select("node", F.least("budget", "capacity").alias("budget"))
+
+    def product(a: str, b: str) -> str:
+        return f"CAST({a} AS DECIMAL(19)) * ({b})"
+
+    def reach(weight: str) -> str:
+        exact = product("rest", f"{weight} - spent_weight")
+        return f"({exact} + rest_weight DIV 2) DIV rest_weight"
+
+    rest, rest_weight = "available - capacity_before", "weight_total - weight_before"
+    remainders = (
+        nodes.where(f"{product('capacity', rest_weight)} > {product('weight', rest)}")
+        .groupBy("parent")
+        .agg(F.expr(f"max({rest}) AS rest"), F.expr(f"max({rest_weight}) AS rest_weight"))
+    )
+    share = f"least(capacity, {reach('weight_before + weight')} - {reach('weight_before')})"
+    budgets = (
+        skew_join(nodes, remainders, ["parent"], "left")
+        .withColumn("spent_weight", F.expr("weight_total - rest_weight"))
+        .selectExpr("node", f"if(weight_before >= spent_weight, {share}, capacity) AS budget")
     )
+    return materialize(budgets, "budgets")
 
 
 def _take_prefixes(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Only a leaf's last, partial epoch needs an order.
-
-    It is cut into about as many ranges of draws as a range has documents. A document's offset is
-    its range's plus its own in that range, so no task sorts more than the square root of a leaf.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full_epochs", "doc_id"), 11) / 2**53
     drawn = (
         skew_join(sized, budgets, ["leaf"])
-        .selectExpr("*", "budget DIV supply AS full_epochs", "budget % supply AS remainder")
-        .withColumn("draw", draw)
-        .withColumn("range", F.expr("floor(draw * sqrt(docs))"))
-    )
-    range_offsets = (
-        drawn.groupBy("leaf", "range")
-        .agg(F.sum("n_tokens").alias("n"))
-        .selectExpr("leaf", "range", "sum(n) OVER (PARTITION BY leaf ORDER BY range) - n AS before")
+        .withColumn("epoch", F.expr("explode(sequence(0, (budget - 1) DIV supply))"))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc_id"), 11))
+        .withColumn("uses", F.lit(1))
     )
-    own_offset = "sum(n_tokens) OVER (PARTITION BY leaf, range ORDER BY draw, doc_id) - n_tokens"
     return (
-        drawn.join(range_offsets, ["leaf", "range"])
-        .withColumn("wanted", F.expr(f"remainder - before - ({own_offset})"))
-        .withColumn("epoch", F.expr("explode(sequence(0, int(full_epochs)))"))
-        .withColumn("n_taken", F.expr("if(epoch < full_epochs, n_tokens, least(n_tokens, wanted))"))
+        add_prefix_sums(drawn, ["leaf", "epoch"], ["draw", "doc_id"], ["n_tokens", "uses"])
+        .withColumn("n_taken", F.expr("least(n_tokens, budget - epoch * supply - n_tokens_before)"))
         .where("n_taken > 0")
-        .select("doc_id", "leaf", "epoch", "n_tokens", "n_taken")
+        .withColumns({"epoch": F.expr("int(epoch)"), "position": F.col("uses_before")})
+        .select("doc_id", "leaf", "epoch", "n_tokens", "n_taken", "position")
     )

@@ -17,13 +17,12 @@ from tallyloom.llm.near_duplicates import find_near_duplicates
 from tallyloom.llm.packing import Packing, pack_documents
 from tallyloom.llm.positional_index import build_index
 from tallyloom.llm.quality_classifier import fit_quality_model, score_quality
-from tallyloom.llm.recipes import draw_training_mix
+from tallyloom.llm.recipes import TOKENIZER_FILE, draw_training_mix
 from tallyloom.llm.repeated_passages import remove_repeated_passages
 from tallyloom.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from tallyloom.llm.token_counts import compile_tokenizer, count_tokens
 from tallyloom.workspace import materialize, scratch_folder
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 PACKING = Packing(end_id=1, max_tokens=2048)
@@ -116,9 +115,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_mix(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Which documents a training run reads in which epoch, to meet the recipe's weights."""
-    return draw_training_mix(read_corpus_table(spark, data_dir, "documents"))
+    tokenizer = compile_tokenizer(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    return draw_training_mix(read_corpus_table(spark, data_dir, "documents"), tokenizer)
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.mixing import Level, Recipe, look_up, mix_sources
+from tallyloom.llm.token_counts import CompiledTokenizer, count_tokens
+
+# The tokenizer in whose tokens the budgets are counted.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The sources that belong to each curated domain. Any other source is part of the open web.
 DOMAIN_SOURCES = {
@@ -23,9 +27,12 @@ TRAINING_MIX = Recipe(
 )
 
 
-def draw_training_mix(docs: DataFrame, recipe: Recipe = TRAINING_MIX) -> DataFrame:
+def draw_training_mix(
+    docs: DataFrame, tokenizer: CompiledTokenizer, recipe: Recipe = TRAINING_MIX
+) -> DataFrame:
     """The uses of each document, as ``mix_sources`` gives them, with a column per level."""
     domains = {source: domain for domain, sources in DOMAIN_SOURCES.items() for source in sources}
-    uses = mix_sources(docs.withColumn("domain", look_up(F.col("source"), domains, "web")), recipe)
+    docs = docs.withColumn("domain", look_up(F.col("source"), domains, "web"))
+    uses = mix_sources(count_tokens(docs, tokenizer), recipe)
     groups = (F.col("leaf")[depth].alias(each.column) for depth, each in enumerate(recipe.levels))
-    return uses.select("doc_id", *groups, "epoch", "n_tokens", "n_taken")
+    return uses.select("doc_id", *groups, "epoch", "n_tokens", "n_taken", "position")

@@ -2,7 +2,10 @@
 
 import math
 import re
+import string
+import unicodedata
 from collections import Counter, defaultdict
+from fractions import Fraction
 from hashlib import sha256
 from itertools import combinations, groupby
 
@@ -165,3 +168,112 @@ def hard_negatives(rows: list[tuple], anchor_step: int) -> list[tuple]:
             hard = [key for key in others if 50 * top <= 100 * scores[key] <= 95 * top][:3]
             triples += [(anchor, positive, n, k, top, scores[k]) for n, k in enumerate(hard, 1)]
     return sorted(triples)
+
+
+def budgets(capacities: dict[tuple, int], weight, available: Fraction, depth: int = 0) -> dict:
+    """Each leaf's exact share, given ``weight(depth, name)``. Full siblings drop out in turn."""
+    if depth == len(next(iter(capacities))):
+        return dict.fromkeys(capacities, available)
+    below = defaultdict(dict)
+    for leaf, capacity in capacities.items():
+        below[leaf[depth]][leaf] = capacity
+    room = {name: sum(leaves.values()) for name, leaves in below.items()}
+    shares, open_names = {}, set(below)
+    while open_names:
+        rate = Fraction(available) / sum(weight(depth, name) for name in open_names)
+        shares |= {name: min(room[name], rate * weight(depth, name)) for name in open_names}
+        if not (full := {name for name in open_names if shares[name] == room[name]}):
+            break
+        available, open_names = available - sum(map(room.get, full)), open_names - full
+    parts = (budgets(below[name], weight, shares[name], depth + 1) for name in below)
+    return {leaf: share for part in parts for leaf, share in part.items()}
+
+
+def ngrams(text: str | None) -> list[str]:
+    letters = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text or "")
+    spelled = re.sub(" +", " ", f" {''.join(letters)} ")
+    return [spelled[at : at + n] for n in (2, 3, 4) for at in range(len(spelled) - n + 1)]
+
+
+def typical_ngrams(labelled: list[tuple]) -> dict[str, set]:
+    """Per language, the n-grams that it uses at least half as often as any other does."""
+    counts = defaultdict(Counter)
+    for language, text in labelled:
+        counts[language].update(ngrams(text))
+    totals = {language: each.total() for language, each in counts.items()}
+
+    def is_typical(ngram: str, language: str) -> bool:
+        shares = {other: counts[other][ngram] / totals[other] for other in counts}
+        return shares[language] >= max(shares.values()) / 2
+
+    return {lang: {ngram for ngram in counts[lang] if is_typical(ngram, lang)} for lang in counts}
+
+
+def cleaned_lines(texts: dict, rules) -> list[tuple]:
+    """Per document: its id, whether it is kept, and the lines that pass."""
+
+    def key(line: str) -> str:
+        return re.sub("[0-9]+", "0", lowered(line).strip(" \t\n\v\f\r"))
+
+    def fails(line: str, earlier: list[str]) -> bool:
+        count, separators = len(words(line)), len(re.findall(" [|>/»›·•] ", line))
+        label = re.sub(r"^[\W\d_]+|[\W\d_]+$", "", line.lower())
+        is_stock = re.search(rules.boilerplate_phrases, line.lower())
+        return bool(
+            (separators >= 2 and count - separators <= 4 * (separators + 1))
+            or re.fullmatch(rules.navigation_labels, label)
+            or (count <= 20 and (is_stock or holders[key(line)] >= rules.min_recurrences))
+            or line in earlier
+            or not re.search(r"""[.!?]["')]*(\s|$)|:\s*$""", line, re.ASCII)
+            or len(re.findall("[#*$%&|<>!]", line)) - 1 > 0.75 * count
+        )
+
+    distinct = {text or "" for text in texts.values()}
+    holders = Counter(line for text in distinct for line in set(map(key, text.split("\n"))))
+    results = []
+    for doc, text in sorted(texts.items()):
+        lines = (text or "").split("\n")
+        passed = (x for n, x in enumerate(lines) if not (words(x) and fails(x, lines[:n])))
+        left = "\n".join(passed)
+        enough_left = 2 * len("".join(words(left))) >= len("".join(words(text)))
+        results.append((doc, enough_left and not text_counts(text)[-1], left))
+    return results
+
+
+def text_statistics(text: str) -> dict[str, float]:
+    tokens, size = words(text), max(len(text.encode()), 1)
+    lines = [line for line in text.split("\n") if words(line)]
+    repeats = [line for n, line in enumerate(lines) if line in lines[:n]]
+    n_words, n_lines, chars = (max(len(each), 1) for each in (tokens, lines, "".join(tokens)))
+
+    def in_repeats(width: int) -> float:
+        runs = list(zip(*(tokens[offset:] for offset in range(width))))
+        counts = Counter(runs)
+        starts = (at for at, run in enumerate(runs) if counts[run] > 1)
+        return len({at + offset for at in starts for offset in range(width)}) / n_words
+
+    def count(characters: str) -> int:
+        return sum(map(text.count, characters))
+
+    return {
+        "symbols_per_word": count("#*$%&|<>") / n_words,
+        "repeated_triples": in_repeats(3),
+        "repeated_pairs": in_repeats(2),
+        "repeated_words": in_repeats(1),
+        "repeated_lines": len(repeats) / n_lines,
+        "repeated_chars": len("".join(words(" ".join(repeats)))) / chars,
+        "capitals": count(string.ascii_uppercase) / size,
+        "digits": count(string.digits) / size,
+        "punctuation": count(string.punctuation) / size,
+        "stops_per_word": count(".") / n_words,
+        "commas_per_word": count(",;:") / n_words,
+        "exclamations_per_word": count("!?") / n_words,
+        "words_with_a_letter": sum(any(map(str.isalpha, token)) for token in tokens) / n_words,
+        "short_words": sum(len(token) <= 3 for token in tokens) / n_words,
+        "long_words": sum(len(token) >= 20 for token in tokens) / n_words,
+        "finished_lines": sum(words(line)[-1][-1] in ".!?。" for line in lines) / n_lines,
+        "short_lines": sum(len(words(line)) <= 5 for line in lines) / n_lines,
+        "log_word_length": math.log(chars / n_words),
+        "log_line_length": math.log(n_words / n_lines),
+        "log_words": math.log1p(len(tokens)),
+    }

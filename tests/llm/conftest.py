@@ -1,6 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
+from tallyloom.llm.encoding import tokenizer_path
+from tallyloom.llm.recipes import TOKENIZER_FILE
 from tallyloom.sources.tables import table_path
 
 
@@ -18,3 +21,9 @@ def sample_table(sample_dir):
 @pytest.fixture(scope="session")
 def sample_texts(sample_table):
     return {row["doc_id"]: row["text"] for row in sample_table("documents")}
+
+
+@pytest.fixture(scope="session")
+def library():
+    """The tokenizer of the budgets, as its own library runs it."""
+    return Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))

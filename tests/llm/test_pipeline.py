@@ -51,11 +51,26 @@ def test_an_empty_corpus_gives_an_empty_report_with_the_usual_columns(spark, emp
     assert report.collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.document_languages])
+def test_held_out_labels_change_no_score(spark, tmp_path, query):
+    def report(folder, changed):
+        kinds = {n: (n + (n in changed)) % 2 for n in range(60)}
+        texts = {n: prose(n, 20, "xu! qo#" if n % 2 else "ba de ki") for n in kinds}
+        documents = [(n, texts[n], "ab"[kind], "src1", None) for n, kind in kinds.items()]
+        labels = [(n, kind, None) for n, kind in kinds.items()]
+        corpus = write_corpus(spark, folder, documents=documents, labels=labels)
+        return rows_of(query(spark, corpus))
+
+    truthful = report(tmp_path / "truthful", ())
+    held_out = {row[0] for row in truthful if row[1]}
+    assert held_out and report(tmp_path / "flipped", held_out) == truthful
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
 
-def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
+def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path, library):
     clean = {n: prose(n, 40 + 3 * n) for n in range(1, 21)} | {21: ODD_TEXTS[-1], 22: "", 23: None}
     spam = {n: prose(n, 3 * n - 50).replace(" ", "### ") for n in range(30, 40)}
     quote = prose(99, 15)
@@ -91,11 +106,12 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
         (doc, text, len(text or "")) for doc, text in final.items()
     ]
     uses = results[5].collect()
-    assert all(use.text == final[use.doc_id] for use in uses)
-    assert sum(use.n_taken for use in uses) == len(" ".join(filter(None, final.values())).split())
+    ids = {doc: library.encode(text or "").ids for doc, text in final.items()}
+    assert all(use.text == library.decode(ids[use.doc_id][: use.n_taken]) for use in uses)
+    assert sum(use.n_taken for use in uses) == sum(map(len, ids.values()))
 
 
-def test_the_last_stages_take_untidy_rows_too(spark, empty_corpus):
+def test_the_last_stages_take_untidy_rows_too(spark, empty_corpus, library):
     docs = untidy(spark, {1: "token=madeup123 b", 2: ""}).selectExpr(
         "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars", "0 domain"
     )
@@ -109,4 +125,5 @@ def test_the_last_stages_take_untidy_rows_too(spark, empty_corpus):
     ]
 
     mixed = corpus_pipeline.mix(spark, docs, empty_corpus)
-    assert rows_of(mixed, "doc_id", "domain", "epoch", "n_taken") == [(1, "web", 0, 2)]
+    tokens = len(library.encode("token=madeup123 b"))
+    assert rows_of(mixed, "doc_id", "domain", "epoch", "n_taken") == [(1, "web", 0, tokens)]
