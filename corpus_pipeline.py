@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.documents import one_row_per_id, read_corpus_table
+from tallyloom.llm.encoding import Encoder, tokenizer_path
+from tallyloom.llm.mixing import cut_to_taken
 from tallyloom.llm.near_duplicates import drop_near_duplicates
 from tallyloom.llm.quality_classifier import fit_quality_model, keep_quality_documents
-from tallyloom.llm.recipes import draw_training_mix
+from tallyloom.llm.recipes import TOKENIZER_FILE, draw_training_mix
 from tallyloom.llm.secret_scan import BlobLedger, redact_documents
+from tallyloom.llm.token_counts import compile_tokenizer
 from tallyloom.workspace import materialize, release, scratch_folder
 
 
@@ -42,13 +45,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document, with its ``domain``, ``epoch``, ``n_tokens`` and ``n_taken``.
+    """One row per use of a document, with as much of its text as the token budgets take.
 
-    These four replace any columns of the same name. Documents without words are never used.
+    It also has the ``domain``, ``epoch``, ``n_tokens``, ``n_taken`` and ``position`` of that use,
+    which replace any columns of the same name. Documents without tokens are never used. The
+    tokenizer is read from the folder that ``TOKENIZER_DIR`` names.
     """
-    docs = one_row_per_id(docs)
-    uses = draw_training_mix(docs).drop("lang", "source")
-    return docs.drop(*uses.columns[1:]).join(uses, "doc_id")
+    docs, tokenizer = one_row_per_id(docs), tokenizer_path(TOKENIZER_FILE)
+    uses = draw_training_mix(docs, compile_tokenizer(tokenizer)).drop("lang", "source")
+    return cut_to_taken(docs.drop(*uses.columns[1:]).join(uses, "doc_id"), Encoder(tokenizer))
 
 
 STAGES = [
