@@ -26,6 +26,7 @@ from tallyloom.llm.arrays import (
     scramble,
     sums,
     text_bytes,
+    weighted_slices,
 )
 from tallyloom.llm.batches import (
     Columns,
@@ -35,6 +36,7 @@ from tallyloom.llm.batches import (
     small_batches,
 )
 from tallyloom.llm.text_statistics import matches
+from tallyloom.operators.skew import join_group_totals
 from tallyloom.workspace import materialize, release
 
 UNDETERMINED = "und"
@@ -44,6 +46,10 @@ _NGRAMS_AT_ONCE = 1 << 19
 _PROBES = 3
 # With three probes, about one lookup in 30 is a false positive in the fullest filter.
 _SLOTS_PER_NGRAM = 8
+_FEWEST_SLOTS = 1024
+# How many bits one of Spark's bitmaps has.
+_BITMAP_SLOTS = 1 << 15
+_SHARES_AT_ONCE = 1 << 21
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -69,23 +75,25 @@ class LanguageFilters:
                 hits[:, number] += mask_counts.reshape(-1, 256) @ _BITS_OF_BYTE
         shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
         chance = self.false_positive_rates
-        return np.clip((shares - chance) / (1 - chance), 0, 1)
+        return np.clip((shares - chance) / np.where(chance < 1, 1 - chance, 1), 0, 1)
 
 
 def fit_language_filters(
     docs: DataFrame,
     orders: tuple[int, ...] = (2, 3, 4),
-    min_frequency: float = 1e-5,
     min_share_of_best: float = 0.5,
-    max_languages: int = 512,
+    max_bytes: int = 64 << 20,
 ) -> LanguageFilters:
-    """Build the filters from the n-grams of all texts that have a ``lang``.
+    """Build the filters from the n-grams of all texts that have a ``lang``, however rare.
 
-    A language gets the n-grams that make up at least ``min_frequency`` of its own, and that it uses
-    at least ``min_share_of_best`` as often as any other language does. That keeps out quotations
-    and wrong labels. It also bounds what is collected and broadcast, whatever the corpus's size,
-    to ``max_languages / min_frequency`` n-grams. More languages than that raise ``ValueError``.
-    Repeated rows count as often as they occur.
+    A language gets the n-grams that it uses at least ``min_share_of_best`` as often as any other
+    language does, which keeps out quotations and wrong labels. Executors set the bits and merge
+    them by OR, so only the finished filters are collected. These take at most ``max_bytes``, or 128
+    bytes per language if that is more. A corpus with too many n-grams for that loses none of them:
+    it just has more false positives, which are measured and taken off.
+
+    Texts of any length are read whole, and a null one has no n-grams. Repeated rows count as often
+    as they occur, and other columns are not read. An empty table gives filters without a language.
     """
     alphabet = _alphabet()
     shared = docs.sparkSession.sparkContext.broadcast(alphabet)
@@ -97,33 +105,28 @@ def fit_language_filters(
         .agg(F.sum("n").alias("n")),
         "ngrams",
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    ranked = totals.orderBy(F.desc("total"), "lang").take(max_languages + 1)
-    if len(ranked) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    typical = (
-        counts.join(F.broadcast(totals), "lang")
-        .withColumn("frequency", F.expr("n / total"))
-        .where(F.col("frequency") >= min_frequency)
-        .withColumn("best", F.expr("max(frequency) OVER (PARTITION BY ngram)"))
-        .where(F.col("frequency") >= F.col("best") * min_share_of_best)
-        .groupBy("lang")
-        .agg(F.collect_list("ngram").alias("ngrams"))
-        .toArrow()
+    typical = materialize(
+        join_group_totals(counts, ["lang"], "ngram", F.sum("n").alias("total"))
+        .withColumn("best", F.expr("max(n / total) OVER (PARTITION BY ngram)"))
+        .where(F.expr("n / total") >= F.col("best") * min_share_of_best),
+        "ngrams",
     )
-    release(counts)
-
-    languages = tuple(row.lang for row in ranked)
-    fullest = max(pc.list_value_length(typical["ngrams"]).to_pylist(), default=0)
-    slot_count = 1 << max(fullest * _SLOTS_PER_NGRAM, 1024).bit_length()
-    planes = np.zeros((-(-len(languages) // 8), slot_count), np.uint8)
-    rates = np.zeros(len(languages))
-    for language, ngrams in zip(typical["lang"].to_pylist(), typical["ngrams"]):
-        number = languages.index(language)
-        slots = np.unique(_slots(ngrams.values.to_numpy().view(np.uint64), slot_count))
-        planes[number // 8, slots] |= 1 << number % 8
-        rates[number] = (len(slots) / slot_count) ** _PROBES
-    return LanguageFilters(languages, planes, rates, orders, alphabet)
+    ranked = typical.groupBy("lang", "total").count().orderBy(F.desc("total"), "lang").collect()
+    numbers = {row.lang: number for number, row in enumerate(ranked)}
+    plane_count = -(-len(ranked) // 8)
+    wanted = max((row["count"] for row in ranked), default=0) * _SLOTS_PER_NGRAM
+    affordable = max_bytes // max(plane_count, 1) // 2
+    slot_count = max(1 << min(wanted, affordable).bit_length(), _FEWEST_SLOTS)
+
+    planes, filled = np.zeros((plane_count, slot_count), np.uint8), np.zeros(len(ranked))
+    for language, bucket, bitmap in _bitmaps(typical, slot_count).collect():
+        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+        number, start = numbers[language], bucket * _BITMAP_SLOTS
+        planes[number // 8, start : start + len(bits)] |= bits << number % 8
+        filled[number] += np.count_nonzero(bits)
+    release(counts, typical)
+    rates = (filled / slot_count) ** _PROBES
+    return LanguageFilters(tuple(numbers), planes, rates, orders, alphabet)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -138,14 +141,29 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return add_text_columns(docs, partial(_identify, shared), "lang_pred string, score double")
 
 
+def _bitmaps(typical: DataFrame, slot_count: int) -> DataFrame:
+    """Each language's filter in numbered pieces. The slots are those that ``_slots`` looks up."""
+    first, stride = f"(ngram & {slot_count - 1})", "(shiftrightunsigned(ngram, 32) | 1)"
+    slots = ", ".join(f"({first} + {probe} * {stride}) % {slot_count}" for probe in range(_PROBES))
+    bitmap = f"bitmap_construct_agg(slot % {_BITMAP_SLOTS})"
+    return (
+        typical.selectExpr("lang", f"explode(array({slots})) AS slot")
+        .groupBy("lang", F.expr(f"slot DIV {_BITMAP_SLOTS}"))
+        .agg(F.expr(f"substring({bitmap}, 1, {slot_count // 8})"))
+    )
+
+
 def _identify(shared: Broadcast, texts: pa.Array) -> Columns:
     filters: LanguageFilters = shared.value
     names = pa.array([*filters.languages, UNDETERMINED])
-    shares = np.column_stack([filters.hit_shares(texts), np.zeros(len(texts))])
+    best, scores = np.empty(len(texts), np.int64), np.empty(len(texts))
+    for some in weighted_slices(np.full(len(texts), len(names)), _SHARES_AT_ONCE):
+        shares = np.pad(filters.hit_shares(texts[some]), ((0, 0), (0, 1)))
+        best[some], scores[some] = shares.argmax(axis=1), shares.max(axis=1)
     has_letter = matches(texts, r"\pL")
     return {
-        "lang_pred": names.take(np.where(has_letter, shares.argmax(axis=1), len(names) - 1)),
-        "score": shares.max(axis=1) * has_letter,
+        "lang_pred": names.take(np.where(has_letter, best, len(names) - 1)),
+        "score": scores * has_letter,
     }
 
 

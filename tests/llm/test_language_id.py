@@ -2,6 +2,7 @@
 
 import string
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from tallyloom.llm import queries
 from tallyloom.llm.language_id import fit_language_filters, identify_languages
 from tests.compare import rows_of
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, table
 
 # More languages than one byte has bits.
@@ -71,9 +73,32 @@ def test_without_training_rows_nothing_is_determined(spark):
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1"):
-        fit_language_filters(labelled(spark, [("a", "x"), ("b", "y")]), max_languages=1)
+def test_shares_equal_those_of_exact_ngram_sets(spark, sample_table):
+    rows = [(row["lang"], row["text"]) for row in sample_table("documents")[:100]]
+    filters = fit_language_filters(labelled(spark, rows[:60]))
+    known = brute_force.typical_ngrams(rows[:60])
+    texts = [text for _, text in rows[60:] if len(text) > 500]
+    exact = [
+        [np.mean([ngram in known[language] for ngram in ngrams]) for language in filters.languages]
+        for ngrams in map(brute_force.ngrams, texts)
+    ]
+    uncorrected = replace(filters, false_positive_rates=np.zeros(len(known)))
+    assert np.all(uncorrected.hit_shares(pa.array(texts)) >= exact)
+    assert np.allclose(filters.hit_shares(pa.array(texts)), exact, atol=0.03)
+
+
+def test_the_rarest_ngrams_of_any_number_of_languages_are_learned(spark):
+    rows = [(f"l{n}", chr(0x4E00 + n) * 3) for n in range(600)]
+    docs = labelled(spark, [*rows, ("l0", ODD_TEXTS[-1])])
+    found = identify_languages(labelled(spark, rows), fit_language_filters(docs))
+    assert rows_of(found, "lang", *GUESS) == sorted((lang, lang, 1.0) for lang, _ in rows)
+
+
+def test_a_filter_keeps_to_its_size_and_still_holds_every_ngram(spark):
+    babble = prose(1, 900, " ".join(string.ascii_lowercase))
+    small = fit_language_filters(labelled(spark, [("x", babble)]), max_bytes=5_000)
+    assert small.planes.nbytes <= 5_000 and small.false_positive_rates[0] > 0.3
+    assert small.hit_shares(pa.array([babble]))[0, 0] == 1
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_table):
