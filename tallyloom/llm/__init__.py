@@ -2,8 +2,8 @@
 
 They take a DataFrame with a ``text`` column and come in two kinds.
 
-*Scorers* judge each row on its own and add columns to it, replacing any of the same name. They
-shuffle nothing, and keep nulls and repeated rows as they are.
+*Scorers* judge each row by a model of the corpus and add columns to it, replacing any of the same
+name. They keep nulls and repeated rows as they are.
 
 *Corpus operators* relate documents to one another, so they also need a whole-number ``doc_id``.
 They leave out rows without one, and take rows that share one for a single document; see

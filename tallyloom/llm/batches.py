@@ -38,20 +38,20 @@ def small_batches(
 
 
 def add_text_columns(
-    docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str
+    docs: DataFrame, compute: Callable[..., Columns], schema: str, *more: Column
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes of each slice of texts, without a shuffle."""
+    """Add what ``compute`` makes of each slice of texts and ``more`` columns, without a shuffle."""
     fields = StructType.fromDDL(schema)
     names = fields.names
 
     @F.arrow_udf(fields)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        results = (compute(texts[rows]) for rows in text_slices(texts))
+    def over_texts(*columns: pa.Array) -> pa.Array:
+        results = (compute(*(c[rows] for c in columns)) for rows in text_slices(columns[0]))
         return pa.concat_arrays(
             [pa.StructArray.from_arrays([part[name] for name in names], names) for part in results]
         )
 
-    computed = over_texts(plain_text())
+    computed = over_texts(plain_text(), *more)
     return docs.withColumns({name: computed[name] for name in names})
 
 

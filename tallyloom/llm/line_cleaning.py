@@ -4,6 +4,7 @@ Judging lines first saves an article that merely sits between a menu and a cooki
 rule over the whole text would have to keep dirty or throw away.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyloom.llm.arrays import as_lists, bounds_of
-from tallyloom.llm.batches import Columns, add_text_columns
+from tallyloom.llm.batches import Columns, add_text_columns, plain_text, small_batches
 from tallyloom.llm.text_statistics import TextProfile, count_bytes, matches
+from tallyloom.operators.skew import skew_join
+from tallyloom.workspace import materialize
 
 _SCHEMA = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -39,24 +44,48 @@ class LineRules:
     short_line_words: int = 20
     max_marks_per_word: float = 0.75
     max_words_per_menu_entry: int = 4
+    # A short line in so many different texts is boilerplate, whatever its language.
+    min_recurrences: int = 10
+    # Stock wording in English, German, French and Spanish, for what is too rare to recur.
     navigation_labels: str = (
         "home|menu|search|log ?in|sign (in|up)|next|previous|back to top|read more|share"
         "|contact us|about us|skip to (main )?content"
+        "|startseite|menü|suche|anmelden|weiter|zurück|nach oben|weiterlesen|teilen|kontakt"
+        "|accueil|rechercher|connexion|suivant|précédent|haut de page|lire la suite|partager"
+        "|inicio|menú|buscar|iniciar sesión|siguiente|anterior|volver arriba|leer más|compartir"
     )
     boilerplate_phrases: str = (
         "all rights reserved|©|copyright \\(c\\)|spdx-license-identifier|privacy policy"
         "|terms of (use|service)|cookie policy|uses? cookies|enable javascript|lorem ipsum"
         "|subscribe to our newsletter|click here"
+        "|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|verwende[nt] cookies"
+        "|tous droits réservés|politique de confidentialité|mentions légales|utilise des cookies"
+        "|todos los derechos reservados|política de privacidad|aviso legal|utiliza cookies"
     )
 
 
-def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+def find_recurring_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """A table of the hash of each short ``line`` that many different texts have.
+
+    Padding, the case of A-Z and the values of numbers are ignored. Copies of a text count once.
+    """
+    holders = _short_lines(docs, rules).distinct().groupBy("line").count()
+    recurring = holders.where(F.col("count") >= rules.min_recurrences)
+    return materialize(recurring.select("line"), "lines")
+
+
+def clean_lines(
+    docs: DataFrame,
+    rules: LineRules = LineRules(),
+    recurring: DataFrame | None = None,
+    max_broadcast_lines: int = 4_000_000,
+) -> DataFrame:
     """Remove failing lines from each text, and tell whether the document should be kept.
 
     A line with words is counted under the first of these rules that it fails:
 
     - *navigation*: a menu of short entries between separators, or a lone label such as "Next";
-    - *boilerplate*: a short line with a stock phrase, or a copy of an earlier line;
+    - *boilerplate*: a short line that recurs or has a stock phrase, or a copy of an earlier line;
     - *punctuation*: no sentence ends in it, or it is crowded with symbols and exclamation marks.
 
     ``cleaned_text`` holds the other lines, blank ones included, and ``lost_share`` is the share of
@@ -69,15 +98,58 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     A null or empty text has zero counts and an empty ``cleaned_text``, and is not kept. Texts of
     any length are read whole. Every row gives one row, and the new columns replace their namesakes.
     An empty table gives no rows.
+
+    The ``recurring`` lines are those of ``docs``, unless others are given. Their hashes are
+    broadcast while there are at most ``max_broadcast_lines``, so that no text is shuffled. Beyond
+    that, each text is joined with just its own, which gives the same result.
     """
-    return add_text_columns(docs, partial(_clean, rules), _SCHEMA)
+    recurring = find_recurring_lines(docs, rules) if recurring is None else recurring
+    if recurring.count() <= max_broadcast_lines:
+        hashes = np.sort(recurring.toArrow()["line"].to_numpy())
+        shared = docs.sparkSession.sparkContext.broadcast(hashes)
+        return add_text_columns(docs, lambda texts: _clean(rules, texts, shared.value), _SCHEMA)
+
+    def clean(texts: pa.Array, own: pa.Array) -> Columns:
+        return _clean(rules, texts, np.unique(own.flatten().to_numpy()))
+
+    held = (
+        skew_join(_short_lines(docs, rules), recurring, ["line"], "left_semi")
+        .groupBy(F.col("text_hash").alias("recurring_in"))
+        .agg(F.collect_set("line").alias("recurring_lines"))
+    )
+    joined = docs.join(held, F.xxhash64(plain_text()) == held["recurring_in"], "left")
+    cleaned = add_text_columns(joined, clean, _SCHEMA, held["recurring_lines"])
+    return cleaned.drop(held["recurring_in"], held["recurring_lines"])
+
+
+def _short_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """The hash of each short ``line``, with that of its text."""
+    is_short = rf"^[ \t-\r]*(?:[^ \t-\r]+(?:[ \t-\r]+|$)){{1,{rules.short_line_words}}}$"
+
+    def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            split = pc.split_pattern(batch["text"], "\n")
+            short = matches(split.flatten(), is_short)
+            texts = batch["text_hash"].take(split.value_parent_indices().filter(short))
+            lines = _line_hashes(split.flatten().filter(short))
+            yield pa.record_batch({"text_hash": texts, "line": lines})
+
+    texts = docs.select(plain_text()).withColumn("text_hash", F.xxhash64("text"))
+    return texts.mapInArrow(sightings, "text_hash long, line long")
+
+
+def _line_hashes(lines: pa.Array) -> np.ndarray:
+    plain = pc.ascii_lower(pc.ascii_trim_whitespace(lines))
+    plain = pc.replace_substring_regex(plain, "[0-9]+", "0").cast(pa.binary())
+    hashes = map(xxh3_64_intdigest, plain.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(plain)).view(np.int64)
 
 
-def _clean(rules: LineRules, texts: pa.Array) -> Columns:
+def _clean(rules: LineRules, texts: pa.Array, recurring: np.ndarray) -> Columns:
     profile = TextProfile(texts)
     worded = profile.line_words > 0
     navigation = worded & _is_navigation(profile, rules)
-    boilerplate = worded & ~navigation & _is_boilerplate(profile, rules)
+    boilerplate = worded & ~navigation & _is_boilerplate(profile, rules, recurring)
     punctuation = worded & ~navigation & ~boilerplate & _is_badly_punctuated(profile, rules)
     failed = navigation | boilerplate | punctuation
 
@@ -111,10 +183,12 @@ def _is_navigation(profile: TextProfile, rules: LineRules) -> np.ndarray:
     return is_menu | matches(profile.lines, rf"(?i)^\PL*({rules.navigation_labels})\PL*$")
 
 
-def _is_boilerplate(profile: TextProfile, rules: LineRules) -> np.ndarray:
+def _is_boilerplate(profile: TextProfile, rules: LineRules, recurring: np.ndarray) -> np.ndarray:
     is_notice = profile.line_words <= rules.short_line_words
     short_lines = profile.lines.filter(is_notice)
-    is_notice[is_notice.copy()] = matches(short_lines, f"(?i){rules.boilerplate_phrases}")
+    hashes = _line_hashes(short_lines)
+    recurs = np.searchsorted(recurring, hashes, "right") > np.searchsorted(recurring, hashes)
+    is_notice[is_notice.copy()] = recurs | matches(short_lines, f"(?i){rules.boilerplate_phrases}")
     return is_notice | profile.line_repeats
 
 

@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyloom.llm import queries
 from tallyloom.llm.line_cleaning import LineRules, clean_lines
 from tests.compare import rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 RULE_COUNTS = ("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines")
@@ -42,6 +45,35 @@ def test_an_article_is_freed_of_what_surrounds_it(spark):
     assert rows_of(cleaned, *RULE_COUNTS, "kept", "cleaned_text") == [(2, 3, 2, True, remaining)]
 
 
+def test_footers_go_in_any_language_but_the_lines_of_mere_copies_stay(spark):
+    stock = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."]
+    bodies = {n: prose(n, 60).replace("\n", " ") for n in range(10)}
+    footers = {n: f"Wszelkie prawa zastrzeżone {2000 + n}.\n{stock[n % 3]}" for n in bodies}
+    texts = {n: f"{bodies[n]}\n{footers[n]}" for n in bodies}
+    copies = dict.fromkeys(range(10, 40), f"{bodies[0]}\nIt ends well.")
+    cleaned = clean_lines(documents(spark, texts | copies))
+    assert dict(rows_of(cleaned, "doc_id", "cleaned_text")) == bodies | copies
+
+
+@pytest.mark.parametrize("max_broadcast_lines", [1_000, 0], ids=["broadcast", "joined"])
+def test_the_verdict_equals_a_plain_loop_over_the_lines(spark, max_broadcast_lines):
+    draw = random.Random(2)
+    stock = ["Weiter »", "a | b | c.", "Aviso legal.", "wow!!! $$$!", "no end", "so:", "", " \r"]
+
+    def line():
+        sentence = prose(draw.randrange(30), draw.choice([3, 20, 21, 40])).replace("\n", " ")
+        variants = [sentence, sentence, f" {sentence.upper()}\t", f"Page {draw.randrange(99)}."]
+        return draw.choice([*variants, draw.choice(stock)])
+
+    texts = {n: "\n".join(line() for _ in range(draw.randint(1, 12))) for n in range(300)}
+    texts |= dict(enumerate(ODD_TEXTS, 300))
+    docs = cluttered(documents(spark, texts)).withColumn("recurring_lines", F.lit("mine"))
+    cleaned = clean_lines(docs, max_broadcast_lines=max_broadcast_lines)
+    found = rows_of(cleaned.where("recurring_lines = 'mine'"), "doc_id", "kept", "cleaned_text")
+    assert found == brute_force.cleaned_lines(texts, LineRules())
+    assert 50 < sum(kept for _, kept, _ in found) < 250
+
+
 def test_a_text_may_lose_exactly_its_limit(spark):
     texts = {1: "abc.\nwxyz", 2: "abc.\nvwxyz", 3: None}
     cleaned = clean_lines(documents(spark, texts), LineRules(min_words=1))
