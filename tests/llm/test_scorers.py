@@ -1,6 +1,5 @@
 """What all the operators that judge one row at a time have in common."""
 
-import os
 import subprocess
 import sys
 from functools import partial
@@ -10,6 +9,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tallyloom.llm import queries
+from tallyloom.llm.encoding import Encoder, tokenizer_path
 from tallyloom.llm.language_id import fit_language_filters, identify_languages
 from tallyloom.llm.line_cleaning import clean_lines
 from tallyloom.llm.minhash import Similarity, sketch
@@ -29,7 +29,7 @@ print(len([function(texts) for function in functions]))
 @pytest.fixture(scope="module")
 def models(spark):
     rows = spark.sql("SELECT 1L AS doc_id, 'Some text.' AS text, 'en' AS lang, 1 AS quality")
-    tokenizer = compile_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = compile_tokenizer(tokenizer_path(queries.TOKENIZER_FILE))
     return fit_quality_model(rows, rows), fit_language_filters(rows), tokenizer
 
 
@@ -66,7 +66,8 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, score
 def test_array_code_runs_in_a_process_that_cannot_import_the_library(models):
     _, filters, tokenizer = models
     signatures = partial(sketch, Similarity())
-    functions = [document_statistics, filters.hit_shares, tokenizer.count, signatures]
+    encode = Encoder(tokenizer_path(queries.PACKING_TOKENIZER_FILE)).encode
+    functions = [document_statistics, filters.hit_shares, tokenizer.count, signatures, encode]
     task = cloudpickle.dumps((functions, pa.array(["Some text."], pa.large_string())))
     done = subprocess.run([sys.executable, "-c", WORKER], input=task, capture_output=True)
-    assert done.stdout.strip() == b"4", done.stderr.decode()
+    assert done.stdout.strip() == b"5", done.stderr.decode()

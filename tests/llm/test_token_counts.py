@@ -1,6 +1,5 @@
 """The compiled tokenizer, held to the library whose file it reads."""
 
-import os
 import random
 from dataclasses import replace
 from types import SimpleNamespace
@@ -12,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyloom.llm import queries
+from tallyloom.llm import encoding, queries
 from tallyloom.llm.token_counts import compile_tokenizer, count_tokens
 from tallyloom.llm.transducers import transduce
 from tests.compare import rows_of
@@ -20,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return encoding.tokenizer_path(name)
 
 
 @pytest.fixture(scope="module")
