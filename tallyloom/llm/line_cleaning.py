@@ -124,7 +124,7 @@ def clean_lines(
 
 def _short_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     """The hash of each short ``line``, with that of its text."""
-    is_short = rf"^[ \t-\r]*(?:[^ \t-\r]+(?:[ \t-\r]+|$)){{1,{rules.short_line_words}}}$"
+    is_short = rf"^[ \t-\r]*(?:[^ \t-\r]+(?:[ \t-\r]+|$)){{1,{rules.short_line_words or 1}}}$"
 
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

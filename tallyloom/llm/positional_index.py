@@ -79,8 +79,8 @@ def find_phrases(
     and are sorted. A phrase without words matches nothing.
 
     Phrases may be of any number. They are dealt into blocks of about ``block_phrases``, and each is
-    sent to the segments that hold its rarest word. A task thus sees one block's phrases, and their
-    words' postings in one segment.
+    sent to the segments that hold both its rarest words. A task thus sees one block's phrases, and
+    their words' postings in one segment.
     """
     phrases = phrases.where("size(words) > 0").selectExpr("string(phrase_id) AS phrase_id", "words")
     blocks = phrases.count() // block_phrases + 1
@@ -88,18 +88,8 @@ def find_phrases(
         "*", f"int(pmod(xxhash64(words), {blocks})) AS block", "explode(array_distinct(words)) term"
     )
     terms = materialize(uses.select("term", "block").distinct(), "terms")
-    postings = index.join(terms, "term")
-
-    frequencies = postings.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
-    led_by_rarest = materialize(
-        skew_join(uses, frequencies, ["term", "block"], "left")
-        .groupBy("phrase_id", "words", "block")
-        .agg(F.expr("min(struct(frequency, term)).term AS term")),
-        "phrases",
-    )
-    # A fresh name keeps the two sides of the grouping apart, though both come from the index.
-    destinations = postings.selectExpr("term", "block", "segment AS destination")
-    routed = led_by_rarest.join(destinations, ["term", "block"]).drop("term")
+    postings = skew_join(index, terms, ["term"])
+    routed = _routed(uses, materialize(postings.drop("positions", "doc_ids"), "places"))
     each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     headers = index.where("term IS NULL").withColumn("block", each_block)
 
@@ -109,11 +99,28 @@ def find_phrases(
     return (
         postings.unionByName(headers)
         .groupBy("segment", "block")
-        .cogroup(routed.groupBy("destination", "block"))
+        .cogroup(routed.groupBy("segment", "block"))
         .applyInArrow(search, MATCH_SCHEMA)
     )
 
 
+def _routed(uses: DataFrame, places: DataFrame) -> DataFrame:
+    """Each phrase once per ``segment`` that may hold it. Those are found per pair of words."""
+    frequencies = places.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
+    phrases = materialize(
+        skew_join(uses, frequencies, ["term", "block"], "left")
+        .groupBy("phrase_id", "words", "block")
+        .agg(F.expr("sort_array(collect_set(struct(frequency, term))).term AS terms"))
+        .withColumns({"rarest": F.expr("terms[0]"), "term": F.expr("nvl(get(terms, 1), terms[0])")})
+        .drop("terms"),
+        "phrases",
+    )
+    pair = ["rarest", "term", "block"]
+    leads = places.withColumnRenamed("term", "rarest").drop("frequency")
+    routes = skew_join(leads, phrases.select(pair).distinct(), ["rarest", "block"])
+    return skew_join(routes.join(places, ["term", "block", "segment"], "left_semi"), phrases, pair)
+
+
 def _invert(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment in small_batches(batches, segment_bytes):
         words = split_words(segment["text"], ALPHANUMERIC)
