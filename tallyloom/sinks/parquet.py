@@ -1,9 +1,10 @@
 """Tables kept as Parquet folders."""
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,16 +51,18 @@ class ParquetTable:
         return f"Parquet table {self.path}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All the old or all the new rows, wherever the last overwrite may have stopped."""
+        """All the old or all the new rows, wherever an overwrite or rewrite may have stopped."""
         if (pending := FolderSwap(spark, self.path).pending_rows()) is not None:
             return self._conform(pending)
-        return _read_folder(spark, self.path, self.schema)
+        rows = _read_folder(spark, self.path, self.schema)
+        for saved in self._stopped_rewrites(spark):
+            rewritten = _read_folder(spark, saved, self.schema)
+            rows = rows.where(~self._in_partitions_of(rewritten)).union(rewritten)
+        return rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with some of ``rows``; no other is scanned."""
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [name for (name,) in rows.select(partition).distinct().collect()]
-        return self.read(rows.sparkSession).where(partition.isin(touched))
+        return self.read(rows.sparkSession).where(self._in_partitions_of(rows))
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table, matching columns by name. A failed write changes nothing."""
@@ -102,10 +105,18 @@ class ParquetTable:
     def recover(self, spark: SparkSession) -> None:
         """Complete an overwrite or rewrite that was stopped after it had saved all its rows."""
         FolderSwap(spark, self.path).finish()
+        for saved in self._stopped_rewrites(spark):
+            self._apply(spark, saved)
+
+    def _stopped_rewrites(self, spark: SparkSession) -> Iterator[str]:
         for name in Location(spark, f"{self.path}/_rewrites").children():
             saved = f"{self.path}/_rewrites/{name}"
             if is_complete(spark, saved) and not Location(spark, f"{saved}/_APPLIED").exists():
-                self._apply(spark, saved)
+                yield saved
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        partition = F.concat_ws("/", *self.partition_by)
+        return partition.isin([name for (name,) in rows.select(partition).distinct().collect()])
 
     def _overwrite(self, rows: DataFrame, only: int | None = None) -> None:
         swap = FolderSwap(rows.sparkSession, self.path)

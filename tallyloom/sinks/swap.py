@@ -59,15 +59,15 @@ class FolderSwap:
         partition_by: tuple[str, ...] = (),
         only: int | None = None,
     ) -> None:
-        """Replace the table's rows and schema. A write that fails leaves no trace."""
+        """Replace the table's rows and schema. A write that fails changes neither."""
         self.finish()
         commit = Commit(file_format, rows.schema.jsonValue(), partition_by, only)
-        staged = self._staging.child(_STAGED_ROWS)
-        made_now = staged if self._staging.exists() else self._staging
+        is_inherited = self._staging.exists()
         try:
-            commit.writer(rows).save(staged.qualified_path)
+            commit.writer(rows).save(self._staging.child(_STAGED_ROWS).qualified_path)
         except Exception:
-            made_now.remove()
+            if not is_inherited:
+                self._staging.remove()
             raise
         self._staging.child(_DRAFT).write_text(json.dumps(asdict(commit)))
         self._staging.child(_DRAFT).move_to(self._staging.child(_COMMITTED))
