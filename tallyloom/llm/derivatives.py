@@ -1,6 +1,7 @@
 """Deriving metadata (WAT) and plain-text (WET) records from the responses in a web archive."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -89,17 +90,18 @@ def describe_derivatives(records: DataFrame) -> DataFrame:
     Every row gives one row, with nulls for the headers or block that it lacks. ``error`` is what a
     record states of its source, or else why this row could not be read from its own archive.
     """
+    own = partial(header, any_case=False)
     return records.select(
-        header("WARC-Type").alias("record_type"),
-        header("WARC-Record-ID").alias("record_id"),
-        header("WARC-Refers-To").alias("refers_to"),
-        header("WARC-Concurrent-To").alias("concurrent_to"),
-        header("WARC-Target-URI").alias("target_uri"),
-        header("WARC-Refers-To-Payload-Digest").alias("source_digest"),
-        (header("WARC-Block-Digest") == digest(F.col("block"))).alias("intact"),
+        own("WARC-Type").alias("record_type"),
+        own("WARC-Record-ID").alias("record_id"),
+        own("WARC-Refers-To").alias("refers_to"),
+        own("WARC-Concurrent-To").alias("concurrent_to"),
+        own("WARC-Target-URI").alias("target_uri"),
+        own("WARC-Refers-To-Payload-Digest").alias("source_digest"),
+        (own("WARC-Block-Digest") == digest(F.col("block"))).alias("intact"),
         F.col("block").cast("string").alias("content"),
-        header("WARC-Segment-Number").try_cast("int").alias("segment"),
-        F.coalesce(header(_ERROR_HEADER), _optional(records, "error")).alias("error"),
+        own("WARC-Segment-Number").try_cast("int").alias("segment"),
+        F.coalesce(own(_ERROR_HEADER), _optional(records, "error")).alias("error"),
     )
 
 

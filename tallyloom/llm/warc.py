@@ -28,9 +28,12 @@ _FILE = pa.schema({"uri": "string", "series": "string", "n_records": "int64", "n
 _BATCH_BYTES = 4 << 20
 
 
-def header(name: str) -> Column:
-    """The first value of a header in the ``head`` column; null if it is absent or empty."""
-    pattern = rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)"
+def header(name: str, any_case: bool = True) -> Column:
+    """The first value of a header in the ``head`` column; null if it is absent or empty.
+
+    Where the spelling of the name is known, it is found much faster without ``any_case``.
+    """
+    pattern = "(?i)" * any_case + rf"\n{re.escape(name)}:[ \t]*([^\r\n]*)"
     return F.nullif(F.regexp_extract("head", pattern, 1), F.lit(""))
 
 
@@ -56,10 +59,11 @@ def record_id(*identity: Column) -> Column:
 
 def record_head(headers: Mapping[str, Column], block: Column) -> Column:
     """The head of a record, with its block's digest and length. Null headers are left out."""
-    lines = (
-        F.concat(F.lit(f"{name}: "), F.regexp_replace(value, r"[\r\n]", " "))
-        for name, value in headers.items()
-    )
+
+    def on_one_line(value: Column) -> Column:
+        return F.replace(F.replace(value, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    lines = (F.concat(F.lit(f"{name}: "), on_one_line(value)) for name, value in headers.items())
     block_digest = F.concat(F.lit("WARC-Block-Digest: "), digest(block))
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block))
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, block_digest, length)
