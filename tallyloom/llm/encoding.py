@@ -3,11 +3,13 @@
 import json
 import os
 import re
+import string
 import struct
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyloom.llm.arrays import bounds_of, ranges
@@ -33,7 +35,10 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Latin letters and then punctuation, which those steps merely lower and split in two.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SMALL_LETTERS = "".join(filter(str.islower, _LETTERS))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]*[{_MARKS}]*$"
 _BYTE_SPELLINGS = {byte: character for character, byte in byte_alphabet().items()}
 _LONGEST_REMEMBERED = 40
 
@@ -79,28 +84,40 @@ class Encoder:
             while len(self._known) > 0.75 * self._remembered_words:
                 self._known.popitem()
         words, known = split_words(texts, VERBATIM), self._known.get
-        distinct = words.terms.to_numpy(zero_copy_only=False)
+        halves = pc.dictionary_encode(pa.concat_arrays(_halves(words.terms)))
+        distinct = halves.dictionary.to_numpy(zero_copy_only=False)
         ids, bounds = _joined([known(word) or self._encode_word(word) for word in distinct])
-        lengths = np.diff(bounds)[words.numbers]
-        return ids[ranges(bounds[words.numbers], lengths)], bounds_of(lengths)[words.bounds]
+        ids, bounds = _taken(ids, bounds, halves.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, bounds = _taken(ids, bounds[::2], words.numbers)
+        return ids, bounds[words.bounds]
 
     def _encode_text(self, text: str) -> bytes:
         return _packed(self._library.encode(text, add_special_tokens=False).ids)
 
     def _encode_word(self, word: str) -> bytes:
-        """Preparing a word takes the library longer than merging it, so plain ones skip that."""
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
+        """Preparing a word takes the library longer than merging it, so small letters skip that."""
+        if word.strip(_SMALL_LETTERS) or not word:
             ids = self._encode_text(word)
-        elif word in (parts := (plain[1].lower(), plain[2])):
+        else:
             spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
             ids = _packed([token.id for token in self._library.model.tokenize(spelled)])
-        else:
-            ids = b"".join([self._known.get(p) or self._encode_word(p) for p in parts if p])
         if len(word) <= _LONGEST_REMEMBERED:
             self._known[word] = ids
         return ids
 
 
+def _halves(words: pa.Array) -> list[pa.Array]:
+    """Of a plain word, its lowered letters and its marks. Of any other, itself and nothing."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    letters, marks = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    return [pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")]
+
+
+def _taken(ids: np.ndarray, bounds: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(bounds)[lists]
+    return ids[ranges(bounds[lists], lengths)], bounds_of(lengths)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -115,6 +132,6 @@ def _is_word_tokenizer(config: dict) -> bool:
     return (
         config["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and config["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
-        and not any(re.search(r"\s", token) or _PLAIN_WORD.fullmatch(token) for token in special)
+        and not any(re.search(rf"\s|{_PLAIN_WORD}", token) for token in special)
         and not config["model"].get("dropout")
     )

@@ -28,7 +28,7 @@ PIECE_SCHEMA = (
     "ids binary"
 )
 
-_ENCODING_BYTES = 2 << 20
+_ENCODING_BYTES = 4 << 20
 # A document weighs its bytes plus this much, so that a pool holds few even if they are empty.
 _DOCUMENT_WEIGHT = 100
 
