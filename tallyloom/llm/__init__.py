@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame with a ``text`` column and come in two kinds.
+They take a DataFrame with a ``text`` column, or for hard negatives an ``embedding``, and come in
+two kinds.
 
 *Scorers* judge each row by a model of the corpus and add columns to it, replacing any of the same
 name. They keep nulls and repeated rows as they are.

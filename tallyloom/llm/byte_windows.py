@@ -236,12 +236,13 @@ def merged_spans(spans: list[dict[str, int]]) -> list[dict[str, int]]:
     return merged
 
 
-def cut_out(text: bytes | None, found: list[dict[str, int]], widths: list[int]) -> dict:
+def cut_out(text: bytes, found: list[dict[str, int]], widths: list[int]) -> dict:
     """The ``spans`` of the longest width, what is ``kept`` without them, and those of the least."""
     short, spans = (
         merged_spans([span for span in found if span["width"] == width])
         for width in (min(widths), max(widths))
     )
     edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), None]
-    kept = text and b"".join(text[start:end] for start, end in batched(edges, 2))
+    kept = b"".join(text[start:end] for start, end in batched(edges, 2))
+    short = [span | {"words": len(text[span["start"] : span["end"]].split())} for span in short]
     return {"kept": kept, "spans": spans, "short_spans": short}

@@ -73,8 +73,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all passages of 400 bytes that occur twice are removed.
 
-    Fifty words are often fewer bytes than that. So ``n_repeated`` also counts the bytes in repeats
-    of half the length, removed or not, and ``has_repeats`` marks the documents with any.
+    A passage of fifty words is often fewer bytes than that. So repeats of half the length are found
+    too, and ``n_repeated_words`` counts the words in those of over fifty, removed or not.
     """
     cleaned = remove_repeated_passages(_texts(spark, data_dir), min_bytes=400, short_bytes=200)
     return cleaned.selectExpr(
@@ -83,8 +83,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "aggregate(short_spans, 0L, (n, span) -> n + span.end - span.start) AS n_repeated",
-        "size(short_spans) > 0 AS has_repeats",
+        "aggregate(short_spans.words, 0L, (sum, n) -> sum + if(n > 50, n, 0)) AS n_repeated_words",
+        "exists(short_spans.words, n -> n > 50) AS has_repeated_passage",
     )
 
 

@@ -17,7 +17,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyloom.llm import byte_windows
 from tallyloom.llm.byte_windows import cut_out, match_sightings, sighted_spans
@@ -26,8 +27,10 @@ from tallyloom.operators.skew import skew_join
 from tallyloom.session import parallelism
 from tallyloom.workspace import materialize, release
 
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_CUT = pa.struct({"kept": pa.binary(), "spans": _SPANS, "short_spans": _SPANS})
+_CUT_SCHEMA = """
+    kept binary, spans array<struct<start: int, end: int>>,
+    short_spans array<struct<start: int, end: int, words: int>>
+"""
 # Anchors that first occur within the same so many bytes of a document share a shard.
 _PLACE_BYTES = 4096
 _BUCKET_WINDOWS = 500_000
@@ -47,8 +50,8 @@ def remove_repeated_passages(
     because a cut may fall inside a character.
 
     Common prefixes are found by increasing length, so the same transforms also tell which bytes lie
-    in shorter repeats. Give their length as ``short_bytes`` to get these as ``short_spans``. They
-    are only reported, and stay in the text.
+    in shorter repeats. Give their length as ``short_bytes`` to get these as ``short_spans``, each
+    with its number of ``words``. They are only reported, and stay in the text.
 
     A null or short text loses nothing, and texts of any length are searched whole. Rows without an
     id are left out, rows that share one are one document, and other columns are not read. An anchor
@@ -65,14 +68,15 @@ def remove_repeated_passages(
     release(runs)
     repeats = _find_repeats(texts, suspects, widths)
     release(suspects)
+    cut_type = to_arrow_type(StructType.fromDDL(_CUT_SCHEMA))
 
-    @F.arrow_udf(from_arrow_type(_CUT))
+    @F.arrow_udf(_CUT_SCHEMA)
     def without_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
         pairs = zip(texts, found.to_pylist())
-        return pa.array((spans and cut_out(t.as_py(), spans, widths) for t, spans in pairs), _CUT)
+        return pa.array((own and cut_out(t.as_py(), own, widths) for t, own in pairs), cut_type)
 
-    # Texts that lose nothing stay in the JVM.
-    cut = without_spans(F.when(F.array_contains("found.width", min_bytes), F.col("text")), "found")
+    # Texts without repeats stay in the JVM.
+    cut = without_spans(F.when(F.isnotnull("found"), F.col("text")), "found")
     cleaned = texts.join(repeats, "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),

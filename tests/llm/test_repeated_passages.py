@@ -70,6 +70,13 @@ def test_a_passage_in_very_many_documents_is_split_without_loss(spark):
     assert rows_of(found) == brute_force.without_repeats(texts, 400)
 
 
+def spans_with_words(texts, width):
+    return [
+        [(start, end, len(texts[doc].encode()[start:end].split())) for start, end in spans]
+        for doc, _, spans, _ in brute_force.without_repeats(texts, width)
+    ]
+
+
 @pytest.mark.parametrize("anchor_load", [200, 1 << 16])
 def test_shorter_repeats_are_reported_without_changing_what_is_removed(spark, anchor_load):
     draw, base = random.Random(0), prose(1, 30)
@@ -77,8 +84,8 @@ def test_shorter_repeats_are_reported_without_changing_what_is_removed(spark, an
     texts |= {n: edited(base, n, 9)[: n % 170] for n in range(100, 300)}
     texts |= dict(enumerate(ODD_TEXTS[:-2], 300))
     found = remove_repeated_passages(untidy(spark, texts), 30, anchor_load, short_bytes=8)
-    long, short = (brute_force.without_repeats(texts, width) for width in (30, 8))
-    assert rows_of(found) == [(*removal, report[2]) for removal, report in zip(long, short)]
+    expected = zip(brute_force.without_repeats(texts, 30), spans_with_words(texts, 8))
+    assert rows_of(found) == [(*removal, report) for removal, report in expected]
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
@@ -87,7 +94,6 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
         (doc, size, size - len(kept), len(spans), brute_force.digest(kept))
         for doc, size, spans, kept in brute_force.without_repeats(sample_texts, 400)
     ]
-    assert [row[5:] for row in found] == [
-        (size - len(kept), bool(spans))
-        for _, size, spans, kept in brute_force.without_repeats(sample_texts, 200)
-    ]
+    words = [sum(n for *_, n in spans if n > 50) for spans in spans_with_words(sample_texts, 200)]
+    assert [row[5:] for row in found] == [(count, count > 0) for count in words]
+    assert any(removed == 0 < repeated for _, _, removed, _, _, repeated, _ in found)
