@@ -123,7 +123,7 @@ def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     If a pair's first common shingle is the list's, then only what is ``left`` from there on can be
     in its intersection, while all that either has missed is in its union. The shingles of a passage
-    have much the same list. Lists are therefore named after a random tight member, and so merge.
+    have much the same list. Lists are therefore named after two random tight members, and so merge.
     """
     prefix = f"slice(shingles, 1, int(size(shingles) - ({percent} * n_shingles - 1) DIV 100))"
     postings = (
@@ -131,14 +131,15 @@ def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:
         .selectExpr("* EXCEPT (shingles)", "bigint(size(shingles) - skipped) AS left")
         .withColumn("tight", F.expr(f"{100 + percent} * left >= {2 * percent} * n_shingles"))
     )
+    draw = "if(tight, xxhash64(parent, doc_id), NULL)"
     lists = postings.groupBy("parent", "shingle").agg(
-        F.expr("min(if(tight, xxhash64(parent, doc_id), NULL)) AS group"),
-        F.expr("min(component) < max(component) AS several"),
+        F.expr(f"xxhash64(min({draw}), max({draw})) AS group"),
+        F.expr("any(tight) AND min(component) < max(component) AS hopeful"),
         F.expr("min(n_shingles - left) AS fewest_missed"),
         F.expr("min(n_shingles) AS shortest"),
     )
     return (
-        skew_join(postings, lists.where("several AND group IS NOT NULL"), ["parent", "shingle"])
+        skew_join(postings, lists.where("hopeful"), ["parent", "shingle"])
         .where(f"100 * left >= {percent} * (n_shingles + fewest_missed)")
         .where(f"{100 + percent} * left >= {percent} * (n_shingles + shortest)")
         .groupBy("parent", "group", "doc_id", "component", "n_shingles")
