@@ -43,7 +43,7 @@ class Packing:
 
     end_id: int
     max_tokens: int = 2048
-    max_padding: float = 0.01
+    max_padding: float = 0.005
     pool_bytes: int = 8 << 20
     seed: int = 0
 

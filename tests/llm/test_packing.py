@@ -128,6 +128,6 @@ def test_the_sample_corpus_needs_little_padding_and_few_cuts(
         filled[sequence] += length
         spans[doc] += range(start, start + length)
     assert all(sorted(spans[doc]) == list(range(len(ids))) for doc, ids in expected.items())
-    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.99 * 2048 * (len(filled) - 1)
+    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.995 * 2048 * (len(filled) - 1)
     # Laying the documents end to end would cut one for nearly every sequence.
     assert len(pieces) - sum(ceil(len(ids) / 2048) for ids in expected.values()) < len(filled) / 3
