@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import normalize_key
 from tallyloom.operators.similarity import near_matches
 from tallyloom.operators.skew import skew_join
+from tallyloom.workspace import materialize
 
 UNASSIGNED_ZONE = "Unassigned"
 
@@ -26,8 +27,9 @@ def spellings_with_slips(rows: DataFrame, members: DataFrame) -> DataFrame:
     """``spellings``, plus each name in ``rows`` that is one edit away from exactly one of them."""
     exact = spellings(members)
     typed = rows.select(normalize_key("state").alias("label")).distinct()
+    unknown = materialize(typed.join(exact, "label", "left_anti"), "unknown-names")
     slips = (
-        near_matches(typed.join(exact, "label", "left_anti"), members, max_distance=1)
+        near_matches(unknown, members, max_distance=1)
         .groupBy("label")
         .agg(F.expr("min(state) AS listed_state"), F.expr("count(*) AS states"))
         .where("states = 1")

@@ -4,7 +4,6 @@ Both searches are exact for texts of any length, and neither compares every name
 Distances count code points.
 """
 
-from functools import reduce
 from itertools import combinations, pairwise, product, starmap
 from math import comb
 
@@ -23,6 +22,8 @@ _CROWD = 4
 # A text of this length has about 300 deletion keys for two edits.
 _SHORT = 24
 _WINDOW = 64
+# Shuffling so many keys takes less time than building a filter for them.
+_FEW_KEYS = 1_000_000
 
 
 def near_matches(labels: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
@@ -48,45 +49,55 @@ def candidate_pairs(labels: DataFrame, members: DataFrame, max_distance: int) ->
     masked texts, which hold all the edits and are far shorter, are matched in turn.
 
     Nearly all keys match nothing. A Bloom filter of the side with fewer keys drops those of the
-    other side as they are made, so they are never shuffled, sorted or stored.
+    other side as they are made, so they are never shuffled, sorted or stored. Both tables are read
+    several times.
     """
     if max_distance not in (1, 2):
         raise ValueError(f"max_distance must be 1 or 2, not {max_distance}")
-    # Keys carry a hash in place of their text. Equal hashes would only add a needless pair.
-    labels = materialize(labels.selectExpr("label", "xxhash64(label) AS label_id"), "labels")
-    members = members.selectExpr("state", "xxhash64(state) AS state_id")
-    names = members.selectExpr("state_id", "upper(state) AS text", "0L AS key")
-    typed = labels.selectExpr("label_id", "label AS text", "0L AS key")
-
-    pairs = []
-    while True:
-        census = _census(typed, names, max_distance)
-        short_names = _deletion_keys(names, "state_id", max_distance, _SHORT)
-        short_labels = _deletion_keys(typed, "label_id", max_distance, _SHORT + max_distance)
-        if census.name_keys <= census.label_keys:
-            short_labels = might_match(short_labels, short_names, "key", census.name_keys)
-        else:
-            short_names = might_match(short_names, short_labels, "key", census.label_keys)
-        pairs.append(_join_keys(short_labels, short_names))
-        if not census.long_names:
-            break
-
-        reach = _SHORT + 1 - max_distance, census.longest + max_distance
-        in_reach = F.length("text").between(*reach)
-        names = _masked_keys(names.where(F.length("text") > _SHORT), "state_id", max_distance, (0,))
-        typed = _masked_keys(typed.where(in_reach), "label_id", max_distance, (-1, 0, 1))
-        typed = might_match(typed, names, "key", census.long_names * comb(_BLOCKS, max_distance))
-        typed = materialize(typed.distinct(), "label-keys")
-        crowded = names.groupBy("key").count().where(f"count > {_CROWD}")
-        crowded = materialize(crowded.join(typed, "key", "left_semi").select("key"), "crowded-keys")
-        pairs.append(_join_keys(typed, names.join(crowded, "key", "left_anti")))
-        if crowded.isEmpty():
-            break
-        names = materialize(names.join(crowded, "key", "left_semi"), "crowded-names")
-        typed = typed.join(crowded, "key", "left_semi")
-    ids = reduce(DataFrame.union, pairs).distinct()
-    named = skew_join(skew_join(ids, labels, ["label_id"]), members, ["state_id"])
-    return named.select("label", "state")
+    names = members.selectExpr("state", "upper(state) AS text", "0L AS key")
+    typed = labels.selectExpr("label", "label AS text", "0L AS key")
+    census = _census(typed, names, max_distance)
+    pairs = _short_pairs(typed, names, census, max_distance)
+    if not census.long_names:
+        return pairs
+
+    # The keys of long texts carry a hash in place of their owner. Equal hashes only add a pair.
+    typed = typed.withColumn("label", F.xxhash64("label"))
+    names = names.withColumn("state", F.xxhash64("state"))
+    found = _long_pairs(typed, names, census, max_distance).distinct().toDF("label_id", "state_id")
+    for owner, rows in {"label": labels, "state": members}.items():
+        owners = rows.selectExpr(owner, f"xxhash64({owner}) AS {owner}_id")
+        found = skew_join(found, owners, [f"{owner}_id"])
+    return pairs.union(found.select("label", "state"))
+
+
+def _short_pairs(typed: DataFrame, names: DataFrame, census: Row, edits: int) -> DataFrame:
+    name_keys = _deletion_keys(names, "state", edits, _SHORT)
+    label_keys = _deletion_keys(typed, "label", edits, _SHORT + edits)
+    if census.label_keys > max(census.name_keys, _FEW_KEYS):
+        label_keys = might_match(label_keys, name_keys, "key", census.name_keys)
+    elif census.name_keys > _FEW_KEYS:
+        name_keys = might_match(name_keys, label_keys, "key", census.label_keys)
+    return _join_keys(label_keys, name_keys)
+
+
+def _long_pairs(typed: DataFrame, names: DataFrame, census: Row, edits: int) -> DataFrame:
+    within_reach = F.length("text").between(_SHORT + 1 - edits, census.longest + edits)
+    names = _masked_keys(names.where(F.length("text") > _SHORT), "state", edits, (0,))
+    typed = _masked_keys(typed.where(within_reach), "label", edits, (-1, 0, 1))
+    typed = might_match(typed, names, "key", census.long_names * comb(_BLOCKS, edits))
+    typed = materialize(typed.distinct(), "label-keys")
+    crowded = names.groupBy("key").count().where(f"count > {_CROWD}")
+    crowded = materialize(crowded.join(typed, "key", "left_semi").select("key"), "crowded-keys")
+    pairs = _join_keys(typed, names.join(crowded, "key", "left_anti"))
+    if crowded.isEmpty():
+        return pairs
+
+    names = materialize(names.join(crowded, "key", "left_semi"), "crowded-names")
+    typed = typed.join(crowded, "key", "left_semi")
+    census = _census(typed, names, edits)
+    pairs = pairs.union(_short_pairs(typed, names, census, edits))
+    return pairs.union(_long_pairs(typed, names, census, edits)) if census.long_names else pairs
 
 
 def _census(typed: DataFrame, names: DataFrame, edits: int) -> Row:
@@ -123,7 +134,7 @@ def _deletion_keys(rows: DataFrame, owner: str, edits: int, max_length: int) ->
 
 def _join_keys(labels: DataFrame, names: DataFrame) -> DataFrame:
     # Spark sizes exploded rows like their input, and would broadcast far more than it thinks.
-    return labels.join(names.hint("shuffle_merge"), "key").select("label_id", "state_id")
+    return labels.join(names.hint("shuffle_merge"), "key").select("label", "state")
 
 
 def _masked_keys(rows: DataFrame, owner: str, edits: int, growths: tuple[int, ...]) -> DataFrame:

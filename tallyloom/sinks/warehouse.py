@@ -24,6 +24,8 @@ _STAGING, _READY = "_tallyloom_staging", "_tallyloom_ready"
 class WarehouseTable:
     """A warehouse table, created on first write with the dialect's own column types.
 
+    Writing needs the right to create, rename and drop tables beside it.
+
     Attributes:
         url: JDBC address of the warehouse.
         table: Name of the table.

@@ -54,9 +54,11 @@ def groups_of(links):
     return groups
 
 
-@pytest.mark.parametrize("limit", [1, 2])
-def test_near_matches_finds_exactly_the_close_pairs(spark, names, limit):
-    listed, typed = names
+@pytest.mark.parametrize("limit, pruned", [(1, None), (2, None), (1, "names"), (2, "labels")])
+def test_near_matches_finds_exactly_the_close_pairs(spark, names, limit, pruned, monkeypatch):
+    listed, typed = reversed(names) if pruned == "names" else names
+    if pruned:
+        monkeypatch.setattr("tallyloom.operators.similarity._FEW_KEYS", 0)
     pairs = ((a, b, edit_distance(a, b, limit)) for a in typed for b in listed)
     found = near_matches(
         frame(spark, zip(typed), "label string"), frame(spark, zip(listed), "state string"), limit

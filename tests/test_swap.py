@@ -205,3 +205,10 @@ def test_a_stopped_warehouse_swap_is_all_or_nothing(spark, transaction, statemen
     table.write(later, "append")
     assert rows_of(table.read(spark)) == rows_of(standing.union(later))
     assert tables_left(spark, table) == [""]
+
+
+def test_a_warehouse_table_may_have_a_quoted_and_qualified_name(spark):
+    table = configured_warehouse(spark, 'ledgers."Monthly income"')
+    for state in ("Old", "New"):
+        table.write(rows := income(spark, state, [0]))
+    assert rows_of(table.read(spark)) == rows_of(rows)
