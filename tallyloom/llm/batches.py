@@ -1,7 +1,9 @@
 """Running array code over a column of texts, a little at a time."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tallyloom.llm.arrays import text_bytes, weighted_slices
 
 # Array code needs some tens of bytes per byte of text, so this also keeps it near the CPU's cache.
 SLICE_BYTES = 1 << 19
+_TRANSFER_BYTES = 3_000_000
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -35,6 +38,15 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    _return_free_memory()
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """From now on, have a session hand rows to Python a few megabytes at a time.
+
+    Each batch is held several times outside the JVM's heap, where executors have little room.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_TRANSFER_BYTES))
 
 
 def add_text_columns(
@@ -47,9 +59,9 @@ def add_text_columns(
     @F.arrow_udf(fields)
     def over_texts(*columns: pa.Array) -> pa.Array:
         results = (compute(*(c[rows] for c in columns)) for rows in text_slices(columns[0]))
-        return pa.concat_arrays(
-            [pa.StructArray.from_arrays([part[name] for name in names], names) for part in results]
-        )
+        parts = [pa.StructArray.from_arrays([part[n] for n in names], names) for part in results]
+        _return_free_memory()
+        return pa.concat_arrays(parts)
 
     computed = over_texts(plain_text(), *more)
     return docs.withColumns({name: computed[name] for name in names})
@@ -63,3 +75,11 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
             return pickle.loads, (cloudpickle.dumps(model),)
 
     return spark.sparkContext.broadcast(Parcel())
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would keep its peak while the JVM needs that memory."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
