@@ -7,10 +7,13 @@ Texts of any length are read whole, a null text counts as empty, and a null lang
 group of its own. The quality filter and the redaction judge each row by itself. The other stages
 leave out rows without a ``doc_id``, and keep one of the rows that share an id. A table without rows
 passes through every stage.
+
+The same executors run all stages, so the first one lowers the session's Arrow batch size for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.llm.batches import use_small_transfers
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.documents import one_row_per_id, read_corpus_table
 from tallyloom.llm.encoding import Encoder, tokenizer_path
@@ -25,6 +28,7 @@ from tallyloom.workspace import materialize, release, scratch_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects. Without labels to learn from, all stay."""
+    use_small_transfers(spark)
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_quality_documents(docs, fit_quality_model(labelled, labels))
 
