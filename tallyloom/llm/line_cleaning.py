@@ -6,7 +6,6 @@ rule over the whole text would have to keep dirty or throw away.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
