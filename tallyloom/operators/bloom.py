@@ -1,6 +1,6 @@
 """Dropping rows that cannot find a partner, before they are shuffled into a join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key sets one bit in each word of one block. With 12 bits per key, 1 stranger in 200 gets by.
@@ -21,6 +21,26 @@ def might_match(rows: DataFrame, partners: DataFrame, key: str, expected_keys: i
     """
     if expected_keys > _MAX_KEYS:
         return rows
+    bloom, passes = _bloom_filter(partners, key, expected_keys)
+    return rows.join(bloom, passes).drop(*bloom.columns)
+
+
+def split_by_match(
+    rows: DataFrame, partners: DataFrame, key: str, expected_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``might_match`` keeps, and all the others, which surely have no partner.
+
+    Only the first need go through an outer join; the rest can be finished where they lie.
+    """
+    if expected_keys > _MAX_KEYS:
+        return rows, rows.limit(0)
+    bloom, passes = _bloom_filter(partners, key, expected_keys)
+    tested, passed = rows.join(bloom, passes, "left"), F.isnotnull("filter_block")
+    return tested.where(passed).drop(*bloom.columns), tested.where(~passed).drop(*bloom.columns)
+
+
+def _bloom_filter(partners: DataFrame, key: str, expected_keys: int) -> tuple[DataFrame, Column]:
+    """The filter's blocks, ready to broadcast, and the condition on which a row joins its own."""
     blocks = min(expected_keys * _BITS_PER_KEY // _BLOCK_BITS + 1, _MAX_BLOCKS)
     block = f"pmod(hash({key}), {blocks})"
     bits = {
@@ -31,4 +51,4 @@ def might_match(rows: DataFrame, partners: DataFrame, key: str, expected_keys: i
         *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     )
     tests = [f"filter_block = {block}", *(f"{word} & {bit} != 0" for word, bit in bits.items())]
-    return rows.join(F.broadcast(bloom), F.expr(" AND ".join(tests))).drop(*bloom.columns)
+    return F.broadcast(bloom), F.expr(" AND ".join(tests))

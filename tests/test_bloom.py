@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyloom.operators.bloom import might_match
+from tallyloom.operators.bloom import might_match, split_by_match
 
 
 @pytest.mark.parametrize("expected_keys, most_strangers", [(10_000, 900), (1, 90_000)])
@@ -18,3 +18,18 @@ def test_rows_are_tested_where_they_lie_and_too_large_a_filter_is_not_built(spar
     before_the_filter = capsys.readouterr().out.partition("BroadcastExchange")[0]
     assert "Range (0, 10" in before_the_filter and "Exchange" not in before_the_filter
     assert might_match(rows, spark.range(5), "id", 10**9) is rows
+
+
+@pytest.mark.parametrize("expected_keys, least_spared", [(1_000, 8_800), (0, 0), (10**9, 0)])
+def test_a_split_keeps_every_row_once_and_spares_no_partner(spark, expected_keys, least_spared):
+    rows = spark.range(10_000).selectExpr("id AS number", "nullif(id, 1) AS id")
+    maybe, never = split_by_match(rows, spark.range(0, 10_000, 10), "id", expected_keys)
+    assert maybe.columns == never.columns == rows.columns
+    joined, spared = ([row.number for row in side.collect()] for side in (maybe, never))
+    assert sorted(joined + spared) == list(range(10_000))
+    assert len(spared) >= least_spared and all(number % 10 for number in spared)
+
+
+def test_without_partners_all_rows_are_spared(spark):
+    maybe, never = split_by_match(spark.range(10), spark.range(0), "id", 0)
+    assert (maybe.count(), never.count()) == (0, 10)
