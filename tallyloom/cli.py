@@ -41,6 +41,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.run in (_load, _recover) and not (args.warehouse or args.table or args.managed_table):
         parser.error("give at least one of --warehouse, --table and --managed-table")
+    if args.run is _load and args.key is not None and args.mode != "append":
+        parser.error("--key needs --mode append")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -68,12 +70,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         _targets(args, spec),
         spec=spec,
         mode=args.mode,
+        key=args.key,
         audit_sink=_audit_sink(args),
     )
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
-    """Complete a stopped overwrite now, so that other programs find its rows too."""
+    """Complete a stopped write now, so that other programs find its rows too."""
     for target in _targets(args, _SPECS[args.sheet]):
         target.recover(spark)
 
@@ -191,6 +194,7 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, _source_options, _year_option, _rule_options, _audit_option)
     _target_options(load)
     load.add_argument("--mode", choices=MODES, default="overwrite")
+    load.add_argument("--key", help="names an append, so that running it again adds nothing")
     command("recover", _recover, _sheet_option, _target_options)
 
     refresh = command("refresh", _refresh, _source_options, _year_option, _rule_options)

@@ -51,7 +51,7 @@ class ParquetTable:
         return f"Parquet table {self.path}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All the old or all the new rows, wherever an overwrite or rewrite may have stopped."""
+        """All the old or all the new rows, wherever a write or rewrite may have stopped."""
         if (pending := FolderSwap(spark, self.path).pending_rows()) is not None:
             return self._conform(pending)
         rows = _read_folder(spark, self.path, self.schema)
@@ -66,12 +66,18 @@ class ParquetTable:
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table, matching columns by name. A failed write changes nothing."""
-        self._check_layout(rows.sparkSession)
         if mode == "overwrite":
+            self._check_layout(rows.sparkSession)
             self._overwrite(rows)
         else:
-            self.recover(rows.sparkSession)
-            _writer(self._conform(rows), self.partition_by).mode(mode).parquet(self.path)
+            self.append(rows)
+
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        """Add all of some rows or none. False, with no change, if an earlier one had this key."""
+        self._check_layout(rows.sparkSession)
+        self.recover(rows.sparkSession)
+        swap = FolderSwap(rows.sparkSession, self.path)
+        return swap.append(self._conform(rows), partition_by=self.partition_by, key=key)
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
         """Replace all of one year, even months that ``rows`` lacks, and leave the other years."""
@@ -103,7 +109,7 @@ class ParquetTable:
             self._apply(spark, saved)
 
     def recover(self, spark: SparkSession) -> None:
-        """Complete an overwrite or rewrite that was stopped after it had saved all its rows."""
+        """Complete a write or rewrite that was stopped after it had saved all its rows."""
         FolderSwap(spark, self.path).finish()
         for saved in self._stopped_rewrites(spark):
             self._apply(spark, saved)

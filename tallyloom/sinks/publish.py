@@ -1,5 +1,6 @@
 """Publishing to the first of several targets that accepts the rows."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,41 +18,60 @@ class Sink(Protocol):
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None: ...
 
+    def append(self, rows: DataFrame, key: str | None = None) -> bool: ...
+
     def read(self, spark: SparkSession) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The ``sink`` that really holds the rows, and the ``errors`` of those tried before it."""
+    """The ``sink`` that really holds the rows, and the ``errors`` of those tried before it.
+
+    It ``is_repeat`` if nothing was written, because an earlier append there had the same key.
+    """
 
     sink: Sink
     errors: tuple[Exception, ...]
+    is_repeat: bool = False
+
 
+def receipt_for(key: str) -> str:
+    """What a table remembers of an append's key. It is safe in both a path and a statement."""
+    return hashlib.sha256(key.encode()).hexdigest()
 
-def check_targets(sinks: Sequence[Sink], mode: str) -> None:
+
+def check_targets(sinks: Sequence[Sink], mode: str, key: str | None = None) -> None:
     if not sinks:
         raise ValueError("there is no sink to publish to")
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    if key is not None and mode != "append":
+        raise ValueError("only an append takes a key")
 
 
 def write_with_fallback(
-    rows: DataFrame, sinks: Sequence[Sink], mode: str = "overwrite"
+    rows: DataFrame, sinks: Sequence[Sink], mode: str = "overwrite", key: str | None = None
 ) -> Publication:
     """Try the sinks in order, and raise if the last one fails too.
 
-    A sink that fails is left with stale rows, so every error is both logged and returned.
+    A sink that fails is left with stale rows, so every error is both logged and returned. An append
+    with a ``key`` reaches each sink at most once, however often it is run.
     """
-    check_targets(sinks, mode)
+    check_targets(sinks, mode, key)
     *preferred, last_resort = sinks
     errors = []
+
+    def publish(sink: Sink) -> Publication:
+        if key is not None:
+            return Publication(sink, tuple(errors), is_repeat=not sink.append(rows, key))
+        sink.write(rows, mode)
+        return Publication(sink, tuple(errors))
+
     for sink in preferred:
         try:
-            sink.write(rows, mode)
-            return Publication(sink, tuple(errors))
+            return publish(sink)
         except Exception as error:
             message = str(error).partition("\n\tat ")[0]
             logger.warning("Could not write the %s, falling back: %s", sink, message)
             errors.append(error)
-    last_resort.write(rows, mode)
-    return Publication(last_resort, tuple(errors))
+    return publish(last_resort)

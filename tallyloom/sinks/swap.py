@@ -1,4 +1,4 @@
-"""Overwriting a table of files so that a stop at any point leaves all its old or all its new rows.
+"""Writing a table of files so that a stop at any point leaves all its old or all its new rows.
 
 1. The new rows are written to a hidden *staging* folder beside the table.
 2. One rename puts a *commit record* next to them. From here on, they are the table's rows.
@@ -6,37 +6,52 @@
 4. The staged files move in. That is one rename, however many they are.
 5. The record follows, and stays with the table as the note of its last overwrite.
 
+An append empties nothing, and its files join the others. Its record stays as a *receipt*, by which
+a second append with the same key is recognised and skipped. Emptying the table takes those along.
+
 The staging folder's name follows from the table's, and each step can be repeated. So the next write
 replaces what was never committed and finishes what was. Until then, readers go by the record to
 find the rows, and change nothing themselves. A table has one writer at a time.
 """
 
 import json
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.sinks.publish import receipt_for
 from tallyloom.storage import Location
 
 _DRAFT, _COMMITTED, _EMPTIED = "draft.json", "committed.json", "emptied.json"
-_STAGED_ROWS, _LAST_OVERWRITE = "rows", "_overwrite"
+_STAGED_ROWS, _LAST_OVERWRITE, _RECEIPTS = "rows", "_overwrite", "_appends"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """What an overwrite stores. ``only`` limits it to one value of the first partition column."""
+    """What a write stores.
+
+    ``only`` limits an overwrite to one value of the first partition column. An append is told from
+    an overwrite by the name of its ``receipt``.
+    """
 
     format: str
     schema: dict
     partition_by: tuple[str, ...]
-    only: int | None
+    only: int | None = None
+    receipt: str | None = None
 
     def scope(self, table: Location) -> Location:
         """The folder whose files are replaced."""
         return table if self.only is None else table.child(f"{self.partition_by[0]}={self.only:d}")
 
+    def record_folder(self, table: Location) -> Location:
+        """Where the record stays once the rows are in place."""
+        name = f"{_RECEIPTS}/{self.receipt}" if self.receipt else _LAST_OVERWRITE
+        return self.scope(table).child(name)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return _overwriting(rows).format(self.format).partitionBy(*self.partition_by)
 
@@ -45,7 +60,7 @@ class Commit:
 
 
 class FolderSwap:
-    """The overwrites of the table in one folder."""
+    """The overwrites of the table in one folder, and the appends to it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -61,39 +76,50 @@ class FolderSwap:
     ) -> None:
         """Replace the table's rows and schema. A write that fails changes neither."""
         self.finish()
-        commit = Commit(file_format, rows.schema.jsonValue(), partition_by, only)
-        is_inherited = self._staging.exists()
-        try:
-            commit.writer(rows).save(self._staging.child(_STAGED_ROWS).qualified_path)
-        except Exception:
-            if not is_inherited:
-                self._staging.remove()
-            raise
-        self._staging.child(_DRAFT).write_text(json.dumps(asdict(commit)))
-        self._staging.child(_DRAFT).move_to(self._staging.child(_COMMITTED))
+        self._write(rows, Commit(file_format, rows.schema.jsonValue(), partition_by, only))
+
+    def append(
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: tuple[str, ...] = (),
+        key: str | None = None,
+    ) -> bool:
+        """Add all or none of some rows of the table's schema. False if the ``key`` was used."""
         self.finish()
+        receipt = uuid.uuid4().hex if key is None else receipt_for(key)
+        commit = Commit(file_format, rows.schema.jsonValue(), partition_by, receipt=receipt)
+        if commit.record_folder(self._table()).exists():
+            return False
+        self._write(rows, commit)
+        return True
+
+    def has_layout(self, file_format: str, partition_by: tuple[str, ...]) -> bool:
+        """Whether the table has the note of an overwrite in this format and partitioning."""
+        last = _read_record(self._table().child(_LAST_OVERWRITE))
+        return bool(last) and (last.format, tuple(last.partition_by)) == (file_format, partition_by)
 
     def finish(self) -> None:
-        """Complete the overwrite that is committed but not yet in place, if there is one."""
-        if not (commit := self._pending()):
+        """Complete the write that is committed but not yet in place, if there is one."""
+        if not (commit := _read_record(self._staging)):
             return
         committed, emptied = self._staging.child(_COMMITTED), self._staging.child(_EMPTIED)
-        if not emptied.exists():
+        if self._old_rows_must_go(commit):
             self._empty(commit)
         if committed.exists():
             committed.move_to(emptied)
-        target = commit.scope(self._table())
+        table = self._table()
         if (staged := commit.scope(self._staging.child(_STAGED_ROWS))).exists():
-            staged.move_to(target)
+            staged.move_to(commit.scope(table))
         self._announce(commit)
-        self._staging.move_to(target.child(_LAST_OVERWRITE))
+        self._staging.move_to(commit.record_folder(table))
 
     def pending_rows(self) -> DataFrame | None:
-        """The whole table as an unfinished overwrite will leave it; None if there is none."""
-        if not (commit := self._pending()):
+        """The whole table as an unfinished write will leave it; None if there is none."""
+        if not (commit := _read_record(self._staging)):
             return None
         staged = self._read(commit, self._staging.child(_STAGED_ROWS))
-        if self._staging.child(_EMPTIED).exists():
+        if not self._old_rows_must_go(commit):
             # An object store moves a file by copying it, so a stop can leave it in both places.
             in_place = self._read(commit, self._table())
             rest = in_place.join(staged.select("file").distinct(), "file", "left_anti")
@@ -104,10 +130,20 @@ class FolderSwap:
             rest = staged.limit(0)
         return staged.unionByName(rest).select("row.*")
 
-    def _pending(self) -> Commit | None:
-        names = (_EMPTIED, _COMMITTED) if self._staging.exists() else ()
-        record = next(filter(Location.exists, map(self._staging.child, names)), None)
-        return record and Commit(**json.loads(record.read_text()))
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        is_inherited = self._staging.exists()
+        try:
+            commit.writer(rows).save(self._staging.child(_STAGED_ROWS).qualified_path)
+        except Exception:
+            if not is_inherited:
+                self._staging.remove()
+            raise
+        self._staging.child(_DRAFT).write_text(json.dumps(asdict(commit)))
+        self._staging.child(_DRAFT).move_to(self._staging.child(_COMMITTED))
+        self.finish()
+
+    def _old_rows_must_go(self, commit: Commit) -> bool:
+        return not (commit.receipt or self._staging.child(_EMPTIED).exists())
 
     def _read(self, commit: Commit, folder: Location) -> DataFrame:
         """Each ``row`` below a folder, with the path of its ``file`` from there."""
@@ -135,11 +171,17 @@ class FolderSwap:
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A whole Parquet table, even if its last overwrite was stopped."""
+    """A whole Parquet table, even if its last write was stopped."""
     if (pending := FolderSwap(spark, folder).pending_rows()) is not None:
         return pending.to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(folder)
 
 
+def _read_record(folder: Location) -> Commit | None:
+    names = (_EMPTIED, _COMMITTED) if folder.exists() else ()
+    record = next(filter(Location.exists, map(folder.child, names)), None)
+    return record and Commit(**json.loads(record.read_text()))
+
+
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

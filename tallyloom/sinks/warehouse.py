@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sinks.publish import receipt_for
 from tallyloom.sinks.statements import Connection, connect
 from tallyloom.workspace import runs_in_one_process
 
@@ -18,6 +19,8 @@ _ROWS_PER_REQUEST = 10_000
 _ATTEMPTS = 3
 # How the names of a table's helpers end: while it is being filled, and once it is complete.
 _STAGING, _READY = "_tallyloom_staging", "_tallyloom_ready"
+# Likewise for the list of the keyed appends since the last overwrite.
+_RECEIPTS = "_tallyloom_appends"
 
 
 @dataclass(frozen=True)
@@ -55,34 +58,66 @@ class WarehouseTable:
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace or extend the table by all of some rows, each exactly once, or by none of them.
 
-        Tasks fill a staging table, so a write that fails leaves the old rows. An append then copies
-        it in by one statement. An overwrite commits it by a rename, after which it is the table to
-        ``read``, and swaps it in by one transaction. Where a warehouse cannot undo a ``DROP``, a
-        stop may fall within that swap; the next write then completes it.
+        Tasks fill a staging table, so a write that fails leaves the old rows. An overwrite commits
+        it by a rename, after which it is the table to ``read``, and swaps it in by one transaction.
+        Where a warehouse cannot undo a ``DROP``, a stop may fall within that swap; the next write
+        then completes it.
+        """
+        if mode == "append":
+            self.append(rows)
+            return
+        spark, staging, ready = rows.sparkSession, self._sibling(_STAGING), self._sibling(_READY)
+        self.recover(spark)
+        staging._fill(rows)
+        with self._connect(spark) as connection:
+            connection.run(connection.renaming(staging._full_name, ready._full_name))
+        self.recover(spark)
+
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        """Add all of some rows or none. False, with no change, if an earlier one had this key.
+
+        One transaction copies the staged rows in and notes the key's receipt.
         """
         spark, staging = rows.sparkSession, self._sibling(_STAGING)
         self.recover(spark)
+        notes = []
+        if key is not None:
+            if self._has_receipt(spark, receipt := receipt_for(key)):
+                return False
+            notes = [f"INSERT INTO {self._sibling(_RECEIPTS)._full_name} VALUES ('{receipt}')"]
+            # A rename may commit by itself, so these rows must not come as a new table.
+            rows.limit(0).write.format("jdbc").options(**self._options(1)).mode("ignore").save()
         staging._fill(rows)
+        table, staged = self._full_name, staging._full_name
         with self._connect(spark) as connection:
-            staged, columns = staging._full_name, connection.columns(self._full_name)
-            if mode == "append" and columns:
+            if columns := connection.columns(table):
                 offered = connection.columns(staged)
                 filled = ", ".join(columns.get(name, quoted) for name, quoted in offered.items())
                 selection = f"SELECT {', '.join(offered.values())} FROM {staged}"
-                insertion = f"INSERT INTO {self._full_name} ({filled}) {selection}"
-                connection.run(insertion, f"DROP TABLE {staged}")
+                insertion = f"INSERT INTO {table} ({filled}) {selection}"
+                connection.run(insertion, *notes, f"DROP TABLE {staged}")
             else:
-                connection.run(connection.renaming(staged, self._sibling(_READY)._full_name))
-        self.recover(spark)
+                # This fails, and costs no row, if the table was only out of reach for a moment.
+                connection.run(connection.renaming(staged, table), *notes)
+        return True
 
     def recover(self, spark: SparkSession) -> None:
         """Swap in the rows of a committed overwrite, if there are any."""
         table, ready = self._full_name, self._sibling(_READY)._full_name
         with self._connect(spark) as connection:
             if connection.columns(ready):
-                drops = [f"DROP TABLE {table}"] if connection.columns(table) else []
+                outdated = filter(connection.columns, (self._sibling(_RECEIPTS)._full_name, table))
+                drops = [f"DROP TABLE {name}" for name in outdated]
                 connection.run(*drops, connection.renaming(ready, table))
 
+    def _has_receipt(self, spark: SparkSession, receipt: str) -> bool:
+        """The first such question starts the list."""
+        receipts = self._sibling(_RECEIPTS)._full_name
+        with self._connect(spark) as connection:
+            if not connection.columns(receipts):
+                connection.run(f"CREATE TABLE {receipts} (receipt CHAR({len(receipt)}) NOT NULL)")
+            return connection.has_rows(f"SELECT 1 FROM {receipts} WHERE receipt = '{receipt}'")
+
     def _fill(self, rows: DataFrame) -> None:
         """Replace whatever an earlier attempt has left here.
 
