@@ -15,6 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.bloom import might_match, split_by_match
 from tallyloom.operators.skew import skew_join
 from tallyloom.storage import Location
 from tallyloom.workspace import materialize, release
@@ -84,25 +85,23 @@ class BlobLedger:
             .agg(F.flatten(F.collect_set("rules")).alias("seen"))
         )
         wanted = F.array(*(F.lit(rule.version) for rule in rules))
-        # A blob's text is fetched from one place only, however many hold it.
-        pending = materialize(
+        census = materialize(
             blobs.groupBy("blob")
-            .agg(F.min("place").alias("place"))
+            .agg(F.min("place").alias("place"), F.count("*").alias("holders"))
             .join(seen, "blob", "left")
             .withColumn("rules", F.array_except(wanted, F.coalesce("seen", F.array())))
-            .where("size(rules) > 0")
-            .drop("seen"),
-            "pending",
+            .selectExpr("blob", "place", "rules", "holders > 1 OR seen IS NOT NULL AS is_known"),
+            "census",
         )
-        pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
+        pairs = census.agg(F.sum(F.size("rules"))).first()[0] or 0
         if pairs:
             findings = F.concat(*(_findings_if_pending(rule) for rule in rules))
-            scanned = blobs.join(pending, ["blob", "place"])
+            scanned = _texts_to_scan(blobs, census, F.array_distinct(wanted))
             entries = scanned.select("blob", "rules", findings.alias("findings")).distinct()
             entries = materialize(entries, "entries")
             entries.write.mode("append").parquet(self.path)
             release(entries)
-        release(pending)
+        release(census)
         return pairs
 
 
@@ -138,8 +137,11 @@ def scan_secrets(
     )
     in_order = F.expr("transform(array_sort(found), f -> struct(f.kind, f.start, f.end))")
     rows = versions.drop(output).select(_blob(), F.struct("*").alias("row"))
-    return skew_join(rows, leaks, ["blob"], "left").select(
-        "row.*", F.coalesce(in_order, F.array()).alias(output)
+    suspect, clean = split_by_match(rows, leaks, "blob", leaks.count())
+    return (
+        skew_join(suspect, leaks, ["blob"], "left")
+        .unionByName(clean, allowMissingColumns=True)
+        .select("row.*", F.coalesce(in_order, F.array()).alias(output))
     )
 
 
@@ -186,14 +188,29 @@ def _blob() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
 
 
+def _texts_to_scan(blobs: DataFrame, census: DataFrame, all_rules: Column) -> DataFrame:
+    """The ``text`` of each blob that some ``rules`` have not seen, with next to none of it moved.
+
+    A blob is *known* if the ledger or a second row has it. Any other is scanned where it lies, by
+    all rules. A known one is fetched from one place, and its copies are dropped before the join.
+    """
+    known, pending = census.where("is_known"), census.where("size(rules) > 0").drop("is_known")
+    maybe_known, new = split_by_match(blobs, known, "blob", known.count())
+    chosen = might_match(maybe_known, pending, "place", pending.count())
+    return chosen.join(pending, ["blob", "place"]).unionByName(new.withColumn("rules", all_rules))
+
+
 def _findings_if_pending(rule: SecretRule) -> Column:
     """Spark gives matches but not their positions, which follow from the gaps between them."""
 
+    def matches(group: int) -> Column:
+        return F.regexp_extract_all("text", F.lit(rule.pattern), group)
+
     def located(found: Column) -> Column:
         gaps = F.slice(F.split("text", rule.pattern), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(_running(strides, operator.add), found, span)
-        values = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
+        values = matches(rule.group) if rule.group else found
         return F.when(F.size(found) > 0, F.array_compact(F.zip_with(spans, values, if_long_enough)))
 
     def span(end: Column, match: Column) -> Column:
@@ -203,8 +220,7 @@ def _findings_if_pending(rule: SecretRule) -> Column:
     def if_long_enough(finding: Column, value: Column) -> Column:
         return F.when(F.length(value) >= rule.min_chars, finding)
 
-    found = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
-    findings = F.when(F.array_contains("rules", rule.version), _given(found, located))
+    findings = F.when(F.array_contains("rules", rule.version), _given(matches(0), located))
     return F.coalesce(findings, F.array())
 
 
