@@ -4,12 +4,15 @@ There are two exact searches, for the positives and then for the negatives. Each
 candidates into *shards* and the anchors into *blocks* of a bounded size, whatever their labels and
 however many are copies. A block's anchors are clustered once, and each cluster then walks one list
 per shard; see ``shared_lists``. For positives, a block meets only the shards of its own labels.
+
+A few *pilot* shards are walked first. An anchor's k-th score there is a bar for all the others, so
+their walks are certified sooner, and what they return grows only with the root of their number.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.documents import one_row_per_id
@@ -118,27 +121,50 @@ def _negative_bands(positives: DataFrame, mining: Mining) -> DataFrame:
 
 def _search(candidates: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The first ``k`` of each band. Within a ``pool``, all ``blocks`` meet all ``shards``."""
+    blocks = _dealt(anchors, "block")
+    with_cluster = blocks.selectExpr("*", "0 AS cluster").schema
+    clustered = blocks.groupBy("pool", "block").applyInArrow(cluster_anchors, with_cluster)
+    clustered = materialize(clustered, "anchors")
 
-    def dealt(rows: DataFrame, part: str) -> DataFrame:
-        return rows.withColumn(part, F.expr(f"pmod(xxhash64(vec_id, '{part}'), {part}s)"))
+    shards, is_pilot = _dealt(candidates, "shard"), F.expr("shard < floor(sqrt(shards))")
+    leading = materialize(_ranked(_hits(shards, clustered, is_pilot, k, same_label), k), "hits")
+    further = _hits(shards, _barred(clustered, leading, k), ~is_pilot, k, same_label)
+    return _ranked(leading.drop("rank").unionByName(further), k)
 
-    def copied(rows: DataFrame, part: str) -> DataFrame:
-        return rows.withColumn(part, F.expr(f"explode(sequence(0L, {part}s - 1))"))
+
+def _hits(
+    shards: DataFrame, anchors: DataFrame, is_searched: Column, k: int, same_label: bool
+) -> DataFrame:
+    """The first ``k`` of each band in each of some shards."""
+
+    def copied(rows: DataFrame, part: str) -> GroupedData:
+        copies = rows.withColumn(part, F.expr(f"explode(sequence(0L, {part}s - 1))"))
+        return copies.where(is_searched).groupBy("pool", "block", "shard")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return ShardSearch(shard, block, k, same_label).results()
 
-    blocks = dealt(anchors, "block")
-    with_cluster = blocks.selectExpr("*", "0 AS cluster").schema
-    clustered = blocks.groupBy("pool", "block").applyInArrow(cluster_anchors, with_cluster)
-    clustered = materialize(clustered, "anchors")
-    found = clustered.selectExpr("0L AS anchor_id", "bands[0].tag AS tag", "vec_id", "0L AS score")
-    rank = "row_number() OVER (PARTITION BY anchor_id, tag ORDER BY score DESC, vec_id)"
+    found = anchors.selectExpr("0L AS anchor_id", "bands[0].tag AS tag", "vec_id", "0L AS score")
+    groups = copied(shards, "block").cogroup(copied(anchors, "shard"))
+    return groups.applyInArrow(search, found.schema)
+
+
+def _barred(anchors: DataFrame, leading: DataFrame, k: int) -> DataFrame:
+    """Let each band that has ``k`` hits start at the last one's score. A tie may still beat it."""
+    lasts = leading.where(F.col("rank") == k).groupBy(F.col("anchor_id").alias("vec_id"))
+    bars = lasts.agg(F.expr("map_from_entries(collect_list(struct(tag, score))) AS bars"))
+    raised = "struct(b.tag, coalesce(try_element_at(bars, b.tag), b.low) AS low, b.high)"
     return (
-        copied(dealt(candidates, "shard"), "block")
-        .groupBy("pool", "block", "shard")
-        .cogroup(copied(clustered, "shard").groupBy("pool", "block", "shard"))
-        .applyInArrow(search, found.schema)
-        .withColumn("rank", F.expr(rank))
-        .where(F.col("rank") <= k)
+        anchors.join(bars, "vec_id", "left")
+        .withColumn("bands", F.expr(f"transform(bands, b -> {raised})"))
+        .drop("bars")
     )
+
+
+def _dealt(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn(part, F.expr(f"pmod(xxhash64(vec_id, '{part}'), {part}s)"))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY anchor_id, tag ORDER BY score DESC, vec_id)"
+    return hits.withColumn("rank", F.expr(rank)).where(F.col("rank") <= k)

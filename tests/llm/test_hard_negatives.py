@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import queries
+from tallyloom.llm import hard_negatives, queries
 from tallyloom.llm.hard_negatives import Mining, mine_hard_negatives
 from tallyloom.llm.shared_lists import SCORE_LIMIT, ShardSearch, cluster_anchors
 from tests.compare import rows_of
@@ -75,6 +75,24 @@ def test_odd_vectors_copies_and_a_dominant_label_in_many_shards_and_blocks(spark
     assert rows_of(found) == brute_force.hard_negatives(rows, anchor_step=4)
 
 
+def test_the_pilots_bar_leaves_other_shards_little_to_return(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(3_000, 4)).tolist()
+    rows = [(n, vector, "ab"[n % 7 % 2]) for n, vector in enumerate(vectors)]
+    searches, hits = [], hard_negatives._hits
+
+    def recorded(*arguments):
+        searches.append(hits(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(hard_negatives, "_hits", recorded)
+    is_anchor = F.expr("vec_id % 100 = 0")
+    found = mine_hard_negatives(table(spark, rows, SCHEMA), is_anchor, task_values=1_700)
+
+    assert rows_of(found) == brute_force.hard_negatives(rows, anchor_step=100)
+    from_6_pilots, from_30_others = (search.count() for search in searches[-2:])
+    assert 0 < from_30_others / 30 < 0.4 * from_6_pilots / 6
+
+
 def test_both_ends_of_the_range_count(spark):
     scores = {1: 200, 2: 191, 3: 190, 4: 100, 5: 99}
     rows = [(0, [1 / 256], "a"), *((n, [s / 256], "ab"[n > 1]) for n, s in scores.items())]
