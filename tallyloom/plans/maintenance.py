@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.bloom import split_by_match
 from tallyloom.operators.cells import editions, gross_per_cell, latest_editions
 from tallyloom.operators.conform import accepted_lines, union_reports
 from tallyloom.operators.skew import skew_join
@@ -34,8 +35,11 @@ def upsert_reports(
     incoming = assign_period(standing, terms, spec.years).select(*spec.table_columns)
 
     table.recover(spark)
-    kept = skew_join(table.read_partitions_of(lines), winners, CELL, "left_anti")
-    table.rewrite(union_reports(kept, incoming))
+    # Rows whose cell is surely in no report are copied where they lie; only the rest are joined.
+    stored, cell = table.read_partitions_of(lines), f"struct({', '.join(CELL)})"
+    doubtful, untouched = split_by_match(stored, winners, cell, winners.count())
+    kept = skew_join(doubtful, winners, CELL, "left_anti")
+    table.rewrite(union_reports(untouched, table.clustered(union_reports(kept, incoming))))
 
 
 def restatement_diff(lines: DataFrame, income: DataFrame) -> DataFrame:
@@ -60,4 +64,4 @@ def remove_repeated_rows(spark: SparkSession, table: ParquetTable) -> None:
     rows = table.read(spark)
     # Hashes are enough to find the months to rewrite: a collision only adds a needless one.
     copies = rows.groupBy(*table.partition_by, F.xxhash64(*rows.columns)).count()
-    table.rewrite(table.read_partitions_of(copies.where("count > 1")).distinct())
+    table.rewrite(table.clustered(table.read_partitions_of(copies.where("count > 1")).distinct()))
