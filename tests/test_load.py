@@ -9,7 +9,7 @@ import pytest
 from tallyloom import DEDUCTIONS, INCOME, presets
 from tallyloom.analytics.summaries import yearly_summary
 from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit
-from tallyloom.plans.load import LoadSummary, reload_year, run_load
+from tallyloom.plans.load import LoadSummary, decoded_source, reload_year, run_load
 from tallyloom.plans.precheck import NothingToLoad, YearCheck
 from tallyloom.sinks.catalog import ManagedTable
 from tallyloom.sinks.parquet import ParquetTable
@@ -164,6 +164,26 @@ def test_a_failed_target_falls_back_and_the_report_says_so(spark, tmp_path, memb
     assert rows_of(fallback.read(spark), *FIGURES) == PUBLISHED[:1]
 
 
+def test_a_decoded_source_serves_several_loads(spark, tmp_path, table, members, terms):
+    lines = [("Abia", 10), ("Abia", 10), (None, 5), ("FCT", None)]
+    tree = tree_of(tmp_path, {"2020/Jan x.xlsx": report(*lines), "2020/Feb x.xlsx": b""})
+    second = ParquetTable(str(tmp_path / "second"))
+
+    with decoded_source(tree, members) as reports:
+        (tmp_path / "reports" / "2020" / "Jan x.xlsx").write_bytes(b"")
+        for target in (table, second):
+            done = run_load(reports, members, terms, [target])
+            stored = rows_of(target.read(spark), *FIGURES)
+            assert stored == [*PUBLISHED[:1] * 2, ("FCT", month(0), 0)]
+        with pytest.raises(ValueError, match="another state list or spec"):
+            run_load(reports, members, terms, [second], spec=DEDUCTIONS)
+        with pytest.raises(ValueError, match="another state list or spec"):
+            run_load(reports, members.limit(1), terms, [second])
+
+    assert done.summary == LoadSummary(1, 1, 3, month(0), month(0), 2, (2021, 2022, 2023, 2024))
+    assert rows_of(done.audit, "status") == [("ok",), ("unreadable",)]
+
+
 def test_reloading_a_year_replaces_all_of_it_and_no_other(spark, tmp_path, table, members, terms):
     files = {"2021/Feb x.xlsx": report(("FCT", 5)), "2020/Jan x.xlsx": report(("FCT", 6))}
     other_year = sorted((tmp_path / "income" / "year=2020").rglob("*.parquet"))
