Take a load's file counts and dates from its stored audit

Symptom: Every load in guard_failed_overwrite grouped all decoded lines by file twice, once for the audit and once for the summary.
Evidence: On 0.11 GB the same four summaries read 1.82M rows for 0.91M lines in recover_stopped_overwrite; guard_failed_overwrite itself was not measured beforehand.
Fix: The summary takes file counts and dates from the stored audit, and reads the lines only to count their states.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3455 -> 2373 s, shuffle 2.56 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 17316 -> 11083 s, shuffle 32.71 -> 26.34 GB, spill 0.00 -> 0.00 GB, read 38.92 -> 36.43 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3843 -> 2425 s, shuffle 2.51 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 5.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,6 +7,7 @@ meet their layouts. The result is one table of *lines* that feeds both the load
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import month_start
 from tallyloom.operators.conform import (
     FILE_COLUMNS,
     clean_lines,
@@ -114,12 +115,19 @@ def run_totals(audit: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(lines: DataFrame) -> DataFrame:
-    """One row with a load's closing figures. ``lines`` is read twice: pass a stored table."""
-    files = lines.groupBy("source_path").agg(
-        F.expr("count(state) AS row_count"),
-        F.expr("max(if(state IS NULL, NULL, disbursement_date)) AS month"),
-    )
+def load_summary(lines: DataFrame, audit: DataFrame | None = None) -> DataFrame:
+    """One row with a load's closing figures.
+
+    Given their stored ``audit``, the lines are read only for their states. Without it they are read
+    twice: pass a stored table.
+    """
+    if audit is None:
+        row_count, month = F.count("state"), F.expr("if(state IS NULL, NULL, disbursement_date)")
+    else:
+        row_count = F.sum("row_count")
+        month = F.when(audit["row_count"] > 0, month_start("year", "month_number"))
+    per_file = (lines if audit is None else audit).groupBy("source_path")
+    files = per_file.agg(F.max(month).alias("month"), row_count.alias("row_count"))
     return files.selectExpr(
         "count_if(row_count > 0) AS files_processed",
         "count_if(row_count = 0) AS files_failed",

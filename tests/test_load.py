@@ -8,14 +8,14 @@ import pytest
 
 from tallyloom import DEDUCTIONS, INCOME, presets
 from tallyloom.analytics.summaries import yearly_summary
-from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit
+from tallyloom.operators.ingest import AUDIT_SCHEMA, ingest, ingest_audit, load_summary
 from tallyloom.plans.load import LoadSummary, decoded_source, reload_year, run_load
 from tallyloom.plans.precheck import NothingToLoad, YearCheck
 from tallyloom.sinks.catalog import ManagedTable
 from tallyloom.sinks.parquet import ParquetTable
 from tallyloom.sinks.warehouse import WarehouseTable
 from tallyloom.sources.files import FolderTree, open_filesystem
-from tallyloom.workspace import scratch_database
+from tallyloom.workspace import materialize, scratch_database
 from tests.builders import frame, income_row, month, report, workbook, write_tree
 from tests.compare import rows_of
 
@@ -123,6 +123,29 @@ def test_storage_faults_are_reported_not_fatal(spark, tmp_path, table, members,
     assert rows_of(table.read(spark), *FIGURES) == [("Abia", month(0), 1)]
 
 
+def test_the_summary_reads_the_lines_once_and_counts_a_repeated_path_once(spark, members):
+    contents = [
+        *[("2020/Feb x.xlsx", report(("Abia", 1), (None, 2)))] * 2,
+        ("2020/Feb x.xlsx", b""),
+        ("2020/Mar x.xlsx", report(("Abia", None), ("FCT", 3))),
+        *[("2020/Jan x.xlsx", report(("Total", 4)))] * 2,
+        ("2020/Dec x.xlsx", None),
+        ("2020/summary.xlsx", b""),
+    ]
+    schema = "source_path string, content binary, modified_at timestamp_ntz, base string"
+    files = frame(spark, [(*file, None, None) for file in contents], schema)
+    lines = materialize(ingest(files, members), "lines")
+    audit = materialize(ingest_audit(lines), "audit")
+
+    summary = load_summary(lines, audit)
+
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in node and "row_index" in node for node in plan.splitlines()) == 1
+    unaudited = load_summary(lines.select("source_path", "state", "disbursement_date"))
+    assert rows_of(summary) == rows_of(unaudited) == [(2, 3, 4, month(1), month(2), 2)]
+    assert rows_of(load_summary(lines.limit(0), audit.limit(0))) == [(0, 0, 0, None, None, 0)]
+
+
 def test_a_file_without_a_month_is_not_opened(spark, tmp_path, members):
     schema = "source_path string, modified_at timestamp_ntz, content binary, base string"
     absent = frame(spark, [("2020/summary.xlsx", None, None, tmp_path.as_uri())], schema)
